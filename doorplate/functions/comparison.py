@@ -25,7 +25,7 @@ PARTS = {
 }
 
 # Classifier inputs over the profiles {0} and {1}. All are symmetric and never null.
-FEATURES = {
+_STANDARD = {
     "number_differs": "IF({0}.number = {1}.number, 0, 1)",
     "direction_differs": "IF({0}.direction != {1}.direction, 1, 0)",
     "direction_missing": "IF({0}.direction IS NULL OR {1}.direction IS NULL, 1, 0)",
@@ -38,14 +38,28 @@ FEATURES = {
     "type_differs": "IF({0}.street_type != {1}.street_type, 1, 0)",
     "type_missing": "IF({0}.street_type IS NULL OR {1}.street_type IS NULL, 1, 0)",
     "zip_differs": "IF({0}.zip != {1}.zip, 1, 0)",
-    "street_differs": "IF({0}.street = {1}.street, 0, 1)",
-    "street_beyond_typo": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 2) >= 0, 0, 1)",
 }
 
-STANDARD_FEATURES = tuple(name for name in FEATURES if name not in ("street_differs", "street_beyond_typo"))
+# The ways in which two streets differ, which say more than how far: 'avenuek' is three letters from 'avek', the
+# same street, but only one from 'avenuej'.
+_STREET_FLAGS = {
+    "street_differs": "IF({0}.street = {1}.street, 0, 1)",
+    "street_beyond_typo": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 3) >= 0, 0, 1)",
+    "street_has_extra_word": (
+        "IF(abs(length({0}.street) - length({1}.street)) > 2"
+        " AND (contains({0}.street, {1}.street) OR contains({1}.street, {0}.street)), 1, 0)"
+    ),
+    "only_last_letter_differs": (
+        "IF({0}.street != {1}.street"
+        " AND left({0}.street, length({0}.street) - 1) = left({1}.street, length({1}.street) - 1), 1, 0)"
+    ),
+}
 
-# Training uses flags only. With the raw distance, a few wrong labels on unrelated streets would flatten its
-# weight, and so blur the line between a typo and another street.
+FEATURES = {**_STANDARD, **_STREET_FLAGS, "zip_area_differs": "IF(left({0}.zip, 3) != left({1}.zip, 3), 1, 0)"}
+# Every feature that looks at the zip, and at how many of its leading digits. ``matching.shortlist`` relies on this.
+ZIP_FEATURES = {"zip_area_differs": 3, "zip_differs": 5}
+STANDARD_FEATURES = tuple(_STANDARD)
+# Training uses flags only. A few wrong labels on unrelated streets would flatten the weight of a raw distance.
 FLAG_FEATURES = tuple(name for name in FEATURES if name != "street_distance")
 
 

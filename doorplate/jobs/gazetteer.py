@@ -58,7 +58,12 @@ def merge_delivery(store: Store, delivery: DataFrame) -> DataFrame:
         previous_load_id=store.properties(GAZETTEER)["load_id"],
         merged_rows=GAZETTEER_CHANGES,
     )
-    return merged.join(changes, "id", "left").fillna("kept", ["change_kind"])
+    return merged.join(changes, "id", "left").withColumns(
+        {
+            "change_kind": F.expr("coalesce(change_kind, 'kept')"),
+            "old_address": F.expr("IF(change_kind IS NULL, complete_address, old_address)"),
+        }
+    )
 
 
 def find_points(store: Store, pin: str | None = None, address_id: str | None = None) -> DataFrame:

@@ -23,9 +23,9 @@ _MONTH = (
     "(jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
     "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
-_NOISE = r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|the|of|at)\b\.?|(?<=\d)(?:st|nd|rd|th)\b"
+_NOISE = r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|the|of|at)\b\.?|(?<=\d)(?:(?:st|nd|rd|th)\b|t(?=\d))"
 _TIME = (
-    r"(?:\A| |(?<=\d)t)(\d\d?)(?=:| ?[ap]\.?m)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)? ?(?:([ap])\.?m\.?)?"
+    r"(?:\A| )(\d\d?)(?=:| ?[ap]\.?m)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)? ?(?:([ap])\.?m\.?)?"
     r" ?(?:z|utc|gmt|[ecmp][sd]t)?(?:[+-]\d\d:?\d\d)?\z"
 )
 _GAP = "[-/. ]+"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
+from doorplate.functions.values import finite
 from doorplate.model import Model
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.matching import GEOCODE_THRESHOLD, MATCHES_PER_ADDRESS, Matcher
@@ -41,6 +42,8 @@ def answer(requests: DataFrame, matcher: Matcher, gazetteer: DataFrame) -> DataF
 
 def json_replies(requests: DataFrame, matcher: Matcher, gazetteer: DataFrame) -> DataFrame:
     """Every request with status, message, match_count and the whole ``reply`` as JSON text."""
+    # JSON has no NaN or infinity.
+    gazetteer = gazetteer.withColumns({name: finite(name) for name, kind in gazetteer.dtypes if kind == "double"})
     entry = F.to_json(_match_struct(gazetteer), {"ignoreNullFields": "false"})
     return _answer(requests, matcher, gazetteer, entry).selectExpr(
         "* EXCEPT (matches)",

@@ -84,10 +84,10 @@ def _mentions(lines: DataFrame, model: Model) -> DataFrame:
     )
     parsed = with_components(lines, model.vocabulary, closing, "closing")
     parsed = with_components(parsed, model.vocabulary, F.when(kind == "corner", rewritten(_CORNER, "1 $1")), "opening")
+    sides = parsed.selectExpr("*", "posexplode(array(closing, opening)) AS (side, named)").where("named.street IS NOT NULL")
     # Town and zip follow a corner's second street but hold for both.
-    opening = F.col("opening").withField("city", F.col("closing.city")).withField("zip", F.col("closing.zip"))
-    sides = parsed.select("line", "kind", F.posexplode(F.array("closing", opening)).alias("side", "parts"))
-    return sides.where("parts.street IS NOT NULL")
+    parts = F.col("named").withField("city", F.col("closing.city")).withField("zip", F.col("closing.zip"))
+    return sides.select("line", "kind", "side", parts.alias("parts"))
 
 
 def _in_areas(rows: DataFrame, parts: str, anywhere: bool = False) -> DataFrame:

@@ -7,9 +7,10 @@ comparisons than any other, and the answer is the same as from comparing every a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.functions.comparison import ZIP_FEATURES
 from doorplate.model import Model
 from doorplate.operators.blocking import scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join
@@ -25,24 +26,33 @@ def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int) -> DataFram
     """The gazetteer's block rows that can be among the best ``count`` for some address, with their ``reach``.
 
     Rows with one profile always tie, and ties go to the lowest id, so ``count`` per profile are enough. Rows
-    that differ only in zip, like '100 main st' in a thousand towns, also tie except for an address in one of
-    those zips. So only the first of them are offered to everyone (an empty reach), the rest to their own zip.
+    that differ only in zip, like '100 main st' in a thousand towns, also tie except for an address in or near
+    their zips. So only the first of them are offered to everyone, the rest to the zips that start with ``reach``.
     """
     leading = top_per_key(gazetteer_blocks, ["block_key", "profile"], ["id"], count)
-    if model.classifier.weights.get("zip_differs", 0) > 0:
-        return leading.withColumn("reach", F.lit(""))
-    namesakes = Window.partitionBy("block_key", F.col("profile").withField("zip", F.isnull("profile.zip")))
-    is_first = F.row_number().over(namesakes.orderBy("id")) <= count
-    return leading.withColumn("reach", F.when(is_first, "").otherwise(F.col("profile.zip")))
+    namesakes = F.col("profile").withField("zip", F.isnull("profile.zip"))
+    *wider, narrowest = _zip_prefixes(model)
+    offers = [
+        F.when(F.row_number().over(Window.partitionBy("block_key", "_namesakes", prefix).orderBy("id")) <= count, prefix)
+        for prefix in wider
+    ]
+    return leading.withColumn("_namesakes", namesakes).withColumn("reach", F.coalesce(*offers, narrowest)).drop("_namesakes")
 
 
 def contenders(profiles: DataFrame, shortlisted: DataFrame, model: Model) -> DataFrame:
-    """Each distinct value of the column profile, scored against the shortlisted rows within its reach."""
+    """Each distinct value of the column profile, scored against the shortlisted rows that reach it."""
     probes = with_block_keys(reuse(profiles.select("profile").distinct()), model)
-    probes = probes.withColumn("reach", F.expr("explode(array('', profile.zip))")).where("reach IS NOT NULL")
+    probes = probes.withColumn("reach", F.explode(F.array(*_zip_prefixes(model)))).where("reach IS NOT NULL")
     return scored_pairs(probes, shortlisted, model, also_equal=["reach"]).drop("reach")
 
 
+def _zip_prefixes(model: Model) -> list[Column]:
+    """The starts of the zip that the model tells apart, from the empty one. One that rewards a wrong zip has no others."""
+    weights = {digits: model.classifier.weights.get(feature, 0) for feature, digits in ZIP_FEATURES.items()}
+    lengths = [] if max(weights.values()) > 0 else [digits for digits in sorted(weights) if weights[digits]]
+    return [F.lit(""), *(F.substring("profile.zip", 1, length) for length in lengths)]
+
+
 class Matcher:
     """Answers addresses from one gazetteer block table; extra columns of that table come with each match."""
 

@@ -24,7 +24,7 @@ SUSPECT_BELOW, SUSPECT_ABOVE = 0.2, 0.8
 
 
 def label_patterns(labels: DataFrame, vocabulary: Vocabulary) -> list[Row]:
-    """All that training needs to know of the labels. Seventeen bits describe a pattern, so they are few."""
+    """All that training needs to know of the labels. A pattern is some twenty flags, so they are few."""
     return count_patterns(with_pair_profiles(labels, vocabulary), FLAG_FEATURES, agreement()).collect()
 
 

@@ -127,7 +127,10 @@ def nearest_address_point(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of footprints whose bounding boxes overlap: leads to doubled or superseded buildings."""
-    return spatial.overlapping_footprints(Inputs(spark, data_dir).footprints)
+    shapes = spread(Inputs(spark, data_dir).table("building_shapes"))
+    return spatial.overlapping_footprints(
+        with_geometry(shapes.selectExpr("objectid AS id", "bldg_id AS building_id", "rings"))
+    )
 
 
 def filings_per_building(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
             wanted = min(per_run, count - done)
             data = table.read(wanted * width)
             records = [data[end - width : end] for end in range(width, len(data) + 1, width)]
-            run = {**row, "fields": fields, "first_record_no": done + 1, "records": records}
+            run = {**row, "fields": fields, "first_record_no": done + 1, "records": records, "shapes": []}
             batch = pa.RecordBatch.from_pylist([run], schema)
             if with_shapes:
                 shapes = _next_shapes(*shape_files, len(records)).cast(schema.field("shapes").type)
@@ -154,12 +154,9 @@ def _dbf_header(table: BinaryIO) -> tuple[list[dict], int, int]:
 
 def _next_shapes(shapes: BinaryIO, index: BinaryIO, count: int) -> pa.Array:
     """One Arrow value that lists the rings of the next ``count`` shapes in the index."""
-    index.seek(max(index.tell(), _SHAPE_HEADER_BYTES))
-    entries = index.read(8 * count)
-    outlines = []
-    for offset, words in struct.iter_unpack(">II", entries[: len(entries) // 8 * 8]):
-        shapes.seek(2 * offset + 8)
-        outlines.append(_rings(shapes.read(2 * words)))
+    entries = _read_at(index, max(index.tell(), _SHAPE_HEADER_BYTES), 8 * count)
+    places = struct.iter_unpack(">II", entries[: len(entries) // 8 * 8])
+    outlines = [_rings(_read_at(shapes, 2 * offset + 8, 2 * words)) for offset, words in places]
     rings = [ring for outline in outlines for ring in outline]
     points = np.concatenate([np.empty((0, 2)), *rings])
     nested = pa.StructArray.from_arrays([points[:, 0], points[:, 1]], ["x", "y"])
@@ -168,6 +165,15 @@ def _next_shapes(shapes: BinaryIO, index: BinaryIO, count: int) -> pa.Array:
     return nested
 
 
+def _read_at(member: BinaryIO, offset: int, size: int) -> bytes:
+    """Skips forward by reading: in some Python versions ``seek`` goes astray while another member is open."""
+    if offset < member.tell():
+        member.seek(0)
+    while member.tell() < offset and member.read(min(offset - member.tell(), BYTES_PER_RUN)):
+        pass
+    return member.read(size)
+
+
 def _rings(content: bytes) -> list[np.ndarray]:
     """A polygon record's rings as arrays of points; none for any other or a broken record."""
     if len(content) < 44:

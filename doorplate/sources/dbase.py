@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier, text_literal
-from doorplate.functions.text import slug
+from doorplate.functions.text import slug, slugify
 from doorplate.functions.values import DECIMAL
 from doorplate.session import collect_bounded
 
@@ -69,10 +69,11 @@ def shape_records(runs: DataFrame, srid: int, declared: Mapping[str, str] | None
 
 def _records(runs: DataFrame, declared: Mapping[str, str], retype: Mapping[str, str], extra: list[str]) -> DataFrame:
     named = _with_column_names(runs.where("problem IS NULL"))
-    found = {name: retype.get(kind, kind) for name, kind in _column_types(named).items() if name not in declared}
+    slugs = [slugify(name) for name in declared]
+    found = {name: retype.get(kind, kind) for name, kind in _column_types(named).items() if name not in slugs}
     types = {**declared, **found}
     # Where each output column lies in this file's records is looked up once per run, not once per record.
-    wanted = f"array({', '.join(map(text_literal, types))})"
+    wanted = f"array({', '.join(map(text_literal, [*slugs, *found]))})"
     slots = f"transform({wanted}, name -> get(fields, INT(array_position(names, name)) - 1)) AS slots"
     entries = named.selectExpr("*", slots).selectExpr(
         "archive_id", "first_record_no", "slots", "posexplode(arrays_zip(records, shapes)) AS (position, entry)"
