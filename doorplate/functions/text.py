@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
 
-# The characters with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
+# The characters with the Unicode White_Space property, within Latin-1 and beyond it.
+_NARROW_SPACES = "\t\n\v\f\r \x85\xa0"
+_WIDE_SPACES = "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
+WHITE_SPACE = _NARROW_SPACES + _WIDE_SPACES
 TOKEN_SEPARATORS = ".," + WHITE_SPACE
 SLUG_SEPARATORS = "[ \t" + "".join("\\" + mark for mark in string.punctuation if mark not in "+~") + "]+"
 
@@ -28,21 +28,25 @@ def compose_address(fields: Sequence[str]) -> Column:
 def normalize_address(address: Column | str) -> Column:
     """Collapse spaces, then turn line feeds into spaces, drop outer white space and quotes, and lower-case."""
     one_line = F.regexp_replace(F.coalesce(address, F.lit("")), " {2,}|\n", " ")
-    return F.btrim(_unquoted_lower(one_line), F.lit(WHITE_SPACE))
+    return F.btrim(_unquoted_lower(one_line, WHITE_SPACE), F.lit(WHITE_SPACE))
 
 
 def token_line(address: Column | str) -> Column:
     """The tokens of the normalised address joined by single spaces; dots and commas separate like spaces."""
-    untidy_gap = f"[{TOKEN_SEPARATORS}]{{2,}}|[{TOKEN_SEPARATORS.replace(' ', '')}]"
-    return F.trim(F.regexp_replace(_unquoted_lower(F.coalesce(address, F.lit(""))), untidy_gap, " "))
+    # Java matches a character class ten times faster while it stays within Latin-1, so the wide spaces go first.
+    text = F.coalesce(address, F.lit(""))
+    narrow = F.when(F.length(text) == F.octet_length(text), text).otherwise(
+        F.translate(text, _WIDE_SPACES, " " * len(_WIDE_SPACES))
+    )
+    return F.trim(F.regexp_replace(_unquoted_lower(narrow, _NARROW_SPACES), f"[.,{_NARROW_SPACES}]+", " "))
 
 
 def tokens(address: Column | str) -> Column:
     return F.array_remove(F.split(token_line(address), " "), "")
 
 
-def _unquoted_lower(text: Column) -> Column:
-    for outer in (WHITE_SPACE, '"', "'"):
+def _unquoted_lower(text: Column, spaces: str) -> Column:
+    for outer in (spaces, '"', "'"):
         text = F.btrim(text, F.lit(outer))
     return F.lower(text)
 

@@ -24,8 +24,8 @@ def fits(text: Column, pattern: str) -> Column:
 
 
 def read_boolean(text: Column) -> Column:
-    is_true, is_false = (fits(text, "(?i)" + "|".join(words)) for words in (TRUE_WORDS, FALSE_WORDS))
-    return F.when(is_true, True).when(is_false, False)
+    word = F.lower(text)
+    return F.when(word.isin(*TRUE_WORDS, *FALSE_WORDS), word.isin(*TRUE_WORDS))
 
 
 def read_integer(text: Column) -> Column:
@@ -43,7 +43,8 @@ def read_float(text: Column) -> Column:
 def read_moment(text: Column) -> Column:
     """A real day as yyyy-MM-dd or MM/dd/yyyy, with or without a time, as a timestamp without zone."""
     year_first = F.regexp_replace(text, r"\A(..)/(..)/(....)", "$3-$1-$2")
-    return F.when(fits(text, f"(?:{_DAY})(?:[ T]{_TIME})?"), year_first.try_cast("timestamp_ntz"))
+    is_spelled_so = F.octet_length(text).isin(10, 19) & fits(text, f"(?:{_DAY})(?:[ T]{_TIME})?")
+    return F.when(is_spelled_so, year_first.try_cast("timestamp_ntz"))
 
 
 def read_date(text: Column) -> Column:

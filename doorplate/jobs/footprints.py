@@ -13,21 +13,22 @@ from doorplate.jobs.deliveries import newest_records, records_passed_over, unpac
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import build_blocks, store_table
 from doorplate.operators.footprints import DEFAULT_LOCALITY, curate_footprints, street_address
-from doorplate.operators.spatial import INDEX_CELL_SIZE, boxes_of, with_cells, z_order
+from doorplate.operators.spatial import INDEX_CELL_SIZE, boxes_of, with_cells
 from doorplate.session import concurrently
 from doorplate.sources.dbase import POSITION, shape_records
 from doorplate.sources.schemas import FOOTPRINT_TYPES
-from doorplate.storage.scratch import spread
+from doorplate.storage.scratch import reuse, spread
 from doorplate.storage.store import Layout, Store
 
 RAW_FOOTPRINTS = "raw_footprints"
 FOOTPRINTS = "footprints"
 FOOTPRINT_CELLS = "footprint_cells"
+STRIP_DEGREES = 0.05
 
 
 def footprint_layout() -> Layout:
-    """Neighbouring buildings go to the same files, so that a search by box can skip the rest."""
-    return Layout(sort_by=(z_order("geom.min_x", "geom.min_y"), "id"))
+    """West to east in strips of latitude: each file covers a small box, so a search by box skips the others."""
+    return Layout(order_by=(F.floor(F.col("geom.min_y") / STRIP_DEGREES), "geom.min_x", "id"))
 
 
 def ingest_shapes(
@@ -42,7 +43,7 @@ def store_footprints(
     store: Store, shapes: DataFrame, srid: int = STATE_PLANE_SRID, locality: str = DEFAULT_LOCALITY
 ) -> DataFrame:
     """Curate raw shapes and replace the footprint table by them."""
-    curated = curate_footprints(spread(shapes), srid, locality)
+    curated = reuse(curate_footprints(spread(shapes), srid, locality))
     return store_table(store, FOOTPRINTS, curated, "id", footprint_layout(), locality=locality)
 
 
@@ -68,8 +69,8 @@ def find_footprints(store: Store, west: float, south: float, east: float, north:
 def index_footprints(store: Store, footprints: DataFrame, cell_size: float = INDEX_CELL_SIZE) -> DataFrame:
     """Replace the table of (cell_x, cell_y, id, box) for the grid cells that each footprint's box touches."""
     key = ("cell_x", "cell_y", "id")
-    cells = with_cells(boxes_of(footprints), cell_size).select(*key, *BOX)
-    return store.replace(FOOTPRINT_CELLS, cells, Layout(sort_by=key), cell_size=cell_size)
+    cells = with_cells(reuse(boxes_of(footprints)), cell_size).select(*key, *BOX)
+    return store.replace(FOOTPRINT_CELLS, cells, Layout(order_by=key), cell_size=cell_size)
 
 
 def link_footprints(store: Store) -> DataFrame:

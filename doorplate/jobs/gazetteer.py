@@ -19,7 +19,7 @@ from doorplate.storage.store import Layout, Store
 
 RAW_POINTS = "raw_points"
 GAZETTEER_CHANGES = "reports/gazetteer/changes"
-GAZETTEER_LAYOUT = Layout(sort_by=("address_id", "id"), bloom_filters=("pin",))
+GAZETTEER_LAYOUT = Layout(search_by=["address_id", "pin"])
 
 
 def ingest_points(store: Store, folder: str, declared: Mapping[str, str] = POINT_TYPES) -> DataFrame:

@@ -18,8 +18,7 @@ from doorplate.storage.scratch import spread
 from doorplate.storage.store import PLAIN, Layout, MissingTableError, Store
 
 GAZETTEER = "gazetteer"
-# The id takes part so that a hot key is spread over several files.
-BLOCKS_LAYOUT = Layout(sort_by=("block_key", "id"))
+BLOCKS_LAYOUT = Layout(search_by=["block_key"])
 
 
 class StaleBlocksError(RuntimeError):

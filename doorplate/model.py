@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.functions.comparison import PARTS, log_odds, logistic
+from doorplate.functions.comparison import PARTS, ZIP_FEATURES, log_odds, logistic
 from doorplate.functions.quoting import text_literal
 from doorplate.session import collect_bounded
 from doorplate.storage.store import Store
@@ -53,6 +53,12 @@ class Classifier:
     intercept: float
     weights: Mapping[str, float]
 
+    @property
+    def zip_digits(self) -> list[int] | None:
+        """At how many leading digits a differing zip is penalised; None if one is rewarded instead."""
+        weights = {digits: self.weights.get(feature, 0) for feature, digits in ZIP_FEATURES.items()}
+        return None if max(weights.values()) > 0 else sorted(filter(weights.get, weights))
+
     def log_odds(self, left: str, right: str) -> Column:
         return log_odds(left, right, self.intercept, self.weights)
 

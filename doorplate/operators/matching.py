@@ -7,10 +7,11 @@ comparisons than any other, and the answer is the same as from comparing every a
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.functions.comparison import ZIP_FEATURES
 from doorplate.model import Model
 from doorplate.operators.blocking import scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join
@@ -22,35 +23,45 @@ GEOCODE_THRESHOLD = 0.75
 MATCHES_PER_ADDRESS = 5
 
 
-def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int) -> DataFrame:
-    """The gazetteer's block rows that can be among the best ``count`` for some address, with their ``reach``.
+def reaches(model: Model) -> list[Column]:
+    """The starts of a profile's zip that the model tells apart, from the empty one to the longest."""
+    return [F.lit(""), *(F.substring("profile.zip", 1, digits) for digits in model.classifier.zip_digits or ())]
+
 
-    Rows with one profile always tie, and ties go to the lowest id, so ``count`` per profile are enough. Rows
-    that differ only in zip, like '100 main st' in a thousand towns, also tie except for an address in or near
-    their zips. So only the first of them are offered to everyone, the rest to the zips that start with ``reach``.
+def with_namesakes(profiles: DataFrame, model: Model) -> DataFrame:
+    """Add ``namesakes``, equal for profiles that differ only in their zip, like '100 main st' in a thousand towns.
+
+    For an address, all namesakes score the same but those that share one of its ``reaches``, which score higher.
     """
-    leading = top_per_key(gazetteer_blocks, ["block_key", "profile"], ["id"], count)
-    namesakes = F.col("profile").withField("zip", F.isnull("profile.zip"))
-    *wider, narrowest = _zip_prefixes(model)
-    offers = [
-        F.when(F.row_number().over(Window.partitionBy("block_key", "_namesakes", prefix).orderBy("id")) <= count, prefix)
-        for prefix in wider
-    ]
-    return leading.withColumn("_namesakes", namesakes).withColumn("reach", F.coalesce(*offers, narrowest)).drop("_namesakes")
+    if model.classifier.zip_digits is None:
+        return profiles.withColumn("namesakes", F.col("profile"))
+    return profiles.withColumn("namesakes", F.col("profile").withField("zip", F.isnull("profile.zip")))
 
 
-def contenders(profiles: DataFrame, shortlisted: DataFrame, model: Model) -> DataFrame:
-    """Each distinct value of the column profile, scored against the shortlisted rows that reach it."""
-    probes = with_block_keys(reuse(profiles.select("profile").distinct()), model)
-    probes = probes.withColumn("reach", F.explode(F.array(*_zip_prefixes(model)))).where("reach IS NOT NULL")
-    return scored_pairs(probes, shortlisted, model, also_equal=["reach"]).drop("reach")
+def in_every_reach(profiles: DataFrame, model: Model) -> DataFrame:
+    return profiles.withColumn("reach", F.explode(F.array(*reaches(model)))).where("reach IS NOT NULL")
 
 
-def _zip_prefixes(model: Model) -> list[Column]:
-    """The starts of the zip that the model tells apart, from the empty one. One that rewards a wrong zip has no others."""
-    weights = {digits: model.classifier.weights.get(feature, 0) for feature, digits in ZIP_FEATURES.items()}
-    lengths = [] if max(weights.values()) > 0 else [digits for digits in sorted(weights) if weights[digits]]
-    return [F.lit(""), *(F.substring("profile.zip", 1, length) for length in lengths)]
+def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int, within: Sequence[str] = ()) -> DataFrame:
+    """The gazetteer's block rows that can be among the best ``count`` for some address, with their ``reach``.
+
+    Rows with one profile always tie, and ties go to the lowest id, so ``count`` per profile are enough. Of
+    namesakes only the first are offered to everyone, and the rest to the zips that start with their reach.
+    With ``within``, only rows that are equal in those columns compete.
+    """
+    rivals = ["block_key", *within]
+    leading = with_namesakes(top_per_key(gazetteer_blocks, [*rivals, "profile"], ["id"], count), model)
+    *wider, narrowest = reaches(model)
+    # These windows hold at most ``count`` rows for each five-digit zip.
+    places = (F.row_number().over(Window.partitionBy(*rivals, "namesakes", reach).orderBy("id")) for reach in wider)
+    offers = (F.when(place <= count, reach) for place, reach in zip(places, wider))
+    return leading.withColumn("reach", F.coalesce(*offers, narrowest)).drop("namesakes")
+
+
+def contenders(profiles: DataFrame, shortlisted: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
+    """Each distinct value of the column profile, scored against the shortlisted rows that reach it."""
+    probes = with_block_keys(reuse(profiles.select("profile", *within).distinct()), model)
+    return scored_pairs(in_every_reach(probes, model), shortlisted, model, also_equal=["reach", *within])
 
 
 class Matcher:
@@ -68,7 +79,7 @@ class Matcher:
         The columns are profile, canonical_id, confidence and match_rank, which goes by falling confidence and
         then rising id.
         """
-        scored = contenders(profiles, self.shortlisted, self.model).drop("canonical", "z")
+        scored = contenders(profiles, self.shortlisted, self.model).drop("canonical", "z", "reach")
         if self.threshold is not None:
             scored = scored.where(F.col("confidence") > self.threshold)
         return top_per_key(scored, ["profile"], [F.desc("confidence"), "canonical_id"], self.count, "match_rank")

@@ -7,13 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.functions.geometry import BOX
 from doorplate.functions.text import normalize_address
 from doorplate.functions.values import finite
 from doorplate.model import Model
-from doorplate.operators.blocking import block_table, scored_pairs, with_block_keys
+from doorplate.operators.blocking import block_table, with_block_keys
 from doorplate.operators.components import connected_components
 from doorplate.operators.gazetteer import points_by
 from doorplate.operators.joins import lookup_join
+from doorplate.operators.keys import top_per_key
 from doorplate.operators.linking import unlinked
 from doorplate.operators.matching import (
     LINK_THRESHOLD,
@@ -21,7 +23,9 @@ from doorplate.operators.matching import (
     Matcher,
     candidate_counts,
     contenders,
+    in_every_reach,
     shortlist,
+    with_namesakes,
 )
 from doorplate.operators.parsing import with_profile
 from doorplate.operators.sets import union_sizes
@@ -66,27 +70,29 @@ def unlinked_reasons(records: DataFrame, gazetteer: DataFrame, model: Model, key
 
 
 def ambiguous_matches(records: DataFrame, gazetteer: DataFrame, model: Model, key: str) -> DataFrame:
-    """Unlinked records whose best accepted confidence is reached by several points, and how these differ."""
+    """Unlinked records whose best accepted confidence is reached by several points, and how these differ.
+
+    Points are summarised per *group*: the namesakes within one reach. Of the groups that an address meets, the
+    narrowest holds the best of those namesakes, and all its points tie.
+    """
     on_map = finite("x_coordinate").isNotNull() & finite("y_coordinate").isNotNull()
     position = [F.when(on_map, F.col(f"{axis}_coordinate")).alias(axis) for axis in "xy"]
     points = reuse(with_profile(gazetteer, model.vocabulary).select("id", "profile", "address_id", *position))
-    edges = [(end, axis) for end in ("min", "max") for axis in "xy"]
-    groups = points.groupBy("profile").agg(
-        F.expr("min(id) AS id"), F.expr("count(*) AS points"), *(F.expr(f"{e}({a}) AS {e}_{a}") for e, a in edges)
-    )
+    members = in_every_reach(with_namesakes(points, model), model).withColumn("group", F.struct("namesakes", "reach"))
+    summary = ["min(id) AS id", "count(*) AS points", *(f"{edge[:3]}({edge[-1]}) AS {edge}" for edge in BOX)]
+    groups = members.groupBy("group", "reach").agg(F.min("profile").alias("profile"), *map(F.expr, summary))
     profiled = reuse(with_profile(unlinked(records), model.vocabulary).select(key, "profile"))
-    probes = with_block_keys(reuse(profiled.select("profile").distinct()), model)
-    accepted = scored_pairs(probes, with_block_keys(reuse(groups), model), model)
-    accepted = accepted.where(F.col("confidence") > LINK_THRESHOLD)
+    accepted = contenders(profiled, with_block_keys(reuse(groups), model), model).where(F.col("confidence") > LINK_THRESHOLD)
+    narrowest = top_per_key(accepted, ["profile", "group.namesakes"], [F.desc("reach")], 1)
     place = F.expr("rank() OVER (PARTITION BY profile ORDER BY confidence DESC)")
-    tied = materialize(accepted.withColumn("place", place).where("place = 1"))
+    tied = materialize(narrowest.withColumn("place", place).where("place = 1").drop("canonical"))
     ties = tied.groupBy("profile", "confidence").agg(
         F.expr("sum(points) AS tied_points"),
         F.expr("min(canonical_id) AS chosen_id"),
         F.expr("hypot(max(max_x) - min(min_x), max(max_y) - min(min_y)) AS spread_feet"),
     )
-    address_ids = points.select("profile", "address_id").dropna().distinct()
-    id_counts = union_sizes(tied.select("profile", "canonical"), address_ids, "address_id_count")
+    address_ids = members.select("group", "address_id").dropna().distinct()
+    id_counts = union_sizes(tied.select("profile", "group"), address_ids, "address_id_count")
     ties = ties.where("tied_points > 1").join(id_counts, "profile", "left").fillna(0, ["address_id_count"])
     return lookup_join(profiled, ties, ["profile"], "inner").select(
         key, "confidence", "tied_points", "chosen_id", "address_id_count", "spread_feet"
@@ -101,7 +107,7 @@ def audit_links(records: DataFrame, gazetteer: DataFrame, model: Model, key: str
     claim = ["profile", "address_id"]
     claims = reuse(profiled.select(*claim).distinct())
     # Only the points that a link names can confirm it, so they are found by address_id as well as by key.
-    named = scored_pairs(with_block_keys(claims, model), reuse(blocks.drop("id").distinct()), model, ["address_id"])
+    named = contenders(claims, reuse(shortlist(blocks, model, 1, ["address_id"])), model, ["address_id"])
     confirmed = named.where(F.col("confidence") > LINK_THRESHOLD).selectExpr(*claim, "true AS confirmed").distinct()
     known = gazetteer.selectExpr("address_id", "true AS known").distinct()
     suggested = Matcher(blocks.drop("address_id"), model, threshold=LINK_THRESHOLD).match(claims, "left")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.model import Model, Vocabulary
@@ -10,6 +10,7 @@ from doorplate.operators.blocking import scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.labels import PAIR
+from doorplate.operators.matching import in_every_reach, reaches, with_namesakes
 from doorplate.operators.ordering import first_rows, number_rows
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse
@@ -77,7 +78,9 @@ def label_queue(
     """The unlabelled text pairs with a confidence nearest 0.5; among equals, those that stand for most rows."""
     messy = _leading_texts(records, labels, model, "messy", length)
     canonical = _leading_texts(gazetteer, labels, model, "canonical", length)
-    pairs = scored_pairs(with_block_keys(messy, model), with_block_keys(canonical, model), model)
+    pairs = scored_pairs(with_block_keys(messy, model), with_block_keys(canonical, model), model, ["reach"])
+    # Two texts may meet in several reaches; they count in the widest.
+    pairs = pairs.where("reach = greatest(messy_reach, canonical_reach)")
     open_pairs = pairs.join(labels.select(*PAIR).distinct(), PAIR, "left_anti").selectExpr(
         *PAIR, "z", "confidence", "messy_rows * canonical_rows AS pair_count"
     )
@@ -85,10 +88,11 @@ def label_queue(
 
 
 def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str, length: int) -> DataFrame:
-    """One side's distinct texts that can reach the queue, with their profiles and row counts.
+    """One side's distinct texts, with their row counts, once for each ``reach`` in which they can enter the queue.
 
-    Texts with one profile score alike. One that ``length`` never labelled texts of its profile precede is
-    beaten by that many pairs whatever its partner, so it need not be paired at all.
+    Texts with one profile score alike. One that ``length`` never labelled texts of its profile precede is beaten by
+    that many pairs whatever its partner, so it need not be paired at all. The same holds among namesakes for the
+    partners in other zips, with ``length`` more for each narrower reach, whose texts may score otherwise.
     """
     text, count = f"{side}_address", f"{side}_rows"
     seen = rows.selectExpr(f"complete_address AS {text}", "false AS labelled").unionByName(
@@ -96,5 +100,11 @@ def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str,
     )
     texts = seen.groupBy(text).agg(F.expr(f"count_if(NOT labelled) AS {count}"), F.expr("max(labelled) AS labelled"))
     profiled = with_profile(texts.where(F.col(count) > 0), model.vocabulary, text)
-    rivals = ["profile", F.when(F.col("labelled"), F.col(text))]
-    return reuse(top_per_key(profiled, rivals, [F.desc(count), text], length).drop("labelled"))
+    on_its_own, order = F.when(F.col("labelled"), F.col(text)), [F.desc(count), text]
+    leading = with_namesakes(top_per_key(profiled, ["profile", on_its_own], order, length), model)
+    widest, (*wider, narrowest) = f"{side}_reach", reaches(model)
+    leading = leading.withColumn(widest, F.coalesce(narrowest, F.lit("")))
+    for allowance, reach in enumerate(reversed(wider), start=2):
+        place = F.row_number().over(Window.partitionBy("namesakes", on_its_own, reach).orderBy(F.length(widest), *order))
+        leading = leading.withColumn(widest, F.coalesce(F.when(place <= allowance * length, reach), widest))
+    return in_every_reach(reuse(leading.drop("labelled", "namesakes")), model).where(F.col("reach") >= F.col(widest))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.evaluation import computed_once
 from doorplate.operators.joins import pair_join
-from doorplate.storage.scratch import materialize, reuse
+from doorplate.storage.scratch import materialize, reuse, spread
 
 TRIGRAMS = 36**3
 # Pairs from a prefix grow with its square, so longer lines meet on single trigrams.
@@ -35,7 +35,8 @@ def similar_lines(messy: DataFrame, canonical: DataFrame, threshold: float = 0.7
         .unionByName(canonical.selectExpr("id AS canonical_id", "line", "false AS is_messy"), allowMissingColumns=True)
         .where("length(line) >= 3")
     )
-    keys = _prefix_keys(materialize(_sorted_trigrams(rows.select("is_messy", "line").distinct())), limit)
+    lines = spread(rows.select("is_messy", "line").distinct())
+    keys = _prefix_keys(spread(materialize(_sorted_trigrams(lines))), limit)
     # Of two lines, the one with fewer trigrams must have the key in its tight prefix, so loose keys need not
     # meet each other. These hold the commonest trigrams and would pair every house of a street with every other.
     left = keys.where("is_messy").selectExpr("key", "tight AS lane", "struct(line, size, at_most) AS a")
@@ -65,13 +66,16 @@ def _reaches(limit: Fraction, shared: str, sizes: str) -> str:
 def _sorted_trigrams(lines: DataFrame) -> DataFrame:
     """Each line with ``grams``: numbers for its trigrams, rarest first."""
     # The line goes with its first trigram only, or a line of n letters would be shuffled n times over.
-    grams = lines.select("*", F.unhex(F.sha2("line", 256)).alias("digest")).select("*", F.posexplode(_trigrams("line")))
-    grams = grams.selectExpr("is_messy", "digest", "IF(pos = 0, line, NULL) AS line", "BIGINT(conv(col, 36, 10)) AS gram")
+    grams = (
+        lines.select("*", F.unhex(F.sha2("line", 256)).alias("digest"))
+        .select("*", F.posexplode(_trigrams("line")).alias("position", "gram"))
+        .withColumn("line", F.expr("IF(position = 0, line, NULL)"))
+    )
+    rarity = f"count * {TRIGRAMS} + BIGINT(conv(gram, 36, 10)) AS rarity"
     # At most TRIGRAMS rows, whatever the size of the tables.
-    frequencies = F.broadcast(grams.groupBy("gram").count())
-    return grams.join(frequencies, "gram").groupBy("is_messy", "digest").agg(
-        F.expr("max(line) AS line"), F.expr(f"sort_array(collect_list(count * {TRIGRAMS} + gram)) AS grams")
-    ).drop("digest")
+    ranked = grams.join(F.broadcast(grams.groupBy("gram").count().selectExpr("gram", rarity)), "gram")
+    per_line = ranked.groupBy("is_messy", "digest")
+    return per_line.agg(F.expr("max(line) AS line"), F.expr("sort_array(collect_list(rarity)) AS grams")).drop("digest")
 
 
 def _prefix_keys(sets: DataFrame, limit: Fraction) -> DataFrame:

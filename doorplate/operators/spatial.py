@@ -19,7 +19,6 @@ from doorplate.storage.scratch import materialize, reuse
 
 INDEX_CELL_SIZE = 250.0
 _CELL = ["level", "cell_x", "cell_y"]
-_Z_ORDER_BITS = 31
 
 
 def positioned(rows: DataFrame) -> DataFrame:
@@ -39,13 +38,6 @@ def with_cells(boxes: DataFrame, size: Column | float) -> DataFrame:
     return boxes
 
 
-def z_order(longitude: str, latitude: str) -> Column:
-    """A number that is close for places that are close, to sort a table by before storing it."""
-    x, y = (f"floor(({degrees} + 180) / 360 * {2**_Z_ORDER_BITS})" for degrees in (longitude, latitude))
-    return F.expr(f"""aggregate(sequence({_Z_ORDER_BITS - 1}, 0), 0L,
-        (code, bit) -> 4 * code + 2 * getbit({y}, bit) + getbit({x}, bit))""")
-
-
 def points_in_footprints(gazetteer: DataFrame, footprints: DataFrame) -> DataFrame:
     """(point_id, address_id, footprint_id, building_status) for each point and footprint that contains it.
 

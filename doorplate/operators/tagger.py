@@ -6,15 +6,14 @@ aggregation, and the trained tagger a table of counts that is joined to the toke
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.functions.quoting import text_literal
-from doorplate.functions.text import TOKEN_SEPARATORS, token_line, tokens
+from doorplate.functions.text import token_line, tokens
 from doorplate.operators.joins import lookup_join
 from doorplate.session import concurrently, ship_with_tasks
 from doorplate.storage.scratch import reuse
@@ -46,12 +45,18 @@ _SHAPES = 3
 
 def train_tagger(gazetteer: DataFrame, terms: DataFrame) -> DataFrame:
     """The tagger: a ``count`` per word and tag, and per tag before and after it ('' at a line's ends)."""
-    last_line = F.coalesce(_tagged_line("city_state_zipcode", LAST_LINE), F.array())
+    parts = {**STREET_LINE, **LAST_LINE}
+    sized = gazetteer.withColumns({f"_{tag}": F.size(tokens(F.concat_ws(" ", *parts[tag]))) for tag in parts})
     first_lines = [
         *(_tagged_line(column, STREET_LINE) for column in ("complete_street_address", "delivery_address")),
-        *(_tagged_line(column, {"other": [column]}) for column in ("landmark_name", "usps_box")),
+        *(
+            F.transform(tokens(column), lambda token: F.struct(token.alias("token"), F.lit("other").alias("tag")))
+            for column in ("landmark_name", "usps_box")
+        ),
     ]
-    lines = gazetteer.select("id", last_line.alias("last"), F.posexplode(F.array(*first_lines)).alias("variant", "first"))
+    lines = sized.withColumn("last", F.coalesce(_tagged_line("city_state_zipcode", LAST_LINE), F.array())).select(
+        "id", "last", F.posexplode(F.array(*first_lines)).alias("variant", "first")
+    )
     left_out = " ".join(f"WHEN '{tag}' THEN {pct}" for tag, pct in LEFT_OUT_PCT.items())
     shortened = lines.where("size(first) > 0").selectExpr(
         f"filter(concat(first, last), w -> pmod(xxhash64(id, variant, w.tag), 100) >= CASE w.tag {left_out} ELSE 0 END) AS line"
@@ -144,10 +149,9 @@ def _masked(text: Column) -> Column:
     return F.translate(text, "012345678", "9" * 9)
 
 
-def _tagged_line(column: str, parts: Mapping[str, Sequence[str]]) -> Column:
-    """The line's (token, tag) pairs, or null if it has not as many tokens as its fields together."""
-    token = text_literal(f"[^{TOKEN_SEPARATORS}]+")
-    runs = (f"array_repeat('{tag}', regexp_count(concat_ws(' ', {', '.join(names)}), {token}))" for tag, names in parts.items())
-    pairs = F.arrays_zip(tokens(column).alias("token"), F.expr(f"concat({', '.join(runs)})").alias("tag"))
+def _tagged_line(column: str, tags: Iterable[str]) -> Column:
+    """The line's (token, tag) pairs, or null if it has not as many tokens as the counts _<tag> of its fields."""
+    runs = ", ".join(f"array_repeat('{tag}', _{tag})" for tag in tags)
+    pairs = F.arrays_zip(tokens(column).alias("token"), F.expr(f"concat({runs})").alias("tag"))
     whole = F.filter(F.array(pairs), lambda line: F.forall(line, lambda w: w.token.isNotNull() & w.tag.isNotNull()))
     return F.get(whole, 0)

@@ -90,7 +90,8 @@ class Inputs:
         """Put the gazetteer or the filings into the store."""
         if table == GAZETTEER:
             return store_gazetteer(self.store, curate_points(self.table("address_points")))
-        return store_messy_table(self.store, FILINGS, self.filings, "filing_id", provenance=True)
+        filings = with_filing_address(self.table(FILINGS))
+        return store_messy_table(self.store, FILINGS, filings, "filing_id", provenance=True)
 
     def stock_store(self, *tables: str) -> Store:
         """The store, with the stock model saved and ``tables`` saved and blocked by it."""

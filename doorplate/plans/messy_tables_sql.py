@@ -8,7 +8,7 @@ cells AS (
     FROM (
         UNPIVOT (
             SELECT filing_id, coalesce(COLUMNS(* EXCLUDE (filing_id, filer_id, address_id, match_confidence)), '')
-            FROM filings
+            FROM (FROM filings UNION ALL BY NAME SELECT NULL AS filing_id)
         ) ON COLUMNS(* EXCLUDE filing_id) INTO NAME column_name VALUE value)
 ),
 readings AS (
@@ -27,12 +27,12 @@ readings AS (
     FROM cells
 ),
 profile AS (
-    SELECT column_name, count_if(value = '')::BIGINT AS empty_count,
-        count(*) - count(as_boolean) AS "boolean",
-        count(*) - empty_count - count(as_integer) AS "integer",
-        count(*) - empty_count - count(as_float) AS "float",
-        count(*) - empty_count - count(as_timestamp) AS "timestamp",
-        count(*) - empty_count - count(as_date) AS "date",
+    SELECT column_name, count(filing_id) FILTER (value = '') AS empty_count,
+        count(filing_id) - count(as_boolean) AS "boolean",
+        count(filing_id) - empty_count - count(as_integer) AS "integer",
+        count(filing_id) - empty_count - count(as_float) AS "float",
+        count(filing_id) - empty_count - count(as_timestamp) AS "timestamp",
+        count(filing_id) - empty_count - count(as_date) AS "date",
         bool_or(regexp_matches(value, '^0[0-9]')) AS zero_padded,
         count(as_timestamp) > 0 AS has_times
     FROM readings GROUP BY column_name
@@ -70,7 +70,7 @@ SELECT filing_id,
         WHEN column_name = 'exempt' THEN as_boolean IS NULL
         WHEN column_name = 'recorded_at' THEN as_timestamp IS NULL
         WHEN column_name IN ('filed_on', 'closed_at') THEN as_date IS NULL END)::INT AS rejected_cells
-FROM readings GROUP BY filing_id"""
+FROM readings WHERE filing_id IS NOT NULL GROUP BY filing_id"""
 
 ADD_SURROGATE_KEY = "SELECT row_number() OVER (ORDER BY received_at, request_id) AS id, * FROM geocode_requests"
 

@@ -14,7 +14,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from doorplate.storage import filesystem
@@ -31,22 +31,24 @@ class MissingTableError(LookupError):
 class Layout:
     """How a table's files are written.
 
-    ``sort_by`` gives each file its own range of those columns, so a search reads few files. ``bloom_filters``
-    lets a search on other columns skip the row groups that lack the value.
+    ``search_by`` prepares for looking up values of those columns: each gets a Bloom filter, and every file is
+    sorted by the first. That takes no shuffle, so a hot value stays spread out. ``order_by`` sorts the whole table,
+    for searching ranges.
     """
 
-    sort_by: Sequence[str] = ()
-    bloom_filters: Sequence[str] = ()
+    search_by: Sequence[str] = ()
+    order_by: Sequence[Column | str] = ()
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
     def write(self, rows: DataFrame, folder: str) -> None:
         options = dict(self.options)
-        if self.bloom_filters:
+        if self.search_by:
+            rows = rows.sortWithinPartitions(self.search_by[0])
             options["parquet.bloom.filter.adaptive.enabled"] = "true"
-            options.update({f"parquet.bloom.filter.enabled#{column}": "true" for column in self.bloom_filters})
-        if self.sort_by:
-            rows = rows.orderBy(*self.sort_by)
+            options.update({f"parquet.bloom.filter.enabled#{column}": "true" for column in self.search_by})
+        if self.order_by:
+            rows = rows.orderBy(*self.order_by)
         rows.write.options(**options).save(folder, self.format)
 
 

@@ -11,9 +11,12 @@ from doorplate.model import STOCK_CLASSIFIER, Classifier, Model, Rule
 from doorplate.operators.blocking import block_table, candidate_pairs
 from doorplate.operators.irregular import resolve_irregular
 from doorplate.operators.keys import top_per_key
-from doorplate.operators.linking import link
+from doorplate.operators.labels import PAIR
+from doorplate.operators.linking import link, with_link_columns
 from doorplate.operators.matching import Matcher, contenders, shortlist
 from doorplate.operators.parsing import with_profile
+from doorplate.operators.review import ambiguous_matches
+from doorplate.operators.sampling import label_queue
 from doorplate.plans import geocoding
 from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import GEOCODES
@@ -26,20 +29,43 @@ def addresses(spark, texts):
     return small_frame(spark, enumerate(texts), "id bigint, complete_address string")
 
 
-@pytest.mark.parametrize("zip_weight, area_weight", [(-1.0, -2.0), (0.0, -1.0), (0.0, 0.0), (1.0, -2.0)])
-def test_shortlisting_gives_the_same_matches_as_scoring_every_pair(spark, zip_weight, area_weight):
-    weights = {**STOCK_CLASSIFIER.weights, "zip_differs": zip_weight, "zip_area_differs": area_weight}
+@pytest.fixture(params=[(-1.0, -2.0), (-3.5, 0.0), (0.0, -1.0), (0.0, 0.0), (1.0, -2.0)], ids=str)
+def namesakes(request, spark):
+    """A model with the given weights on zip and zip area, two tables of one address in many zips, and all pairs."""
+    weights = {**STOCK_CLASSIFIER.weights, **dict(zip(("zip_differs", "zip_area_differs"), request.param))}
     rules = Rule("z", ("number", "zip")), Rule("h", ("head",)), Rule("n", ("number",))
     model = Model(VOCABULARY, rules, Classifier(4.0, weights))
     zips = ["", *(f"{600 + n * 7 % 5}{n % 4:02}" for n in range(20))]
-    points = addresses(spark, [f"10 maple {['st', 'ave', ''][n % 7 % 3]} {zips[n * n % 19]}" for n in range(150)])
+    points = addresses(spark, [f"10 maple {['st', 'ave', ''][n % 7 % 3]} #{n % 11} {zips[n * n % 19]}" for n in range(150)])
     messy = addresses(spark, [f"10 {street} {code}" for street in ("maple st", "mable") for code in [*zips, "99999"]])
-    every_pair = candidate_pairs(messy, points, model, "id")
+    return model, messy, points, candidate_pairs(messy, points, model, "id")
+
+
+def test_shortlisting_gives_the_same_matches_as_scoring_every_pair(namesakes):
+    model, messy, points, every_pair = namesakes
     expected = top_per_key(every_pair, ["messy_id"], [F.desc("confidence"), "canonical_id"], 3, "match_rank")
     found = Matcher(block_table(points, model), model, count=3).match(with_profile(messy, VOCABULARY))
     assert tuples(found, "id", "match_rank", "canonical_id") == tuples(expected, "messy_id", "match_rank", "canonical_id")
 
 
+def test_ties_are_counted_as_from_every_pair(namesakes):
+    model, messy, points, every_pair = namesakes
+    best = every_pair.selectExpr("*", "max(confidence) OVER (PARTITION BY messy_id) AS best").where("confidence = best AND best > 0.8")
+    counts = best.groupBy("messy_id").agg(F.expr("count(*) AS n"), F.min("canonical_id"), F.expr("count(DISTINCT canonical_id % 9)"))
+    gazetteer = points.selectExpr("*", "STRING(id % 9) AS address_id", "0D AS x_coordinate", "0D AS y_coordinate")
+    found = ambiguous_matches(with_link_columns(messy), gazetteer, model, "id")
+    assert tuples(found, "id", "tied_points", "chosen_id", "address_id_count") == tuples(counts.where("n > 1"))
+
+
+def test_the_label_queue_is_the_same_as_from_every_pair(spark, namesakes):
+    model, messy, points, every_pair = namesakes
+    texts = every_pair.groupBy(*PAIR, "z").count()
+    ranked = [pair[2:] for pair in tuples(texts, "abs(z)", "-count", *PAIR)]
+    labelled = small_frame(spark, ranked[:7], "messy_address string, canonical_address string")
+    queue = tuples(label_queue(messy, points, labelled, model, length=3), "queue_rank", *PAIR)
+    assert [row[1:] for row in queue] == ranked[7:10]
+
+
 def test_one_address_in_a_thousand_zips_takes_two_comparisons_each(spark):
     model = Model(VOCABULARY)
     rows = addresses(spark, [f"100 n main st apt {n} {60000 + n % 1000}" for n in range(5000)])
