@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs import footprints, workflows
 from doorplate.jobs.geocoding import reply_to
-from doorplate.jobs.tables import StaleBlocksError
+from doorplate.jobs.linking import link_stored_table
+from doorplate.jobs.tables import StaleBlocksError, build_blocks
+from doorplate.jobs.uploads import RefusedUploadError, load_csv
 from doorplate.model import Model, load_model, read_vocabulary, save_model
 from doorplate.operators.footprints import DEFAULT_LOCALITY
 from doorplate.operators.keys import PrimaryKeyError
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("doorplate").setLevel(logging.INFO)
     try:
         options.run(Store(build_session(), options.store), options)
-    except (MissingTableError, PrimaryKeyError, StaleBlocksError) as error:
+    except (FileNotFoundError, MissingTableError, PrimaryKeyError, RefusedUploadError, StaleBlocksError) as error:
         parser.exit(1, f"doorplate: {error}\n")
 
 
@@ -59,6 +61,16 @@ def _parser() -> argparse.ArgumentParser:
     uploads.add_argument("--load", metavar="FOLDER", help="CSV files, in a subfolder per job_id")
     uploads.add_argument("--link", action="store_true", help="link the rows that have no address_id")
 
+    csv = command("csv", _csv)
+    csv.add_argument("path", help="a CSV file with a header, or a folder of them")
+    csv.add_argument("--name", required=True, help="name of the data set")
+    csv.add_argument("--address-fields", nargs="+", required=True, help="the columns that make up the address, in order")
+    csv.add_argument("--key", help="the column that identifies a record; without one, records are numbered")
+    csv.add_argument("--delimiter", default=",")
+    csv.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1", "US-ASCII"])
+    csv.add_argument("--lossless", action="store_true", help="keep leading zeros and times of day when typing columns")
+    csv.add_argument("--link", action="store_true", help="also block and link the table")
+
     for trainable in (gazetteer, uploads):
         trainable.add_argument("--train", action="store_true", help="learn a model from the stored and new labels")
         trainable.add_argument("--pairs", help="Parquet table of new labelled pairs")
@@ -98,6 +110,16 @@ def _uploads(store: Store, options: argparse.Namespace) -> None:
     workflows.link_uploads(store, store.spark.read.parquet(options.jobs), options.name, **stages)
 
 
+def _csv(store: Store, options: argparse.Namespace) -> None:
+    """Load and link one CSV data set without a table of settings; prints the name of its table."""
+    settings = options.address_fields, options.key, options.delimiter, options.encoding, options.lossless
+    table = load_csv(store, options.name, options.path, *settings)
+    if options.link:
+        build_blocks(store, table)
+        link_stored_table(store, table)
+    print(table)
+
+
 def _footprints(store: Store, options: argparse.Namespace) -> None:
     """Load building footprints and link them to the gazetteer."""
     if options.load:

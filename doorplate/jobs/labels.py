@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from doorplate.operators.labels import PAIR, RECENCY, current_verdicts
-from doorplate.session import concurrently, small_frame
+from doorplate.session import concurrently
 from doorplate.sources.label_files import (
     complete_labels,
     label_entries,
@@ -25,17 +25,24 @@ LABEL_PROBLEMS = "reports/labels/problems"
 _HISTORY_COLUMNS = {**dict.fromkeys(PAIR, "string"), **RECENCY, "entry_no": "int", "problem": "string"}
 
 
+def as_history(labels: DataFrame) -> DataFrame:
+    """Labelled pairs or ``label_entries`` in the columns of the stored history, null where they have none."""
+    present = labels.columns
+    return labels.selectExpr(
+        *(f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name}" for name, kind in _HISTORY_COLUMNS.items())
+    )
+
+
 def merge_labels(store: Store, pairs: DataFrame | None = None, files: DataFrame | None = None) -> DataFrame:
     """Add a table of labelled pairs and label files to the stored labels; return the ``current_verdicts``.
 
     A label is known by where it came from, so merging the same input again changes nothing, not even a count.
     Unreadable files and incomplete entries are listed in reports/labels/problems.
     """
-    schema = ", ".join(map(" ".join, _HISTORY_COLUMNS.items()))
-    known = store.read(LABEL_HISTORY) if store.exists(LABEL_HISTORY) else small_frame(store.spark, [], schema)
-    sources = [known, *([] if pairs is None else [pairs]), *([] if files is None else [label_entries(files)])]
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sources)
-    history = store.replace(LABEL_HISTORY, together.select(*_HISTORY_COLUMNS).distinct())
+    known = store.read(LABEL_HISTORY) if store.exists(LABEL_HISTORY) else store.spark.range(0)
+    sources = [known, pairs, None if files is None else label_entries(files)]
+    together = reduce(DataFrame.union, (as_history(labels) for labels in sources if labels is not None))
+    history = store.replace(LABEL_HISTORY, together.distinct())
     verdicts, _ = concurrently(
         store.spark,
         lambda: store.replace(LABELS, current_verdicts(complete_labels(history))),

@@ -7,13 +7,14 @@ checked on every read, since matching with a stale one would silently miss links
 from __future__ import annotations
 
 import uuid
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 
 from doorplate.model import Model, load_model
 from doorplate.operators.blocking import apply_block_changes, block_changes, block_table
 from doorplate.operators.keys import require_primary_key
-from doorplate.session import concurrently
+from doorplate.session import for_each
 from doorplate.storage.scratch import spread
 from doorplate.storage.store import PLAIN, Layout, MissingTableError, Store
 
@@ -53,7 +54,7 @@ def build_blocks(store: Store, table: str, address: Column | None = None) -> Dat
 
 def build_all_blocks(store: Store, *tables: str) -> None:
     """Rebuild the block tables of the gazetteer and of ``tables``, as is needed after training."""
-    concurrently(store.spark, *(lambda table=table: build_blocks(store, table) for table in (GAZETTEER, *tables)))
+    for_each(store.spark, partial(build_blocks, store), [GAZETTEER, *tables])
 
 
 def read_blocks(store: Store, table: str, model: Model) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import re
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,51 +21,85 @@ from doorplate.operators.uploads import (
     records_set_aside,
     typed_table,
 )
-from doorplate.session import collect_bounded, concurrently, small_frame
+from doorplate.session import collect_bounded, concurrently, for_each, small_frame
 from doorplate.sources.files import read_files
 from doorplate.sources.schemas import TABLE_SCHEMAS
 from doorplate.storage import filesystem
 from doorplate.storage.store import Store
 
+log = logging.getLogger(__name__)
+
 QUARANTINE = "reports/uploads/quarantine"
 REFUSED_JOBS = "reports/uploads/refused"
 
 
+class RefusedUploadError(ValueError):
+    """A data set lacks a column that its settings name, or its key is empty or repeated."""
+
+
 def upload_tables(jobs: DataFrame) -> dict[int, str]:
     """The name of each job's stored table, by job_id. The id is part of it, as two names may slug alike."""
     named = collect_bounded(jobs.select("job_id", "job_name"), MAX_JOBS, "upload jobs")
     return {job_id: _table_of(job_id, slugify(name)) for job_id, name in sorted(named)}
 
 
-def read_upload_folder(spark: SparkSession, folder: str, job_ids: list[int], encoding: str = "UTF-8") -> DataFrame:
-    """(file_id, job_id, file_name, payload) of the files <folder>/<job_id>/*.csv of the given jobs."""
+def read_upload_folder(spark: SparkSession, folder: str, job_ids: Iterable[int]) -> DataFrame:
+    """``files.read_files`` for <folder>/<job_id>/*.csv of the given jobs, with the job_id."""
 
     def files_of(job_id: int) -> DataFrame:
-        files = read_files(spark, f"{folder}/{job_id}", ".csv")
-        return files.select("file_id", F.lit(job_id).alias("job_id"), "file_name", F.decode("payload", encoding).alias("payload"))
+        return read_files(spark, f"{folder}/{job_id}", ".csv").select("file_id", F.lit(job_id), "uri", "payload")
 
+    if not filesystem.exists(spark, folder):
+        raise FileNotFoundError(f"{folder} does not exist")
     present = set(filesystem.list_names(spark, folder))
-    per_job = concurrently(spark, *(lambda job_id=job_id: files_of(job_id) for job_id in job_ids if str(job_id) in present))
-    return reduce(DataFrame.unionByName, per_job, small_frame(spark, [], TABLE_SCHEMAS["upload_files"]))
+    per_job = for_each(spark, files_of, [job_id for job_id in job_ids if str(job_id) in present])
+    no_files = small_frame(spark, [], "file_id bigint, job_id bigint, uri string, payload binary")
+    return reduce(DataFrame.union, per_job, no_files)
 
 
-def load_uploads(store: Store, jobs: DataFrame, files: DataFrame) -> list[Upload]:
-    """Replace one typed table per job, and return the jobs that were loaded.
+def load_uploads(
+    store: Store, jobs: DataFrame, files: DataFrame, encoding: str = "UTF-8", lossless: bool = False
+) -> list[Upload]:
+    """Replace one typed table per job, and return the description of every job.
 
     A refused job keeps its old table, if any, and is listed with the reason in reports/uploads/refused. Records
     that do not fit their job's header go to reports/uploads/quarantine.
     """
-    parsed = parse_files(jobs, files)
+    parsed = parse_files(jobs, files, encoding)
     uploads, _ = concurrently(
-        store.spark, lambda: describe_uploads(jobs, parsed), lambda: store.replace(QUARANTINE, records_set_aside(parsed))
+        store.spark,
+        lambda: describe_uploads(jobs, parsed, lossless),
+        lambda: store.replace(QUARANTINE, records_set_aside(parsed)),
     )
-    store.note(REFUSED_JOBS, reasons={upload.job_id: upload.refusal for upload in uploads if upload.refusal})
+    reasons = {upload.job_id: upload.refusal for upload in uploads if upload.refusal}
+    store.note(REFUSED_JOBS, reasons=reasons)
+    for job_id, reason in reasons.items():
+        log.warning("job %s is refused: %s", job_id, reason)
 
-    def load(upload: Upload) -> Upload:
+    def load(upload: Upload) -> None:
         store_messy_table(store, _table_of(upload.job_id, upload.table_name), typed_table(upload, parsed), RECORD_KEY)
-        return upload
 
-    return concurrently(store.spark, *(lambda upload=upload: load(upload) for upload in uploads if not upload.refusal))
+    for_each(store.spark, load, [upload for upload in uploads if not upload.refusal])
+    return uploads
+
+
+def load_csv(
+    store: Store,
+    name: str,
+    path: str,
+    address_fields: Sequence[str],
+    key_field: str | None = None,
+    delimiter: str = ",",
+    encoding: str = "UTF-8",
+    lossless: bool = False,
+) -> str:
+    """Load one data set from a CSV file or a folder of them, and return its table's name. A refusal is an error."""
+    job = small_frame(store.spark, [(0, name, key_field, list(address_fields), delimiter)], TABLE_SCHEMAS["upload_jobs"])
+    files = read_files(store.spark, path, suffix="").withColumn("job_id", F.lit(0).cast("bigint"))
+    [upload] = load_uploads(store, job, files, encoding, lossless)
+    if upload.refusal:
+        raise RefusedUploadError(f"{name} was not loaded: {upload.refusal}")
+    return _table_of(upload.job_id, upload.table_name)
 
 
 def _table_of(job_id: int, table_name: str) -> str:

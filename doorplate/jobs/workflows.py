@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -19,9 +19,9 @@ from doorplate.jobs.tables import GAZETTEER, build_blocks, has_current_blocks
 from doorplate.jobs.uploads import load_uploads, read_upload_folder, upload_tables
 from doorplate.model import Vocabulary
 from doorplate.operators.linking import unlinked
-from doorplate.session import concurrently
+from doorplate.session import concurrently, for_each
 from doorplate.storage.scratch import spread
-from doorplate.storage.store import Store
+from doorplate.storage.store import MissingTableError, Store
 
 log = logging.getLogger(__name__)
 
@@ -81,7 +81,7 @@ def link_uploads(
     jobs = jobs if job_name is None else jobs.where(slug("job_name") == slugify(job_name))
     wanted = upload_tables(jobs)
     if job_name is not None and not wanted:
-        raise LookupError(f"there is no job named {job_name!r}")
+        raise MissingTableError(f"there is no job named {job_name!r}")
     if load:
         load_uploads(store, jobs, read_upload_folder(spark, load, list(wanted)))
 
@@ -96,9 +96,9 @@ def link_uploads(
         _train(store, train, reduce(DataFrame.unionByName, texts))
     if block:
         outdated = [*tables.values(), *([] if has_current_blocks(store, GAZETTEER) else [GAZETTEER])]
-        concurrently(spark, *(lambda table=table: build_blocks(store, table) for table in outdated))
+        for_each(spark, partial(build_blocks, store), outdated)
     if link:
-        concurrently(spark, *(lambda table=table: link_stored_table(store, table) for table in tables.values()))
+        for_each(spark, partial(link_stored_table, store), tables.values())
     return tables
 
 

@@ -36,6 +36,12 @@ def blocked_records(blocks: DataFrame, model: Model) -> DataFrame:
     return blocks.where(F.col("rule_no") == model.first_shared_rule("profile", "profile")).drop("rule_no", "block_key")
 
 
+def with_key_sets(records: DataFrame, blocks: DataFrame, key: str = "id") -> DataFrame:
+    """Add each record's sorted ``block_keys`` from its block table: at most one per rule, and maybe none."""
+    keys = blocks.groupBy(F.col("id").alias(key)).agg(F.expr("sort_array(collect_set(block_key)) AS block_keys"))
+    return records.join(keys, key, "left").withColumn("block_keys", F.expr("coalesce(block_keys, array())"))
+
+
 def scored_pairs(
     messy_blocks: DataFrame, canonical_blocks: DataFrame, model: Model, also_equal: Sequence[str] = ()
 ) -> DataFrame:

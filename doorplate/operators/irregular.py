@@ -22,7 +22,7 @@ from doorplate.operators.joins import lookup_join, pair_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.matching import Matcher
 from doorplate.operators.parsing import PROFILE, with_components
-from doorplate.session import concurrently
+from doorplate.session import concurrently, for_each
 from doorplate.storage.scratch import materialize, reuse
 
 PRECISIONS = ("address", "box", "corner", "street", "locality")
@@ -62,7 +62,7 @@ def resolve_irregular(records: DataFrame, gazetteer: DataFrame, model: Model, ke
     )
     mentions = materialize(_mentions(irregular.select("line", "kind").distinct(), model))
     resolvers = (_fractions, _post_boxes, _streets_and_corners, _localities)
-    proposals = concurrently(spark, *(lambda r=resolver: materialize(r(mentions, points, model)) for resolver in resolvers))
+    proposals = for_each(spark, lambda resolver: materialize(resolver(mentions, points, model)), resolvers)
     merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), proposals)
     rank = F.array_position(F.lit(list(PRECISIONS)), F.col("precision"))
     best = top_per_key(merged, ["line"], [rank, F.desc("confidence"), "point_id"], 1)

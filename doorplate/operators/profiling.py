@@ -61,11 +61,11 @@ def rejections_by_type(profile: DataFrame) -> DataFrame:
     return rejections.withColumn("accepted", F.expr("rejected_count = 0"))
 
 
-def typed_value(text: Column, kind: str, lossless: bool = False) -> Column:
-    """The text as a value of an inferred type, or of a lossless type; null if it is empty or does not fit."""
+def typed_value(text: Column, kind: str) -> Column:
+    """A cell of a column whose inferred or lossless type is ``kind``; empty text is null."""
     if kind == "string":
         return F.nullif(text, F.lit(""))
-    return read_moment(text) if lossless and kind == "timestamp" else READERS[kind](text)
+    return read_moment(text) if kind == "timestamp" else READERS[kind](text)
 
 
 def cast_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -75,6 +75,6 @@ def cast_columns(table: DataFrame, types: Mapping[str, str]) -> DataFrame:
     converted = " + ".join(f"IF({name} IS NULL, 0, 1)" for name in names)
     return (
         table.withColumn("rejected_cells", F.expr(filled))
-        .withColumns({name: typed_value(F.col(identifier(name)), kind) for name, kind in types.items()})
+        .withColumns({name: READERS[kind](F.col(identifier(name))) for name, kind in types.items()})
         .withColumn("rejected_cells", F.expr(f"rejected_cells - ({converted})"))
     )

@@ -18,10 +18,12 @@ from doorplate.operators.linking import LINK_COLUMNS, with_link_columns
 from doorplate.operators.ordering import number_rows
 from doorplate.operators.profiling import profile_values, typed_value
 from doorplate.session import collect_bounded, small_frame
-from doorplate.sources.csv_files import split_records
+from doorplate.sources.csv_files import split_line_records, split_records
+from doorplate.sources.files import path_of, read_lines
 from doorplate.storage.scratch import materialize
 
 MAX_JOBS = 10_000
+MAX_LARGE_FILES = 2_000_000
 RECORD_KEY = "record_key"
 _ADDED_COLUMNS = ("file_id", "record_no", RECORD_KEY, "complete_address", "null_cells", *LINK_COLUMNS)
 
@@ -57,11 +59,23 @@ class Upload:
         return None
 
 
-def parse_files(jobs: DataFrame, files: DataFrame) -> DataFrame:
-    """``split_records`` of each job's files, headers included. Files of unknown jobs give nothing."""
-    settings = jobs.select("job_id", "field_delimiter")
-    delimited = lookup_join(files.select("file_id", "job_id", "payload"), settings, ["job_id"], "inner")
-    return materialize(split_records(delimited), partition_by=["job_id"])
+def parse_files(jobs: DataFrame, files: DataFrame, encoding: str = "UTF-8") -> DataFrame:
+    """``split_records`` of each job's files, headers included. Files of unknown jobs give nothing.
+
+    ``files`` has file_id, job_id and either text payloads, or those of ``files.read_files`` in this ``encoding``.
+    """
+    delimiters = collect_bounded(jobs.select("job_id", "field_delimiter"), MAX_JOBS, "upload jobs")
+    settings = small_frame(files.sparkSession, delimiters, "job_id bigint, field_delimiter string")
+    delimited = files.join(F.broadcast(settings), "job_id")
+    file = ["file_id", "job_id", "field_delimiter"]
+    if "uri" not in files.columns:
+        return materialize(split_records(delimited.select(*file, "payload")), partition_by=["job_id"])
+    parsed = split_records(delimited.select(*file, F.decode("payload", encoding).alias("payload")))
+    large = delimited.where("payload IS NULL").select(*file, "uri")
+    if paths := [path_of(row.uri) for row in collect_bounded(large, MAX_LARGE_FILES, "large files")]:
+        lines = read_lines(files.sparkSession, paths, encoding).join(F.broadcast(large), "uri")
+        parsed = parsed.unionByName(split_line_records(lines.drop("uri")))
+    return materialize(parsed, partition_by=["job_id"])
 
 
 def job_headers(parsed: DataFrame) -> DataFrame:
@@ -103,10 +117,10 @@ def infer_schemas(parsed: DataFrame) -> DataFrame:
     return job_columns(parsed).join(profile_values(job_cells(parsed), keys), keys)
 
 
-def describe_uploads(jobs: DataFrame, parsed: DataFrame) -> list[Upload]:
-    """Settings, schema and key check of every job."""
+def describe_uploads(jobs: DataFrame, parsed: DataFrame, lossless: bool = False) -> list[Upload]:
+    """Settings, schema and key check of every job. ``lossless`` types keep leading zeros and times of day."""
     schemas = infer_schemas(parsed).groupBy("job_id").agg(
-        F.expr("sort_array(collect_list(struct(column_no, raw_name, inferred_type))) AS columns")
+        F.expr("sort_array(collect_list(struct(column_no, raw_name, inferred_type, lossless_type))) AS columns")
     )
     uploads = [
         Upload(
@@ -115,7 +129,7 @@ def describe_uploads(jobs: DataFrame, parsed: DataFrame) -> list[Upload]:
             key_field=slugify(job.key_field) if job.key_field else None,
             address_fields=tuple(name and slugify(name) for name in job.address_fields),
             header=tuple(column.raw_name for column in job.columns or ()),
-            types=tuple(column.inferred_type for column in job.columns or ()),
+            types=tuple(column.lossless_type if lossless else column.inferred_type for column in job.columns or ()),
         )
         for job in sorted(collect_bounded(jobs.join(schemas, "job_id", "left"), MAX_JOBS, "upload jobs"))
     ]

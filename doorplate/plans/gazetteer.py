@@ -13,6 +13,7 @@ from doorplate.jobs.deliveries import report_unreadable
 from doorplate.jobs.tables import GAZETTEER, blocks_name, read_blocks, update_blocks
 from doorplate.model import load_model
 from doorplate.operators import gazetteer as operators
+from doorplate.operators.blocking import with_key_sets
 from doorplate.plans.inputs import Inputs
 from doorplate.session import concurrently
 from doorplate.sources.archives import list_members, unpack_records
@@ -96,11 +97,8 @@ def prepare_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     workflows.prepare_gazetteer(store, load=inbox, train=labels, messy=inputs.filings, block=True)
 
     model = load_model(store)
-    # A point has at most one key per rule.
-    keys = read_blocks(store, GAZETTEER, model).groupBy("id").agg(F.expr("sort_array(collect_set(block_key)) AS keys"))
-    return store.read(GAZETTEER).join(keys, "id", "left").select(
-        "id", "complete_address", F.expr("coalesce(keys, array()) AS block_keys"), F.lit(model.model_id).alias("model_id")
-    )
+    keyed = with_key_sets(store.read(GAZETTEER), read_blocks(store, GAZETTEER, model))
+    return keyed.select("id", "complete_address", "block_keys", F.lit(model.model_id).alias("model_id"))
 
 
 def gazetteer_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

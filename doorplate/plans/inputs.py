@@ -15,7 +15,7 @@ from doorplate.model import Model, Vocabulary, read_vocabulary, save_model
 from doorplate.operators.footprints import curate_attributes, with_geometry
 from doorplate.operators.gazetteer import curate_points
 from doorplate.operators.linking import link
-from doorplate.session import concurrently
+from doorplate.session import for_each
 from doorplate.sources.files import deliver_files
 from doorplate.sources.schemas import FILING_ADDRESS_FIELDS, TABLE_SCHEMAS
 from doorplate.storage.scratch import reuse, scratch_folder, spread
@@ -101,7 +101,7 @@ class Inputs:
             self.save(table)
             build_blocks(self.store, table)
 
-        concurrently(self.spark, *(lambda table=table: prepare(table) for table in tables))
+        for_each(self.spark, prepare, tables)
         return self.store
 
 

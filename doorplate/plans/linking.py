@@ -25,6 +25,13 @@ def block_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     return blocks.selectExpr("block_key", "id AS filing_id")
 
 
+def block_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of a link run: each unlinked filing that has block keys, with its text and those keys."""
+    store = Inputs(spark, data_dir).stock_store(FILINGS)
+    waiting = unlinked(store.read(FILINGS)).select("filing_id", "complete_address")
+    return blocking.with_key_sets(waiting, store.read(blocks_name(FILINGS)), "filing_id").where("size(block_keys) > 0")
+
+
 def block_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The block keys ranked by how many pairs of unlinked filings and points they admit."""
     inputs = Inputs(spark, data_dir)

@@ -4,6 +4,11 @@ from doorplate.plans.inputs_sql import ADDRESSES, LINKS, keys_of
 
 BLOCK_INCOMING = f"WITH {ADDRESSES} SELECT unnest({keys_of('f')}) AS block_key, filing_id FROM filing_parts f"
 
+BLOCK_KEY_SETS = f"""
+WITH {ADDRESSES}
+SELECT filing_id, complete_address, list_sort({keys_of("f")}) AS block_keys
+FROM filing_parts f WHERE address_id IS NULL AND len(block_keys) > 0"""
+
 BLOCK_SKEW_REPORT = f"""
 WITH {ADDRESSES},
 messy AS (SELECT unnest({keys_of("f")}) AS block_key FROM filing_parts f WHERE address_id IS NULL),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -17,7 +19,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
+    # Parsing and scoring cost much per byte, so even a small shuffle is worth sharing between cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Workflows run the same stages again and again; the default cache of 100 classes evicts them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time to build a plan.
@@ -34,10 +37,15 @@ def build_session(app_name: str = "doorplate", settings: dict[str, str] | None =
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
 
 
+def for_each(spark: SparkSession, step: Callable[[Any], Any], items: Iterable) -> list[Any]:
+    """Run ``step`` for all items ``concurrently``."""
+    return concurrently(spark, *(partial(step, item) for item in items))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a table of settings, refusing one so large that it cannot be that."""
     fetched = rows.take(limit + 1)

@@ -1,4 +1,4 @@
-"""Unpacking zip archives, given as rows of (archive_id, payload), on the executors.
+"""Unpacking zip archives, given as rows of archive_id and payload or uri, on the executors.
 
 Python does only what Spark cannot: inflate members, read DBF headers and unpack binary coordinates. Records
 leave it undecoded, in runs of bounded size, so that Spark can spread even one huge archive over many tasks.
@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from doorplate.functions.geometry import RINGS_TYPE
 from doorplate.session import ship_with_tasks
+from doorplate.sources.files import task_filesystem
 from doorplate.storage.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -107,15 +108,25 @@ def _for_each_archive(archives: DataFrame, read, columns: str) -> DataFrame:
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for archive_id, payload in zip(*batch.columns):
+            for archive_id, payload, uri in zip(*batch.columns):
                 row = {"archive_id": archive_id.as_py()}
+                source = io.BytesIO(payload.as_py()) if payload.is_valid else _open_file(uri.as_py())
                 try:
-                    with ZipFile(io.BytesIO(payload.as_py())) as archive:
+                    with source, ZipFile(source) as archive:
                         yield from read(archive, row, schema)
                 except _DAMAGE as error:
+                    if isinstance(error, OSError) and not payload.is_valid:
+                        # The file system failed rather than the archive, so the task should be tried again.
+                        raise
                     yield pa.RecordBatch.from_pylist([{**row, "problem": str(error) or repr(error)}], schema)
 
-    return materialize(archives.select("archive_id", "payload").mapInArrow(task, fields))
+    location = "uri" if "uri" in archives.columns else "STRING(NULL)"
+    return materialize(archives.selectExpr("archive_id", "payload", location).mapInArrow(task, fields))
+
+
+def _open_file(uri: str) -> BinaryIO:
+    files, path = task_filesystem(uri)
+    return files.open_input_file(path)
 
 
 def _digest(member: BinaryIO) -> str:

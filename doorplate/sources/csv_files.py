@@ -1,20 +1,26 @@
 """Splitting CSV files into records and cells, with every record's position and true number of fields.
 
-Spark's CSV reader pads or cuts records to a schema known beforehand and forgets where they stood. Here the
-schema is not known yet and ragged records must be traceable, so two regular expressions do the splitting.
+Spark's CSV reader pads or cuts records to a schema known beforehand, forgets where they stood, and gives a file
+whose fields may hold line breaks to a single task. Here the schema is not known yet and ragged records must be
+traceable, so regular expressions do the splitting.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.storage.scratch import materialize
+
+LINES_PER_STRETCH = 10_000
+
 # <d> stands for the delimiter. A quote is special only at the start of a field, and a carriage return only
 # before a line feed. Possessive repeats keep time linear and the stack flat however long a field is.
 _QUOTED = '(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^<d>\r\n]++|\r(?!\n))*+'
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:<d>{_FIELD})*+)"
 _QUOTED_CELL = rf'(?s)\A"({_QUOTED})"?(.*)'
+_ENDS_IN_QUOTES = rf'\A(?:{_FIELD}<d>)*+"{_QUOTED}\z'
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -24,24 +30,84 @@ def split_records(files: DataFrame) -> DataFrame:
     header_digest, which is equal for files with equal headers. Empty lines are no records.
     """
     carried = [name for name in files.columns if name not in ("payload", "field_delimiter")]
-    delimiter = F.format_string(r"\x{%x}", F.ascii("field_delimiter"))
-    texts = files.where("length(field_delimiter) = 1").select(
-        *carried,
-        "field_delimiter",
-        delimiter.alias("_delimiter"),
-        _pattern(f"<d>({_FIELD})", delimiter).alias("_next_cell"),
-        F.regexp_extract_all("payload", _pattern(_NEXT_RECORD, delimiter), 1).alias("_records"),
+    whole = _with_records(files.where("length(field_delimiter) = 1"))
+    return _split_cells(whole.selectExpr("*", "0L AS _first_no", "get(_records, 0) AS _header"), carried)
+
+
+def split_line_records(lines: DataFrame) -> DataFrame:
+    """``split_records`` for files too large for one task, given by the columns of ``files.read_lines``.
+
+    The other columns, field_delimiter among them, must identify the file. It is cut into pieces at line ends that
+    lie outside quotes, and the pieces are split side by side.
+    """
+    file = [name for name in lines.columns if name not in ("split", "position", "line")]
+    lines = lines.where("length(field_delimiter) = 1").withColumn(
+        "stretch", F.expr(f"struct(split, position DIV {LINES_PER_STRETCH} AS part)")
+    )
+    piece = F.expr("IF(position >= cut, stretch, earlier_piece) AS piece")
+    text = F.expr(r"array_join(sort_array(collect_list(struct(split, position, line))).line, '\n') || '\n' AS payload")
+    pieces = materialize(_with_records(lines.join(_cuts(lines, file), [*file, "stretch"]).groupBy(*file, piece).agg(text)))
+
+    so_far = Window.partitionBy(*file).orderBy("piece")
+    starts = pieces.selectExpr(*file, "piece", "size(_records) AS count", "get(_records, 0) AS first").select(
+        *file,
+        "piece",
+        (F.sum("count").over(so_far) - F.col("count")).alias("_first_no"),
+        F.first("first", ignorenulls=True).over(so_far).alias("_header"),
     )
-    headed = texts.withColumn("_header", _cells(F.get("_records", 0))).withColumns(
-        {"_width": F.size("_header"), "header_digest": F.sha2(F.to_json("_header"), 256)}
+    carried = [name for name in file if name != "field_delimiter"]
+    return _split_cells(pieces.join(materialize(starts), [*file, "piece"]), carried)
+
+
+def _cuts(lines: DataFrame, file: list[str]) -> DataFrame:
+    """Per stretch of lines, the position ``cut`` of its first line that starts outside quotes, if there is one.
+
+    Whether a line ends in quotes may depend on how it starts. Tried both ways, it either leaves that state as it is,
+    flips it, or settles it regardless. So does a whole stretch, and one small row per stretch tells how each starts.
+    """
+    ends_in_quotes = _pattern(_ENDS_IN_QUOTES)
+    tried = lines.withColumns(
+        {
+            "from_outside": F.col("line").contains('"') & F.regexp_like("line", ends_in_quotes),
+            "from_inside": F.regexp_like(F.concat(F.lit('"'), "line"), ends_in_quotes),
+        }
+    )
+    effects = tried.groupBy(*file, "stretch").agg(
+        F.expr("max(struct(position, from_outside AS inside)) FILTER (WHERE from_outside = from_inside) AS settled"),
+        F.expr("collect_list(position) FILTER (WHERE from_outside AND NOT from_inside) AS flipped_at"),
+        F.expr("min(position) FILTER (WHERE NOT from_inside) AS first_closing"),
+    )
+    earlier = Window.partitionBy(*file).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    # In quotes is odd and outside is even. Each settled state is taken back to before all flips, and carried on.
+    origin = F.last(F.expr("INT(settled.inside) + flips_before"), ignorenulls=True).over(earlier)
+    return materialize(
+        effects.withColumn("flips", F.expr("size(filter(flipped_at, at -> settled IS NULL OR at > settled.position))"))
+        .withColumn("flips_before", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
+        .withColumn("origin", F.coalesce(origin, F.lit(0)))
+        .withColumn("cut", F.expr("IF((origin + flips_before) % 2 = 0, 0, first_closing + 1)"))
+        .withColumn("earlier_piece", F.last(F.expr("IF(cut IS NULL, NULL, stretch)"), ignorenulls=True).over(earlier))
+        .select(*file, "stretch", "cut", "earlier_piece")
+    )
+
+
+def _with_records(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("_records", F.regexp_extract_all("payload", _pattern(_NEXT_RECORD), 1)).drop("payload")
+
+
+def _split_cells(pieces: DataFrame, carried: list[str]) -> DataFrame:
+    """From arrays of ``_records``, numbered from ``_first_no`` in a file with the record ``_header``, to rows."""
+    headed = (
+        pieces.withColumns({"_delimiter": _pattern("<d>"), "_next_cell": _pattern(f"<d>({_FIELD})")})
+        .withColumn("_header", _cells(F.col("_header")))
+        .withColumns({"_width": F.size("_header"), "header_digest": F.sha2(F.to_json("_header"), 256)})
     )
-    records = headed.select("*", F.posexplode_outer("_records").alias("_position", "_record"))
     return (
-        records.where("_record IS NOT NULL")
+        headed.select("*", F.posexplode_outer("_records").alias("_position", "_record"))
+        .where("_record IS NOT NULL")
         .withColumn("cells", _cells(F.col("_record")))
         .selectExpr(
             *carried,
-            "BIGINT(_position) AS record_no",
+            "_first_no + _position AS record_no",
             "cells",
             "size(cells) AS field_count",
             "size(cells) = _width AS well_formed",
@@ -50,8 +116,8 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _pattern(template: str, delimiter: Column) -> Column:
-    return F.replace(F.lit(template), F.lit("<d>"), delimiter)
+def _pattern(template: str) -> Column:
+    return F.replace(F.lit(template), F.lit("<d>"), F.expr(r"concat(r'\x{', hex(ascii(field_delimiter)), '}')"))
 
 
 def _cells(record: Column) -> Column:
@@ -59,5 +125,5 @@ def _cells(record: Column) -> Column:
         inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
         return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
 
-    raw_cells = F.regexp_extract_all(F.concat("field_delimiter", record), "_next_cell", 1)
-    return F.when(record.contains('"'), F.transform(raw_cells, unquoted)).otherwise(F.split(record, F.col("_delimiter")))
+    with_quotes = F.transform(F.regexp_extract_all(F.concat("field_delimiter", record), "_next_cell", 1), unquoted)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, F.col("_delimiter")))

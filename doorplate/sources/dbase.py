@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.quoting import identifier, text_literal
 from doorplate.functions.text import slug, slugify
 from doorplate.functions.values import DECIMAL
+from doorplate.operators.joins import lookup_join
 from doorplate.session import collect_bounded
 
 MAX_COLUMNS = 5_000
@@ -49,7 +50,7 @@ def compare_headers(runs: DataFrame) -> DataFrame:
     columns = fields.groupBy("column_name", "data_type").agg(
         (F.count_distinct("archive_id") == file_count).alias("in_all_files")
     )
-    return fields.join(columns, ["column_name", "data_type"])
+    return lookup_join(fields, columns, ["column_name", "data_type"])
 
 
 def typed_records(runs: DataFrame, declared: Mapping[str, str] | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -20,27 +21,48 @@ from pyspark.sql import functions as F
 from doorplate.operators.ordering import number_rows
 from doorplate.session import ship_with_tasks
 from doorplate.storage import filesystem
+from doorplate.storage.scratch import materialize
 
 ship_with_tasks(__name__)
 
+MAX_PAYLOAD_BYTES = 64 * 1024**2
 _ID_MARK = "--"
 
 
-def read_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """(file_id, file_name, modified_at, payload) for the files of a folder whose names end in ``suffix``.
+def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool = False) -> DataFrame:
+    """(file_id, uri, file_name, modified_at, payload) for a file, or for those of a folder that end in ``suffix``.
 
     If all are named like '17--north.zip', that number is the id. Otherwise they are numbered from the oldest.
+    Unless ``always_whole``, a file too large for a row has a null payload and must be read from its uri.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=f"*{suffix}").selectExpr(
-        "substring_index(path, '/', -1) AS file_name",
-        "convert_timezone('UTC', modificationTime) AS modified_at",
-        "content AS payload",
-    )
+    found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}")
+    about = ["_metadata.file_path AS uri", "_metadata.file_name", "convert_timezone('UTC', modificationTime) AS modified_at"]
+    listing, files = found.selectExpr(*about), found.selectExpr(*about, "content AS payload")
+    if not always_whole:
+        fits = F.col("length") <= MAX_PAYLOAD_BYTES
+        files = files.where(fits).unionByName(listing.where(~fits), allowMissingColumns=True)
     stated_id = F.regexp_extract("file_name", rf"\A(-?[0-9]+){_ID_MARK}", 1).try_cast("bigint")
-    if files.where(stated_id.isNull()).isEmpty():
+    if listing.where(stated_id.isNull()).isEmpty():
         return files.select(stated_id.alias("file_id"), "*")
-    ids = number_rows(files.drop("payload"), ["modified_at", "file_name"], "file_id")
-    return ids.select("file_id", "file_name").join(files, "file_name").select("file_id", *files.columns)
+    ids = materialize(number_rows(listing, ["modified_at", "uri"], "file_id").select("file_id", "uri"))
+    return files.join(ids, "uri").select("file_id", *files.columns)
+
+
+def read_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> DataFrame:
+    """(uri, split, position, line) for text files of any size; split and position order the lines of a file."""
+    lines = spark.read.text(paths, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+    )
+    # Splits and positions depend on the cluster's size at the time of reading, so they are fixed here.
+    return materialize(lines)
+
+
+def path_of(uri: str) -> str:
+    """The path under which Spark's readers find exactly this file."""
+    return re.sub(r"([*?{}\[\]\\])", r"\\\1", unquote(uri))
 
 
 def deliver_files(files: DataFrame, folder: str, key: str, suffix: str, subfolder: str | None = None) -> str:

@@ -18,7 +18,7 @@ from doorplate.functions.evaluation import computed_once
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.ordering import number_rows
 from doorplate.session import ship_with_tasks, small_frame
-from doorplate.sources.files import new_file, read_files, task_filesystem
+from doorplate.sources.files import new_file, read_files, read_lines, task_filesystem
 from doorplate.sources.schemas import TABLE_SCHEMAS
 from doorplate.storage import filesystem
 from doorplate.storage.scratch import scratch_folder
@@ -35,7 +35,8 @@ def read_label_folder(spark: SparkSession, folder: str) -> DataFrame:
     """(file_id, saved_at, payload) of a folder's JSON files. A missing folder has none: nobody has labelled yet."""
     if not filesystem.exists(spark, folder):
         return small_frame(spark, [], TABLE_SCHEMAS["label_files"])
-    return read_files(spark, folder, ".json").selectExpr("file_id", "modified_at AS saved_at", "STRING(payload)")
+    files = read_files(spark, folder, ".json", always_whole=True)
+    return files.selectExpr("file_id", "modified_at AS saved_at", "STRING(payload)")
 
 
 def read_address_array(spark: SparkSession, path: str) -> DataFrame:
@@ -115,13 +116,8 @@ def write_label_files(labels: DataFrame, folder: str) -> None:
 
 def read_written_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the files from ``write_label_files``, read by line so that tasks can share a large file."""
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
-        "INT(regexp_extract(_metadata.file_name, 'round_(-?[0-9]+)', 1)) AS round_no",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS position",
-        "value AS line",
-    )
-    numbered = number_rows(lines, ["round_no", "split", "position"], "line_no")
+    lines = read_lines(spark, [folder]).withColumn("round_no", F.expr("INT(regexp_extract(uri, '(-?[0-9]+).json$', 1))"))
+    numbered = number_rows(lines.drop("uri"), ["round_no", "split", "position"], "line_no")
     is_frame = F.col("line").isin(_OPENING, _MIDDLE, _CLOSING)
     frames = numbered.where(is_frame).groupBy("round_no").agg(
         F.min("line_no").alias("opening"), F.min(F.when(F.col("line") == _MIDDLE, F.col("line_no"))).alias("middle")

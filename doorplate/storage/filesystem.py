@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +42,18 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return files.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a uniquely named folder for the duration of a ``with`` block."""
+    made = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield made
+    finally:
+        files, location = _resolve(spark, made)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create a folder if it is missing and return its URI, scheme included."""
     files, location = _resolve(spark, folder)

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.storage import filesystem
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -23,8 +27,19 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder that lasts as long as the application."""
-    return filesystem.make_temporary_folder(spark, scratch_root(spark), f"doorplate-{purpose}")
+    """A new, empty shared folder that lasts as long as the enclosing ``scratch_scope``, or else the application."""
+    return filesystem.make_temporary_folder(spark, _scope.get() or scratch_root(spark), f"doorplate-{purpose}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the intermediate results of a ``with`` block at its end, so that a long-running job does not pile them up."""
+    with filesystem.temporary_folder(spark, scratch_root(spark), "doorplate-scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from doorplate.jobs.labels import LABEL_HISTORY, as_history
 from doorplate.operators.labels import newest_labels
-from doorplate.session import concurrently
+from doorplate.session import concurrently, for_each
 from doorplate.sources.label_files import complete_labels, label_entries, label_problems
 from doorplate.storage.scratch import materialize
 from doorplate.storage.store import Store
@@ -21,16 +22,19 @@ def start_keeping_labels(store: Store, pairs: DataFrame, files: DataFrame, every
     """Start ``current_labels`` from a table of labelled pairs and upsert a stream of label files into it.
 
     The newest verdict is decided by when a file was saved, so one that arrives late never undoes a newer one.
-    Unreadable files and incomplete entries are listed in reports/streamed_labels/problems.
+    Unreadable files and incomplete entries are listed in reports/streamed_labels/problems. All labels also go to
+    the store's label history, so the next training run learns from them.
     """
     labels, problems = _labels(store), RunningTable(store, STREAMED_PROBLEMS)
-    labels.add(_BEFORE_ANY_BATCH, pairs)
+    history = RunningTable(store, LABEL_HISTORY, as_history)
+    for_each(store.spark, lambda table: table.add(_BEFORE_ANY_BATCH, pairs), [labels, history])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         entries = materialize(label_entries(batch))
         concurrently(
             entries.sparkSession,
             lambda: labels.add(batch_id, complete_labels(entries)),
+            lambda: history.add(batch_id, entries),
             lambda: problems.add(batch_id, label_problems(entries)),
         )
 

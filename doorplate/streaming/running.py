@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from doorplate.storage.scratch import scratch_scope
 from doorplate.storage.store import Store
 
 # Keeps the first batch over a large backlog to a size that is cheap to redo after a stop.
@@ -27,8 +29,13 @@ def start_stream(
 
     The checkpoint lies in the store, beside the tables whose batch numbers must agree with it.
     """
+
+    def handle_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(handle).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_and_tidy_up).trigger(**trigger)
     return writer.start(checkpointLocation=store.path("checkpoints", name))
 
 
@@ -46,7 +53,7 @@ class RunningTable:
     fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def has(self, batch_id: int) -> bool:
-        return self.store.exists(self.name) and self.store.properties(self.name)["batch_id"] >= batch_id
+        return self.store.exists(self.name) and self.store.properties(self.name).get("batch_id", -math.inf) >= batch_id
 
     def add(self, batch_id: int, rows: DataFrame) -> None:
         if not self.has(batch_id):

@@ -52,10 +52,22 @@ def store(spark, tmp_path):
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
+def configure(spark):
+    """A function that changes a session setting until the end of the test."""
+    before = {}
+
+    def change(name, value):
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for setting in before.items():
+        spark.conf.set(*setting)
+
+
+@pytest.fixture
+def as_on_a_cluster(configure, monkeypatch):
     """Treat every table as too large to broadcast and a few dozen rows as a hot key."""
     monkeypatch.setattr("doorplate.operators.joins.ROWS_PER_TILE", 20)
     monkeypatch.setattr("doorplate.operators.joins.PAIRS_PER_TILE", 50)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -156,6 +156,7 @@ def test_a_dbf_file_written_by_hand(store, tmp_path):
 
 def test_loading_reports_what_it_leaves_out_and_can_be_repeated(store, tmp_path, monkeypatch):
     monkeypatch.setattr("doorplate.sources.archives.BYTES_PER_RUN", 64)
+    monkeypatch.setattr("doorplate.sources.files.MAX_PAYLOAD_BYTES", 220)
     fields = [("OBJECTID", "N", 5, 0), ("PIN", "C", 8, 0), ("SIZE", "N", 4, 0)]
     older = dbf_bytes(fields, [[n, "old", n] for n in range(20)] + [[None, "none", 0]])
     newer = dbf_bytes([*fields[:2], ("size", "N", 4, 1)], [[3, "first", 0.5], [3, "last", 1.5]])

@@ -18,8 +18,10 @@ from doorplate.operators.blocking import block_table
 from doorplate.operators.keys import PrimaryKeyError
 from doorplate.plans import gazetteer, labels_sql
 from doorplate.plans.inputs import FILINGS, Inputs
+from doorplate.session import concurrently
 from doorplate.sources.label_files import label_entries, read_label_folder
-from doorplate.storage.scratch import materialize, scratch_root
+from doorplate.storage import filesystem
+from doorplate.storage.scratch import materialize, scratch_root, scratch_scope
 from doorplate.storage.store import MissingTableError, Store
 from tests.helpers import assert_same_table, records, run_sql, tuples
 from tests.odd_tables import VOCABULARY
@@ -45,6 +47,14 @@ def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     assert all(scratch_root(spark).removeprefix("file:") in file for file in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scratch_scope_frees_its_own_files_and_no_others(spark):
+    outside = materialize(spark.range(5))
+    with scratch_scope(spark):
+        [inside] = concurrently(spark, lambda: materialize(spark.range(5)).inputFiles())
+    assert inside and not any(filesystem.exists(spark, file) for file in inside)
+    assert outside.count() == 5
+
+
 def test_models_reload_as_they_were_saved(store):
     stock, other = Model(VOCABULARY), Model(VOCABULARY, (Rule("r", ("zip", "number")),))
     save_model(store, stock)
@@ -111,17 +121,12 @@ def test_merging_the_same_labels_again_changes_nothing(spark, store, odd_data_di
     assert {*tuples(store.read(labels.LABEL_PROBLEMS), "problem")} == {("unreadable file",), ("incomplete entry",)}
 
 
-def test_exported_label_files_are_plain_json_that_training_can_read(spark, store, odd_data_dir):
+def test_exported_label_files_are_plain_json_that_training_can_read(spark, store, odd_data_dir, configure):
     pairs = Inputs(spark, odd_data_dir).table("labelled_pairs")
     labels.export_labels(store, pairs.withColumn("round_no", F.lit(77)))
-    splitting = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "3000"}
-    for setting in splitting.items():
-        spark.conf.set(*setting)
-    try:
-        assert_same_table(labels.export_labels(store, pairs), run_sql(odd_data_dir, labels_sql.LABELS_WRITE))
-    finally:
-        for name in splitting:
-            spark.conf.unset(name)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    assert_same_table(labels.export_labels(store, pairs), run_sql(odd_data_dir, labels_sql.LABELS_WRITE))
 
     [folder] = store.folders(labels.LABEL_FILES)
     documents = {path.name: json.loads(path.read_bytes()) for path in Path(folder).iterdir()}
@@ -169,3 +174,6 @@ def test_command_line_from_raw_files_to_links(spark, store, small_data_dir, tmp_
     run(*jobs, "--block", "--link")
     assert tuples(store.read("uploads/2_kitchen_inspections"), "id", "address_id") == [(1, point.address_id), (2, None)]
     assert len(store.properties(MISSING_TABLES)["tables"]) == 3
+
+    run("csv", str(tmp_path / "2" / "new.csv"), "--name", "One-off", "--address-fields", "address", "city", "--link")
+    assert tuples(store.read(capsys.readouterr().out.strip()), "address_id") == [(None,), (point.address_id,)]

@@ -28,10 +28,8 @@ def chance():
 
 
 @pytest.fixture
-def unmerged_partitions(spark, as_on_a_cluster):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def unmerged_partitions(configure, as_on_a_cluster):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
 def largest_task_share(rows):

@@ -6,9 +6,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from doorplate.jobs.labels import merge_labels
 from doorplate.jobs.tables import GAZETTEER
 from doorplate.operators.linking import link_state
-from doorplate.plans import streams_sql
+from doorplate.plans import labels_sql, streams_sql
 from doorplate.plans.inputs import Inputs, with_filing_address
 from doorplate.session import small_frame
 from doorplate.sources.schemas import TABLE_SCHEMAS
@@ -90,6 +91,8 @@ def test_a_late_label_file_never_undoes_a_newer_one(spark, prepared, arriving, r
     run_with_a_stop(lambda: labels.start_keeping_labels(prepared, pairs, stream))
     expected = run_sql(odd_data_dir, streams_sql.LABEL_STREAM)
     assert_same_table(labels.current_labels(prepared).select(*expected.column_names), expected)
+    for_training = run_sql(odd_data_dir, labels_sql.MERGE_LABELS)
+    assert_same_table(merge_labels(prepared).select(*for_training.column_names), for_training)
     assert len({*tuples(prepared.read(labels.STREAMED_PROBLEMS).where("problem = 'unreadable file'"))}) == 7
 
 

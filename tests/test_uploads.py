@@ -2,12 +2,20 @@
 
 import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from doorplate.functions.text import column_names
-from doorplate.jobs.uploads import QUARANTINE, REFUSED_JOBS, load_uploads
+from doorplate.jobs.uploads import (
+    QUARANTINE,
+    REFUSED_JOBS,
+    RefusedUploadError,
+    load_csv,
+    load_uploads,
+    read_upload_folder,
+)
+from doorplate.operators.uploads import parse_files
 from doorplate.plans import gazetteer_sql, linking_sql, uploads
 from doorplate.session import small_frame
 from doorplate.sources.csv_files import split_records
@@ -41,6 +49,37 @@ def test_random_text_splits_as_it_does_character_by_character(spark):
     assert_same_rows(tuples(split_records(files), "n", "record_no", "cells"), expected)
 
 
+def test_files_too_large_for_one_task_give_the_same_records(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("doorplate.sources.files.MAX_PAYLOAD_BYTES", 100)
+    monkeypatch.setattr("doorplate.sources.csv_files.LINES_PER_STRETCH", 4)
+    configure("spark.sql.files.maxPartitionBytes", "5000")
+    chance = random.Random(4)
+    alphabets = ['ab"",,\n\n\r é', 'abcdef,,,,\n\n\n\n\n\n"', "a,\n", 'a",\n']
+    texts = ["\n" * 9 + "".join(chance.choices(letters, k=size)) + '"x",y\n' for letters, size in zip(alphabets, [12_000] * 3 + [30])]
+    folder = tmp_path / "with space" / "7"
+    folder.mkdir(parents=True)
+    for n, text in enumerate(texts):
+        (folder / f"{n}--[é] 100%.csv").write_bytes(text.encode("latin-1"))
+    jobs = small_frame(spark, [(7, ",")], "job_id bigint, field_delimiter string")
+    parsed = parse_files(jobs, read_upload_folder(spark, str(folder.parent), [7]), "ISO-8859-1")
+    expected = [
+        (n, no, cells, len(cells) == len(found[0]))
+        for n, found in enumerate(brute_force.csv_records(text, ",") for text in texts)
+        for no, cells in enumerate(found)
+    ]
+    assert_same_rows(tuples(parsed, "file_id", "record_no", "cells", "well_formed"), expected)
+
+
+def test_one_csv_file_loads_without_loss_or_is_refused(store, tmp_path):
+    path = tmp_path / "filed.txt"
+    path.write_text("Doc No.|Zip|At\nb|02134|2020-03-01 08:15:00\na|02134|2020-03-02 00:00:00\n")
+    table = load_csv(store, "Filed Docs", str(path), ["ZIP"], "doc no", delimiter="|", lossless=True)
+    expected = [("a", "02134", datetime(2020, 3, 2)), ("b", "02134", datetime(2020, 3, 1, 8, 15))]
+    with pytest.raises(RefusedUploadError, match="repeated zip"):
+        load_csv(store, "Filed Docs", str(path), ["ZIP"], "zip", delimiter="|")
+    assert tuples(store.read(table), "doc_no", "zip", "at") == expected
+
+
 def test_split_ragged_rows(spark, any_data_dir, jobs_and_files):
     jobs, files = jobs_and_files
     expected = [
