@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 
@@ -64,7 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     csv = command("csv", _csv)
     csv.add_argument("path", help="a CSV file with a header, or a folder of them")
     csv.add_argument("--name", required=True, help="name of the data set")
-    csv.add_argument("--address-fields", nargs="+", required=True, help="the columns that make up the address, in order")
+    csv.add_argument(
+        "--address-fields", nargs="+", required=True, help="the columns that make up the address, in order"
+    )
     csv.add_argument("--key", help="the column that identifies a record; without one, records are numbered")
     csv.add_argument("--delimiter", default=",")
     csv.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1", "US-ASCII"])
@@ -89,6 +92,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--table", help="Parquet table with the column address; replies go to the table 'geocoded'")
     source.add_argument("--stream", metavar="FOLDER", help="arriving request files; replies go to the table 'replies'")
     geocode.add_argument("--every", help="keep watching the stream's folder, such as '30 seconds'")
+
+    show = command("show", _show)
+    show.add_argument("name", help="such as gazetteer, label_queue or reports/uploads/refused")
+    show.add_argument("--copy-to", metavar="FOLDER", help="a new folder to write the whole table to, as Parquet")
     return parser
 
 
@@ -140,6 +147,15 @@ def _geocode(store: Store, options: argparse.Namespace) -> None:
         print(reply_to(store, small_frame(spark, [(options.address,)], "address string")).first().reply)
 
 
+def _show(store: Store, options: argparse.Namespace) -> None:
+    """Print a table's or report's properties and first rows."""
+    print(json.dumps(store.properties(options.name), indent=2))
+    if store.folders(options.name):
+        store.read(options.name).show()
+        if options.copy_to:
+            store.read(options.name).write.parquet(options.copy_to)
+
+
 def _messy_addresses(store: Store, path: str) -> DataFrame:
     return read_address_array(store.spark, path) if path.endswith(".json") else store.spark.read.parquet(path)
 

@@ -47,7 +47,9 @@ def store_footprints(
     return store_table(store, FOOTPRINTS, curated, "id", footprint_layout(), locality=locality)
 
 
-def load_footprints(store: Store, folder: str, srid: int = STATE_PLANE_SRID, locality: str = DEFAULT_LOCALITY) -> DataFrame:
+def load_footprints(
+    store: Store, folder: str, srid: int = STATE_PLANE_SRID, locality: str = DEFAULT_LOCALITY
+) -> DataFrame:
     """From zipped shapefiles to the footprint table. Records left out go to reports/footprints/set_aside."""
     raw = ingest_shapes(store, folder, srid)
     usable = raw.where(is_usable("rings"))

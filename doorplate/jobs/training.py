@@ -62,7 +62,9 @@ def write_pair_sample(
 ) -> DataFrame:
     """Replace the sample of plausible pairs for people to label. It needs no model, and no key on ``messy``."""
     texts = messy.select("complete_address").distinct()
-    return store.replace(PAIR_SAMPLE, sample_pairs(texts, gazetteer, vocabulary, "complete_address", size).drop("messy_id"))
+    return store.replace(
+        PAIR_SAMPLE, sample_pairs(texts, gazetteer, vocabulary, "complete_address", size).drop("messy_id")
+    )
 
 
 def write_label_queue(store: Store, records: DataFrame, gazetteer: DataFrame, labels: DataFrame) -> DataFrame:
@@ -83,7 +85,9 @@ def retrain_and_link(
     """
     leftover, gazetteer = unlinked(spread(store.read(table))), spread(store.read(GAZETTEER))
     vocabulary = load_model(store).vocabulary
-    before, _ = concurrently(store.spark, leftover.count, lambda: train(store, vocabulary, leftover, gazetteer, pairs, files))
+    before, _ = concurrently(
+        store.spark, leftover.count, lambda: train(store, vocabulary, leftover, gazetteer, pairs, files)
+    )
     build_all_blocks(store, table)
     linked = link_stored_table(store, table, link_round=link_round, unlinked_before=before)
     write_label_queue(store, unlinked(linked), gazetteer, store.read(LABELS))
@@ -139,7 +143,9 @@ def learn_actively(
         report, offer = f"reports/active_learning/{round_no}", f"offers/{round_no}"
         if not store.exists(report):
             # Pairs that score alike are taken in a fixed random order, or one street would fill the batch.
-            doubtful = first_rows(score_labels(pool, model), [F.abs("z"), F.xxhash64(*PAIR), *PAIR], batch_size, "pair_id")
+            doubtful = first_rows(
+                score_labels(pool, model), [F.abs("z"), F.xxhash64(*PAIR), *PAIR], batch_size, "pair_id"
+            )
             offered = store.replace(offer, doubtful.select("pair_id", F.lit(round_no).alias("round_no"), *PAIR))
             patterns = label_patterns(merge_labels(store, ask(offered)), vocabulary)
             model = learn_model(patterns, costs, vocabulary) or model

@@ -94,7 +94,9 @@ def load_csv(
     lossless: bool = False,
 ) -> str:
     """Load one data set from a CSV file or a folder of them, and return its table's name. A refusal is an error."""
-    job = small_frame(store.spark, [(0, name, key_field, list(address_fields), delimiter)], TABLE_SCHEMAS["upload_jobs"])
+    job = small_frame(
+        store.spark, [(0, name, key_field, list(address_fields), delimiter)], TABLE_SCHEMAS["upload_jobs"]
+    )
     files = read_files(store.spark, path, suffix="").withColumn("job_id", F.lit(0).cast("bigint"))
     [upload] = load_uploads(store, job, files, encoding, lossless)
     if upload.refusal:

@@ -73,7 +73,9 @@ def candidate_pairs(records: DataFrame, gazetteer: DataFrame, model: Model, key:
         model,
     )
     shared_keys = model.shared_keys("profile", "canonical").alias("shared_keys")
-    return pairs.select("messy_id", "canonical_id", shared_keys, "messy_address", "canonical_address", "z", "confidence")
+    return pairs.select(
+        "messy_id", "canonical_id", shared_keys, "messy_address", "canonical_address", "z", "confidence"
+    )
 
 
 def block_sizes(messy_blocks: DataFrame, gazetteer_blocks: DataFrame) -> DataFrame:

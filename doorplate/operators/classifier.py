@@ -84,6 +84,8 @@ def _fit_by_mllib(patterns: DataFrame, features: Sequence[str], penalty: float)
     if patterns.select("is_match").distinct().count() < 2:
         return None
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
-    regression = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="count", maxIter=500, tol=1e-9)
+    regression = LogisticRegression(
+        regParam=2 * penalty, standardization=False, weightCol="count", maxIter=500, tol=1e-9
+    )
     fitted = regression.fit(examples.selectExpr("features", "DOUBLE(is_match) AS label", "count"))
     return Classifier(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -23,7 +23,8 @@ _MONTH = (
     "(jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
     "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
 )
-_NOISE = r"\b(?:(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?|the|of|at)\b\.?|(?<=\d)(?:(?:st|nd|rd|th)\b|t(?=\d))"
+_WEEKDAY = "(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
+_NOISE = rf"\b(?:{_WEEKDAY}|the|of|at)\b\.?|(?<=\d)(?:(?:st|nd|rd|th)\b|t(?=\d))"
 _TIME = (
     r"(?:\A| )(\d\d?)(?=:| ?[ap]\.?m)(?::(\d\d)(?::(\d\d)(?:\.\d+)?)?)? ?(?:([ap])\.?m\.?)?"
     r" ?(?:z|utc|gmt|[ecmp][sd]t)?(?:[+-]\d\d:?\d\d)?\z"
@@ -97,7 +98,7 @@ def recognise_dates(cells: DataFrame, column_keys: Sequence[str]) -> DataFrame:
     def findings(order: str) -> Column:
         dated = f"IF(yearless, NULL, {order})"
         return F.expr(f"""named_struct(
-            'field_order', IF(count_if(spelling = 'year last' AND {order} IS NOT NULL) > 0, '{order.replace("_", " ")}', NULL),
+            'field_order', IF(any(spelling = 'year last' AND {order} IS NOT NULL), '{order.replace("_", " ")}', NULL),
             'date_count', count({order}),
             'partial_count', count_if(partial AND {order} IS NOT NULL),
             'time_count', count_if(hour({order}) + minute({order}) + second({order}) > 0),
@@ -108,7 +109,7 @@ def recognise_dates(cells: DataFrame, column_keys: Sequence[str]) -> DataFrame:
     columns = with_free_form_dates(cells).groupBy(*column_keys).agg(
         F.expr("count_if(trim(value) != '') AS filled_count"), findings("month_first"), findings("day_first")
     )
-    chosen = columns.withColumn("found", F.expr("IF(day_first.date_count > month_first.date_count, day_first, month_first)"))
+    chosen = columns.selectExpr("*", "IF(day_first.date_count > month_first.date_count, day_first, month_first) found")
     return chosen.selectExpr(
         *column_keys,
         "IF(filled_count > 0 AND found.date_count = filled_count, IF(found.time_count > 0, 'timestamp', 'date'), NULL)"

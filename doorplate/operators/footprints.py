@@ -36,7 +36,9 @@ def with_geometry(shapes: DataFrame, srid: int = STATE_PLANE_SRID) -> DataFrame:
 def in_degrees(footprints: DataFrame, srid: int = STATE_PLANE_SRID) -> DataFrame:
     """Convert ``geom`` to longitude and latitude. An unknown SRID, or a row tagged with another, is an error."""
     wrong_srid = F.raise_error(F.format_string(f"expected SRID {srid} but found %s", "geom.srid"))
-    checked = footprints.withColumn("geom", F.when(F.col("geom.srid") == srid, F.col("geom.polygons")).otherwise(wrong_srid))
+    checked = footprints.withColumn(
+        "geom", F.when(F.col("geom.srid") == srid, F.col("geom.polygons")).otherwise(wrong_srid)
+    )
     converted = checked.withColumn("geom", computed_once(polygons_to_degrees("geom", srid)))
     return converted.withColumn("geom", multipolygon("geom", F.lit(DEGREES_SRID)))
 

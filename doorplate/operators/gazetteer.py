@@ -37,7 +37,8 @@ def curate_points(points: DataFrame) -> DataFrame:
 def delivery_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """(id, change_kind, old_address) for each delivered row: 'added', 'changed' or 'same'."""
     watched = f"struct({', '.join(WATCHED_COLUMNS)})"
-    both = delivery.selectExpr("id", f"{watched} AS new").join(stored.selectExpr("id", f"{watched} AS old"), "id", "left")
+    before = stored.selectExpr("id", f"{watched} AS old")
+    both = delivery.selectExpr("id", f"{watched} AS new").join(before, "id", "left")
     return both.selectExpr(
         "id",
         "CASE WHEN old IS NULL THEN 'added' WHEN old <=> new THEN 'same' ELSE 'changed' END AS change_kind",
@@ -58,7 +59,9 @@ def duplicate_points(gazetteer: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     points = reuse(parsed.select("id", "address_id", F.col("parts").dropFields("city", "state").alias("address")))
     per_address_id = points.groupBy("address", "address_id").agg(F.min("id").alias("id"), F.count("*").alias("points"))
     groups = per_address_id.groupBy("address").agg(
-        F.min("id").alias("keep_id"), F.sum("points").alias("group_size"), F.count("address_id").alias("address_id_count")
+        F.min("id").alias("keep_id"),
+        F.sum("points").alias("group_size"),
+        F.count("address_id").alias("address_id_count"),
     )
     members = lookup_join(points.drop("address_id"), groups.where("group_size > 1"), ["address"], "inner")
     return members.drop("address")

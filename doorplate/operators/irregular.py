@@ -84,10 +84,10 @@ def _mentions(lines: DataFrame, model: Model) -> DataFrame:
     )
     parsed = with_components(lines, model.vocabulary, closing, "closing")
     parsed = with_components(parsed, model.vocabulary, F.when(kind == "corner", rewritten(_CORNER, "1 $1")), "opening")
-    sides = parsed.selectExpr("*", "posexplode(array(closing, opening)) AS (side, named)").where("named.street IS NOT NULL")
+    sides = parsed.selectExpr("*", "posexplode(array(closing, opening)) AS (side, named)")
     # Town and zip follow a corner's second street but hold for both.
     parts = F.col("named").withField("city", F.col("closing.city")).withField("zip", F.col("closing.zip"))
-    return sides.select("line", "kind", "side", parts.alias("parts"))
+    return sides.where("named.street IS NOT NULL").select("line", "kind", "side", parts.alias("parts"))
 
 
 def _in_areas(rows: DataFrame, parts: str, anywhere: bool = False) -> DataFrame:
@@ -120,7 +120,9 @@ def _post_boxes(mentions: DataFrame, points: DataFrame, model: Model) -> DataFra
     holders = holders.groupBy("area", F.expr("trim(LEADING '0 ' FROM rtrim(usps_box_id)) AS box")).agg(
         F.min("id").alias("point_id")
     )
-    wanted = _in_areas(mentions.where("kind = 'post_box'"), "parts").withColumn("box", F.regexp_extract("line", _POST_BOX, 1))
+    wanted = _in_areas(mentions.where("kind = 'post_box'"), "parts").withColumn(
+        "box", F.regexp_extract("line", _POST_BOX, 1)
+    )
     found = top_per_key(lookup_join(wanted, holders, ["area", "box"], "inner"), ["line"], ["breadth"], 1)
     return found.selectExpr("line", "'box' AS precision", "point_id")
 
@@ -159,7 +161,9 @@ def _best_stretches(mentions: DataFrame, stretches: DataFrame, model: Model) ->
     """For each side of each line the stretch that the classifier likes best, then the most local and longest."""
     street = ["stretch.direction", "stretch.street", "stretch.street_type"]
     # Within an area, namesakes can be told apart only by length, so the longest stands for them all.
-    offered = top_per_key(_in_areas(stretches, "stretch", anywhere=True), ["area", *street], [F.desc("points"), "point_id"], 1)
+    offered = top_per_key(
+        _in_areas(stretches, "stretch", anywhere=True), ["area", *street], [F.desc("points"), "point_id"], 1
+    )
     pairs = pair_join(
         _in_areas(mentions, "parts", anywhere=True).withColumn("spelling", _near_spellings("parts.street")),
         reuse(offered.drop("breadth")).withColumn("spelling", _near_spellings("stretch.street")),
@@ -169,7 +173,9 @@ def _best_stretches(mentions: DataFrame, stretches: DataFrame, model: Model) ->
     completed = F.col("parts")
     for part in ("direction", "street_type"):
         completed = completed.withField(part, F.coalesce(f"parts.{part}", f"stretch.{part}"))
-    scored = pairs.withColumn("named", completed).withColumn("confidence", model.classifier.confidence("named", "stretch"))
+    scored = pairs.withColumn("named", completed).withColumn(
+        "confidence", model.classifier.confidence("named", "stretch")
+    )
     order = [F.desc("confidence"), "breadth", F.desc("points"), "point_id"]
     best = top_per_key(scored.where(F.col("confidence") > PLAUSIBLE), ["line", "side"], order, 1)
     return best.select("line", "stretch", "confidence", "point_id", *BOX)

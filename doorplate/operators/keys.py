@@ -29,7 +29,8 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 def require_primary_key(rows: DataFrame, key: str) -> None:
     violation = key_violations(rows, key).first()
     if violation:
-        raise PrimaryKeyError(f"key {key!r} is {violation.problem} in {violation.row_count} rows: {violation.key_value}")
+        value, problem, row_count = violation
+        raise PrimaryKeyError(f"key {key!r} is {problem} in {row_count} rows: {value}")
 
 
 def top_per_key(

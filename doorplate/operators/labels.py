@@ -13,7 +13,13 @@ PAIR = ["messy_address", "canonical_address"]
 
 # What makes a label newer, most telling first. Nulls sort lowest, so any file label beats any table row, and
 # within one file a match beats a non-match.
-RECENCY = {"saved_at": "timestamp_ntz", "file_id": "bigint", "round_no": "int", "pair_id": "bigint", "is_match": "boolean"}
+RECENCY = {
+    "saved_at": "timestamp_ntz",
+    "file_id": "bigint",
+    "round_no": "int",
+    "pair_id": "bigint",
+    "is_match": "boolean",
+}
 
 
 def with_recency(labels: DataFrame) -> DataFrame:

@@ -65,7 +65,9 @@ def best_matches(matches: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 def apply_matches(records: DataFrame, best: DataFrame, key: str) -> DataFrame:
     """Write ``best_matches`` of unlinked records into the table; each row's match, if any, stays in ``_match``."""
-    matches = best.select(F.col("messy_id").alias(key), F.expr("struct(canonical_id, address_id, confidence) AS _match"))
+    matches = best.select(
+        F.col("messy_id").alias(key), F.expr("struct(canonical_id, address_id, confidence) AS _match")
+    )
     return take_matches(records.join(matches, key, "left")).select(*records.columns, "_match")
 
 
@@ -87,6 +89,8 @@ def link_counts(linked: DataFrame, group: str) -> DataFrame:
         "newly_linked": "NOT kept AND address_id IS NOT NULL",
         "still_unlinked": "address_id IS NULL",
     }
-    groups = reuse(linked.groupBy(group).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items())))
+    groups = reuse(
+        linked.groupBy(group).agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in conditions.items()))
+    )
     total = groups.selectExpr("true AS is_total", *(f"coalesce(sum({name}), 0) AS {name}" for name in conditions))
     return groups.selectExpr("false AS is_total", "*").unionByName(total, allowMissingColumns=True)

@@ -35,10 +35,9 @@ def nearest_points(places: DataFrame, gazetteer: DataFrame, reach: float = REACH
     points = materialize(positioned(gazetteer).groupBy("x", "y").agg(F.min("id").alias("point_id")))
     size = 2.0 ** math.ceil(math.log2(max(reach, MIN_CELL_SIZE)))
     spots = spread(positioned(places).selectExpr("x AS place_x", "y AS place_y").distinct())
-    around = {
-        f"{end}_{axis}": F.col(f"place_{axis}") + sign * reach for end, sign in (("min", -1), ("max", 1)) for axis in "xy"
-    }
-    searches = spots.withColumns({**around, "bound": F.lit(float(reach))})
+    searches = spots.withColumn("bound", F.lit(float(reach))).selectExpr(
+        "*", *(f"place_{axis} {sign} bound AS {end}_{axis}" for end, sign in zip(("min", "max"), "-+") for axis in "xy")
+    )
     seen = []
     while True:
         visits = reuse(with_cells(searches, size).select(*_PLACE, "bound", *_CELL))

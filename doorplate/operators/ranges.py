@@ -22,7 +22,8 @@ def numbers_in_ranges(ranges: DataFrame, points: DataFrame, keys: Sequence[str])
     Joining on the street alone would pair every range with every house of a long street. So numbers are also
     bucketed by their leading bits, each range at the coarseness where it spans at most two buckets.
     """
-    ranges = ranges.withColumn("_shift", F.expr(f"INT(least(ceil(length(bin(high - low)) / {BITS_PER_LEVEL}) * {BITS_PER_LEVEL}, 63))"))
+    levels = f"ceil(length(bin(high - low)) / {BITS_PER_LEVEL})"
+    ranges = ranges.withColumn("_shift", F.expr(f"INT(least({levels} * {BITS_PER_LEVEL}, 63))"))
     shifts = F.lit(ranges.agg(F.collect_set("_shift")).first()[0]).cast("array<int>")
     spans = ranges.withColumn("_bucket", F.expr("explode(sequence(shiftright(low, _shift), shiftright(high, _shift)))"))
     numbers = points.withColumn("_shift", F.explode(shifts)).withColumn("_bucket", F.expr("shiftright(number, _shift)"))
@@ -37,7 +38,9 @@ def expand_number_ranges(records: DataFrame, gazetteer: DataFrame, vocabulary: V
     """
     written = with_components(records, vocabulary).select(key, "parts.*")
     written = written.where(r"number_rest RLIKE r'\A-[0-9]{1,9}\z' AND street IS NOT NULL").selectExpr(
-        "*", "try_cast(substring(number_rest, 2) AS BIGINT) AS digits", "BIGINT(pow(10, least(length(number_rest) - 1, 9))) AS step"
+        "*",
+        "try_cast(substring(number_rest, 2) AS BIGINT) AS digits",
+        "BIGINT(pow(10, least(length(number_rest) - 1, 9))) AS step",
     )
     end = "IF(number < step, digits, number + pmod(digits - number, step))"
     street = "struct(street, direction, number % 2 AS parity) AS side"
@@ -79,4 +82,6 @@ def footprint_range_points(footprints: DataFrame, gazetteer: DataFrame) -> DataF
     )
     pairs = numbers_in_ranges(ranges.where("side.street != ''"), points, ["side"])
     distance = F.hypot(finite("x_coordinate") - finite("from_x"), finite("y_coordinate") - finite("from_y"))
-    return pairs.select("footprint_id", "point_id", F.col("number").alias("house_number"), distance.alias("distance_feet"))
+    return pairs.select(
+        "footprint_id", "point_id", F.col("number").alias("house_number"), distance.alias("distance_feet")
+    )

@@ -82,7 +82,8 @@ def ambiguous_matches(records: DataFrame, gazetteer: DataFrame, model: Model, ke
     summary = ["min(id) AS id", "count(*) AS points", *(f"{edge[:3]}({edge[-1]}) AS {edge}" for edge in BOX)]
     groups = members.groupBy("group", "reach").agg(F.min("profile").alias("profile"), *map(F.expr, summary))
     profiled = reuse(with_profile(unlinked(records), model.vocabulary).select(key, "profile"))
-    accepted = contenders(profiled, with_block_keys(reuse(groups), model), model).where(F.col("confidence") > LINK_THRESHOLD)
+    scored = contenders(profiled, with_block_keys(reuse(groups), model), model)
+    accepted = scored.where(F.col("confidence") > LINK_THRESHOLD)
     narrowest = top_per_key(accepted, ["profile", "group.namesakes"], [F.desc("reach")], 1)
     place = F.expr("rank() OVER (PARTITION BY profile ORDER BY confidence DESC)")
     tied = materialize(narrowest.withColumn("place", place).where("place = 1").drop("canonical"))
@@ -120,7 +121,9 @@ def audit_links(records: DataFrame, gazetteer: DataFrame, model: Model, key: str
         "canonical_id AS suggested_id",
         "confidence AS suggested_confidence",
     )
-    return lookup_join(profiled, judged, claim).select(key, "address_id", "verdict", "suggested_id", "suggested_confidence")
+    return lookup_join(profiled, judged, claim).select(
+        key, "address_id", "verdict", "suggested_id", "suggested_confidence"
+    )
 
 
 def enrich_links(linked: DataFrame, gazetteer: DataFrame, columns: list[str]) -> DataFrame:
@@ -154,7 +157,9 @@ def rows_by_address(linked: DataFrame, gazetteer: DataFrame, kinds: Sequence[str
     ``linked`` holds the rows of all data sets, each marked by its ``kind`` and a ``data_set`` within that kind.
     """
     counts = linked.where("address_id IS NOT NULL").groupBy("address_id", "kind", "data_set").count()
-    totals = [F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count") for kind in kinds]
+    totals = [
+        F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count") for kind in kinds
+    ]
     places = counts.groupBy("address_id").agg(*totals, F.count("*").alias("data_set_count"))
     texts = points_by(gazetteer, "address_id", ["complete_address"]).select("address_id", "complete_address")
     return texts.join(places, "address_id", "right")
@@ -178,4 +183,6 @@ def cluster_addresses(records: DataFrame, model: Model, key: str) -> DataFrame:
     summaries = clustered.groupBy("cluster_id", "spelling").count().groupBy("cluster_id").agg(
         F.expr("sum(count) AS cluster_size"), F.expr("min(struct(-count, spelling)).spelling AS common_spelling")
     )
-    return lookup_join(clustered, summaries, ["cluster_id"]).select(key, "cluster_id", "cluster_size", "common_spelling")
+    return lookup_join(clustered, summaries, ["cluster_id"]).select(
+        key, "cluster_id", "cluster_size", "common_spelling"
+    )

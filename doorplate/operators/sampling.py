@@ -27,7 +27,12 @@ def shuffle_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataF
 
 
 def sample_pairs(
-    records: DataFrame, gazetteer: DataFrame, vocabulary: Vocabulary, key: str, size: int = PAIR_SAMPLE_SIZE, seed: int = 0
+    records: DataFrame,
+    gazetteer: DataFrame,
+    vocabulary: Vocabulary,
+    key: str,
+    size: int = PAIR_SAMPLE_SIZE,
+    seed: int = 0,
 ) -> DataFrame:
     """Draw ``size`` of the record-point pairs with the same house number or street, each equally likely.
 
@@ -64,7 +69,9 @@ def sample_pairs(
             .withColumn("slot", F.expr("first_slot + (start + draw * slots DIV draws) % slots"))
         )
         # A pair with the same number and street lies in two blocks, and counts only in that of the number.
-        pairs = draws.join(slots.drop("block"), "slot").where("block LIKE 'number %' OR messy_number != canonical_number")
+        pairs = draws.join(slots.drop("block"), "slot").where(
+            "block LIKE 'number %' OR messy_number != canonical_number"
+        )
         ids = ["messy_id", "canonical_id"]
         sample = materialize(pairs.select(*ids, *PAIR).orderBy(chance("order", *ids), *ids).limit(size))
         if rate >= 1 or sample.count() == size:
@@ -105,6 +112,8 @@ def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str,
     widest, (*wider, narrowest) = f"{side}_reach", reaches(model)
     leading = leading.withColumn(widest, F.coalesce(narrowest, F.lit("")))
     for allowance, reach in enumerate(reversed(wider), start=2):
-        place = F.row_number().over(Window.partitionBy("namesakes", on_its_own, reach).orderBy(F.length(widest), *order))
+        place = F.row_number().over(
+            Window.partitionBy("namesakes", on_its_own, reach).orderBy(F.length(widest), *order)
+        )
         leading = leading.withColumn(widest, F.coalesce(F.when(place <= allowance * length, reach), widest))
     return in_every_reach(reuse(leading.drop("labelled", "namesakes")), model).where(F.col("reach") >= F.col(widest))

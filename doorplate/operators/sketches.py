@@ -25,7 +25,8 @@ def heavy_parts(profiles: DataFrame, share: float = 0.0075) -> DataFrame:
     values = summary.selectExpr("row_count", "explode(tops) AS (part_name, top)").selectExpr(
         "row_count", "part_name", "inline(top) AS (part_value, estimated_rows)"
     )
-    return values.where(F.isnotnull("part_value") & (F.col("estimated_rows") >= F.col("row_count") * share)).drop("row_count")
+    is_heavy = F.col("estimated_rows") >= F.col("row_count") * share
+    return values.where(F.isnotnull("part_value") & is_heavy).drop("row_count")
 
 
 def distinct_addresses_by_day(requests: DataFrame) -> DataFrame:

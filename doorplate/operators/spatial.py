@@ -7,6 +7,8 @@ meets there lies within a few box widths of it, so the work follows the result,
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,20 +40,21 @@ def with_cells(boxes: DataFrame, size: Column | float) -> DataFrame:
     return boxes
 
 
-def points_in_footprints(gazetteer: DataFrame, footprints: DataFrame) -> DataFrame:
-    """(point_id, address_id, footprint_id, building_status) for each point and footprint that contains it.
+def points_in_footprints(gazetteer: DataFrame, footprints: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """(point_id, address_id, footprint_id) for each point and footprint that contains it.
 
-    Points that share a position, like the units of a building, are tested once.
+    ``carry`` names footprint columns to keep. Points that share a position, like a building's units, are tested once.
     """
     points = positioned(gazetteer).selectExpr("id AS point_id", "address_id", "x", "y")
-    polygons = footprints.selectExpr("id AS footprint_id", "building_status", "explode(geom.polygons) AS polygon")
+    polygons = footprints.selectExpr("id AS footprint_id", *carry, "explode(geom.polygons) AS polygon")
     polygons = materialize(_with_level(polygons.select("*", *bounding_box("polygon[0]"))))
     spots = points.select("x", "y").distinct().withColumn("level", F.explode(_levels_in_use(polygons)))
     spots = spots.withColumns({f"cell_{axis}": F.floor(F.col(axis) / _cell_size()) for axis in "xy"})
     inside = (
         pair_join(spots, with_cells(polygons, _cell_size()), _CELL)
-        .where(F.expr("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y") & polygon_contains("polygon", "x", "y"))
-        .select("x", "y", "footprint_id", "building_status")
+        .where("x BETWEEN min_x AND max_x AND y BETWEEN min_y AND max_y")
+        .where(polygon_contains("polygon", "x", "y"))
+        .select("x", "y", "footprint_id", *carry)
     )
     return pair_join(points, reuse(inside.distinct()), ["x", "y"]).drop("x", "y")
 
@@ -88,26 +91,31 @@ def records_per_footprint(linked: DataFrame, owner: str, gazetteer: DataFrame, f
     """Roll a linked table up to the buildings that contain its addresses.
 
     Every footprint gets point_count, record_count, newly_linked and owner_count, the distinct values of the
-    column ``owner``. Records are summed by address first, so a busy address is joined as one row.
+    column ``owner``. Records are summed by address first and copies of one outline are worked out once, so neither
+    a busy address nor a much repeated building multiplies the rows.
     """
+    outlined = reuse(footprints.select("id", "geom", F.sha2(F.col("geom").cast("string"), 256).alias("outline")))
 
-    def addresses_per_footprint() -> DataFrame:
-        grouped = points_in_footprints(gazetteer, footprints).groupBy("footprint_id", "address_id")
-        return materialize(grouped.agg(F.count("*").alias("point_count")))
+    def addresses_per_outline() -> DataFrame:
+        outlines = outlined.selectExpr("outline AS id", "geom").distinct()
+        grouped = points_in_footprints(gazetteer, outlines).groupBy(F.expr("footprint_id AS outline"), "address_id")
+        return materialize(grouped.agg(F.expr("count(*) AS point_count")))
 
     def records_per_owner() -> DataFrame:
-        grouped = linked.where("address_id IS NOT NULL").groupBy("address_id", owner)
-        return materialize(grouped.agg(F.count("*").alias("record_count"), F.expr("count_if(NOT kept) AS newly_linked")))
-
-    contained, by_owner = concurrently(linked.sparkSession, addresses_per_footprint, records_per_owner)
-    by_address = by_owner.groupBy("address_id").agg(*(F.sum(n).alias(n) for n in ("record_count", "newly_linked")))
-    counts = ["point_count", "record_count", "newly_linked"]
-    totals = lookup_join(contained, by_address, ["address_id"]).groupBy("footprint_id").agg(*(F.sum(n).alias(n) for n in counts))
-    owners = union_sizes(
-        contained.select("footprint_id", "address_id"), by_owner.select("address_id", owner).dropna(), "owner_count"
-    )
-    everything = footprints.selectExpr("id AS footprint_id").join(totals, "footprint_id", "left")
-    return everything.join(owners, "footprint_id", "left").fillna(0, [*counts, "owner_count"])
+        counts = map(F.expr, ["count(*) AS record_count", "count_if(NOT kept) AS newly_linked"])
+        return materialize(linked.where("address_id IS NOT NULL").groupBy("address_id", owner).agg(*counts))
+
+    def sums(names: list[str]) -> list[Column]:
+        return [F.sum(name).alias(name) for name in names]
+
+    contained, by_owner = concurrently(linked.sparkSession, addresses_per_outline, records_per_owner)
+    additive = ["point_count", "record_count", "newly_linked"]
+    by_address = by_owner.groupBy("address_id").agg(*sums(additive[1:]))
+    totals = lookup_join(contained, by_address, ["address_id"]).groupBy("outline").agg(*sums(additive))
+    owners = union_sizes(contained.drop("point_count"), by_owner.select("address_id", owner).dropna(), "owner_count")
+    per_outline = totals.join(owners, "outline", "left")
+    rolled_up = lookup_join(outlined.selectExpr("id AS footprint_id", "outline"), per_outline, ["outline"])
+    return rolled_up.drop("outline").fillna(0, [*additive, "owner_count"])
 
 
 def _with_level(boxes: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.functions.evaluation import computed_once
 from doorplate.functions.text import token_line, tokens
 from doorplate.operators.joins import lookup_join
 from doorplate.session import concurrently, ship_with_tasks
@@ -58,17 +59,16 @@ def train_tagger(gazetteer: DataFrame, terms: DataFrame) -> DataFrame:
         "id", "last", F.posexplode(F.array(*first_lines)).alias("variant", "first")
     )
     left_out = " ".join(f"WHEN '{tag}' THEN {pct}" for tag, pct in LEFT_OUT_PCT.items())
-    shortened = lines.where("size(first) > 0").selectExpr(
-        f"filter(concat(first, last), w -> pmod(xxhash64(id, variant, w.tag), 100) >= CASE w.tag {left_out} ELSE 0 END) AS line"
-    )
+    is_kept = f"pmod(xxhash64(id, variant, w.tag), 100) >= CASE w.tag {left_out} ELSE 0 END"
+    shortened = lines.where("size(first) > 0").selectExpr(f"filter(concat(first, last), w -> {is_kept}) AS line")
     words = shortened.selectExpr("line.tag AS tags", "posexplode_outer(line) AS (position, w)").select(
-        _masked(F.col("w.token")).alias("word"),
+        _masked("w.token").alias("word"),
         "w.tag",
         F.expr("coalesce(get(tags, position - 1), '') AS before"),
         F.expr("coalesce(get(tags, position + 1), '') AS after"),
     )
     listed = terms.where(F.col("kind").isin(*TAGS)).select(
-        _masked(F.col("term")).alias("word"), F.col("kind").alias("tag"), F.lit(_TERM_WEIGHT).alias("count")
+        _masked("term").alias("word"), F.col("kind").alias("tag"), F.lit(_TERM_WEIGHT).alias("count")
     )
     counts = words.where("tag IS NOT NULL").groupBy(*words.columns).count()
     return counts.unionByName(listed, allowMissingColumns=True)
@@ -76,17 +76,17 @@ def train_tagger(gazetteer: DataFrame, terms: DataFrame) -> DataFrame:
 
 def tag_addresses(rows: DataFrame, tagger: DataFrame, key: str, address: str) -> DataFrame:
     """(key, token_no, token, tag) for every token of every address. Each distinct line is decoded once."""
-    lines = rows.select(key, token_line(address).alias("line")).withColumn("words", _masked(F.col("line")))
-    lines = reuse(lines.where("line != ''"))
-    words = lines.select("words").distinct().selectExpr("words", "posexplode(split(words, ' ')) AS (position, word)")
-    # A digest stands in for the line, or a line of n tokens would be shuffled n times over.
-    words = reuse(words.selectExpr("unhex(sha2(words, 256)) AS digest", "position", "word"))
+    lines = rows.select(key, computed_once(token_line(address)).alias("line")).withColumn("words", _masked("line"))
+    # A digest stands in for the words, or a line of n tokens would be shuffled n times over.
+    lines = reuse(lines.where("line != ''").withColumn("digest", F.unhex(F.sha2("words", 256))))
+    different = lines.select("digest", "words").distinct()
+    words = reuse(different.selectExpr("digest", "posexplode(split(words, ' ')) AS (position, word)"))
     per_tag = ", ".join(f"sum(IF(tag = '{tag}', count, 0))" for tag in TAGS)
     known = lookup_join(words, tagger.groupBy("word").agg(F.expr(f"array({per_tag}) AS counts")), ["word"])
     evidence = f"struct(position, {_SHAPE} AS shape, coalesce(counts, array_repeat(0L, {len(TAGS)})) AS counts)"
     sequences = known.groupBy("digest").agg(F.expr(f"sort_array(collect_list({evidence})) AS evidence"))
     decoded = sequences.select("digest", _decoder(tagger)("evidence").alias("tags"))
-    tagged = lookup_join(lines.selectExpr(key, "line", "unhex(sha2(words, 256)) AS digest"), decoded, ["digest"], "inner")
+    tagged = lookup_join(lines.drop("words"), decoded, ["digest"], "inner")
     return tagged.selectExpr(key, "tags", "posexplode(split(line, ' ')) AS (position, token)").selectExpr(
         key, "position + 1 AS token_no", "token", "tags[position] AS tag"
     )
@@ -144,7 +144,7 @@ def _decoder(tagger: DataFrame):
     return F.arrow_udf(decode, "array<string>")
 
 
-def _masked(text: Column) -> Column:
+def _masked(text: str) -> Column:
     """Only the number of digits says anything about a token's part, so all become 9."""
     return F.translate(text, "012345678", "9" * 9)
 

@@ -106,6 +106,8 @@ def cross_validate(labels: DataFrame, vocabulary: Vocabulary, folds: int = FOLDS
     confidence = F.col("confidence")
     return (
         pairs.withColumn("confidence", logistic(F.coalesce(*held_out)))
-        .withColumn("suspect", F.when(F.col("is_match"), confidence < SUSPECT_BELOW).otherwise(confidence > SUSPECT_ABOVE))
+        .withColumn(
+            "suspect", F.when(F.col("is_match"), confidence < SUSPECT_BELOW).otherwise(confidence > SUSPECT_ABOVE)
+        )
         .drop("messy", "canonical")
     )

@@ -80,13 +80,16 @@ def parse_files(jobs: DataFrame, files: DataFrame, encoding: str = "UTF-8") -> D
 
 def job_headers(parsed: DataFrame) -> DataFrame:
     """Each job's header: the cells and header_digest of its lowest file that has one."""
-    return top_per_key(parsed.where("record_no = 0"), ["job_id"], ["file_id"], 1).select("job_id", "header_digest", "cells")
+    headers = parsed.where("record_no = 0")
+    return top_per_key(headers, ["job_id"], ["file_id"], 1).select("job_id", "header_digest", "cells")
 
 
 def job_records(parsed: DataFrame) -> DataFrame:
     """The well-formed records of the files that have their job's header."""
     keys = ["job_id", "header_digest"]
-    return lookup_join(parsed.where("record_no > 0 AND well_formed"), job_headers(parsed).select(*keys), keys, "left_semi")
+    return lookup_join(
+        parsed.where("record_no > 0 AND well_formed"), job_headers(parsed).select(*keys), keys, "left_semi"
+    )
 
 
 def records_set_aside(parsed: DataFrame) -> DataFrame:
@@ -101,7 +104,9 @@ def records_set_aside(parsed: DataFrame) -> DataFrame:
 def job_columns(parsed: DataFrame) -> DataFrame:
     """(job_id, column_no, raw_name, column_name) for each job's header."""
     headings = job_headers(parsed).selectExpr("job_id", "posexplode(cells) AS (position, raw_name)")
-    return headings.select("job_id", F.expr("position + 1 AS column_no"), "raw_name", slug("raw_name").alias("column_name"))
+    return headings.select(
+        "job_id", F.expr("position + 1 AS column_no"), "raw_name", slug("raw_name").alias("column_name")
+    )
 
 
 def job_cells(parsed: DataFrame) -> DataFrame:

@@ -42,7 +42,13 @@ def load_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zipped shapefiles as the curated footprint table, and show its main columns."""
     inputs = Inputs(spark, data_dir)
     return jobs.load_footprints(inputs.store, _inbox(inputs)).selectExpr(
-        "id", "building_id", "building_status", "stories", "building_creation_date", "complete_address", *_GEOMETRY_SUMMARY
+        "id",
+        "building_id",
+        "building_status",
+        "stories",
+        "building_creation_date",
+        "complete_address",
+        *_GEOMETRY_SUMMARY,
     )
 
 
@@ -74,7 +80,9 @@ def reproject_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def footprints_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the usable shapes as CSV with geometry text, and describe them as read back."""
     inputs = Inputs(spark, data_dir)
-    reloaded = export_footprints(inputs.store, "exports/footprints", with_geometry(spread(inputs.table("building_shapes"))))
+    reloaded = export_footprints(
+        inputs.store, "exports/footprints", with_geometry(spread(inputs.table("building_shapes")))
+    )
     return reloaded.selectExpr(
         *("objectid", "st_name1", "bldg_name2", "comments", "bldg_creat", "shape_area", "geom_text"),
         "size(geom.polygons) AS polygon_count",
@@ -94,17 +102,15 @@ def spatial_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the stored footprints to the gazetteer by their address texts."""
     inputs = Inputs(spark, data_dir)
-    store = inputs.store
-    concurrently(
-        spark, lambda: inputs.stock_store(GAZETTEER), lambda: jobs.store_footprints(store, inputs.table("building_shapes"))
-    )
+    store, shapes = inputs.store, inputs.table("building_shapes")
+    concurrently(spark, lambda: inputs.stock_store(GAZETTEER), lambda: jobs.store_footprints(store, shapes))
     return jobs.link_footprints(store).select("id", "complete_address", "address_id", "match_confidence")
 
 
 def points_in_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each address point with every footprint that contains it."""
     inputs = Inputs(spark, data_dir)
-    contained = spatial.points_in_footprints(_points(inputs), inputs.footprints)
+    contained = spatial.points_in_footprints(_points(inputs), inputs.footprints, carry=["building_status"])
     return contained.select("point_id", "footprint_id", "address_id", "building_status")
 
 
@@ -136,7 +142,9 @@ def overlapping_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def filings_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each building, the points in it, and the filings and filers linked to those."""
     inputs = Inputs(spark, data_dir)
-    totals = spatial.records_per_footprint(inputs.linked_filings("filer_id"), "filer_id", _points(inputs), inputs.footprints)
+    totals = spatial.records_per_footprint(
+        inputs.linked_filings("filer_id"), "filer_id", _points(inputs), inputs.footprints
+    )
     return totals.withColumnsRenamed({"record_count": "filing_count", "owner_count": "filer_count"})
 
 

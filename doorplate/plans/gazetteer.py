@@ -43,9 +43,8 @@ def zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbf_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of each delivered DBF file, and whether all files share them."""
     fields = compare_headers(unpack_records(Inputs(spark, data_dir).table("point_archives")))
-    return fields.select(
-        "archive_id", "field_no", "raw_name", "column_name", "dbf_type", "width", "decimals", "data_type", "in_all_files"
-    )
+    declared = ["dbf_type", "width", "decimals"]
+    return fields.select("archive_id", "field_no", "raw_name", "column_name", *declared, "data_type", "in_all_files")
 
 
 def dbf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +84,8 @@ def update_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored block table after a refresh, and list the keys that were inserted and deleted."""
     inputs = Inputs(spark, data_dir)
     refreshed(inputs, lambda: inputs.stock_store(GAZETTEER))
-    return update_blocks(inputs.store, GAZETTEER).where("change_kind != 'update'").select("block_key", "id", "change_kind")
+    changes = update_blocks(inputs.store, GAZETTEER)
+    return changes.where("change_kind != 'update'").select("block_key", "id", "change_kind")
 
 
 def prepare_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +32,8 @@ class Inputs:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._store = None
+        self._creating_store = Lock()
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
@@ -43,9 +46,11 @@ class Inputs:
         """A folder that holds the files which a table keeps as payloads, for the jobs that load from folders."""
         return deliver_files(self.table(name), scratch_folder(self.spark, "inbox"), key, suffix, subfolder)
 
-    @cached_property
+    @property
     def store(self) -> Store:
-        return Store.temporary(self.spark)
+        with self._creating_store:
+            self._store = self._store or Store.temporary(self.spark)
+        return self._store
 
     @cached_property
     def vocabulary(self) -> Vocabulary:

@@ -111,7 +111,8 @@ def in_degrees(source: str) -> str:
         degrees(p1 - tan(p1) * w1 / (1 - e2) * (d ^ 2 / 2 - (5 + 3 * t1 + 10 * c1 - 4 * c1 ^ 2 - 9 * ep2) * d ^ 4 / 24
             + (61 + 90 * t1 + 298 * c1 + 45 * t1 ^ 2 - 252 * ep2 - 3 * c1 ^ 2) * d ^ 6 / 720)) AS lat,
         degrees((d - (1 + 2 * t1 + c1) * d ^ 3 / 6
-            + (5 - 2 * c1 + 28 * t1 - 3 * c1 ^ 2 + 8 * ep2 + 24 * t1 ^ 2) * d ^ 5 / 120) / cos(p1)) - 88 - 20 / 60 AS lon
+            + (5 - 2 * c1 + 28 * t1 - 3 * c1 ^ 2 + 8 * ep2 + 24 * t1 ^ 2) * d ^ 5 / 120) / cos(p1))
+            - 88 - 20 / 60 AS lon
     FROM {source}"""
 
 
@@ -217,7 +218,8 @@ file_labels AS (
 ),
 verdicts AS (
     SELECT *, count(*) OVER pair AS label_count, min(is_match) OVER pair != max(is_match) OVER pair AS disputed
-    FROM (SELECT *, true AS from_file FROM file_labels UNION ALL BY NAME SELECT *, false AS from_file FROM labelled_pairs)
+    FROM (SELECT *, true AS from_file FROM file_labels
+          UNION ALL BY NAME SELECT *, false AS from_file FROM labelled_pairs)
     WINDOW pair AS (PARTITION BY messy_address, canonical_address)
     QUALIFY row_number() OVER (
         pair ORDER BY from_file DESC, saved_at DESC, file_id DESC, round_no DESC, pair_id DESC, is_match DESC) = 1

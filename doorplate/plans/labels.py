@@ -42,7 +42,9 @@ def label_contradictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of texts that match labels tie together, with the non-match labels that contradict them."""
     inputs = Inputs(spark, data_dir)
     from_files = complete_labels(label_entries(inputs.table("label_files")))
-    return label_groups(current_verdicts(inputs.table("labelled_pairs").unionByName(from_files, allowMissingColumns=True)))
+    return label_groups(
+        current_verdicts(inputs.table("labelled_pairs").unionByName(from_files, allowMissingColumns=True))
+    )
 
 
 def shuffle_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,4 +62,6 @@ def sample_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and list the 100 unlabelled text pairs that the stock model is least sure about."""
     inputs = Inputs(spark, data_dir)
-    return write_label_queue(inputs.stock_store(), unlinked(inputs.filings), inputs.gazetteer, inputs.table("labelled_pairs"))
+    return write_label_queue(
+        inputs.stock_store(), unlinked(inputs.filings), inputs.gazetteer, inputs.table("labelled_pairs")
+    )

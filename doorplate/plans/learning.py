@@ -51,7 +51,10 @@ def blocking_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     matches, non_matches, costs = _rule_evidence(Inputs(spark, data_dir))
     return small_frame(
         spark,
-        [(r.name, covered(r, matches), covered(r, non_matches), cost.pairs, cost.pair_share) for r, cost in costs.items()],
+        [
+            (r.name, covered(r, matches), covered(r, non_matches), cost.pairs, cost.pair_share)
+            for r, cost in costs.items()
+        ],
         "rule_name string, matches_covered bigint, distinct_covered bigint, pairs_admitted bigint, pair_share double",
     )
 
@@ -60,12 +63,17 @@ def learn_blocking_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose and save rules by the most new matches per pair admitted, until 99% of the matches are covered."""
     inputs = Inputs(spark, data_dir)
     matches, _, costs = _rule_evidence(inputs)
-    steps = greedy_cover(matches, {rule: cost.pairs for rule, cost in costs.items() if cost.pair_share <= MAX_PAIR_SHARE})
+    steps = greedy_cover(
+        matches, {rule: cost.pairs for rule, cost in costs.items() if cost.pair_share <= MAX_PAIR_SHARE}
+    )
     if steps:
         save_model(inputs.store, Model(inputs.vocabulary, rules=tuple(step.rule for step in steps)))
     return small_frame(
         spark,
-        [(no, step.rule.name, step.new_matches, costs[step.rule].pairs, step.recall) for no, step in enumerate(steps, 1)],
+        [
+            (no, step.rule.name, step.new_matches, costs[step.rule].pairs, step.recall)
+            for no, step in enumerate(steps, 1)
+        ],
         "step_no int, rule_name string, new_matches bigint, pairs_admitted bigint, recall double",
     )
 
@@ -98,7 +106,9 @@ def train_and_link(spark: SparkSession, data_dir: str) -> DataFrame:
     store = inputs.store
     concurrently(spark, inputs.train, lambda: inputs.save(GAZETTEER), lambda: inputs.save(FILINGS))
     build_all_blocks(store, FILINGS)
-    return link_stored_table(store, FILINGS).select("filing_id", "kept", "canonical_id", "address_id", "match_confidence")
+    return link_stored_table(store, FILINGS).select(
+        "filing_id", "kept", "canonical_id", "address_id", "match_confidence"
+    )
 
 
 def retrain_residual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +116,9 @@ def retrain_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     store = inputs.stock_store(GAZETTEER, FILINGS)
     link_stored_table(store, FILINGS, link_round=1)
-    linked = jobs.retrain_and_link(store, FILINGS, inputs.table("labelled_pairs"), inputs.table("label_files"), link_round=2)
+    linked = jobs.retrain_and_link(
+        store, FILINGS, inputs.table("labelled_pairs"), inputs.table("label_files"), link_round=2
+    )
     return linked.selectExpr(
         "filing_id",
         "NOT kept AND link_round IS DISTINCT FROM 1 AS retried",
@@ -133,7 +145,9 @@ def active_learning_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     store = inputs.store
-    verdicts = materialize(training.with_fold(current_verdicts(inputs.table("labelled_pairs")).select(*PAIR, "is_match")))
+    verdicts = materialize(
+        training.with_fold(current_verdicts(inputs.table("labelled_pairs")).select(*PAIR, "is_match"))
+    )
     answers = verdicts.where("fold != 1").drop("fold")
     progress = jobs.learn_actively(
         store,

@@ -85,7 +85,9 @@ def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relink_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the filings, merge the delivered archives into the gazetteer and link again; list the links gained."""
     inputs = Inputs(spark, data_dir)
-    gazetteer = refreshed(inputs, lambda: link_stored_table(inputs.stock_store(GAZETTEER, FILINGS), FILINGS, link_round=1))
+    gazetteer = refreshed(
+        inputs, lambda: link_stored_table(inputs.stock_store(GAZETTEER, FILINGS), FILINGS, link_round=1)
+    )
     update_blocks(inputs.store, GAZETTEER)
     gained = link_stored_table(inputs.store, FILINGS, link_round=2).where("link_round = 2")
     columns = ["filing_id", "canonical_id", "address_id", "match_confidence"]

@@ -58,7 +58,9 @@ def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The null and repeated values in each of the ``PROPOSED_KEYS``."""
     inputs = Inputs(spark, data_dir)
     checks = (
-        key_violations(inputs.table(table), key).select(F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*")
+        key_violations(inputs.table(table), key).select(
+            F.lit(table).alias("table_name"), F.lit(key).alias("column_name"), "*"
+        )
         for table, key in PROPOSED_KEYS
     )
     return reduce(DataFrame.unionByName, checks)
@@ -71,7 +73,8 @@ def compose_address(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's address with spaces, line breaks, outer quotes and case cleaned."""
-    return Inputs(spark, data_dir).requests().select("request_id", text.normalize_address("address").alias("normalized"))
+    requests = Inputs(spark, data_dir).requests()
+    return requests.select("request_id", text.normalize_address("address").alias("normalized"))
 
 
 def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,4 +85,6 @@ def address_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     filings = spread(Inputs(spark, data_dir).table(FILINGS))
-    return profile_columns(filings, [name for name, kind in filings.dtypes if kind == "string" and name != "address_id"])
+    return profile_columns(
+        filings, [name for name, kind in filings.dtypes if kind == "string" and name != "address_id"]
+    )

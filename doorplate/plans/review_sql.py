@@ -97,8 +97,10 @@ EXPAND_NUMBER_RANGES = f"""
 WITH {ADDRESSES},
 written AS (FROM filing_parts WHERE number_rest SIMILAR TO '-[0-9]{{1,9}}'),
 spans AS (
-    SELECT *, length(number_rest) - 1 AS k, TRY_CAST(left(number::VARCHAR, -k) || number_rest[2:] AS BIGINT) AS replaced,
-        replaced + CASE WHEN length(number::VARCHAR) > k AND replaced < number THEN (10 ^ k)::BIGINT ELSE 0 END AS range_end
+    SELECT *, length(number_rest) - 1 AS k,
+        TRY_CAST(left(number::VARCHAR, -k) || number_rest[2:] AS BIGINT) AS replaced,
+        replaced + CASE WHEN length(number::VARCHAR) > k AND replaced < number THEN (10 ^ k)::BIGINT ELSE 0 END
+            AS range_end
     FROM written
 )
 SELECT filing_id, id AS point_id, f.number AS range_start, range_end, p.number AS point_number

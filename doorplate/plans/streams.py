@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.jobs.tables import GAZETTEER
 from doorplate.operators.labels import PAIR
 from doorplate.operators.linking import link_state
 from doorplate.plans.inputs import FILINGS, Inputs, with_filing_address
+from doorplate.storage.store import Store
 from doorplate.streaming import labels, linking, requests
 
 
 def geocode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request exactly once; show its status, its matches' ids and where the best one lies."""
-    inputs = Inputs(spark, data_dir)
-    requests.start_geocoding(inputs.stock_store(GAZETTEER), inputs.stream("geocode_requests")).awaitTermination()
-    return requests.replies(inputs.store).selectExpr(
+    store = _after_all_requests(Inputs(spark, data_dir), requests.start_geocoding)
+    return requests.replies(store).selectExpr(
         "request_id",
         "status",
         "message",
@@ -28,16 +31,14 @@ def geocode_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_outcomes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests, errors, matches and mean confidence per hour of receipt, however late a request arrives."""
-    inputs = Inputs(spark, data_dir)
-    requests.start_counting_outcomes(inputs.stock_store(GAZETTEER), inputs.stream("geocode_requests")).awaitTermination()
-    return requests.hourly_outcomes(inputs.store)
+    store = _after_all_requests(Inputs(spark, data_dir), requests.start_counting_outcomes)
+    return requests.hourly_outcomes(store)
 
 
 def unmatched_addresses_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running list of requested addresses that found no match, as material for labelling."""
-    inputs = Inputs(spark, data_dir)
-    requests.start_listing_unmatched(inputs.stock_store(GAZETTEER), inputs.stream("geocode_requests")).awaitTermination()
-    return requests.unmatched_addresses(inputs.store)
+    store = _after_all_requests(Inputs(spark, data_dir), requests.start_listing_unmatched)
+    return requests.unmatched_addresses(store)
 
 
 def link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +53,11 @@ def link_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current verdict on each pair as label files arrive, and the file that gave it."""
     inputs = Inputs(spark, data_dir)
-    labels.start_keeping_labels(inputs.store, inputs.table("labelled_pairs"), inputs.stream("label_files")).awaitTermination()
+    pairs, files = inputs.table("labelled_pairs"), inputs.stream("label_files")
+    labels.start_keeping_labels(inputs.store, pairs, files).awaitTermination()
     return labels.current_labels(inputs.store).select(*PAIR, "is_match", "file_id", "saved_at")
+
+
+def _after_all_requests(inputs: Inputs, start: Callable[[Store, DataFrame], StreamingQuery]) -> Store:
+    start(inputs.stock_store(GAZETTEER), inputs.stream("geocode_requests")).awaitTermination()
+    return inputs.store

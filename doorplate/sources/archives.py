@@ -77,7 +77,8 @@ def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
     """
 
     def unpack(archive: ZipFile, row: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        table, *shape_files = (_last_member(archive, suffix) for suffix in SHAPEFILE_SUFFIXES[: 3 if with_shapes else 1])
+        table = _last_member(archive, ".dbf")
+        shape_files = [_last_member(archive, suffix) for suffix in (".shp", ".shx") if with_shapes]
         fields, count, width = _dbf_header(table)
         per_run = BYTES_PER_RUN // width
         for done in range(0, max(count, 1), per_run):

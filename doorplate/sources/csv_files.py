@@ -46,7 +46,8 @@ def split_line_records(lines: DataFrame) -> DataFrame:
     )
     piece = F.expr("IF(position >= cut, stretch, earlier_piece) AS piece")
     text = F.expr(r"array_join(sort_array(collect_list(struct(split, position, line))).line, '\n') || '\n' AS payload")
-    pieces = materialize(_with_records(lines.join(_cuts(lines, file), [*file, "stretch"]).groupBy(*file, piece).agg(text)))
+    placed = lines.join(_cuts(lines, file), [*file, "stretch"])
+    pieces = materialize(_with_records(placed.groupBy(*file, piece).agg(text)))
 
     so_far = Window.partitionBy(*file).orderBy("piece")
     starts = pieces.selectExpr(*file, "piece", "size(_records) AS count", "get(_records, 0) AS first").select(

@@ -102,8 +102,8 @@ def _with_column_names(runs: DataFrame) -> DataFrame:
 
 def _column_types(named: DataFrame) -> dict[str, str]:
     """For each column of any file, a type that holds its values from all files."""
-    fields = named.where("first_record_no = 1").selectExpr("inline(arrays_zip(names, fields))").select("names", "fields.*")
-    kinds = fields.groupBy("names").agg(F.collect_set(F.expr(_HEADER_TYPE)))
+    fields = named.where("first_record_no = 1").selectExpr("inline(arrays_zip(names, fields))")
+    kinds = fields.select("names", "fields.*").groupBy("names").agg(F.collect_set(F.expr(_HEADER_TYPE)))
     return {
         name: found[0] if len(found) == 1 else "double" if set(found) == {"bigint", "double"} else "string"
         for name, found in sorted(collect_bounded(kinds, MAX_COLUMNS, "different columns in the DBF files"))

@@ -36,7 +36,11 @@ def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool =
     Unless ``always_whole``, a file too large for a row has a null payload and must be read from its uri.
     """
     found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}")
-    about = ["_metadata.file_path AS uri", "_metadata.file_name", "convert_timezone('UTC', modificationTime) AS modified_at"]
+    about = [
+        "_metadata.file_path AS uri",
+        "_metadata.file_name",
+        "convert_timezone('UTC', modificationTime) AS modified_at",
+    ]
     listing, files = found.selectExpr(*about), found.selectExpr(*about, "content AS payload")
     if not always_whole:
         fits = F.col("length") <= MAX_PAYLOAD_BYTES

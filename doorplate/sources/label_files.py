@@ -111,12 +111,14 @@ def write_label_files(labels: DataFrame, folder: str) -> None:
                             shutil.copyfileobj(piece, output)
             yield batch
 
-    labels.select("round_no").distinct().mapInArrow(join_pieces, "round_no int").write.save(format="noop", mode="append")
+    documents = labels.select("round_no").distinct().repartition(spark.sparkContext.defaultParallelism)
+    documents.mapInArrow(join_pieces, "round_no int").write.save(format="noop", mode="append")
 
 
 def read_written_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the files from ``write_label_files``, read by line so that tasks can share a large file."""
-    lines = read_lines(spark, [folder]).withColumn("round_no", F.expr("INT(regexp_extract(uri, '(-?[0-9]+).json$', 1))"))
+    round_no = F.expr("INT(regexp_extract(uri, '(-?[0-9]+).json$', 1))")
+    lines = read_lines(spark, [folder]).withColumn("round_no", round_no)
     numbered = number_rows(lines.drop("uri"), ["round_no", "split", "position"], "line_no")
     is_frame = F.col("line").isin(_OPENING, _MIDDLE, _CLOSING)
     frames = numbered.where(is_frame).groupBy("round_no").agg(
@@ -139,7 +141,10 @@ def _document_lines(labels: DataFrame) -> DataFrame:
     entry = """to_json(named_struct('__class__', 'tuple', '__value__', array(
         named_struct('complete_address', messy_address), named_struct('complete_address', canonical_address))))"""
     entries = lookup_join(labels, firsts, ["round_no", "is_match"]).selectExpr(
-        "round_no", "IF(is_match, 1, 3) AS section", "pair_id", f"concat(IF(pair_id = first_id, '', ','), {entry}) AS line"
+        "round_no",
+        "IF(is_match, 1, 3) AS section",
+        "pair_id",
+        f"concat(IF(pair_id = first_id, '', ','), {entry}) AS line",
     )
     frames = firsts.select("round_no").distinct().selectExpr(
         "round_no", f"stack(3, 0, '{_OPENING}', 2, '{_MIDDLE}', 4, '{_CLOSING}') AS (section, line)"

@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the intermediate results of a ``with`` block at its end, so that a long-running job does not pile them up."""
+    """Free the intermediate results of a ``with`` block at its end, so that a long run does not pile them up."""
     with filesystem.temporary_folder(spark, scratch_root(spark), "doorplate-scope") as folder:
         outer = _scope.set(folder)
         try:

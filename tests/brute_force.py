@@ -125,7 +125,9 @@ def loaded_records(jobs, files):
     for job in jobs:
         header, found = job_content(job, files)
         names = [slug(name) for name in header]
-        if not job["address_fields"] or {*map(slug, filter(None, [*job["address_fields"], job["key_field"]]))} - {*names}:
+        if not job["address_fields"] or {
+            *map(slug, filter(None, [*job["address_fields"], job["key_field"]]))
+        } - {*names}:
             continue
         keys = [str(n + 1) for n in range(len(found))]
         if job["key_field"]:

@@ -26,11 +26,53 @@ BIG = 2**60
 NAN, INFINITY = float("nan"), float("inf")
 
 _NUMBERS = ["10", "12", "14", "198", "202", "204", "007"]
-_STREETS = ["maple", "mapel", "mable", "maple park", "42nd", "43rd", "42", "st louis", "avenue n", "ö", "éé😀le", "south"]
+_STREETS = [
+    "maple",
+    "mapel",
+    "mable",
+    "maple park",
+    "42nd",
+    "43rd",
+    "42",
+    "st louis",
+    "avenue n",
+    "ö",
+    "éé😀le",
+    "south",
+]
 _ZIPS = ["60601", "60602", "60603", "60604", "60605", "60606", "60607", "02134-1234", None, None]
-_JUNK = [None, "", " ", "\t\n", "'", '"10 n maple st"', "'\"12 maple\"'", "10", "10 n", "1234567890 maple", "p.o. box 7"]
+_JUNK = [
+    None,
+    "",
+    " ",
+    "\t\n",
+    "'",
+    '"10 n maple st"',
+    "'\"12 maple\"'",
+    "10",
+    "10 n",
+    "1234567890 maple",
+    "p.o. box 7",
+]
 _JUNK += ["10\xa0n maple,st.", "10 \n n maple", "12 " + "long " * 700, "12 # 4", "10 60601", "１０ maple", "10 a:b\\c"]
-_NUMERALS = ["1,200", "007", "000", "-007", "+5", " 12 ", ".5", "5.", "1e2", "NaN", "-inf", "5f", "9" * 19, "1\n", ",", "0,1"]
+_NUMERALS = [
+    "1,200",
+    "007",
+    "000",
+    "-007",
+    "+5",
+    " 12 ",
+    ".5",
+    "5.",
+    "1e2",
+    "NaN",
+    "-inf",
+    "5f",
+    "9" * 19,
+    "1\n",
+    ",",
+    "0,1",
+]
 _MOMENTS = ["2024-02-29", "2023-02-29", "02/03/2024", "2024-03-10T02:30:00", "2024-01-02 00:00:00", "2024-01-02 junk"]
 _MOMENTS += ["08:15:00", "2015", "13/01/2024", "2024-01-02 25:00:00", "12/31/1999 23:59:59", "1582-10-10", None, ""]
 
@@ -79,7 +121,13 @@ def _address(chance):
     """(number, direction, street, type, unit, city, zip)."""
     if chance.random() < 1 / 3:
         return "10", "N", "Maple", "St", chance.choice([None, "apt 1", "apt 2"]), "Elmton", chance.choice(_ZIPS)
-    options = [_NUMBERS, ["n", "North", "S", None], _STREETS, ["st", "Street", "AVE", None], [None, None, "#4", "2nd floor"]]
+    options = [
+        _NUMBERS,
+        ["n", "North", "S", None],
+        _STREETS,
+        ["st", "Street", "AVE", None],
+        [None, None, "#4", "2nd floor"],
+    ]
     return *map(chance.choice, options), chance.choice(["elmton", "O'Hare", "a+b oakby", None]), chance.choice(_ZIPS)
 
 
@@ -130,7 +178,9 @@ def _points(chance):
 def _filings(chance):
     for n in range(600):
         number, direction, street, kind, unit, city, zip_code = _address(chance)
-        number = chance.choice([number] * 6 + ["55", "55", f"{number}-04", f"{number}-8", "12-999999999", f"{number} 1/2"])
+        number = chance.choice(
+            [number] * 6 + ["55", "55", f"{number}-04", f"{number}-8", "12-999999999", f"{number} 1/2"]
+        )
         junk = n % 9 == 0
         yield dict(
             filing_id=chance.choice([n, n + BIG]),
@@ -215,11 +265,21 @@ def _labelled_pairs(chance):
 
 
 def _label_files(chance, pairs):
-    incomplete = [None, 5, "text", {}, label_entry("a", None), label_entry("a", 5), {"__value__": [{"complete_address": "a"}]}]
+    incomplete = [
+        None,
+        5,
+        "text",
+        {},
+        label_entry("a", None),
+        label_entry("a", 5),
+        {"__value__": [{"complete_address": "a"}]},
+    ]
     incomplete += [{"__value__": [{"complete_address": "a"}] * 3}, {"__value__": ["a", "b"]}]
     entries = [label_entry(pair["messy_address"], pair["canonical_address"]) for pair in pairs[:30]] + incomplete
     whole = [
-        json.dumps({name: chance.choices(entries, k=8) for name in ("distinct", "match")}, indent=chance.choice([None, 1]))
+        json.dumps(
+            {name: chance.choices(entries, k=8) for name in ("distinct", "match")}, indent=chance.choice([None, 1])
+        )
         for _ in range(10)
     ]
     whole += [json.dumps({"match": None, "distinct": entries[:2]}, ensure_ascii=False), "{}"]
@@ -230,7 +290,9 @@ def _label_files(chance, pairs):
 
 def _archives(payloads):
     return [
-        dict(archive_id=n + BIG * (n % 2), file_name="../odd name*.zip", fetched_at=datetime(2024, 1, 1), payload=payload)
+        dict(
+            archive_id=n + BIG * (n % 2), file_name="../odd name*.zip", fetched_at=datetime(2024, 1, 1), payload=payload
+        )
         for n, payload in enumerate(payloads)
     ]
 
@@ -264,7 +326,15 @@ def _shape_archives(chance):
     fields = [("OBJECTID", "N", 9, 0), ("F_ADD1", "N", 12, 3), ("T_ADD1", "F", 8, 1), ("ST_NAME1", "C", 12, 0)]
     fields += [("STORIES", "N", 6, 1), ("BLDG_CREAT", "D", 8, 0), ("ORIG_BLDG_", "N", 5, 0)]
     for _ in range(3):
-        options = [[None, *range(40)], [10, 198, 0, None], [10, 204, "x"], ["MAPLE", " Dé  Witt"], [2.5, 3.5], [None, 20200229], [9]]
+        options = [
+            [None, *range(40)],
+            [10, 198, 0, None],
+            [10, 204, "x"],
+            ["MAPLE", " Dé  Witt"],
+            [2.5, 3.5],
+            [None, 20200229],
+            [9],
+        ]
         table = dbf_bytes(fields, [list(map(chance.choice, options)) for _ in range(30)], deleted={0})
         shapes, index = shapefile_bytes([(1.0, 2.0), (1.0, 2.0), *(_rings(chance) for _ in range(28))])
         yield zip_bytes(("a/b.shx", index), ("b.dbf", table), ("old.shp", b""), ("a/b.shp", shapes))
@@ -295,9 +365,14 @@ def _upload_files(chance):
         notes = ["", '""', f'"a{mark}b"', '"a""b"', '"x\r\n\ny"', '6" pipe', '"a"b"', "c\rd", " e "]
         lines = [mark.join(header[::-1] if file_id == 3 else header)]
         for n in range(0 if job_id == 9 else 25):
-            cells = [f"{file_id}{n:03}", _line(_address(chance)[:5]), chance.choice(["02134", "", "60601"]), chance.choice("YN")]
+            cells = [
+                f"{file_id}{n:03}",
+                _line(_address(chance)[:5]),
+                chance.choice(["02134", "", "60601"]),
+                chance.choice("YN"),
+            ]
             cells += [*chance.choices(notes, k=4), chance.choice(["01/02/2024", "2024-01-02 10:00:00", ""])]
             lines.append(mark.join(chance.choice([cells] * 9 + [cells[:-1], cells + [""], [], ['""']])))
         ending = chance.choice(["", "\n", "\r\n\r\n", f'\n1{mark}"open\n'])
-        payload = "\n" if file_id == 0 else chance.choice(["", "\n"]) + chance.choice(["\n", "\r\n"]).join(lines) + ending
-        yield dict(file_id=file_id, job_id=job_id, file_name="same.csv", payload=payload)
+        payload = chance.choice(["", "\n"]) + chance.choice(["\n", "\r\n"]).join(lines) + ending
+        yield dict(file_id=file_id, job_id=job_id, file_name="same.csv", payload=payload if file_id else "\n")

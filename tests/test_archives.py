@@ -47,7 +47,9 @@ def test_dbf_schemas(spark, any_data_dir):
         is_double = kind == "F" or kind == "N" and (width > 10 or decimals)
         return "double" if is_double else {"D": "date", "L": "boolean", "N": "bigint"}.get(kind, "string")
 
-    members = {a["archive_id"]: brute_force.last_members(a["payload"]) for a in read_table(any_data_dir, "point_archives")}
+    members = {
+        a["archive_id"]: brute_force.last_members(a["payload"]) for a in read_table(any_data_dir, "point_archives")
+    }
     headers = {key: brute_force.dbf_fields(found[".dbf"]) for key, found in members.items() if ".dbf" in found}
     shared = set.intersection(*({(brute_force.slug(f[0]), data_type(*f[1:])) for f in h} for h in headers.values()))
     expected = [
@@ -97,7 +99,9 @@ def test_update_block_table(spark, any_data_dir, refreshed_dir):
 
 
 def test_relink_after_refresh(spark, any_data_dir, refreshed_dir):
-    links = f"WITH {LINKS} SELECT filing_id, canonical_id, address_id, match_confidence FROM linked WHERE address_id NOT NULL"
+    links = f"""
+        WITH {LINKS}
+        SELECT filing_id, canonical_id, address_id, match_confidence FROM linked WHERE address_id NOT NULL"""
     before = set(run_sql(any_data_dir, links)["filing_id"].to_pylist())
     expected = [row.values() for row in run_sql(refreshed_dir, links).to_pylist() if row["filing_id"] not in before]
     gained = tuples(linking.relink_after_refresh(spark, any_data_dir))
@@ -115,7 +119,9 @@ def test_shapefile_ingest(spark, any_data_dir):
         points = [point for ring in row["rings"] for point in ring]
         # NaN counts as the greatest number, as it does in SQL.
         xs, ys = (sorted((p[axis] for p in points), key=lambda v: (v != v, v)) or [None] for axis in (0, 1))
-        expected.append([*(row[name] for name in raw.columns[:9]), len(row["rings"]), len(points), xs[0], ys[0], xs[-1], ys[-1]])
+        expected.append(
+            [*(row[name] for name in raw.columns[:9]), len(row["rings"]), len(points), xs[0], ys[0], xs[-1], ys[-1]]
+        )
     assert_same_rows(tuples(raw), expected)
 
 
@@ -124,7 +130,9 @@ def test_stored_footprints_have_every_attribute(spark, store, any_data_dir, tmp_
         closed = all(len(ring) >= 4 and ring[0] == ring[-1] for ring in rings)
         return rings and closed and all(0 <= value <= 3e6 for ring in rings for point in ring for value in point)
 
-    raw = list(brute_force.archive_records(read_table(any_data_dir, "shape_archives"), FOOTPRINT_TYPES, with_shapes=True))
+    raw = list(
+        brute_force.archive_records(read_table(any_data_dir, "shape_archives"), FOOTPRINT_TYPES, with_shapes=True)
+    )
     decoded = write_tables(tmp_path, building_shapes=brute_force.newest_by_id(r for r in raw if usable(r["rings"])))
     expected = run_sql(decoded, footprints_sql.CURATE_FOOTPRINTS)
     shown = footprints.load_footprints(spark, any_data_dir)
@@ -163,7 +171,9 @@ def test_loading_reports_what_it_leaves_out_and_can_be_repeated(store, tmp_path,
     # Made-up damage: one flipped bit in the checksum that the archive's directory states.
     damaged = bytearray(zip_bytes(("p.dbf", dbf_bytes(fields, [[n, "bad", 0] for n in range(5000)]))))
     damaged[damaged.rindex(b"PK\x01\x02") + 16] ^= 1
-    for age, (name, payload) in enumerate({"z": zip_bytes(("p.dbf", older)), "a": zip_bytes(("p.dbf", newer)), "m": damaged}.items()):
+    for age, (name, payload) in enumerate(
+        {"z": zip_bytes(("p.dbf", older)), "a": zip_bytes(("p.dbf", newer)), "m": damaged}.items()
+    ):
         (tmp_path / f"{name}.zip").write_bytes(payload)
         os.utime(tmp_path / f"{name}.zip", (1e9 + age, 1e9 + age))
 

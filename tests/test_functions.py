@@ -21,7 +21,9 @@ def texts(spark, values):
 
 
 def columns_of(spark, columns):
-    return small_frame(spark, [(n, value) for n, values in enumerate(columns) for value in values], "n int, value string")
+    return small_frame(
+        spark, [(n, value) for n, values in enumerate(columns) for value in values], "n int, value string"
+    )
 
 
 def test_normalising_applies_its_steps_in_order(spark):
@@ -36,10 +38,14 @@ def test_composing_keeps_the_separators_of_empty_fields(spark):
 
 def test_address_parts(spark):
     expected = {
-        "410-14 North St. Louis Avenue": dict(number=410, number_rest="-14", direction="n", street="stlouis", street_type="ave"),
+        "410-14 North St. Louis Avenue": dict(
+            number=410, number_rest="-14", direction="n", street="stlouis", street_type="ave"
+        ),
         "9 s avenue n": dict(number=9, direction="s", street="avenuen"),
         "007 north": dict(number=7, street="north"),
-        "88 42nd #4, O'Hare oakby ILL 02134-0001 rear": dict(number=88, street="42", unit="#4 rear", city="ohare", state="il", zip="02134"),
+        "88 42nd #4, O'Hare oakby ILL 02134-0001 rear": dict(
+            number=88, street="42", unit="#4 rear", city="ohare", state="il", zip="02134"
+        ),
         "12b": dict(number=12, number_rest="b"),
         "1234567890 maple st": {},
         "maple st 60601": {},
@@ -73,20 +79,37 @@ def test_inferred_and_lossless_types(spark):
 
 
 def test_free_form_dates(spark):
-    fourth = ["2024-3-4", "03/04/24", "20240304", "March 4th, 2024", "Monday, the 4th of March 2024", "04-MAR-24", "4Mar2024"]
+    fourth = [
+        "2024-3-4",
+        "03/04/24",
+        "20240304",
+        "March 4th, 2024",
+        "Monday, the 4th of March 2024",
+        "04-MAR-24",
+        "4Mar2024",
+    ]
     expected = {
         **dict.fromkeys([*fourth, "2024 Mar. 4", "Mar 4, '24 12 am"], datetime(2024, 3, 4)),
         **dict.fromkeys(["March 2024", "2024-03", "3/2024"], datetime(2024, 3, 1)),
-        **dict.fromkeys(["2024-03-04T15:30:00.5Z", "3/4/2024 at 3:30 p.m.", "4 Mar 2024 15:30 -0600"], datetime(2024, 3, 4, 15, 30)),
+        **dict.fromkeys(
+            ["2024-03-04T15:30:00.5Z", "3/4/2024 at 3:30 p.m.", "4 Mar 2024 15:30 -0600"], datetime(2024, 3, 4, 15, 30)
+        ),
         "Sept 9 69": datetime(1969, 9, 9),
         "29 Feb": datetime(2000, 2, 29),
-        **dict.fromkeys([None, "", "08:15:00", "2024", "12.50", "Feb 30, 2024", "12 May St", "3/4/24 13 pm", "3/4/24 25:00"]),
+        **dict.fromkeys(
+            [None, "", "08:15:00", "2024", "12.50", "Feb 30, 2024", "12 May St", "3/4/24 13 pm", "3/4/24 25:00"]
+        ),
     }
     assert dict(tuples(with_free_form_dates(texts(spark, expected)), "value", "month_first")) == expected
 
 
 def test_the_order_of_day_and_month_is_settled_per_column(spark):
-    columns = [("03/04/2024", "25/04/2024", ""), ("03/04/2024 9:00", "May 2024", "June 5"), ("03/04/2024", "soon"), ("",)]
+    columns = [
+        ("03/04/2024", "25/04/2024", ""),
+        ("03/04/2024 9:00", "May 2024", "June 5"),
+        ("03/04/2024", "soon"),
+        ("",),
+    ]
     found = recognise_dates(columns_of(spark, columns), ["n"])
     assert tuples(found, "n", "temporal_type", "field_order", "partial_count", "earliest") == [
         (0, "date", "day first", 0, datetime(2024, 4, 3)),
@@ -97,7 +120,9 @@ def test_the_order_of_day_and_month_is_settled_per_column(spark):
 
 
 def test_the_origin_of_the_zone_converts_to_its_stated_degrees(spark):
-    origin = small_frame(spark, [(984250.0, 0.0)], "x double, y double").withColumn("p", point_to_degrees("x", "y", 3435))
+    origin = small_frame(spark, [(984250.0, 0.0)], "x double, y double").withColumn(
+        "p", point_to_degrees("x", "y", 3435)
+    )
     assert tuples(origin, "p.*")[0] == pytest.approx((-88 - 1 / 3, 36 + 2 / 3), abs=1e-10)
 
 
@@ -111,6 +136,8 @@ def test_unknown_and_mismatched_coordinate_systems_are_refused(spark):
 
 def test_geometry_text_is_read_however_it_is_spaced(spark):
     text = "SRID=4326;MULTIPOLYGON ( ((0 0, -1.5  2e1)) , (( 3 4 ), (5 6)) )"
-    parsed = texts(spark, [text]).select(geometry.ewkt_srid("value").alias("srid"), geometry.ewkt_polygons("value").alias("p"))
+    parsed = texts(spark, [text]).select(
+        geometry.ewkt_srid("value").alias("srid"), geometry.ewkt_polygons("value").alias("p")
+    )
     polygons = [[[dict(x=0, y=0), dict(x=-1.5, y=20)]], [[dict(x=3, y=4)], [dict(x=5, y=6)]]]
     assert records(parsed) == [dict(srid=4326, p=polygons)]

@@ -32,7 +32,9 @@ def test_a_failed_or_refused_replacement_leaves_the_old_table(spark, store):
         store.read("t")
     store_table(store, "t", spark.range(3), "id")
     with pytest.raises(Exception, match="lost"):
-        store.replace("t", spark.range(99).select(F.when(F.col("id") < 90, 1).otherwise(F.raise_error(F.lit("lost"))).alias("id")))
+        store.replace(
+            "t", spark.range(99).select(F.when(F.col("id") < 90, 1).otherwise(F.raise_error(F.lit("lost"))).alias("id"))
+        )
     with pytest.raises(PrimaryKeyError, match="repeated"):
         store_table(store, "t", store.read("t").unionByName(store.read("t")), "id")
     assert tuples(Store(spark, store.root).read("t")) == [(0,), (1,), (2,)]
@@ -71,7 +73,9 @@ def test_linking_a_stored_table(spark, odd_data_dir):
     linked = link_stored_table(store, FILINGS)
     assert tuples(linked, untouched) == before
     report = store.properties(FILINGS)
-    assert [(report["saved"], report["still_unlinked"])] == tuples(linked, "count(canonical_id)", "count_if(address_id IS NULL)")
+    assert [(report["saved"], report["still_unlinked"])] == tuples(
+        linked, "count(canonical_id)", "count_if(address_id IS NULL)"
+    )
     assert tuples(store.read(f"matches/{FILINGS}").groupBy("messy_id").count(), "max(count)") == [(5,)]
     assert tuples(link_stored_table(store, FILINGS)) == tuples(linked)
 
@@ -101,7 +105,9 @@ def test_relinking_resumes_at_the_unfinished_labelling_round(spark, small_data_d
         return link_stored_table(store, table, link_round=link_round, **options)
 
     def run():
-        return training.relink_until_stable(inputs.store, FILINGS, inputs.vocabulary, inputs.labelled_pairs.where("round_no <= 2"))
+        return training.relink_until_stable(
+            inputs.store, FILINGS, inputs.vocabulary, inputs.labelled_pairs.where("round_no <= 2")
+        )
 
     monkeypatch.setattr(training, "link_stored_table", link_or_stop)
     with pytest.raises(OSError):
@@ -117,7 +123,9 @@ def test_merging_the_same_labels_again_changes_nothing(spark, store, odd_data_di
     inputs, expected = Inputs(spark, odd_data_dir), run_sql(odd_data_dir, labels_sql.MERGE_LABELS)
     labels.merge_labels(store, files=inputs.table("label_files"))
     labels.merge_labels(store, pairs=inputs.table("labelled_pairs"))
-    assert_same_table(labels.merge_labels(store, files=inputs.table("label_files")).select(*expected.column_names), expected)
+    assert_same_table(
+        labels.merge_labels(store, files=inputs.table("label_files")).select(*expected.column_names), expected
+    )
     assert {*tuples(store.read(labels.LABEL_PROBLEMS), "problem")} == {("unreadable file",), ("incomplete entry",)}
 
 
@@ -163,7 +171,9 @@ def test_command_line_from_raw_files_to_links(spark, store, small_data_dir, tmp_
 
     run("gazetteer", "--train", "--block", "--pairs", f"{small_data_dir}/labelled_pairs.parquet", "--messy", str(messy))
     assert load_model(store) != inputs.stock_model and store.exists(training.PAIR_SAMPLE)
-    point = store.read(GAZETTEER).where("address_id IS NOT NULL AND complete_street_address IS NOT NULL").orderBy("id").first()
+    point = store.read(GAZETTEER).where(
+        "address_id IS NOT NULL AND complete_street_address IS NOT NULL"
+    ).orderBy("id").first()
     run("geocode", "--address", point.complete_address.upper())
     assert json.loads(capsys.readouterr().out)["matches"][0]["id"] == point.id
 

@@ -15,7 +15,7 @@ from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES, LINKS, VERDICTS, compared, normalized, parsed
 from tests.helpers import assert_same_rows, records, run_sql, tuples
 
-SAME_ADDRESS = "m.number = p.number AND m.direction = p.direction AND m.street = p.street AND m.street_type = p.street_type"
+SAME_ADDRESS = " AND ".join(f"m.{part} = p.{part}" for part in ("number", "direction", "street", "street_type"))
 
 
 def one_row(folder, sql, **frames):
@@ -61,7 +61,9 @@ def test_trained_model_is_as_accurate_as_the_stock_one(spark, data_dir):
 
     model = Inputs(spark, data_dir).train()
     assert {row["model_id"] for row in scored} == {model.model_id}
-    shares = {r["rule_name"]: r["pair_share"] for r in run_sql(data_dir, learning_sql.BLOCKING_RULE_COVERAGE).to_pylist()}
+    shares = {
+        r["rule_name"]: r["pair_share"] for r in run_sql(data_dir, learning_sql.BLOCKING_RULE_COVERAGE).to_pylist()
+    }
     assert all(shares[rule.name] < 0.01 for rule in model.rules)
 
 
@@ -117,12 +119,20 @@ def test_geocoding_with_a_learned_model(spark, data_dir):
 
 def test_fitted_weights_are_at_the_minimum(spark, any_data_dir):
     weights = {row["feature"]: row for row in records(learning.train_matcher(spark, any_data_dir))}
-    examples = run_sql(any_data_dir, f"FROM ({learning_sql.PAIR_FEATURES}) JOIN labelled_pairs USING (pair_id)").to_pandas()
-    inputs, fitted = examples[list(STANDARD_FEATURES)].to_numpy(), np.array([weights[n]["weight"] for n in STANDARD_FEATURES])
-    errors = np.exp(-np.logaddexp(0, -(inputs @ fitted + weights["intercept"]["weight"]))) - examples.is_match.to_numpy()
+    examples = run_sql(
+        any_data_dir, f"FROM ({learning_sql.PAIR_FEATURES}) JOIN labelled_pairs USING (pair_id)"
+    ).to_pandas()
+    inputs, fitted = examples[list(STANDARD_FEATURES)].to_numpy(), np.array(
+        [weights[n]["weight"] for n in STANDARD_FEATURES]
+    )
+    errors = np.exp(
+        -np.logaddexp(0, -(inputs @ fitted + weights["intercept"]["weight"]))
+    ) - examples.is_match.to_numpy()
     gradient = [errors.mean(), *(inputs.T @ errors / len(errors) + 2 * 0.0005 * fitted)]
     assert np.abs(gradient).max() < 1e-4
-    assert {(r["example_count"], r["match_count"]) for r in weights.values()} == {(len(examples), examples.is_match.sum())}
+    assert {(r["example_count"], r["match_count"]) for r in weights.values()} == {
+        (len(examples), examples.is_match.sum())
+    }
 
 
 def test_too_many_patterns_are_fitted_on_the_cluster_to_the_same_weights(spark, small_data_dir):
@@ -137,7 +147,8 @@ def test_blocking_rules_are_chosen_greedily(spark, any_data_dir):
     sql = f"""
         WITH {ADDRESSES},
         m AS ({parsed("labelled_pairs", "messy_address")}), c AS ({parsed("labelled_pairs", "canonical_address")})
-        SELECT m.direction = c.direction AS direction, m.street[:3] = c.street[:3] AS head, m.number = c.number AS number,
+        SELECT m.direction = c.direction AS direction, m.street[:3] = c.street[:3] AS head,
+            m.number = c.number AS number,
             m.street = c.street AS street, m.street[-3:] = c.street[-3:] AS tail, m.street_type = c.street_type AS type,
             m.zip = c.zip AS zip
         FROM m JOIN c USING (pair_id) WHERE m.is_match"""
@@ -183,7 +194,8 @@ def test_learned_parser_agrees_with_the_written_one_on_plain_addresses(spark, da
                 count(*) FILTER (tag = 'direction') AS directions, count(*) FILTER (tag = 'street_type') AS types
             FROM result GROUP BY ALL
         )
-        SELECT bool_and(coalesce(line, '') = trim(regexp_replace({normalized("address")}, '[.,\s\pZ]+', ' ', 'g'))) AS whole,
+        SELECT bool_and(coalesce(line, '') = trim(regexp_replace({normalized("address")}, '[.,\s\pZ]+', ' ', 'g')))
+                AS whole,
             avg((starts_with(t.street, m.street) AND starts_with(t.number, m.number::VARCHAR) AND directions = 1
                 AND types = 1 AND t.zip IS NOT DISTINCT FROM m.zip AND t.street NOT NULL AND t.number NOT NULL)::INT
             ) FILTER (EXISTS (FROM point_parts p WHERE {SAME_ADDRESS})) AS agreement

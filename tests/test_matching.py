@@ -36,7 +36,9 @@ def namesakes(request, spark):
     rules = Rule("z", ("number", "zip")), Rule("h", ("head",)), Rule("n", ("number",))
     model = Model(VOCABULARY, rules, Classifier(4.0, weights))
     zips = ["", *(f"{600 + n * 7 % 5}{n % 4:02}" for n in range(20))]
-    points = addresses(spark, [f"10 maple {['st', 'ave', ''][n % 7 % 3]} #{n % 11} {zips[n * n % 19]}" for n in range(150)])
+    points = addresses(
+        spark, [f"10 maple {['st', 'ave', ''][n % 7 % 3]} #{n % 11} {zips[n * n % 19]}" for n in range(150)]
+    )
     messy = addresses(spark, [f"10 {street} {code}" for street in ("maple st", "mable") for code in [*zips, "99999"]])
     return model, messy, points, candidate_pairs(messy, points, model, "id")
 
@@ -45,13 +47,19 @@ def test_shortlisting_gives_the_same_matches_as_scoring_every_pair(namesakes):
     model, messy, points, every_pair = namesakes
     expected = top_per_key(every_pair, ["messy_id"], [F.desc("confidence"), "canonical_id"], 3, "match_rank")
     found = Matcher(block_table(points, model), model, count=3).match(with_profile(messy, VOCABULARY))
-    assert tuples(found, "id", "match_rank", "canonical_id") == tuples(expected, "messy_id", "match_rank", "canonical_id")
+    assert tuples(found, "id", "match_rank", "canonical_id") == tuples(
+        expected, "messy_id", "match_rank", "canonical_id"
+    )
 
 
 def test_ties_are_counted_as_from_every_pair(namesakes):
     model, messy, points, every_pair = namesakes
-    best = every_pair.selectExpr("*", "max(confidence) OVER (PARTITION BY messy_id) AS best").where("confidence = best AND best > 0.8")
-    counts = best.groupBy("messy_id").agg(F.expr("count(*) AS n"), F.min("canonical_id"), F.expr("count(DISTINCT canonical_id % 9)"))
+    best = every_pair.selectExpr(
+        "*", "max(confidence) OVER (PARTITION BY messy_id) AS best"
+    ).where("confidence = best AND best > 0.8")
+    counts = best.groupBy("messy_id").agg(
+        F.expr("count(*) AS n"), F.min("canonical_id"), F.expr("count(DISTINCT canonical_id % 9)")
+    )
     gazetteer = points.selectExpr("*", "STRING(id % 9) AS address_id", "0D AS x_coordinate", "0D AS y_coordinate")
     found = ambiguous_matches(with_link_columns(messy), gazetteer, model, "id")
     assert tuples(found, "id", "tied_points", "chosen_id", "address_id_count") == tuples(counts.where("n > 1"))
@@ -88,7 +96,9 @@ def test_replies_hold_whole_gazetteer_rows_in_rank_order(spark, any_data_dir):
         return value.isoformat() if isinstance(value, date) else value
 
     matches = {}
-    for match in run_sql(any_data_dir, f"WITH {GEOCODES} SELECT * EXCLUDE match_rank FROM geocoded ORDER BY match_rank").to_pylist():
+    for match in run_sql(
+        any_data_dir, f"WITH {GEOCODES} SELECT * EXCLUDE match_rank FROM geocoded ORDER BY match_rank"
+    ).to_pylist():
         matches.setdefault(match.pop("request_id"), []).append({name: as_json(value) for name, value in match.items()})
     asked = {request["request_id"]: request["address"] for request in read_table(any_data_dir, "geocode_requests")}
     replies = records(geocoding.geocode_replies(spark, any_data_dir))
@@ -106,7 +116,10 @@ def test_replies_hold_whole_gazetteer_rows_in_rank_order(spark, any_data_dir):
 def test_irregular_addresses(spark):
     maple = [(n, f"{10 + n} n maple st elmton il 60601", 0.0, 100.0 * n, None) for n in range(9)]
     crossing = [(20 + n, f"{n + 1} w 42nd pl elmton il 60601", 100.0 * n - 150, 690.0, None) for n in range(5)]
-    far_away = [(30, "5 n maple st oakby il 60700", 9e3, 9e3, "0077"), (31, "5 s quarry ave oakby il 60700", 9e4, 9e4, None)]
+    far_away = [
+        (30, "5 n maple st oakby il 60700", 9e3, 9e3, "0077"),
+        (31, "5 s quarry ave oakby il 60700", 9e4, 9e4, None),
+    ]
     columns = "id bigint, complete_address string, x_coordinate double, y_coordinate double, usps_box_id string"
     expected = {
         "12 1/2 North Maple Street": ("fraction", "address", 2),

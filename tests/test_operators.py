@@ -135,7 +135,9 @@ def test_similar_lines_of_every_length_are_all_found(spark, chance, threshold):
     expected = [
         (a, b, similarity)
         for (a, one), (b, other) in product(*sides)
-        if (similarity := len(trigrams(one) & trigrams(other)) / (len(trigrams(one) | trigrams(other)) or 1)) >= threshold
+        if (
+            similarity := len(trigrams(one) & trigrams(other)) / (len(trigrams(one) | trigrams(other)) or 1)
+        ) >= threshold
     ]
     found = similar_lines(*(small_frame(spark, side, "id int, line string") for side in sides), threshold)
     assert_same_rows(tuples(found), expected)

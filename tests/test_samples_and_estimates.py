@@ -18,7 +18,8 @@ PLAUSIBLE_PAIRS = f"""
 
 
 def test_shuffle_sample_is_even_and_repeatable(spark, data_dir):
-    eligible = f"WITH {ADDRESSES} SELECT id, ntile(4) OVER (ORDER BY id) FROM gazetteer WHERE trim(complete_address) != ''"
+    eligible = f"""
+        WITH {ADDRESSES} SELECT id, ntile(4) OVER (ORDER BY id) FROM gazetteer WHERE trim(complete_address) != ''"""
     quarter = dict(zip(*run_sql(data_dir, eligible).to_pydict().values()))
     drawn = tuples(labels.shuffle_sample(spark, data_dir), "draw_no", "id")
     assert [no for no, _ in drawn] == list(range(1, min(2500, len(quarter)) + 1))
@@ -42,14 +43,20 @@ def test_sampled_pairs_are_plausible_and_evenly_drawn(spark, data_dir):
 
 def test_a_sample_larger_than_the_population_is_all_of_it(spark, odd_data_dir, as_on_a_cluster):
     inputs = Inputs(spark, odd_data_dir)
-    sample = sample_pairs(inputs.filings.where("address_id IS NULL"), inputs.gazetteer, inputs.vocabulary, "filing_id", 10**6)
+    sample = sample_pairs(
+        inputs.filings.where("address_id IS NULL"), inputs.gazetteer, inputs.vocabulary, "filing_id", 10**6
+    )
     assert_same_table(sample, run_sql(odd_data_dir, PLAUSIBLE_PAIRS))
 
 
 def test_sampled_pairs_do_not_depend_on_partitioning(spark, odd_data_dir):
     inputs = Inputs(spark, odd_data_dir)
     first, second = (
-        tuples(sample_pairs(inputs.filings.repartition(n), inputs.gazetteer.repartition(n), inputs.vocabulary, "filing_id", 7))
+        tuples(
+            sample_pairs(
+                inputs.filings.repartition(n), inputs.gazetteer.repartition(n), inputs.vocabulary, "filing_id", 7
+            )
+        )
         for n in (1, 5)
     )
     assert first == second and len(first) == 7
@@ -61,7 +68,8 @@ def test_heavy_parts(spark, any_data_dir):
         parts AS (SELECT direction, street[:3] AS head, number::VARCHAR AS number, street, street[-3:] AS tail,
             street_type AS type, zip FROM filing_parts)
         SELECT count(*) / (SELECT count(*) FROM filings) AS share, any_value(estimated_rows) - count(*) AS error
-        FROM (UNPIVOT parts ON COLUMNS(*) INTO NAME part_name VALUE part_value) FULL JOIN result USING (part_name, part_value)
+        FROM (UNPIVOT parts ON COLUMNS(*) INTO NAME part_name VALUE part_value)
+        FULL JOIN result USING (part_name, part_value)
         GROUP BY part_name, part_value"""
     for value in run_sql(any_data_dir, sql, result=linking.approx_heavy_blocks(spark, any_data_dir)).to_pylist():
         assert value["share"] < 0.01 if value["error"] is None else value["share"] >= 0.005 and abs(value["error"]) <= 1

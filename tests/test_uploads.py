@@ -37,15 +37,21 @@ def linked_records(any_data_dir, jobs_and_files, tmp_path):
     as_filings = [dict(filing_id=n, street=record[5]) for n, record in enumerate(loaded)]
     others = {name: read_table(any_data_dir, name) for name in ("address_points", "address_terms")}
     links = run_sql(write_tables(tmp_path, filings=as_filings, **others), linking_sql.LINK_TABLE).sort_by("filing_id")
-    return [(*r[:2], *r[4:6], link["address_id"], link["match_confidence"]) for r, link in zip(loaded, links.to_pylist())]
+    return [
+        (*r[:2], *r[4:6], link["address_id"], link["match_confidence"]) for r, link in zip(loaded, links.to_pylist())
+    ]
 
 
 def test_random_text_splits_as_it_does_character_by_character(spark):
     chance = random.Random(3)
     texts = ["".join(chance.choices('ab"",,\n\n\r\\ é', k=chance.randrange(30))) for _ in range(1500)]
     texts.append('h\n"' + 'x""' * 50_000 + '",' + "y," * 20_000)
-    files = small_frame(spark, [(n, text, ",") for n, text in enumerate(texts)], "n int, payload string, field_delimiter string")
-    expected = [(n, no, cells) for n, text in enumerate(texts) for no, cells in enumerate(brute_force.csv_records(text, ","))]
+    files = small_frame(
+        spark, [(n, text, ",") for n, text in enumerate(texts)], "n int, payload string, field_delimiter string"
+    )
+    expected = [
+        (n, no, cells) for n, text in enumerate(texts) for no, cells in enumerate(brute_force.csv_records(text, ","))
+    ]
     assert_same_rows(tuples(split_records(files), "n", "record_no", "cells"), expected)
 
 
@@ -55,7 +61,10 @@ def test_files_too_large_for_one_task_give_the_same_records(spark, tmp_path, mon
     configure("spark.sql.files.maxPartitionBytes", "5000")
     chance = random.Random(4)
     alphabets = ['ab"",,\n\n\r é', 'abcdef,,,,\n\n\n\n\n\n"', "a,\n", 'a",\n']
-    texts = ["\n" * 9 + "".join(chance.choices(letters, k=size)) + '"x",y\n' for letters, size in zip(alphabets, [12_000] * 3 + [30])]
+    texts = [
+        "\n" * 9 + "".join(chance.choices(letters, k=size)) + '"x",y\n'
+        for letters, size in zip(alphabets, [12_000] * 3 + [30])
+    ]
     folder = tmp_path / "with space" / "7"
     folder.mkdir(parents=True)
     for n, text in enumerate(texts):
@@ -94,14 +103,23 @@ def test_split_ragged_rows(spark, any_data_dir, jobs_and_files):
 def test_infer_upload_schemas(spark, any_data_dir, jobs_and_files):
     jobs, files = jobs_and_files
     expected = [
-        (job["job_id"], n + 1, name, brute_force.slug(name), brute_force.inferred_type([r[2][n] for r in found]), len(found))
+        (
+            job["job_id"],
+            n + 1,
+            name,
+            brute_force.slug(name),
+            brute_force.inferred_type([r[2][n] for r in found]),
+            len(found),
+        )
         for job in jobs
         for header, found in [brute_force.job_content(job, files)]
         for n, name in enumerate(header)
     ]
     assert_same_rows(tuples(uploads.infer_upload_schemas(spark, any_data_dir)), expected)
 
-    lenient = tuples(uploads.infer_free_form_dates(spark, any_data_dir), "job_id", "column_no", "temporal_type IS NOT NULL")
+    lenient = tuples(
+        uploads.infer_free_form_dates(spark, any_data_dir), "job_id", "column_no", "temporal_type IS NOT NULL"
+    )
     assert_same_rows(lenient, [(*column[:2], column[4] in ("date", "timestamp")) for column in expected])
 
 
@@ -127,10 +145,18 @@ def test_join_tables_by_address(spark, any_data_dir, linked_records):
 
 
 def test_stored_table_is_typed_and_refusals_are_explained(spark, store):
-    jobs = [(1, "Shops", None, ["Street", "Zip"], ";"), (2, "Calls", "No.", ["Street"], ";"), (3, "x", None, ["?"], ";")]
+    jobs = [
+        (1, "Shops", None, ["Street", "Zip"], ";"),
+        (2, "Calls", "No.", ["Street"], ";"),
+        (3, "x", None, ["?"], ";"),
+    ]
     shops = 'Street;Zip;Sales ($);Open;Since;Note\n 1 Oak St ;02134;1,200;Y;01/02/2020;""\nragged\n2 Elm;;7;no;;a\n'
     files = [(1, 1, "a", shops), (2, 1, "b", "Other\n5\n"), (3, 2, "c", "No.;Street\n1;a\n1;b\n;c\n2;d")]
-    load_uploads(store, small_frame(spark, jobs, TABLE_SCHEMAS["upload_jobs"]), small_frame(spark, files, TABLE_SCHEMAS["upload_files"]))
+    load_uploads(
+        store,
+        small_frame(spark, jobs, TABLE_SCHEMAS["upload_jobs"]),
+        small_frame(spark, files, TABLE_SCHEMAS["upload_files"]),
+    )
 
     assert records(store.read("uploads/1_shops").where("id = 1")) == [
         dict(
