@@ -44,7 +44,8 @@ _STANDARD = {
 # same street, but only one from 'avenuej'.
 _STREET_FLAGS = {
     "street_differs": "IF({0}.street = {1}.street, 0, 1)",
-    "street_beyond_typo": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 3) >= 0, 0, 1)",
+    "street_over_one_edit": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 1) >= 0, 0, 1)",
+    "street_over_three_edits": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 3) >= 0, 0, 1)",
     "street_has_extra_word": (
         "IF(abs(length({0}.street) - length({1}.street)) > 2"
         " AND (contains({0}.street, {1}.street) OR contains({1}.street, {0}.street)), 1, 0)"

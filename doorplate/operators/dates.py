@@ -33,8 +33,8 @@ _GAP = "[-/. ]+"
 
 # Each spelling's pattern, and its groups in the order year, month, day.
 SPELLINGS = {
-    "year first": (rf"(\d{{4}}){_GAP}(\d\d?){_GAP}(\d\d?)", "$1 $2 $3"),
-    "year last": (rf"(\d\d?){_GAP}(\d\d?){_GAP}(\d{{4}}|\d\d)", "$3 $1 $2"),
+    "year first": (rf"(\d{{4}})({_GAP})(\d\d?)\2(\d\d?)", "$1 $3 $4"),
+    "year last": (rf"(\d\d?)({_GAP})(\d\d?)\2(\d{{4}}|\d\d)", "$4 $1 $3"),
     "digits only": (r"((?:19|20)\d\d)(\d\d)(\d\d)", "$1 $2 $3"),
     "month name first": (rf"{_MONTH}{_GAP}(\d\d?){_GAP}'?(\d{{4}}|\d\d)", "$3 $1 $2"),
     "day, month name": (rf"(\d\d?)[-/. ]*{_MONTH}[-/. ]*'?(\d{{4}}|\d\d)", "$3 $2 $1"),

@@ -33,7 +33,7 @@ TYPO_LENGTHS = (5, 40)
 
 _POST_BOX = r"\A(?:p ?o ?b(?:ox)?|post office box|box) ?#? ?0*([0-9]+)(.*)"
 _FRACTION = r"\A([0-9]{1,9})(?:[ -][1-7]/[2-8]| ?[¼½¾])( .*)"
-_CORNER = r"\A(?:corner of |corner )?(.+?)(?: ?[&@/] ?| and | at )(.+)"
+_CORNER = r"\A(?:corner of |corner )?(.+?)(?: ?[&@] ?| / | and | at )(.+)"
 _HOUSE_NUMBER = r"\A[0-9]++(?!(?:st|nd|rd|th)\b| ?[&@] ?[^0-9]| and [^0-9]| at )"
 
 

@@ -24,6 +24,7 @@ COMPONENTS = ("number", "number_rest", "direction", "street", "street_type", "un
 PROFILE = ("number", "direction", "street", "street_type", "zip")
 
 _ZIP = "[0-9]{5}(?:-[0-9]{4})?"
+_BRANCHING_LETTERS = 3
 _TOKEN_START = "(?<![^ ])"
 
 
@@ -47,14 +48,18 @@ def with_pair_profiles(pairs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_profile(pairs, vocabulary, "canonical_address", "canonical")
 
 
-def any_term(terms: Iterable[str]) -> str:
-    """A pattern for one of the terms. Branching on the first letter keeps a long list quick to search."""
+def _any_term(terms: Iterable[str]) -> str:
+    """A pattern for one of the terms that can be a token."""
     words = sorted(term for term in terms if term and not set(term) & set(TOKEN_SEPARATORS))
-    branches = [
-        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
-        for initial, group in groupby(words, key=lambda word: word[0])
-    ]
-    return f"(?:{'|'.join(branches)})" if branches else "(?!)"
+    return _branches(words, _BRANCHING_LETTERS) if words else "(?!)"
+
+
+def _branches(words: list[str], depth: int) -> str:
+    """Sorted words as alternatives. Branching letter by letter keeps even a whole country's towns quick to search."""
+    if not depth or len(words) == 1:
+        return f"(?:{'|'.join(map(re.escape, words))})"
+    groups = groupby(words, key=lambda word: word[:1])
+    return f"(?:{'|'.join(re.escape(head) + _branches([w[1:] for w in group], depth - 1) for head, group in groups)})"
 
 
 def _with_parts(
@@ -71,8 +76,8 @@ def _with_parts(
 
 def _address_pattern(vocabulary: Vocabulary) -> str:
     """Groups: number, its remainder, direction, street, street type, later tokens. Other text fills none."""
-    direction, street_type = (any_term(vocabulary.get(kind, ())) for kind in ("direction", "street_type"))
-    known_word = any_term(term for kind, terms in vocabulary.items() if kind != "direction" for term in terms)
+    direction, street_type = (_any_term(vocabulary.get(kind, ())) for kind in ("direction", "street_type"))
+    known_word = _any_term(term for kind, terms in vocabulary.items() if kind != "direction" for term in terms)
     return (
         r"(?s)\A(?:([0-9]{1,9}+)(?![0-9])([^ ]*+) "
         rf"(?:({direction}) (?=.))?"
@@ -84,11 +89,12 @@ def _address_pattern(vocabulary: Vocabulary) -> str:
 
 def _part_formulas(vocabulary: Vocabulary) -> dict[str, str]:
     number, number_rest, direction, street, street_type, later = (f"_pieces[{i}]" for i in range(6))
-    city, state = (any_term(vocabulary.get(kind, ())) for kind in ("city", "state"))
+    city, state = (_any_term(vocabulary.get(kind, ())) for kind in ("city", "state"))
 
     def standard(kind: str, token: str) -> str:
-        entries = ", ".join(text_literal(word) for entry in vocabulary.get(kind, {}).items() for word in entry)
-        return f"try_element_at(CAST(map({entries}) AS MAP<STRING, STRING>), {token})"
+        variants = [entry for entry in vocabulary.get(kind, {}).items() if entry[0] != entry[1]]
+        entries = ", ".join(text_literal(word) for entry in variants for word in entry)
+        return f"nullif(coalesce(CAST(map({entries}) AS MAP<STRING, STRING>)[{token}], {token}), '')"
 
     def first_later(pattern: str) -> str:
         return f"regexp_extract({later}, {text_literal(f'{_TOKEN_START}({pattern}) ')}, 1)"

@@ -23,11 +23,16 @@ _HEADER_TYPE = """
          WHEN dbf_type = 'N' THEN 'bigint'
          ELSE 'string' END"""
 
-# How the trimmed text of a cell (<cell>) is read as each type; text that does not fit gives null.
+# How the trimmed text (<cell>) of a <field> is read as each type; text that does not fit gives null.
+_ROUNDED = rf"bround(try_cast(regexp_substr(<cell>, r'\A{DECIMAL}\z') AS DECIMAL(38, 18)))"
 _DASHED_DAY = r"regexp_replace(regexp_substr(<cell>, r'\A(?!0000)[0-9]{8}\z'), '(....)(..)(..)', '$1-$2-$3')"
 _CELL_READERS = {
     "string": "nullif(<cell>, '')",
-    "bigint": rf"try_cast(bround(try_cast(regexp_substr(<cell>, r'\A{DECIMAL}\z') AS DECIMAL(38, 18))) AS BIGINT)",
+    "bigint": (
+        r"CASE WHEN <cell> RLIKE r'\A[+-]?[0-9]++\z' THEN try_cast(<cell> AS BIGINT) "
+        f"WHEN <field>.dbf_type = 'F' OR <field>.width > 10 OR <field>.decimals > 0 "
+        f"THEN try_cast({_ROUNDED} AS BIGINT) END"
+    ),
     "double": rf"try_cast(regexp_substr(<cell>, r'\A{DECIMAL}\z') AS DOUBLE)",
     "boolean": "CASE WHEN <cell> IN ('T', 't', 'Y', 'y') THEN true WHEN <cell> IN ('F', 'f', 'N', 'n') THEN false END",
     "date": f"try_cast({_DASHED_DAY} AS DATE)",
@@ -83,12 +88,14 @@ def _records(runs: DataFrame, declared: Mapping[str, str], retype: Mapping[str,
         "archive_id",
         "first_record_no + position AS record_no",
         "entry",
+        "slots",
         "transform(slots, s -> trim(decode(substring(entry.records, s.start + 1, s.width), 'ISO-8859-1'))) AS cells",
     )
-    columns = [
-        f"{_CELL_READERS[kind].replace('<cell>', f'cells[{i}]')} AS {identifier(name)}"
-        for i, (name, kind) in enumerate(types.items())
+    values = [
+        _CELL_READERS[kind].replace("<cell>", f"cells[{i}]").replace("<field>", f"slots[{i}]")
+        for i, kind in enumerate(types.values())
     ]
+    columns = (f"{value} AS {identifier(name)}" for name, value in zip(types, values))
     return live.selectExpr(*POSITION, *columns, *extra)
 
 

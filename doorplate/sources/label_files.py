@@ -25,8 +25,10 @@ from doorplate.storage.scratch import scratch_folder
 
 ship_with_tasks(__name__)
 
-# Entries are read as variants, so that one of the wrong shape spoils neither its list nor passes for text.
-_DOCUMENT = "struct<match: array<variant>, `distinct`: array<variant>, _end_of_file: boolean>"
+# Entries are parsed one by one, so that one of the wrong shape does not spoil its list. Addresses are read as
+# variants, because a string field would let numbers and objects pass for text.
+_DOCUMENT = "struct<match: array<string>, `distinct`: array<string>, _end_of_file: boolean>"
+_ENTRY = "struct<__value__: array<struct<complete_address: variant>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OPENING, _MIDDLE, _CLOSING = '{"match": [', '], "distinct": [', "]}"
 
@@ -60,13 +62,9 @@ def label_entries(files: DataFrame) -> DataFrame:
         "stack(2, true, file.match, false, file.`distinct`) AS (is_match, entries)",
     )
     entries = lists.selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
-    sides = entries.where("position IS NOT NULL OR unreadable AND is_match").withColumn(
-        "texts",
-        F.expr("""transform(
-            transform(try_variant_get(entry, '$.__value__', 'array<variant>'),
-                side -> try_variant_get(side, '$.complete_address')),
-            text -> IF(schema_of_variant(text) = 'STRING', STRING(text), NULL))"""),
-    )
+    addresses = F.from_json("entry", _ENTRY)["__value__"]["complete_address"]
+    texts = F.transform(addresses, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
+    sides = entries.where("position IS NOT NULL OR unreadable AND is_match").withColumn("texts", computed_once(texts))
     return sides.selectExpr(
         *carried,
         "IF(unreadable, NULL, is_match) AS is_match",

@@ -241,7 +241,7 @@ def _buildings(chance):
             pre_dir1=chance.choice(["N", " s", "", None]),
             st_name1=chance.choice(["MAPLE", "MAPLE", " old maple", "42ND", "", None]),
             st_type1=chance.choice(["ST", None]),
-            bldg_name2=chance.choice([None, "", " ", '"', '""', "a\\", "#x", "é, ü"]),
+            bldg_name2=chance.choice([None, "", " ", '"', '""', "a\\", "#x", "é, ü", '\0"\0']),
             comments=chance.choice([None, "a\nb", "a\r\nb", "a\rb", ' "q", \t', "\n", "null"]),
             stories=chance.choice(numbers),
             bldg_creat=chance.choice([None, datetime(2024, 3, 10, 2, 30, 0, 123456), datetime(1, 1, 1)]),

@@ -59,6 +59,13 @@ def test_a_very_long_address_is_parsed_whole_even_without_a_vocabulary(spark):
     assert tuples(parsed, "length(parts.street)", "parts.zip") == [(100_000, "60601")]
 
 
+def test_a_vocabulary_of_fifty_thousand_towns(spark):
+    towns = {f"{n:x}ton": f"{n:x}ton" for n in range(50_000)} | {"a": "aton", "ab": "abton"}
+    parsed = with_components(texts(spark, ["1 oak ab", "2 oak abton", "3 oak abc"]), {"city": towns}, "value")
+    expected = [(1, "oak", "abton"), (2, "oak", "abton"), (3, "oakabc", None)]
+    assert tuples(parsed, "parts.number", "parts.street", "parts.city") == expected
+
+
 def test_inferred_and_lossless_types(spark):
     expected = {
         ("Y", "no"): ("boolean", "boolean"),
