@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from collections.abc import Iterator, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.storage import filesystem
 
+MIN_BYTES_PER_TASK = 100_000
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -58,25 +61,32 @@ def reuse(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all files behind ``rows`` together are within the session's broadcast threshold."""
-    return _within(rows.sparkSession, rows.inputFiles(), "spark.sql.autoBroadcastJoinThreshold")
+    spark = rows.sparkSession
+    limit = _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+    return limit >= 0 and _total_size(spark, rows.inputFiles(), limit) <= limit
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of too few, too small files out to all cores, ahead of costly work per row."""
-    spark = rows.sparkSession
+    """Deal a table of too few, too small files out to more cores, ahead of costly work per row."""
+    spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles()
-    if len(files) < cores and _within(spark, files, "spark.sql.files.maxPartitionBytes", times=cores):
-        return rows.repartition(cores)
-    return rows
+    limit = cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    if len(files) >= cores or (size := _total_size(spark, files, limit)) > limit:
+        return rows
+    tasks = min(cores, size // MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > len(files) else rows
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _within(spark: SparkSession, files: list[str], setting: str, times: int = 1) -> bool:
-    """Compare the files' total size with a size setting. Rows that come from no files are of unknown size."""
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(setting).strip().lower()).groups()
-    allowance = times * int(amount) * 1024 ** " kmgtp".index(unit or " ")
+def _total_size(spark: SparkSession, files: list[str], limit: int) -> float:
+    """The files' bytes; infinite once past ``limit``, or if there are no files to tell the size by."""
+    total = 0
     for uri in files:
-        allowance -= filesystem.file_size(spark, uri)
-        if allowance < 0:
-            return False
-    return bool(files)
+        total += filesystem.file_size(spark, uri)
+        if total > limit:
+            return math.inf
+    return total if files else math.inf

@@ -1,4 +1,6 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
 import pytest
 
@@ -48,6 +50,22 @@ def any_data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """A function that gives a query's result on a folder. To save time, a module's QUERIES all run side by side."""
+
+    @cache
+    def results(folder):
+        with ThreadPoolExecutor(6) as pool:
+            return {query: pool.submit(computed, query, folder) for query in request.module.QUERIES}
+
+    def computed(query, folder):
+        rows = query(spark, folder)
+        return spark.createDataFrame(rows.toArrow(), rows.schema)
+
+    return lambda query, folder: results(folder)[query].result()
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

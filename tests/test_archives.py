@@ -16,6 +16,18 @@ from tests.binary_formats import dbf_bytes, zip_bytes
 from tests.helpers import assert_same_rows, assert_same_table, read_table, records, run_sql, tuples
 from tests.odd_tables import write_tables
 
+QUERIES = [
+    gazetteer.zip_members,
+    gazetteer.dbf_schemas,
+    gazetteer.dbf_ingest,
+    gazetteer.build_gazetteer,
+    gazetteer.refresh_gazetteer,
+    gazetteer.update_block_table,
+    linking.relink_after_refresh,
+    footprints.shapefile_ingest,
+    footprints.load_footprints,
+]
+
 
 def delivered_points(folder):
     return brute_force.newest_by_id(brute_force.archive_records(read_table(folder, "point_archives"), POINT_TYPES))
@@ -29,7 +41,7 @@ def refreshed_dir(any_data_dir, tmp_path):
     return write_tables(tmp_path, address_points=points, **others)
 
 
-def test_zip_members(spark, any_data_dir):
+def test_zip_members(result_of, any_data_dir):
     expected = [
         (kind, archive["archive_id"], no, name, name[-4:], len(content), hashlib.sha256(content).hexdigest(), chosen)
         for kind, table in (("points", "point_archives"), ("shapes", "shape_archives"))
@@ -39,10 +51,10 @@ def test_zip_members(spark, any_data_dir):
         for chosen in [not any(later.endswith(name[-4:]) for later, _ in entries[no:])]
         if name[-4:] in (".dbf", ".shp", ".shx")
     ]
-    assert_same_rows(tuples(gazetteer.zip_members(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(gazetteer.zip_members, any_data_dir)), expected)
 
 
-def test_dbf_schemas(spark, any_data_dir):
+def test_dbf_schemas(result_of, any_data_dir):
     def data_type(kind, width, decimals):
         is_double = kind == "F" or kind == "N" and (width > 10 or decimals)
         return "double" if is_double else {"D": "date", "L": "boolean", "N": "bigint"}.get(kind, "string")
@@ -58,23 +70,23 @@ def test_dbf_schemas(spark, any_data_dir):
         for no, (name, *declared) in enumerate(header, start=1)
         for slug in [brute_force.slug(name)]
     ]
-    assert_same_rows(tuples(gazetteer.dbf_schemas(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(gazetteer.dbf_schemas, any_data_dir)), expected)
 
 
-def test_dbf_ingest(spark, any_data_dir):
-    raw = gazetteer.dbf_ingest(spark, any_data_dir)
+def test_dbf_ingest(result_of, any_data_dir):
+    raw = result_of(gazetteer.dbf_ingest, any_data_dir)
     types = {**POINT_TYPES, "field_chk": "boolean", "elev_ft": "double", "batch_no": "double"}
     expected = brute_force.archive_records(read_table(any_data_dir, "point_archives"), types)
     assert_same_rows(tuples(raw), ([row[name] for name in raw.columns] for row in expected))
 
 
-def test_build_gazetteer(spark, any_data_dir, tmp_path):
-    built = gazetteer.build_gazetteer(spark, any_data_dir)
+def test_build_gazetteer(result_of, any_data_dir, tmp_path):
+    built = result_of(gazetteer.build_gazetteer, any_data_dir)
     decoded = write_tables(tmp_path, address_points=delivered_points(any_data_dir))
     assert_same_table(built, run_sql(decoded, gazetteer_sql.GAZETTEER_PROJECTION).select(built.columns))
 
 
-def test_refresh_gazetteer(spark, any_data_dir, refreshed_dir):
+def test_refresh_gazetteer(result_of, any_data_dir, refreshed_dir):
     columns = ["id", "address_id", "complete_address", "longitude", "latitude"]
     old, new = (
         {row["id"]: row for row in run_sql(folder, gazetteer_sql.GAZETTEER_PROJECTION).select(columns).to_pylist()}
@@ -86,33 +98,33 @@ def test_refresh_gazetteer(spark, any_data_dir, refreshed_dir):
         (*row.values(), kinds[key] if key in delivered else "kept", old.get(key, {}).get("complete_address"))
         for key, row in new.items()
     ]
-    assert_same_rows(tuples(gazetteer.refresh_gazetteer(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(gazetteer.refresh_gazetteer, any_data_dir)), expected)
 
 
-def test_update_block_table(spark, any_data_dir, refreshed_dir):
+def test_update_block_table(result_of, any_data_dir, refreshed_dir):
     old, new = (
         {tuple(row.values()) for row in run_sql(folder, gazetteer_sql.BLOCK_GAZETTEER).to_pylist()}
         for folder in (any_data_dir, refreshed_dir)
     )
     expected = [(*row, "insert" if row in new else "delete") for row in old ^ new]
-    assert_same_rows(tuples(gazetteer.update_block_table(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(gazetteer.update_block_table, any_data_dir)), expected)
 
 
-def test_relink_after_refresh(spark, any_data_dir, refreshed_dir):
+def test_relink_after_refresh(result_of, any_data_dir, refreshed_dir):
     links = f"""
         WITH {LINKS}
         SELECT filing_id, canonical_id, address_id, match_confidence FROM linked WHERE address_id NOT NULL"""
     before = set(run_sql(any_data_dir, links)["filing_id"].to_pylist())
     expected = [row.values() for row in run_sql(refreshed_dir, links).to_pylist() if row["filing_id"] not in before]
-    gained = tuples(linking.relink_after_refresh(spark, any_data_dir))
+    gained = tuples(result_of(linking.relink_after_refresh, any_data_dir))
     assert expected
     assert_same_rows((row[:4] for row in gained), expected)
     old_ids = {point["objectid"] for point in read_table(any_data_dir, "address_points")}
     assert all((kind == "added") == (point not in old_ids) for _, point, _, _, kind in gained)
 
 
-def test_shapefile_ingest(spark, any_data_dir):
-    raw = footprints.shapefile_ingest(spark, any_data_dir)
+def test_shapefile_ingest(result_of, any_data_dir):
+    raw = result_of(footprints.shapefile_ingest, any_data_dir)
     archives = read_table(any_data_dir, "shape_archives")
     expected = []
     for row in brute_force.archive_records(archives, {**FOOTPRINT_TYPES, "objectid": "double"}, with_shapes=True):
@@ -125,7 +137,7 @@ def test_shapefile_ingest(spark, any_data_dir):
     assert_same_rows(tuples(raw), expected)
 
 
-def test_stored_footprints_have_every_attribute(spark, store, any_data_dir, tmp_path):
+def test_stored_footprints_have_every_attribute(spark, result_of, store, any_data_dir, tmp_path):
     def usable(rings):
         closed = all(len(ring) >= 4 and ring[0] == ring[-1] for ring in rings)
         return rings and closed and all(0 <= value <= 3e6 for ring in rings for point in ring for value in point)
@@ -135,7 +147,7 @@ def test_stored_footprints_have_every_attribute(spark, store, any_data_dir, tmp_
     )
     decoded = write_tables(tmp_path, building_shapes=brute_force.newest_by_id(r for r in raw if usable(r["rings"])))
     expected = run_sql(decoded, footprints_sql.CURATE_FOOTPRINTS)
-    shown = footprints.load_footprints(spark, any_data_dir)
+    shown = result_of(footprints.load_footprints, any_data_dir)
     assert_same_table(shown, expected.select(shown.columns))
 
     stored = load_footprints(store, Inputs(spark, any_data_dir).inbox("shape_archives", "archive_id", ".zip"))

@@ -15,6 +15,16 @@ from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES, LINKS, VERDICTS, compared, normalized, parsed
 from tests.helpers import assert_same_rows, records, run_sql, tuples
 
+QUERIES = [
+    learning.train_model,
+    learning.retrain_residual,
+    geocoding.geocode_with_trained_model,
+    learning.cross_validate_matcher,
+    learning.active_learning_rounds,
+    geocoding.learn_address_parser,
+    learning.train_and_link,
+    learning.relink_until_stable,
+]
 SAME_ADDRESS = " AND ".join(f"m.{part} = p.{part}" for part in ("number", "direction", "street", "street_type"))
 
 
@@ -53,8 +63,8 @@ def assert_good_matches(found):
     assert found["wrong_ids"] == found["split_texts"] == found["blank_matches"] == 0
 
 
-def test_trained_model_is_as_accurate_as_the_stock_one(spark, data_dir):
-    scored, stock = records(learning.train_model(spark, data_dir)), stock_accuracy(data_dir, "verdicts")
+def test_trained_model_is_as_accurate_as_the_stock_one(spark, result_of, data_dir):
+    scored, stock = records(result_of(learning.train_model, data_dir)), stock_accuracy(data_dir, "verdicts")
     assert len(scored) == stock["labels"]
     assert accuracy(scored) >= stock["accuracy"] - 0.01
     assert np.mean([row["covered"] for row in scored if row["is_match"]]) >= 0.92
@@ -74,7 +84,7 @@ def test_labels_without_a_non_match_give_the_stock_model(spark, store, odd_data_
 
 
 @pytest.mark.parametrize("query", [learning.train_and_link, learning.relink_until_stable])
-def test_learned_links(spark, data_dir, query):
+def test_learned_links(result_of, data_dir, query):
     messy = f"SELECT *, {normalized('complete_address')} AS text FROM filing_parts WHERE address_id IS NULL"
     sql = f"""
         WITH {LINKS}
@@ -84,12 +94,12 @@ def test_learned_links(spark, data_dir, query):
                     THEN (f.address_id, f.match_confidence) IS NOT DISTINCT FROM (r.address_id, r.match_confidence)
                     ELSE NOT kept AND r.match_confidence > 0.8 END) IS NOT TRUE) AS broken_rows
         FROM ({match_quality(messy, "filing_id")})"""
-    found = one_row(data_dir, sql, result=query(spark, data_dir))
+    found = one_row(data_dir, sql, result=result_of(query, data_dir))
     assert_good_matches(found)
     assert found["broken_rows"] == 0
 
 
-def test_retraining_adds_links_and_changes_none(spark, data_dir):
+def test_retraining_adds_links_and_changes_none(result_of, data_dir):
     sql = f"""
         WITH {LINKS}
         SELECT count(*) FILTER (link_round = 2) AS added, bool_and((retried = (link_state = 'unlinked') AND CASE
@@ -99,12 +109,12 @@ def test_retraining_adds_links_and_changes_none(spark, data_dir):
                 AND EXISTS (FROM point_parts p WHERE p.address_id = r.address_id AND p.number = l.number) END
         ) IS TRUE) AS sound
         FROM linked l FULL JOIN result r USING (filing_id)"""
-    found = one_row(data_dir, sql, result=learning.retrain_residual(spark, data_dir))
+    found = one_row(data_dir, sql, result=result_of(learning.retrain_residual, data_dir))
     assert found["sound"] and found["added"] > 0
 
 
-def test_geocoding_with_a_learned_model(spark, data_dir):
-    matches = geocoding.geocode_with_trained_model(spark, data_dir)
+def test_geocoding_with_a_learned_model(result_of, data_dir):
+    matches = result_of(geocoding.geocode_with_trained_model, data_dir)
     messy = f"SELECT *, {normalized('address')} AS text FROM request_parts"
     sql = f"""
         WITH {GEOCODES}, result AS (SELECT *, id AS canonical_id FROM matches WHERE match_rank = 1)
@@ -166,8 +176,8 @@ def test_blocking_rules_are_chosen_greedily(spark, any_data_dir):
     assert_same_rows(tuples(learning.learn_blocking_rules(spark, any_data_dir)), expected)
 
 
-def test_cross_validation(spark, data_dir):
-    result = learning.cross_validate_matcher(spark, data_dir)
+def test_cross_validation(result_of, data_dir):
+    result = result_of(learning.cross_validate_matcher, data_dir)
     scored = run_sql(data_dir, "FROM result JOIN labelled_pairs USING (pair_id, is_match)", result=result).to_pylist()
     stock = stock_accuracy(data_dir, "labelled_pairs")
     assert len(scored) == stock["labels"] and accuracy(scored) >= stock["accuracy"] - 0.01
@@ -178,13 +188,13 @@ def test_cross_validation(spark, data_dir):
     assert all(r["suspect"] == (r["confidence"] < 0.2 if r["is_match"] else r["confidence"] > 0.8) for r in scored)
 
 
-def test_active_learning_reaches_a_good_model_with_few_labels(spark, data_dir):
-    progress = records(learning.active_learning_rounds(spark, data_dir).orderBy("round_no"))
+def test_active_learning_reaches_a_good_model_with_few_labels(result_of, data_dir):
+    progress = records(result_of(learning.active_learning_rounds, data_dir).orderBy("round_no"))
     assert [row["label_count"] for row in progress] == [100, 200, 300, 400]
     assert progress[-1]["held_out_accuracy"] >= 0.93 and progress[-1]["held_out_coverage"] >= 0.9
 
 
-def test_learned_parser_agrees_with_the_written_one_on_plain_addresses(spark, data_dir):
+def test_learned_parser_agrees_with_the_written_one_on_plain_addresses(result_of, data_dir):
     sql = rf"""
         WITH {GEOCODES},
         tagged AS (
@@ -200,5 +210,5 @@ def test_learned_parser_agrees_with_the_written_one_on_plain_addresses(spark, da
                 AND types = 1 AND t.zip IS NOT DISTINCT FROM m.zip AND t.street NOT NULL AND t.number NOT NULL)::INT
             ) FILTER (EXISTS (FROM point_parts p WHERE {SAME_ADDRESS})) AS agreement
         FROM request_parts m LEFT JOIN tagged t USING (request_id)"""
-    found = one_row(data_dir, sql, result=geocoding.learn_address_parser(spark, data_dir))
+    found = one_row(data_dir, sql, result=result_of(geocoding.learn_address_parser, data_dir))
     assert found["whole"] and found["agreement"] >= 0.97

@@ -15,19 +15,19 @@ def _stated_queries():
             queries = vars(importlib.import_module(module.name.removesuffix("_sql")))
             for name, sql in vars(importlib.import_module(module.name)).items():
                 if name.isupper() and name.lower() in queries:
-                    yield pytest.param(queries[name.lower()], sql, id=name.lower())
+                    yield queries[name.lower()], sql
 
 
-every_stated_query = pytest.mark.parametrize("query, sql", list(_stated_queries()))
+QUERIES = dict(_stated_queries())
 
 
-@every_stated_query
-def test_on_the_sample_tables(spark, data_dir, query, sql):
-    expected = run_sql(data_dir, sql)
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_the_sample_tables(result_of, data_dir, query):
+    expected = run_sql(data_dir, QUERIES[query])
     assert expected.num_rows > 0
-    assert_same_table(query(spark, data_dir), expected)
+    assert_same_table(result_of(query, data_dir), expected)
 
 
-@every_stated_query
-def test_on_odd_rows_with_hot_keys_split(spark, odd_data_dir, as_on_a_cluster, query, sql):
-    assert_same_table(query(spark, odd_data_dir), run_sql(odd_data_dir, sql))
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_odd_rows_with_hot_keys_split(result_of, odd_data_dir, as_on_a_cluster, query):
+    assert_same_table(result_of(query, odd_data_dir), run_sql(odd_data_dir, QUERIES[query]))

@@ -24,6 +24,15 @@ from tests import brute_force
 from tests.helpers import assert_same_rows, read_table, records, run_sql, tuples
 from tests.odd_tables import write_tables
 
+QUERIES = [
+    uploads.split_ragged_rows,
+    uploads.infer_upload_schemas,
+    uploads.infer_free_form_dates,
+    uploads.load_messy_csv,
+    uploads.link_uploads,
+    uploads.join_tables_by_address,
+]
+
 
 @pytest.fixture
 def jobs_and_files(any_data_dir):
@@ -89,7 +98,7 @@ def test_one_csv_file_loads_without_loss_or_is_refused(store, tmp_path):
     assert tuples(store.read(table), "doc_no", "zip", "at") == expected
 
 
-def test_split_ragged_rows(spark, any_data_dir, jobs_and_files):
+def test_split_ragged_rows(result_of, any_data_dir, jobs_and_files):
     jobs, files = jobs_and_files
     expected = [
         (file_id, record_no, job["job_id"], cells, len(cells), len(cells) == len(header))
@@ -97,10 +106,10 @@ def test_split_ragged_rows(spark, any_data_dir, jobs_and_files):
         for file_id, header, found in brute_force.job_files(job, files)
         for record_no, cells in enumerate(found, start=1)
     ]
-    assert_same_rows(tuples(uploads.split_ragged_rows(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(uploads.split_ragged_rows, any_data_dir)), expected)
 
 
-def test_infer_upload_schemas(spark, any_data_dir, jobs_and_files):
+def test_infer_upload_schemas(result_of, any_data_dir, jobs_and_files):
     jobs, files = jobs_and_files
     expected = [
         (
@@ -115,23 +124,25 @@ def test_infer_upload_schemas(spark, any_data_dir, jobs_and_files):
         for header, found in [brute_force.job_content(job, files)]
         for n, name in enumerate(header)
     ]
-    assert_same_rows(tuples(uploads.infer_upload_schemas(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(uploads.infer_upload_schemas, any_data_dir)), expected)
 
     lenient = tuples(
-        uploads.infer_free_form_dates(spark, any_data_dir), "job_id", "column_no", "temporal_type IS NOT NULL"
+        result_of(uploads.infer_free_form_dates, any_data_dir), "job_id", "column_no", "temporal_type IS NOT NULL"
     )
     assert_same_rows(lenient, [(*column[:2], column[4] in ("date", "timestamp")) for column in expected])
 
 
-def test_load_messy_csv(spark, any_data_dir, jobs_and_files):
-    assert_same_rows(tuples(uploads.load_messy_csv(spark, any_data_dir)), brute_force.loaded_records(*jobs_and_files))
+def test_load_messy_csv(result_of, any_data_dir, jobs_and_files):
+    assert_same_rows(
+        tuples(result_of(uploads.load_messy_csv, any_data_dir)), brute_force.loaded_records(*jobs_and_files)
+    )
 
 
-def test_link_uploads(spark, any_data_dir, linked_records):
-    assert_same_rows(tuples(uploads.link_uploads(spark, any_data_dir)), linked_records)
+def test_link_uploads(result_of, any_data_dir, linked_records):
+    assert_same_rows(tuples(result_of(uploads.link_uploads, any_data_dir)), linked_records)
 
 
-def test_join_tables_by_address(spark, any_data_dir, linked_records):
+def test_join_tables_by_address(result_of, any_data_dir, linked_records):
     filings = Counter(run_sql(any_data_dir, linking_sql.LINK_TABLE)["address_id"].to_pylist())
     uploaded = Counter(record[4] for record in linked_records)
     jobs = Counter(address for _, address in {(record[0], record[4]) for record in linked_records})
@@ -141,7 +152,7 @@ def test_join_tables_by_address(spark, any_data_dir, linked_records):
         (address, texts.get(address), filings[address], uploaded[address], jobs[address] + (address in filings))
         for address in {*filings, *uploaded} - {None}
     ]
-    assert_same_rows(tuples(uploads.join_tables_by_address(spark, any_data_dir)), expected)
+    assert_same_rows(tuples(result_of(uploads.join_tables_by_address, any_data_dir)), expected)
 
 
 def test_stored_table_is_typed_and_refusals_are_explained(spark, store):
