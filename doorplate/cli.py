@@ -13,7 +13,8 @@ from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs import footprints, workflows
 from doorplate.jobs.geocoding import reply_to
 from doorplate.jobs.linking import link_stored_table
-from doorplate.jobs.tables import StaleBlocksError, build_blocks
+from doorplate.jobs.tables import StaleBlocksError, build_all_blocks, build_blocks
+from doorplate.jobs.training import retrain_and_link
 from doorplate.jobs.uploads import RefusedUploadError, load_csv
 from doorplate.model import Model, load_model, read_vocabulary, save_model
 from doorplate.operators.footprints import DEFAULT_LOCALITY
@@ -74,7 +75,10 @@ def _parser() -> argparse.ArgumentParser:
     csv.add_argument("--lossless", action="store_true", help="keep leading zeros and times of day when typing columns")
     csv.add_argument("--link", action="store_true", help="also block and link the table")
 
-    for trainable in (gazetteer, uploads):
+    link = command("link", _link)
+    link.add_argument("table", help="a stored messy table; --train also writes the next label_queue from it")
+
+    for trainable in (gazetteer, uploads, link):
         trainable.add_argument("--train", action="store_true", help="learn a model from the stored and new labels")
         trainable.add_argument("--pairs", help="Parquet table of new labelled pairs")
         trainable.add_argument("--label-files", metavar="FOLDER", help="new JSON label files")
@@ -127,6 +131,16 @@ def _csv(store: Store, options: argparse.Namespace) -> None:
     print(table)
 
 
+def _link(store: Store, options: argparse.Namespace) -> None:
+    """Link the rows of a stored table that are still unlinked, as after a refresh or with new labels."""
+    if labels := _training_input(store, options):
+        retrain_and_link(store, options.table, labels.pairs, labels.files)
+        return
+    if options.block:
+        build_all_blocks(store, options.table)
+    link_stored_table(store, options.table)
+
+
 def _footprints(store: Store, options: argparse.Namespace) -> None:
     """Load building footprints and link them to the gazetteer."""
     if options.load:

@@ -17,6 +17,7 @@ _WIDE_SPACES = "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
 WHITE_SPACE = _NARROW_SPACES + _WIDE_SPACES
 TOKEN_SEPARATORS = ".," + WHITE_SPACE
 SLUG_SEPARATORS = "[ \t" + "".join("\\" + mark for mark in string.punctuation if mark not in "+~") + "]+"
+_KEY_LETTERS = 40
 
 
 def compose_address(fields: Sequence[str]) -> Column:
@@ -45,6 +46,16 @@ def tokens(address: Column | str) -> Column:
     return F.array_remove(F.split(token_line(address), " "), "")
 
 
+def near_spellings(word: str) -> Column:
+    """Join keys of which two words at most one edit apart share some: the word, and it without any one letter.
+
+    Keys are made from the first ``_KEY_LETTERS`` only. That loses no pair, and keeps a very long word's keys few.
+    """
+    start = f"left(coalesce({word}, ''), {_KEY_LETTERS})"
+    shortened = f"transform(sequence(1, length({start}) + 1), i -> overlay({start} PLACING '' FROM i FOR 1))"
+    return F.expr(f"array_distinct({shortened})")
+
+
 def _unquoted_lower(text: Column, spaces: str) -> Column:
     for outer in (spaces, '"', "'"):
         text = F.btrim(text, F.lit(outer))

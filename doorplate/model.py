@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from functools import cached_property
@@ -59,6 +60,15 @@ class Classifier:
         weights = {digits: self.weights.get(feature, 0) for feature, digits in ZIP_FEATURES.items()}
         return None if max(weights.values()) > 0 else sorted(filter(weights.get, weights))
 
+    @property
+    def best_confidence_after_two_edits(self) -> float:
+        """An upper bound on the confidence of addresses whose streets are two or more edits apart."""
+        if max(self.weights.values(), default=0) > 0:
+            return 1.0
+        at_least = {"street_distance": 2, "street_differs": 1, "street_over_one_edit": 1}
+        z = self.intercept + sum(self.weights.get(feature, 0) * value for feature, value in at_least.items())
+        return (1 + math.tanh(z / 2)) / 2
+
     def log_odds(self, left: str, right: str) -> Column:
         return log_odds(left, right, self.intercept, self.weights)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.evaluation import computed_once
 from doorplate.functions.geometry import BOX
-from doorplate.functions.text import token_line
+from doorplate.functions.text import near_spellings, token_line
 from doorplate.functions.values import finite
 from doorplate.model import Model
 from doorplate.operators.blocking import with_block_keys
@@ -28,8 +28,7 @@ from doorplate.storage.scratch import materialize, reuse
 PRECISIONS = ("address", "box", "corner", "street", "locality")
 PLAUSIBLE = 0.5
 CORNER_REACH_FEET = 1000.0
-# Shorter street names, and numbered ones, must be spelled exactly; longer ones are no street names.
-TYPO_LENGTHS = (5, 40)
+MIN_LENGTH_FOR_TYPO = 5
 
 _POST_BOX = r"\A(?:p ?o ?b(?:ox)?|post office box|box) ?#? ?0*([0-9]+)(.*)"
 _FRACTION = r"\A([0-9]{1,9})(?:[ -][1-7]/[2-8]| ?[¼½¾])( .*)"
@@ -165,8 +164,8 @@ def _best_stretches(mentions: DataFrame, stretches: DataFrame, model: Model) ->
         _in_areas(stretches, "stretch", anywhere=True), ["area", *street], [F.desc("points"), "point_id"], 1
     )
     pairs = pair_join(
-        _in_areas(mentions, "parts", anywhere=True).withColumn("spelling", _near_spellings("parts.street")),
-        reuse(offered.drop("breadth")).withColumn("spelling", _near_spellings("stretch.street")),
+        _in_areas(mentions, "parts", anywhere=True).withColumn("spelling", _spellings("parts.street")),
+        reuse(offered.drop("breadth")).withColumn("spelling", _spellings("stretch.street")),
         ["area", "spelling"],
     )
     # People name a street without its direction and type, so here their absence is no reason for doubt.
@@ -181,9 +180,7 @@ def _best_stretches(mentions: DataFrame, stretches: DataFrame, model: Model) ->
     return best.select("line", "stretch", "confidence", "point_id", *BOX)
 
 
-def _near_spellings(street: str) -> Column:
-    """One row for the name and for each way to drop a letter from it. Names one typo apart share such a row."""
-    shortest, longest = TYPO_LENGTHS
-    shortened = f"transform(sequence(1, length({street})), i -> overlay({street} PLACING '' FROM i FOR 1))"
-    may_have_typo = f"length({street}) BETWEEN {shortest} AND {longest} AND NOT {street} RLIKE '^[0-9]'"
-    return F.expr(f"explode(array_union(array({street}), IF({may_have_typo}, {shortened}, array())))")
+def _spellings(street: str) -> Column:
+    """One row per join key of a street name. Short and numbered names must be spelled exactly."""
+    may_have_typo = F.expr(f"length({street}) >= {MIN_LENGTH_FOR_TYPO} AND NOT {street} RLIKE '^[0-9]'")
+    return F.explode(F.when(may_have_typo, near_spellings(street)).otherwise(F.array(street)))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
-from doorplate.session import small_frame
+from doorplate.session import shuffle_partitions, small_frame
 from doorplate.storage.scratch import is_small
 
 ROWS_PER_TILE = 10_000
@@ -71,7 +71,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     heaviest = sizes.where(load > 1).orderBy(load.desc()).take(MAX_HEAVY_KEYS)
     if not heaviest:
         return left.join(right, list(keys), how)
-    max_tiles = TILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    max_tiles = TILES_PER_PARTITION * shuffle_partitions(spark)
     grids = small_frame(
         spark,
         [(key_hash, *tile_grid(left_rows, right_rows, max_tiles)) for key_hash, left_rows, right_rows in heaviest],

@@ -12,20 +12,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from doorplate.functions.text import near_spellings
 from doorplate.model import Model
 from doorplate.operators.blocking import scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
-from doorplate.storage.scratch import reuse
+from doorplate.storage.scratch import is_small, materialize, reuse
 
 LINK_THRESHOLD = 0.8
 GEOCODE_THRESHOLD = 0.75
 MATCHES_PER_ADDRESS = 5
+CROWDED_BLOCK = 100
 
 
-def reaches(model: Model) -> list[Column]:
+def reaches(model: Model, profile: str = "profile") -> list[Column]:
     """The starts of a profile's zip that the model tells apart, from the empty one to the longest."""
-    return [F.lit(""), *(F.substring("profile.zip", 1, digits) for digits in model.classifier.zip_digits or ())]
+    return [F.lit(""), *(F.substring(f"{profile}.zip", 1, digits) for digits in model.classifier.zip_digits or ())]
 
 
 def with_namesakes(profiles: DataFrame, model: Model) -> DataFrame:
@@ -58,10 +60,38 @@ def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int, within: Seq
     return leading.withColumn("reach", F.coalesce(*offers, narrowest)).drop("namesakes")
 
 
-def contenders(profiles: DataFrame, shortlisted: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
-    """Each distinct value of the column profile, scored against the shortlisted rows that reach it."""
-    probes = with_block_keys(reuse(profiles.select("profile", *within).distinct()), model)
-    return scored_pairs(in_every_reach(probes, model), shortlisted, model, also_equal=["reach", *within])
+def contenders(
+    profiles: DataFrame, shortlisted: DataFrame, model: Model, threshold: float | None, within: Sequence[str] = ()
+) -> DataFrame:
+    """Each distinct profile with the shortlisted rows that reach it and score strictly above ``threshold``, if any."""
+    probes = in_every_reach(with_block_keys(reuse(profiles.select("profile", *within).distinct()), model), model)
+    also_equal = ["reach", *within]
+    if threshold is None:
+        return scored_pairs(probes, shortlisted, model, also_equal)
+    if model.classifier.best_confidence_after_two_edits > threshold or (is_small(profiles) and is_small(shortlisted)):
+        pairs = scored_pairs(probes, shortlisted, model, also_equal)
+    else:
+        pairs = _pairs_within_one_edit(probes, shortlisted, model, also_equal)
+    return pairs.where(F.col("confidence") > threshold)
+
+
+def _pairs_within_one_edit(probes: DataFrame, shortlisted: DataFrame, model: Model, also_equal: list[str]) -> DataFrame:
+    """The ``scored_pairs`` whose streets are at most one edit apart, and maybe others.
+
+    In a block with many streets, rows meet only on their ``near_spellings``, so not every street meets every other.
+    """
+    block = ["block_key", *also_equal]
+    crowded = materialize(shortlisted.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK))
+    if crowded.isEmpty():
+        return scored_pairs(probes, shortlisted, model, also_equal)
+
+    def spelled(rows: DataFrame) -> DataFrame:
+        spellings = F.when(F.isnull("count"), F.lit([" "])).otherwise(near_spellings("profile.street"))
+        return reuse(lookup_join(rows, crowded, block)).withColumn("spelling", F.explode(spellings)).drop("count")
+
+    pairs = scored_pairs(spelled(probes), spelled(shortlisted), model, [*also_equal, "spelling"])
+    first_shared = F.array_min(F.array_intersect(near_spellings("profile.street"), near_spellings("canonical.street")))
+    return pairs.where((F.col("spelling") == " ") | (F.col("spelling") == first_shared)).drop("spelling")
 
 
 class Matcher:
@@ -79,9 +109,7 @@ class Matcher:
         The columns are profile, canonical_id, confidence and match_rank, which goes by falling confidence and
         then rising id.
         """
-        scored = contenders(profiles, self.shortlisted, self.model).drop("canonical", "z", "reach")
-        if self.threshold is not None:
-            scored = scored.where(F.col("confidence") > self.threshold)
+        scored = contenders(profiles, self.shortlisted, self.model, self.threshold).drop("canonical", "z", "reach")
         return top_per_key(scored, ["profile"], [F.desc("confidence"), "canonical_id"], self.count, "match_rank")
 
     def match(self, profiled: DataFrame, how: str = "inner") -> DataFrame:

@@ -8,10 +8,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
-from doorplate.session import small_frame
+from doorplate.session import shuffle_partitions, small_frame
 from doorplate.storage.scratch import materialize
 
 COPIES_PER_RUN = 10_000
+_RANGE_COLUMNS = ("_range", "_place", "_offsets")
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number the rows from 1 in an order that has no ties, with one shuffle."""
+    ranged, _ = _in_ranges(rows, order, [F.lit(1)])
+    return ranged.withColumn(name, F.expr("_offsets[0] + _place + 1")).drop(*_RANGE_COLUMNS)
 
 
 def running_totals(
@@ -19,29 +26,32 @@ def running_totals(
 ) -> tuple[DataFrame, dict[str, int]]:
     """Add, under each name in ``amounts``, its integer sum up to and including the row; also give the totals.
 
-    ``order`` must have no ties. Rows are cut into ranges of it and written once, which fixes the range of each
-    row even if executors are lost. One subtotal per range then gives the offsets.
+    ``order`` must have no ties.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    subtotals = ranged.groupBy("_range").agg(*map(F.sum, amounts.values())).collect()
-    totals = [0] * len(amounts)
-    offsets = []
-    for range_no, *sums in sorted(subtotals):
-        offsets.append((range_no, totals))
-        totals = [total + subtotal for total, subtotal in zip(totals, sums)]
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    summed = ranged.join(
-        F.broadcast(small_frame(rows.sparkSession, offsets, "_range int, _offsets array<bigint>")), "_range"
-    ).withColumns(
+    ranged, totals = _in_ranges(rows, order, list(amounts.values()))
+    so_far = Window.partitionBy("_range").orderBy("_place")
+    # One task per range; hashing would put several ranges into some tasks and none into others.
+    summed = ranged.repartitionById(shuffle_partitions(rows.sparkSession), "_range").withColumns(
         {name: F.col("_offsets")[i] + F.sum(amount).over(so_far) for i, (name, amount) in enumerate(amounts.items())}
     )
-    return summed.drop("_range", "_offsets"), dict(zip(amounts, totals))
+    return summed.drop(*_RANGE_COLUMNS), dict(zip(amounts, totals))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number the rows from 1 in an order that has no ties."""
-    numbered, _ = running_totals(rows, order, {name: F.lit(1)})
-    return numbered
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], amounts: list[Column]) -> tuple[DataFrame, list[int]]:
+    """The rows with their range of the order, their place in it and the sums of all earlier ranges; and the totals.
+
+    Range bounds come from a sample. Writing the rows once fixes them, even if executors are lost afterwards.
+    """
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The low 33 bits of an increasing id count the rows of its partition.
+    place = f"monotonically_increasing_id() % {2**33} AS _place"
+    ranged = materialize(ordered.selectExpr("*", "spark_partition_id() AS _range", place))
+    totals, offsets = [0] * len(amounts), []
+    for range_no, *sums in sorted(ranged.groupBy("_range").agg(*map(F.sum, amounts)).collect()):
+        offsets.append((range_no, totals))
+        totals = [total + subtotal for total, subtotal in zip(totals, sums)]
+    per_range = small_frame(rows.sparkSession, offsets, "_range int, _offsets array<bigint>")
+    return ranged.join(F.broadcast(per_range), "_range"), totals
 
 
 def add_surrogate_key(rows: DataFrame, order: Sequence[str], name: str = "id") -> DataFrame:

@@ -82,8 +82,7 @@ def ambiguous_matches(records: DataFrame, gazetteer: DataFrame, model: Model, ke
     summary = ["min(id) AS id", "count(*) AS points", *(f"{edge[:3]}({edge[-1]}) AS {edge}" for edge in BOX)]
     groups = members.groupBy("group", "reach").agg(F.min("profile").alias("profile"), *map(F.expr, summary))
     profiled = reuse(with_profile(unlinked(records), model.vocabulary).select(key, "profile"))
-    scored = contenders(profiled, with_block_keys(reuse(groups), model), model)
-    accepted = scored.where(F.col("confidence") > LINK_THRESHOLD)
+    accepted = contenders(profiled, with_block_keys(reuse(groups), model), model, LINK_THRESHOLD)
     narrowest = top_per_key(accepted, ["profile", "group.namesakes"], [F.desc("reach")], 1)
     place = F.expr("rank() OVER (PARTITION BY profile ORDER BY confidence DESC)")
     tied = materialize(narrowest.withColumn("place", place).where("place = 1").drop("canonical"))
@@ -108,8 +107,9 @@ def audit_links(records: DataFrame, gazetteer: DataFrame, model: Model, key: str
     claim = ["profile", "address_id"]
     claims = reuse(profiled.select(*claim).distinct())
     # Only the points that a link names can confirm it, so they are found by address_id as well as by key.
-    named = contenders(claims, reuse(shortlist(blocks, model, 1, ["address_id"])), model, ["address_id"])
-    confirmed = named.where(F.col("confidence") > LINK_THRESHOLD).selectExpr(*claim, "true AS confirmed").distinct()
+    named = reuse(shortlist(blocks, model, 1, within=["address_id"]))
+    accepted = contenders(claims, named, model, LINK_THRESHOLD, within=["address_id"])
+    confirmed = accepted.selectExpr(*claim, "true AS confirmed").distinct()
     known = gazetteer.selectExpr("address_id", "true AS known").distinct()
     suggested = Matcher(blocks.drop("address_id"), model, threshold=LINK_THRESHOLD).match(claims, "left")
     judged = lookup_join(reuse(suggested.join(confirmed, claim, "left")), known, ["address_id"]).selectExpr(
@@ -175,8 +175,8 @@ def cluster_addresses(records: DataFrame, model: Model, key: str) -> DataFrame:
     spelled = with_profile(records, model.vocabulary).where(model.first_shared_rule("profile", "profile").isNotNull())
     members = materialize(spelled.select(key, "profile", normalize_address("complete_address").alias("spelling")))
     nodes = reuse(members.groupBy("profile").agg(F.min(key).alias("id")))
-    similar = contenders(nodes, reuse(shortlist(with_block_keys(nodes, model), model, 1)), model)
-    edges = lookup_join(reuse(similar.where(F.col("confidence") > LINK_THRESHOLD)), nodes, ["profile"], "inner")
+    similar = contenders(nodes, reuse(shortlist(with_block_keys(nodes, model), model, 1)), model, LINK_THRESHOLD)
+    edges = lookup_join(reuse(similar), nodes, ["profile"], "inner")
     components = connected_components(edges, "id", "canonical_id").withColumnRenamed("node", "id")
     clusters = nodes.join(components, "id", "left").selectExpr("profile", "coalesce(component, id) AS cluster_id")
     clustered = reuse(lookup_join(members, clusters, ["profile"], "inner").drop("profile"))

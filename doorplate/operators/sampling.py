@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.model import Model, Vocabulary
@@ -10,7 +12,7 @@ from doorplate.operators.blocking import scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.labels import PAIR
-from doorplate.operators.matching import in_every_reach, reaches, with_namesakes
+from doorplate.operators.matching import reaches, with_namesakes
 from doorplate.operators.ordering import first_rows, number_rows
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse
@@ -86,8 +88,9 @@ def label_queue(
     messy = _leading_texts(records, labels, model, "messy", length)
     canonical = _leading_texts(gazetteer, labels, model, "canonical", length)
     pairs = scored_pairs(with_block_keys(messy, model), with_block_keys(canonical, model), model, ["reach"])
-    # Two texts may meet in several reaches; they count in the widest.
-    pairs = pairs.where("reach = greatest(messy_reach, canonical_reach)")
+    # Two texts may meet in several reaches; they count in the narrowest.
+    shared = [F.when(a == b, a) for a, b in zip(reaches(model), reaches(model, "canonical"))]
+    pairs = pairs.where(F.col("reach") == F.coalesce(*reversed(shared)))
     open_pairs = pairs.join(labels.select(*PAIR).distinct(), PAIR, "left_anti").selectExpr(
         *PAIR, "z", "confidence", "messy_rows * canonical_rows AS pair_count"
     )
@@ -108,12 +111,9 @@ def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str,
     texts = seen.groupBy(text).agg(F.expr(f"count_if(NOT labelled) AS {count}"), F.expr("max(labelled) AS labelled"))
     profiled = with_profile(texts.where(F.col(count) > 0), model.vocabulary, text)
     on_its_own, order = F.when(F.col("labelled"), F.col(text)), [F.desc(count), text]
-    leading = with_namesakes(top_per_key(profiled, ["profile", on_its_own], order, length), model)
-    widest, (*wider, narrowest) = f"{side}_reach", reaches(model)
-    leading = leading.withColumn(widest, F.coalesce(narrowest, F.lit("")))
-    for allowance, reach in enumerate(reversed(wider), start=2):
-        place = F.row_number().over(
-            Window.partitionBy("namesakes", on_its_own, reach).orderBy(F.length(widest), *order)
-        )
-        leading = leading.withColumn(widest, F.coalesce(F.when(place <= allowance * length, reach), widest))
-    return in_every_reach(reuse(leading.drop("labelled", "namesakes")), model).where(F.col("reach") >= F.col(widest))
+    leading, offers = with_namesakes(profiled, model), []
+    for allowance, reach in enumerate(reversed(reaches(model)), start=1):
+        rivals = ["namesakes", on_its_own, "reach"]
+        leading = reuse(top_per_key(leading.withColumn("reach", reach), rivals, order, allowance * length))
+        offers.append(leading.where("reach IS NOT NULL").drop("labelled", "namesakes"))
+    return reduce(DataFrame.unionByName, offers)

@@ -44,7 +44,7 @@ class Inputs:
 
     def inbox(self, name: str, key: str, suffix: str, subfolder: str | None = None) -> str:
         """A folder that holds the files which a table keeps as payloads, for the jobs that load from folders."""
-        return deliver_files(self.table(name), scratch_folder(self.spark, "inbox"), key, suffix, subfolder)
+        return deliver_files(spread(self.table(name)), scratch_folder(self.spark, "inbox"), key, suffix, subfolder)
 
     @property
     def store(self) -> Store:

@@ -186,4 +186,8 @@ def test_command_line_from_raw_files_to_links(spark, store, small_data_dir, tmp_
     assert len(store.properties(MISSING_TABLES)["tables"]) == 3
 
     run("csv", str(tmp_path / "2" / "new.csv"), "--name", "One-off", "--address-fields", "address", "city", "--link")
-    assert tuples(store.read(capsys.readouterr().out.strip()), "address_id") == [(None,), (point.address_id,)]
+    table, copy = capsys.readouterr().out.strip(), str(tmp_path / "copy")
+    run("link", table)
+    run("show", table, "--copy-to", copy)
+    assert '"still_unlinked": 1' in capsys.readouterr().out
+    assert tuples(spark.read.parquet(copy), "address_id") == [(None,), (point.address_id,)]

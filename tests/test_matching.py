@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date
 
 import pytest
@@ -77,10 +78,25 @@ def test_the_label_queue_is_the_same_as_from_every_pair(spark, namesakes):
 def test_one_address_in_a_thousand_zips_takes_two_comparisons_each(spark):
     model = Model(VOCABULARY)
     rows = addresses(spark, [f"100 n main st apt {n} {60000 + n % 1000}" for n in range(5000)])
-    compared = contenders(with_profile(rows, VOCABULARY), shortlist(block_table(rows, model), model, 1), model)
+    compared = contenders(with_profile(rows, VOCABULARY), shortlist(block_table(rows, model), model, 1), model, None)
     assert compared.count() <= 2 * 1000
 
 
+def test_a_block_of_many_streets_gives_the_same_matches_as_scoring_every_pair(spark):
+    chance, model = random.Random(8), Model(VOCABULARY)
+
+    def streets(count):
+        endings = ("".join(chance.choices("abc", k=chance.randrange(7))) for _ in range(count))
+        return [f"{chance.choice([1, 1, 1, 2])} n quo{chance.choice(['', 'x' * 35])}{ending} st" for ending in endings]
+
+    messy, points = addresses(spark, streets(150)), addresses(spark, streets(400))
+    accepted = candidate_pairs(messy, points, model, "id").where("confidence > 0.75")
+    expected = top_per_key(accepted, ["messy_id"], [F.desc("confidence"), "canonical_id"], 5, "match_rank")
+    found = Matcher(block_table(points, model), model, 5, 0.75).match(with_profile(messy, VOCABULARY))
+    ranks = ["match_rank", "canonical_id"]
+    assert tuples(found, "id", *ranks) == tuples(expected, "messy_id", *ranks)
+
+
 def test_linking_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_data_dir, capsys):
     inputs = Inputs(spark, small_data_dir)
     link(inputs.filings, inputs.gazetteer, inputs.stock_model).select("filing_id", "address_id").explain("formatted")
