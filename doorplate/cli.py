@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs import footprints, workflows
+from doorplate.jobs.deliveries import EmptyDeliveryError
 from doorplate.jobs.geocoding import reply_to
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import StaleBlocksError, build_all_blocks, build_blocks
@@ -26,6 +27,15 @@ from doorplate.storage.store import MissingTableError, Store
 from doorplate.streaming.requests import start_geocoding
 from doorplate.streaming.running import stream_files
 
+_REFUSALS = (
+    EmptyDeliveryError,
+    FileNotFoundError,
+    MissingTableError,
+    PrimaryKeyError,
+    RefusedUploadError,
+    StaleBlocksError,
+)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -36,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("doorplate").setLevel(logging.INFO)
     try:
         options.run(Store(build_session(), options.store), options)
-    except (FileNotFoundError, MissingTableError, PrimaryKeyError, RefusedUploadError, StaleBlocksError) as error:
+    except _REFUSALS as error:
         parser.exit(1, f"doorplate: {error}\n")
 
 

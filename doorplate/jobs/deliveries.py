@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.jobs.reports import write_report
 from doorplate.operators.keys import top_per_key
 from doorplate.sources.archives import archive_problems, unpack_records
 from doorplate.sources.dbase import POSITION
@@ -12,16 +13,22 @@ from doorplate.sources.files import read_files
 from doorplate.storage.store import Store
 
 
+class EmptyDeliveryError(ValueError):
+    """A folder that should replace a stored table has no readable archive."""
+
+
 def unpack_folder(store: Store, folder: str, table: str, with_shapes: bool = False) -> DataFrame:
     """The record runs of a folder's archives. Unreadable ones are listed in reports/<table>/unreadable_archives."""
     archives = read_files(store.spark, folder, ".zip").withColumnRenamed("file_id", "archive_id")
     runs = unpack_records(archives, with_shapes)
     report_unreadable(store, table, runs)
+    if store.exists(table) and runs.where("problem IS NULL").isEmpty():
+        raise EmptyDeliveryError(f"{folder} has no readable archive, so the stored tables are left as they are")
     return runs
 
 
 def report_unreadable(store: Store, table: str, unpacked: DataFrame) -> None:
-    store.replace(f"reports/{table}/unreadable_archives", archive_problems(unpacked))
+    write_report(store, f"reports/{table}/unreadable_archives", archive_problems(unpacked))
 
 
 def newest_records(raw: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from doorplate.functions.geometry import BOX, is_usable
 from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs.deliveries import newest_records, records_passed_over, unpack_folder
 from doorplate.jobs.linking import link_stored_table
+from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import build_blocks, store_table
 from doorplate.operators.footprints import DEFAULT_LOCALITY, curate_footprints, street_address
 from doorplate.operators.spatial import INDEX_CELL_SIZE, boxes_of, with_cells
@@ -57,7 +58,7 @@ def load_footprints(
     footprints, _ = concurrently(
         store.spark,
         lambda: store_footprints(store, newest_records(usable), srid, locality),
-        lambda: store.replace("reports/footprints/set_aside", records_passed_over(usable).unionByName(unusable)),
+        lambda: write_report(store, "reports/footprints/set_aside", records_passed_over(usable).unionByName(unusable)),
     )
     return footprints
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.jobs.deliveries import newest_records, records_passed_over, unpack_folder
+from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import GAZETTEER, store_table
 from doorplate.operators.gazetteer import curate_points, delivery_changes
 from doorplate.operators.keys import upsert
@@ -38,7 +39,7 @@ def load_delivery(store: Store, folder: str) -> DataFrame:
     delivery, _ = concurrently(
         store.spark,
         lambda: materialize(curate_points(newest_records(raw))),
-        lambda: store.replace("reports/gazetteer/set_aside", records_passed_over(raw)),
+        lambda: write_report(store, "reports/gazetteer/set_aside", records_passed_over(raw)),
     )
     return delivery
 

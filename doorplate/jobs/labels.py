@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from doorplate.jobs.reports import write_report
 from doorplate.operators.labels import PAIR, RECENCY, current_verdicts
 from doorplate.session import concurrently
 from doorplate.sources.label_files import (
@@ -46,7 +47,7 @@ def merge_labels(store: Store, pairs: DataFrame | None = None, files: DataFrame
     verdicts, _ = concurrently(
         store.spark,
         lambda: store.replace(LABELS, current_verdicts(complete_labels(history))),
-        lambda: store.replace(LABEL_PROBLEMS, label_problems(history)),
+        lambda: write_report(store, LABEL_PROBLEMS, label_problems(history)),
     )
     return verdicts
 

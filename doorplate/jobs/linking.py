@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
@@ -58,6 +59,9 @@ def link_stored_table(
         "canonical_id": F.col("_match.canonical_id"),
         "link_round": F.when(F.isnotnull("_match.address_id"), F.lit(link_round).cast("int")),
     }
+    # Sorting runs the steps before it twice, so it must come before the counting.
+    if layout.order_by:
+        linked, layout = linked.orderBy(*layout.order_by), replace(layout, order_by=())
     counts = Observation()
     linked = linked.withColumns(
         {name: F.coalesce(value, name) for name, value in provenance.items() if about.get("provenance")}

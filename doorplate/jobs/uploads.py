@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.text import slugify
 from doorplate.jobs.linking import store_messy_table
+from doorplate.jobs.reports import write_report
 from doorplate.operators.uploads import (
     MAX_JOBS,
     RECORD_KEY,
@@ -69,7 +70,7 @@ def load_uploads(
     uploads, _ = concurrently(
         store.spark,
         lambda: describe_uploads(jobs, parsed, lossless),
-        lambda: store.replace(QUARANTINE, records_set_aside(parsed)),
+        lambda: write_report(store, QUARANTINE, records_set_aside(parsed)),
     )
     reasons = {upload.job_id: upload.refusal for upload in uploads if upload.refusal}
     store.note(REFUSED_JOBS, reasons=reasons)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from doorplate.jobs import labels as jobs
+from doorplate.jobs.reports import write_report
 from doorplate.jobs.training import write_label_queue
 from doorplate.operators import sampling
 from doorplate.operators.gazetteer import curate_points
@@ -21,7 +22,7 @@ def labels_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete entries of the JSON label files; what cannot be read is reported."""
     inputs = Inputs(spark, data_dir)
     entries = materialize(label_entries(read_label_folder(spark, inputs.inbox("label_files", "file_id", ".json"))))
-    inputs.store.replace(jobs.LABEL_PROBLEMS, label_problems(entries))
+    write_report(inputs.store, jobs.LABEL_PROBLEMS, label_problems(entries))
     return complete_labels(entries).select("file_id", "is_match", "entry_no", *PAIR)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.text import slug
 from doorplate.jobs import workflows
+from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import GAZETTEER
 from doorplate.jobs.uploads import QUARANTINE
 from doorplate.operators.dates import recognise_dates
@@ -38,7 +39,7 @@ def split_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV record's cells and whether they are as many as the header's; the others are also quarantined."""
     inputs = Inputs(spark, data_dir)
     parsed = _parsed(inputs)
-    inputs.store.replace(QUARANTINE, records_set_aside(parsed))
+    write_report(inputs.store, QUARANTINE, records_set_aside(parsed))
     return parsed.where("record_no > 0").select("file_id", "record_no", "job_id", "cells", "field_count", "well_formed")
 
 

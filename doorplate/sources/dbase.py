@@ -23,14 +23,14 @@ _HEADER_TYPE = """
          WHEN dbf_type = 'N' THEN 'bigint'
          ELSE 'string' END"""
 
-# How the trimmed text (<cell>) of a <field> is read as each type; text that does not fit gives null.
 _ROUNDED = rf"bround(try_cast(regexp_substr(<cell>, r'\A{DECIMAL}\z') AS DECIMAL(38, 18)))"
 _DASHED_DAY = r"regexp_replace(regexp_substr(<cell>, r'\A(?!0000)[0-9]{8}\z'), '(....)(..)(..)', '$1-$2-$3')"
+# How the trimmed text (<cell>) of a <field> is read as each type; text that does not fit gives null.
 _CELL_READERS = {
     "string": "nullif(<cell>, '')",
     "bigint": (
         r"CASE WHEN <cell> RLIKE r'\A[+-]?[0-9]++\z' THEN try_cast(<cell> AS BIGINT) "
-        f"WHEN <field>.dbf_type = 'F' OR <field>.width > 10 OR <field>.decimals > 0 "
+        "WHEN <field>.dbf_type = 'F' OR <field>.width > 10 OR <field>.decimals > 0 "
         f"THEN try_cast({_ROUNDED} AS BIGINT) END"
     ),
     "double": rf"try_cast(regexp_substr(<cell>, r'\A{DECIMAL}\z') AS DOUBLE)",

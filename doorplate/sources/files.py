@@ -35,6 +35,8 @@ def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool =
     If all are named like '17--north.zip', that number is the id. Otherwise they are numbered from the oldest.
     Unless ``always_whole``, a file too large for a row has a null payload and must be read from its uri.
     """
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"{path} does not exist")
     found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}")
     about = [
         "_metadata.file_path AS uri",

@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from doorplate.jobs.deliveries import EmptyDeliveryError
 from doorplate.jobs.footprints import find_footprints, load_footprints
 from doorplate.jobs.gazetteer import build_gazetteer, find_points, ingest_points, load_delivery, merge_delivery
 from doorplate.plans import footprints, footprints_sql, gazetteer, gazetteer_sql, linking
@@ -203,3 +204,10 @@ def test_loading_reports_what_it_leaves_out_and_can_be_repeated(store, tmp_path,
     again = merge_delivery(store, load_delivery(store, str(tmp_path)))
     assert {row["change_kind"] for row in records(again)} == {"same"}
     assert tuples(store.read("gazetteer")) == built
+
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(EmptyDeliveryError):
+        build_gazetteer(store, str(tmp_path / "empty"))
+    with pytest.raises(FileNotFoundError):
+        build_gazetteer(store, str(tmp_path / "mistyped"))
+    assert tuples(store.read("gazetteer")) == built

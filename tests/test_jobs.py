@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from doorplate import cli
 from doorplate.jobs import labels, training
+from doorplate.jobs.footprints import FOOTPRINTS, link_footprints, store_footprints
 from doorplate.jobs.gazetteer import store_gazetteer
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, StaleBlocksError, blocks_name, store_table, update_blocks
@@ -92,6 +93,15 @@ def test_linking_a_stored_table(spark, odd_data_dir):
             job(store, table)
 
 
+def test_link_counts_are_right_for_a_table_that_is_stored_sorted(spark, small_data_dir):
+    inputs = Inputs(spark, small_data_dir)
+    store = inputs.stock_store(GAZETTEER)
+    store_footprints(store, inputs.table("building_shapes"))
+    counted = tuples(link_footprints(store), "count(address_id)", "count_if(address_id IS NULL)")
+    report = store.properties(FOOTPRINTS)
+    assert counted == [(report["newly_linked"], report["still_unlinked"])]
+
+
 def test_relinking_resumes_at_the_unfinished_labelling_round(spark, small_data_dir, monkeypatch):
     inputs = Inputs(spark, small_data_dir)
     inputs.save(GAZETTEER)
