@@ -16,7 +16,7 @@ from doorplate.operators.components import connected_components
 from doorplate.operators.gazetteer import points_by
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
-from doorplate.operators.linking import unlinked
+from doorplate.operators.linking import link, unlinked
 from doorplate.operators.matching import (
     LINK_THRESHOLD,
     MATCHES_PER_ADDRESS,
@@ -126,6 +126,18 @@ def audit_links(records: DataFrame, gazetteer: DataFrame, model: Model, key: str
     )
 
 
+def compare_models(records: DataFrame, gazetteer: DataFrame, old: Model, new: Model, key: str) -> DataFrame:
+    """The unlinked records that two models would link differently; change_kind is 'gained', 'lost' or 'moved'."""
+
+    def links(model: Model, side: str) -> DataFrame:
+        linked = link(unlinked(records).select(key, "complete_address"), gazetteer, model)
+        return linked.selectExpr(key, f"address_id AS {side}_address_id", f"match_confidence AS {side}_confidence")
+
+    kind = "CASE WHEN old_address_id IS NULL THEN 'gained' WHEN new_address_id IS NULL THEN 'lost' ELSE 'moved' END"
+    both = links(old, "old").join(links(new, "new"), key)
+    return both.where("NOT old_address_id <=> new_address_id").withColumn("change_kind", F.expr(kind))
+
+
 def enrich_links(linked: DataFrame, gazetteer: DataFrame, columns: list[str]) -> DataFrame:
     """Add point_count, and the id and ``columns`` of the lowest point with each row's address_id."""
     return lookup_join(linked, points_by(gazetteer, "address_id", columns), ["address_id"]).fillna(0, ["point_count"])

@@ -16,6 +16,7 @@ from doorplate.operators.classifier import count_patterns, fit_classifier
 from doorplate.operators.labels import PAIR, current_verdicts
 from doorplate.operators.linking import unlinked
 from doorplate.operators.parsing import with_pair_profiles, with_profile
+from doorplate.operators.review import compare_models
 from doorplate.operators.rule_learning import MAX_PAIR_SHARE, RuleCost, agreement, covered, greedy_cover, measure_rules
 from doorplate.plans.inputs import FILINGS, Inputs
 from doorplate.session import concurrently, small_frame
@@ -111,6 +112,12 @@ def train_and_link(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_model_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The filings whose link would change if a trained model replaced the stock one, to review before it does."""
+    inputs = Inputs(spark, data_dir)
+    return compare_models(inputs.filings, inputs.gazetteer, inputs.stock_model, inputs.train(), "filing_id")
+
+
 def retrain_residual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the filings with the stock model, then the rest with a trained one; link_round 0 is an earlier link."""
     inputs = Inputs(spark, data_dir)

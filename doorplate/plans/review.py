@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from doorplate.model import STOCK_CLASSIFIER, Model
 from doorplate.operators import ranges, review
 from doorplate.operators.classifier import fit_flag_classifier
+from doorplate.operators.interpolation import interpolate_numbers
 from doorplate.operators.irregular import resolve_irregular
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.labels import current_verdicts
@@ -81,6 +82,12 @@ def expand_number_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranges.expand_number_ranges(inputs.filings, inputs.gazetteer, inputs.vocabulary, "filing_id")
 
 
+def interpolate_house_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates for the filings left unlinked whose house number lies between two points on their street."""
+    inputs = Inputs(spark, data_dir)
+    return interpolate_numbers(unlinked(inputs.linked_filings()), inputs.gazetteer, inputs.vocabulary, "filing_id")
+
+
 def match_irregular_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most plausible point for each filing that names a corner, post box, fractional number or bare street.
 

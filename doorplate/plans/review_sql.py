@@ -1,6 +1,6 @@
 """The results of the queries in ``review``, in DuckDB SQL."""
 
-from doorplate.plans.inputs_sql import ADDRESSES, LINKS, compared, normalized
+from doorplate.plans.inputs_sql import ADDRESSES, LINKS, compared, in_degrees, normalized
 
 TOP_N_MATCHES = f"""
 WITH {LINKS}
@@ -107,3 +107,25 @@ SELECT filing_id, id AS point_id, f.number AS range_start, range_end, p.number A
 FROM spans f JOIN point_parts p ON f.street = p.street AND f.direction IS NOT DISTINCT FROM p.direction
 WHERE p.number BETWEEN f.number AND range_end AND p.number % 2 = f.number % 2
     AND (f.street_type != p.street_type) IS NOT TRUE"""
+
+INTERPOLATE_HOUSE_NUMBERS = f"""
+WITH {LINKS},
+neighbours AS (
+    SELECT filing_id, p.number - f.number AS gap, p.zip, id, x_coordinate AS x, y_coordinate AS y
+    FROM linked f JOIN point_parts p USING (street) JOIN gazetteer USING (id)
+    WHERE link_state = 'unlinked' AND f.number // 100 = p.number // 100 AND f.number % 2 = p.number % 2
+        AND (f.direction, f.street_type) IS NOT DISTINCT FROM (p.direction, p.street_type)
+        AND (f.zip IS NULL OR f.zip = p.zip) AND x BETWEEN 0 AND 3000000 AND y BETWEEN 0 AND 3000000
+),
+nearest AS (
+    SELECT filing_id, first(n ORDER BY gap DESC, id) FILTER (gap <= 0) AS a,
+        first(n ORDER BY gap, id) FILTER (gap >= 0) AS b
+    FROM neighbours n GROUP BY filing_id HAVING count(DISTINCT coalesce(zip, '')) = 1
+),
+placed AS (
+    SELECT filing_id, a.id AS lower_id, b.id AS upper_id,
+        (a.x * b.gap - b.x * a.gap) / (b.gap - a.gap) AS x, (a.y * b.gap - b.y * a.gap) / (b.gap - a.gap) AS y
+    FROM nearest WHERE a.gap < 0 AND b.gap > 0
+)
+SELECT filing_id, lower_id, upper_id, x AS x_coordinate, y AS y_coordinate, lon AS longitude, lat AS latitude
+FROM ({in_degrees("placed")})"""

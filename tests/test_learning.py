@@ -13,7 +13,7 @@ from doorplate.operators.parsing import with_pair_profiles
 from doorplate.plans import geocoding, learning, learning_sql
 from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES, LINKS, VERDICTS, compared, normalized, parsed
-from tests.helpers import assert_same_rows, records, run_sql, tuples
+from tests.helpers import assert_same_rows, assert_same_table, records, run_sql, tuples
 
 QUERIES = [
     learning.train_model,
@@ -23,6 +23,7 @@ QUERIES = [
     learning.active_learning_rounds,
     geocoding.learn_address_parser,
     learning.train_and_link,
+    learning.compare_model_links,
     learning.relink_until_stable,
 ]
 SAME_ADDRESS = " AND ".join(f"m.{part} = p.{part}" for part in ("number", "direction", "street", "street_type"))
@@ -99,6 +100,18 @@ def test_learned_links(result_of, data_dir, query):
     assert found["broken_rows"] == 0
 
 
+def test_comparing_models_lists_exactly_the_differing_links(result_of, data_dir):
+    sql = f"""
+        WITH {LINKS}
+        SELECT filing_id, a.address_id AS old_address_id, b.address_id AS new_address_id,
+            CASE WHEN a.address_id IS NULL THEN 'gained' WHEN b.address_id IS NULL THEN 'lost'
+                 ELSE 'moved' END AS change_kind
+        FROM linked a JOIN learned b USING (filing_id) WHERE a.address_id IS DISTINCT FROM b.address_id"""
+    expected = run_sql(data_dir, sql, learned=result_of(learning.train_and_link, data_dir))
+    assert expected.num_rows > 0
+    assert_same_table(result_of(learning.compare_model_links, data_dir).select(expected.column_names), expected)
+
+
 def test_retraining_adds_links_and_changes_none(result_of, data_dir):
     sql = f"""
         WITH {LINKS}
