@@ -10,6 +10,7 @@ import uuid
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from doorplate.model import Model, load_model
 from doorplate.operators.blocking import apply_block_changes, block_changes, block_table
@@ -64,6 +65,11 @@ def read_blocks(store: Store, table: str, model: Model) -> DataFrame:
     return store.read(blocks_name(table))
 
 
+def find_block(store: Store, table: str, block_key: str) -> DataFrame:
+    """The rows of one block, as when looking into a heavy key; the search skips files that lack it."""
+    return read_blocks(store, table, load_model(store)).where(F.col("block_key") == block_key)
+
+
 def has_current_blocks(store: Store, table: str) -> bool:
     try:
         read_blocks(store, table, load_model(store))

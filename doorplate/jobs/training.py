@@ -132,7 +132,7 @@ def learn_actively(
     """Uncertainty sampling (Sarawagi and Bhamidipaty, 2002), starting from the stock model.
 
     Each labelling round offers the pairs of ``pool`` that the last model doubts most. ``ask`` returns those it can
-    judge, with is_match; they are saved, and so is the model trained on all answers. The result has one row per
+    answer, with is_match; they are saved, and so is the model trained on all answers. The result has one row per
     round, with the accuracy and blocking coverage on the labels in ``held_out``. Finished rounds are not repeated.
     """
     costs, tests = concurrently(

@@ -48,13 +48,14 @@ def read_upload_folder(spark: SparkSession, folder: str, job_ids: Iterable[int])
     """``files.read_files`` for <folder>/<job_id>/*.csv of the given jobs, with the job_id."""
 
     def files_of(job_id: int) -> DataFrame:
-        return read_files(spark, f"{folder}/{job_id}", ".csv").select("file_id", F.lit(job_id), "uri", "payload")
+        files = read_files(spark, f"{folder}/{job_id}", ".csv")
+        return files.select("file_id", F.lit(job_id), "uri", "payload", "too_large")
 
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"{folder} does not exist")
     present = set(filesystem.list_names(spark, folder))
     per_job = for_each(spark, files_of, [job_id for job_id in job_ids if str(job_id) in present])
-    no_files = small_frame(spark, [], "file_id bigint, job_id bigint, uri string, payload binary")
+    no_files = small_frame(spark, [], "file_id bigint, job_id bigint, uri string, payload binary, too_large boolean")
     return reduce(DataFrame.union, per_job, no_files)
 
 

@@ -3,6 +3,9 @@
 Matching never pairs rows with rows. The messy side is reduced to its distinct profiles, and the gazetteer to
 the rows that could still win (``shortlist``). So an address that fills a third of either table costs no more
 comparisons than any other, and the answer is the same as from comparing every admitted pair.
+
+A *reach* is the start of a zip, and says which addresses a gazetteer row is offered to: '' to all, '606' to those in
+that area, '60601' to those in that zip.
 """
 
 from __future__ import annotations
@@ -19,10 +22,14 @@ from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.storage.scratch import is_small, materialize, reuse
 
+# The confidence that a link and a geocoding match must exceed, and how many matches an address gets.
 LINK_THRESHOLD = 0.8
 GEOCODE_THRESHOLD = 0.75
 MATCHES_PER_ADDRESS = 5
+
 CROWDED_BLOCK = 100
+# The one spelling of all rows in a block that is not crowded. No street contains a space.
+_ANY_SPELLING = " "
 
 
 def reaches(model: Model, profile: str = "profile") -> list[Column]:
@@ -86,12 +93,12 @@ def _pairs_within_one_edit(probes: DataFrame, shortlisted: DataFrame, model: Mod
         return scored_pairs(probes, shortlisted, model, also_equal)
 
     def spelled(rows: DataFrame) -> DataFrame:
-        spellings = F.when(F.isnull("count"), F.lit([" "])).otherwise(near_spellings("profile.street"))
+        spellings = F.when(F.isnull("count"), F.lit([_ANY_SPELLING])).otherwise(near_spellings("profile.street"))
         return reuse(lookup_join(rows, crowded, block)).withColumn("spelling", F.explode(spellings)).drop("count")
 
     pairs = scored_pairs(spelled(probes), spelled(shortlisted), model, [*also_equal, "spelling"])
     first_shared = F.array_min(F.array_intersect(near_spellings("profile.street"), near_spellings("canonical.street")))
-    return pairs.where((F.col("spelling") == " ") | (F.col("spelling") == first_shared)).drop("spelling")
+    return pairs.where((F.col("spelling") == _ANY_SPELLING) | (F.col("spelling") == first_shared)).drop("spelling")
 
 
 class Matcher:

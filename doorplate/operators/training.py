@@ -24,7 +24,10 @@ SUSPECT_BELOW, SUSPECT_ABOVE = 0.2, 0.8
 
 
 def label_patterns(labels: DataFrame, vocabulary: Vocabulary) -> list[Row]:
-    """All that training needs to know of the labels. A pattern is some twenty flags, so they are few."""
+    """All that training needs to know of the labels: their counts by feature flags and agreeing parts.
+
+    The flags depend on each other, so there are at most a few thousand patterns however many labels there are.
+    """
     return count_patterns(with_pair_profiles(labels, vocabulary), FLAG_FEATURES, agreement()).collect()
 
 

@@ -71,7 +71,7 @@ def parse_files(jobs: DataFrame, files: DataFrame, encoding: str = "UTF-8") -> D
     if "uri" not in files.columns:
         return materialize(split_records(delimited.select(*file, "payload")), partition_by=["job_id"])
     parsed = split_records(delimited.select(*file, F.decode("payload", encoding).alias("payload")))
-    large = delimited.where("payload IS NULL").select(*file, "uri")
+    large = delimited.where("too_large").select(*file, "uri")
     if paths := [path_of(row.uri) for row in collect_bounded(large, MAX_LARGE_FILES, "large files")]:
         lines = read_lines(files.sparkSession, paths, encoding).join(F.broadcast(large), "uri")
         parsed = parsed.unionByName(split_line_records(lines.drop("uri")))

@@ -14,7 +14,7 @@ from doorplate.jobs.tables import GAZETTEER, blocks_name, read_blocks, update_bl
 from doorplate.model import load_model
 from doorplate.operators import gazetteer as operators
 from doorplate.operators.blocking import with_key_sets
-from doorplate.plans.inputs import Inputs
+from doorplate.plans.inputs import ALL_COLUMNS, Inputs
 from doorplate.session import concurrently
 from doorplate.sources.archives import list_members, unpack_records
 from doorplate.sources.dbase import POSITION, compare_headers
@@ -71,7 +71,7 @@ def build_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered archives into the gazetteer of the address points, and show what became of each row."""
     inputs = Inputs(spark, data_dir)
-    merged = refreshed(inputs, lambda: inputs.save(GAZETTEER))
+    merged = refreshed(inputs, lambda: inputs.save(GAZETTEER, ALL_COLUMNS))
     return merged.select("id", *operators.WATCHED_COLUMNS, "change_kind", "old_address")
 
 
@@ -83,7 +83,7 @@ def block_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_block_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored block table after a refresh, and list the keys that were inserted and deleted."""
     inputs = Inputs(spark, data_dir)
-    refreshed(inputs, lambda: inputs.stock_store(GAZETTEER))
+    refreshed(inputs, lambda: inputs.stock_store(GAZETTEER, columns=ALL_COLUMNS))
     changes = update_blocks(inputs.store, GAZETTEER)
     return changes.where("change_kind != 'update'").select("block_key", "id", "change_kind")
 
@@ -92,7 +92,7 @@ def prepare_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery, train a model and block the gazetteer; show each point's learned block keys."""
     inputs = Inputs(spark, data_dir)
     store = inputs.store
-    _, inbox = concurrently(spark, lambda: inputs.save(GAZETTEER), lambda: _point_inbox(inputs))
+    _, inbox = concurrently(spark, lambda: inputs.save(GAZETTEER, ALL_COLUMNS), lambda: _point_inbox(inputs))
     labels = workflows.TrainingInput(inputs.vocabulary, inputs.table("labelled_pairs"), inputs.table("label_files"))
     workflows.prepare_gazetteer(store, load=inbox, train=labels, messy=inputs.filings, block=True)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from doorplate.model import Model, Vocabulary, read_vocabulary, save_model
 from doorplate.operators.footprints import curate_attributes, with_geometry
 from doorplate.operators.gazetteer import curate_points
 from doorplate.operators.linking import link
-from doorplate.session import for_each
+from doorplate.session import concurrently, for_each
 from doorplate.sources.files import deliver_files
 from doorplate.sources.schemas import FILING_ADDRESS_FIELDS, TABLE_SCHEMAS
 from doorplate.storage.scratch import reuse, scratch_folder, spread
@@ -24,6 +25,12 @@ from doorplate.storage.store import Store
 from doorplate.streaming.running import stream_files
 
 FILINGS = "filings"
+ALL_COLUMNS = ("*",)
+# Filings are written back whole; of the gazetteer, linking and geocoding need only these columns.
+STORED_COLUMNS = {
+    FILINGS: ALL_COLUMNS,
+    GAZETTEER: ("id", "address_id", "complete_address", "pin", "longitude", "latitude"),
+}
 
 
 class Inputs:
@@ -91,22 +98,19 @@ class Inputs:
         labels = self.table("labelled_pairs"), self.table("label_files")
         return train(self.store, self.vocabulary, self.filings, self.gazetteer, *labels)
 
-    def save(self, table: str) -> DataFrame:
-        """Put the gazetteer or the filings into the store."""
+    def save(self, table: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """Put the gazetteer or the filings into the store, by default with their ``STORED_COLUMNS``."""
+        columns = columns or STORED_COLUMNS[table]
         if table == GAZETTEER:
-            return store_gazetteer(self.store, curate_points(self.table("address_points")))
-        filings = with_filing_address(self.table(FILINGS))
+            return store_gazetteer(self.store, curate_points(self.table("address_points")).select(*columns))
+        filings = with_filing_address(self.table(FILINGS)).select(*columns)
         return store_messy_table(self.store, FILINGS, filings, "filing_id", provenance=True)
 
-    def stock_store(self, *tables: str) -> Store:
+    def stock_store(self, *tables: str, columns: Sequence[str] | None = None) -> Store:
         """The store, with the stock model saved and ``tables`` saved and blocked by it."""
-        save_model(self.store, self.stock_model)
-
-        def prepare(table: str) -> None:
-            self.save(table)
-            build_blocks(self.store, table)
-
-        for_each(self.spark, prepare, tables)
+        saves = (partial(self.save, table, columns) for table in tables)
+        concurrently(self.spark, lambda: save_model(self.store, self.stock_model), *saves)
+        for_each(self.spark, partial(build_blocks, self.store), tables)
         return self.store
 
 

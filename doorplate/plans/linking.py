@@ -14,20 +14,20 @@ from doorplate.operators.matching import LINK_THRESHOLD, MATCHES_PER_ADDRESS, Ma
 from doorplate.operators.parsing import with_profile
 from doorplate.operators.sketches import heavy_parts
 from doorplate.plans.gazetteer import refreshed
-from doorplate.plans.inputs import FILINGS, Inputs
+from doorplate.plans.inputs import ALL_COLUMNS, FILINGS, Inputs
 from doorplate.sources.exports import export_matches
 from doorplate.storage.scratch import reuse
 
 
 def block_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings' stored block keys under the stock model."""
-    blocks = Inputs(spark, data_dir).stock_store(FILINGS).read(blocks_name(FILINGS))
-    return blocks.selectExpr("block_key", "id AS filing_id")
+    store = Inputs(spark, data_dir).stock_store(FILINGS, columns=["filing_id", "complete_address"])
+    return store.read(blocks_name(FILINGS)).selectExpr("block_key", "id AS filing_id")
 
 
 def block_key_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list of a link run: each unlinked filing that has block keys, with its text and those keys."""
-    store = Inputs(spark, data_dir).stock_store(FILINGS)
+    store = Inputs(spark, data_dir).stock_store(FILINGS, columns=["filing_id", "complete_address", "address_id"])
     waiting = unlinked(store.read(FILINGS)).select("filing_id", "complete_address")
     return blocking.with_key_sets(waiting, store.read(blocks_name(FILINGS)), "filing_id").where("size(block_keys) > 0")
 
@@ -85,9 +85,11 @@ def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relink_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the filings, merge the delivered archives into the gazetteer and link again; list the links gained."""
     inputs = Inputs(spark, data_dir)
-    gazetteer = refreshed(
-        inputs, lambda: link_stored_table(inputs.stock_store(GAZETTEER, FILINGS), FILINGS, link_round=1)
-    )
+
+    def link_first() -> None:
+        link_stored_table(inputs.stock_store(GAZETTEER, FILINGS, columns=ALL_COLUMNS), FILINGS, link_round=1)
+
+    gazetteer = refreshed(inputs, link_first)
     update_blocks(inputs.store, GAZETTEER)
     gained = link_stored_table(inputs.store, FILINGS, link_round=2).where("link_round = 2")
     columns = ["filing_id", "canonical_id", "address_id", "match_confidence"]

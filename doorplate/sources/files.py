@@ -30,27 +30,32 @@ _ID_MARK = "--"
 
 
 def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool = False) -> DataFrame:
-    """(file_id, uri, file_name, modified_at, payload) for a file, or for those of a folder that end in ``suffix``.
+    """(file_id, uri, file_name, modified_at, payload, too_large) for a file, or a folder's that end in ``suffix``.
 
     If all are named like '17--north.zip', that number is the id. Otherwise they are numbered from the oldest.
-    Unless ``always_whole``, a file too large for a row has a null payload and must be read from its uri.
+    Unless ``always_whole``, a file that is too_large for a row has no payload and must be read from its uri.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"{path} does not exist")
-    found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}")
-    about = [
+    found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_name",
         "convert_timezone('UTC', modificationTime) AS modified_at",
-    ]
-    listing, files = found.selectExpr(*about), found.selectExpr(*about, "content AS payload")
-    if not always_whole:
-        fits = F.col("length") <= MAX_PAYLOAD_BYTES
-        files = files.where(fits).unionByName(listing.where(~fits), allowMissingColumns=True)
+        "content AS payload",
+        "false AS too_large",
+        "length",
+    )
+    too_large = F.col("length") > MAX_PAYLOAD_BYTES
     stated_id = F.regexp_extract("file_name", rf"\A(-?[0-9]+){_ID_MARK}", 1).try_cast("bigint")
-    if listing.where(stated_id.isNull()).isEmpty():
+    some_too_large, some_without_id = found.agg(F.bool_or(too_large), F.bool_or(stated_id.isNull())).first()
+    if some_too_large and not always_whole:
+        unread = found.where(too_large).withColumns({"payload": F.lit(None), "too_large": F.lit(True)})
+        found = found.where(~too_large).unionByName(unread)
+    files = found.drop("length")
+    if not some_without_id:
         return files.select(stated_id.alias("file_id"), "*")
-    ids = materialize(number_rows(listing, ["modified_at", "uri"], "file_id").select("file_id", "uri"))
+    age = ["modified_at", "uri"]
+    ids = materialize(number_rows(files.select(*age), age, "file_id").drop("modified_at"))
     return files.join(ids, "uri").select("file_id", *files.columns)
 
 

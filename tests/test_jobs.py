@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorplate import cli
+from doorplate.functions.geometry import BOX
 from doorplate.jobs import labels, training
-from doorplate.jobs.footprints import FOOTPRINTS, link_footprints, store_footprints
-from doorplate.jobs.gazetteer import store_gazetteer
+from doorplate.jobs.footprints import FOOTPRINTS, find_footprints, link_footprints, store_footprints
+from doorplate.jobs.gazetteer import find_points, store_gazetteer
 from doorplate.jobs.linking import link_stored_table
-from doorplate.jobs.tables import GAZETTEER, StaleBlocksError, blocks_name, store_table, update_blocks
+from doorplate.jobs.tables import GAZETTEER, StaleBlocksError, blocks_name, find_block, store_table, update_blocks
 from doorplate.jobs.workflows import MISSING_TABLES
 from doorplate.model import Model, Rule, load_model, save_model
 from doorplate.operators.blocking import block_table
@@ -102,6 +103,25 @@ def test_link_counts_are_right_for_a_table_that_is_stored_sorted(spark, small_da
     assert counted == [(report["newly_linked"], report["still_unlinked"])]
 
 
+def rows_scanned(search):
+    """How many rows the Parquet reader hands on when the search runs."""
+    assert search.collect()
+    return search._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def test_searches_skip_most_of_a_stored_table(spark, data_dir, configure):
+    configure("spark.sql.files.maxRecordsPerFile", "200")
+    inputs = Inputs(spark, data_dir)
+    store = inputs.stock_store(GAZETTEER)
+    point = store.read(GAZETTEER).dropna().orderBy(F.desc("id")).first()
+    [block_key] = store.read(blocks_name(GAZETTEER)).agg(F.max("block_key")).first()
+    box = store_footprints(store, inputs.table("building_shapes")).select(*(f"geom.{edge}" for edge in BOX)).first()
+    assert rows_scanned(find_points(store, pin=point.pin)) <= 400
+    assert rows_scanned(find_points(store, address_id=point.address_id)) <= 400
+    assert rows_scanned(find_block(store, GAZETTEER, block_key)) <= 800
+    assert rows_scanned(find_footprints(store, *box)) <= 400
+
+
 def test_relinking_resumes_at_the_unfinished_labelling_round(spark, small_data_dir, monkeypatch):
     inputs = Inputs(spark, small_data_dir)
     inputs.save(GAZETTEER)
