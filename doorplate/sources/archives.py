@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from doorplate.functions.geometry import RINGS_TYPE
-from doorplate.session import ship_with_tasks
+from doorplate.session import ship_with_tasks, shuffle_partitions
 from doorplate.sources.files import task_filesystem
 from doorplate.storage.scratch import materialize
 
@@ -67,7 +67,7 @@ def list_members(archives: DataFrame) -> DataFrame:
         ]
         yield pa.RecordBatch.from_pylist(members, schema)
 
-    return _for_each_archive(archives, describe, _MEMBERS)
+    return materialize(_for_each_archive(archives, describe, _MEMBERS))
 
 
 def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
@@ -94,7 +94,8 @@ def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
             if len(records) < wanted:
                 raise EOFError(f"the table ends after {done + len(records)} of {count} records")
 
-    return _for_each_archive(archives, unpack, _RUNS)
+    runs = _for_each_archive(archives, unpack, _RUNS)
+    return materialize(runs.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "first_record_no"))
 
 
 def archive_problems(unpacked: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def archive_problems(unpacked: DataFrame) -> DataFrame:
 
 
 def _for_each_archive(archives: DataFrame, read, columns: str) -> DataFrame:
-    """The rows that ``read`` yields for each archive, written once, as callers take both results and problems."""
+    """The rows that ``read`` yields for each archive, or one with its problem."""
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
 
@@ -122,7 +123,7 @@ def _for_each_archive(archives: DataFrame, read, columns: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist([{**row, "problem": str(error) or repr(error)}], schema)
 
     location = "uri" if "uri" in archives.columns else "STRING(NULL)"
-    return materialize(archives.selectExpr("archive_id", "payload", location).mapInArrow(task, fields))
+    return archives.selectExpr("archive_id", "payload", location).mapInArrow(task, fields)
 
 
 def _open_file(uri: str) -> BinaryIO:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from doorplate.storage.scratch import materialize
 
+RECORDS_PER_PIECE = 2_000
 LINES_PER_STRETCH = 10_000
 
 # <d> stands for the delimiter. A quote is special only at the start of a field, and a carriage return only
@@ -31,7 +32,13 @@ def split_records(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name not in ("payload", "field_delimiter")]
     whole = _with_records(files.where("length(field_delimiter) = 1"))
-    return _split_cells(whole.selectExpr("*", "0L AS _first_no", "get(_records, 0) AS _header"), carried)
+    # Only finding the records is left to one task per file; a long file's cells are split by many.
+    pieces = whole.selectExpr("*", "get(_records, 0) AS _header").selectExpr(
+        "* EXCEPT (_records)",
+        f"""inline(transform(sequence(0, size(_records), {RECORDS_PER_PIECE}), first ->
+            struct(BIGINT(first), slice(_records, first + 1, {RECORDS_PER_PIECE})))) AS (_first_no, _records)""",
+    )
+    return _split_cells(pieces.repartition(*carried, "_first_no"), carried)
 
 
 def split_line_records(lines: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def label_entries(files: DataFrame) -> DataFrame:
     entries = lists.selectExpr("*", "posexplode_outer(entries) AS (position, entry)")
     addresses = F.from_json("entry", _ENTRY)["__value__"]["complete_address"]
     texts = F.transform(addresses, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
-    sides = entries.where("position IS NOT NULL OR unreadable AND is_match").withColumn("texts", computed_once(texts))
+    entries = entries.where("position IS NOT NULL OR unreadable AND is_match")
+    sides = entries.repartition(*carried, "position").withColumn("texts", computed_once(texts))
     return sides.selectExpr(
         *carried,
         "IF(unreadable, NULL, is_match) AS is_match",

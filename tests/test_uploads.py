@@ -51,7 +51,8 @@ def linked_records(any_data_dir, jobs_and_files, tmp_path):
     ]
 
 
-def test_random_text_splits_as_it_does_character_by_character(spark):
+def test_random_text_splits_as_it_does_character_by_character(spark, monkeypatch):
+    monkeypatch.setattr("doorplate.sources.csv_files.RECORDS_PER_PIECE", 2)
     chance = random.Random(3)
     texts = ["".join(chance.choices('ab"",,\n\n\r\\ é', k=chance.randrange(30))) for _ in range(1500)]
     texts.append('h\n"' + 'x""' * 50_000 + '",' + "y," * 20_000)
