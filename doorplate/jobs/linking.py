@@ -14,6 +14,7 @@ from doorplate.model import load_model
 from doorplate.operators.linking import accepted_matches, apply_matches, best_matches, with_link_columns
 from doorplate.operators.matching import LINK_THRESHOLD, MATCHES_PER_ADDRESS, Matcher
 from doorplate.sources.exports import export_matches
+from doorplate.storage.scratch import scratch_scope
 from doorplate.storage.store import PLAIN, Layout, Store
 
 log = logging.getLogger(__name__)
@@ -50,22 +51,35 @@ def link_stored_table(
     """
     model, about = load_model(store), store.properties(table)
     records, key = with_link_columns(store.read(table)), about["key"]
-    matcher = Matcher(read_blocks(store, GAZETTEER, model), model, MATCHES_PER_ADDRESS, threshold)
-    accepted = accepted_matches(records, read_blocks(store, table, model), matcher, key)
-    best = best_matches(export_matches(store, f"matches/{table}", accepted), store.read(GAZETTEER))
-    linked = apply_matches(records, best.dropna(subset=["address_id"]) if ignore_points_without_id else best, key)
-
-    provenance = {
-        "canonical_id": F.col("_match.canonical_id"),
-        "link_round": F.when(F.isnotnull("_match.address_id"), F.lit(link_round).cast("int")),
-    }
+    with scratch_scope(store.spark):
+        matcher = Matcher(read_blocks(store, GAZETTEER, model), model, MATCHES_PER_ADDRESS, threshold)
+        accepted = accepted_matches(records, read_blocks(store, table, model), matcher, key)
+        best = best_matches(export_matches(store, f"matches/{table}", accepted), store.read(GAZETTEER))
+        linked = apply_matches(records, best.dropna(subset=["address_id"]) if ignore_points_without_id else best, key)
+        if about.get("provenance"):
+            linked = _with_provenance(linked, link_round)
+        return _write_back(store, table, linked, layout, link_round, {**about, **properties})
+
+
+def _with_provenance(linked: DataFrame, link_round: int | None) -> DataFrame:
+    this_round = F.when(F.isnotnull("_match.address_id"), F.lit(link_round).cast("int"))
+    return linked.withColumns(
+        {
+            "canonical_id": F.coalesce("_match.canonical_id", "canonical_id"),
+            "link_round": F.coalesce(this_round, "link_round"),
+        }
+    )
+
+
+def _write_back(
+    store: Store, table: str, linked: DataFrame, layout: Layout, link_round: int | None, properties: dict[str, Any]
+) -> DataFrame:
+    """Replace the table, counting the links on the way, so that the counts are published with the rows."""
     # Sorting runs the steps before it twice, so it must come before the counting.
     if layout.order_by:
         linked, layout = linked.orderBy(*layout.order_by), replace(layout, order_by=())
     counts = Observation()
-    linked = linked.withColumns(
-        {name: F.coalesce(value, name) for name, value in provenance.items() if about.get("provenance")}
-    ).observe(
+    counted = linked.observe(
         counts,
         F.expr("count(_match) AS saved"),
         F.expr("count(_match.address_id) AS newly_linked"),
@@ -75,6 +89,6 @@ def link_stored_table(
     def report(_: DataFrame) -> dict[str, Any]:
         log.info("linked %s: %s", table, counts.get)
         this_round = {} if link_round is None else {str(link_round): counts.get["still_unlinked"]}
-        return {**counts.get, "unlinked_by_round": {**about.get("unlinked_by_round", {}), **this_round}}
+        return {**counts.get, "unlinked_by_round": {**properties.get("unlinked_by_round", {}), **this_round}}
 
-    return store.replace(table, linked.drop("_match"), layout, inspect=report, **{**about, **properties})
+    return store.replace(table, counted.drop("_match"), layout, inspect=report, **properties)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,12 +12,12 @@ from doorplate.jobs.labels import LABELS, merge_labels
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, build_all_blocks
 from doorplate.model import Model, Rule, Vocabulary, load_model, save_model
-from doorplate.operators.classifier import pattern_log_odds
+from doorplate.operators.classifier import label_count, pattern_log_odds
 from doorplate.operators.labels import PAIR, current_verdicts
 from doorplate.operators.linking import unlinked
 from doorplate.operators.ordering import first_rows
 from doorplate.operators.parsing import with_profile
-from doorplate.operators.rule_learning import RuleCost, admits, measure_rules
+from doorplate.operators.rule_learning import RuleCost, measure_rules, recall
 from doorplate.operators.sampling import PAIR_SAMPLE_SIZE, QUEUE_LENGTH, label_queue, sample_pairs
 from doorplate.operators.training import label_patterns, learn_model, score_labels
 from doorplate.session import collect_bounded, concurrently, small_frame
@@ -62,9 +62,8 @@ def write_pair_sample(
 ) -> DataFrame:
     """Replace the sample of plausible pairs for people to label. It needs no model, and no key on ``messy``."""
     texts = messy.select("complete_address").distinct()
-    return store.replace(
-        PAIR_SAMPLE, sample_pairs(texts, gazetteer, vocabulary, "complete_address", size).drop("messy_id")
-    )
+    sample = sample_pairs(texts, gazetteer, vocabulary, "complete_address", size)
+    return store.replace(PAIR_SAMPLE, sample.drop("messy_id"))
 
 
 def write_label_queue(store: Store, records: DataFrame, gazetteer: DataFrame, labels: DataFrame) -> DataFrame:
@@ -162,16 +161,12 @@ def _rule_costs(messy: DataFrame, gazetteer: DataFrame, vocabulary: Vocabulary)
 
 
 def _round_summary(model: Model, trained_on: list[Row], tests: list[Row]) -> dict:
-    def total(patterns: Iterable[Row]) -> int:
-        return sum(pattern["count"] for pattern in patterns)
-
     matches = [pattern for pattern in tests if pattern.is_match]
-    right = total(p for p in tests if (pattern_log_odds(model.classifier, p) > 0) == p.is_match)
-    admitted = total(p for p in matches if any(admits(rule, p) for rule in model.rules))
+    right = label_count(p for p in tests if (pattern_log_odds(model.classifier, p) > 0) == p.is_match)
     return {
-        "label_count": total(trained_on),
-        "match_count": total(pattern for pattern in trained_on if pattern.is_match),
+        "label_count": label_count(trained_on),
+        "match_count": label_count(pattern for pattern in trained_on if pattern.is_match),
         "rules": ", ".join(rule.name for rule in model.rules),
-        "held_out_accuracy": right / total(tests) if tests else None,
-        "held_out_coverage": admitted / total(matches) if matches else None,
+        "held_out_accuracy": right / label_count(tests) if tests else None,
+        "held_out_coverage": recall(model.rules, matches) if matches else None,
     }

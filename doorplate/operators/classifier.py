@@ -6,7 +6,7 @@ counts them in one pass, and the counts are all that the fit needs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row
@@ -25,6 +25,10 @@ def count_patterns(pairs: DataFrame, features: Sequence[str], *also_by: Column |
     return pairs.groupBy(*feature_columns("messy", "canonical", features), "is_match", *also_by).count()
 
 
+def label_count(patterns: Iterable[Row]) -> int:
+    return sum(pattern["count"] for pattern in patterns)
+
+
 def fit_classifier(
     patterns: DataFrame, features: Sequence[str], penalty: float = PENALTY, max_patterns: int = MAX_PATTERNS
 ) -> Classifier | None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.comparison import PARTS, part_columns
 from doorplate.model import Rule
+from doorplate.operators.classifier import label_count
 
 MAX_PAIR_SHARE = 0.1
 TARGET_RECALL = 0.99
@@ -51,7 +52,12 @@ def admits(rule: Rule, pattern: Row) -> bool:
 
 def covered(rule: Rule, patterns: Iterable[Row]) -> int:
     """How many labels the rule admits, given their counts by ``agreement``."""
-    return sum(pattern["count"] for pattern in patterns if admits(rule, pattern))
+    return label_count(pattern for pattern in patterns if admits(rule, pattern))
+
+
+def recall(rules: Sequence[Rule], matches: Sequence[Row]) -> float:
+    """The share of the matches that one of the rules admits."""
+    return label_count(p for p in matches if any(admits(rule, p) for rule in rules)) / label_count(matches)
 
 
 def measure_rules(messy_profiles: DataFrame, gazetteer_profiles: DataFrame) -> dict[Rule, RuleCost]:
@@ -83,14 +89,14 @@ def measure_rules(messy_profiles: DataFrame, gazetteer_profiles: DataFrame) -> d
 
 
 def greedy_cover(
-    matches: Sequence[Row], prices: Mapping[Rule, int], recall: float = TARGET_RECALL, chosen: Sequence[Rule] = ()
+    matches: Sequence[Row], prices: Mapping[Rule, int], target: float = TARGET_RECALL, chosen: Sequence[Rule] = ()
 ) -> list[Step]:
-    """Add to ``chosen`` the rule with most new matches for its price, until ``recall`` is reached or none adds any."""
-    total = sum(pattern["count"] for pattern in matches)
+    """Add to ``chosen`` the rule with most new matches for its price, until the recall is ``target`` or stalls."""
+    total = label_count(matches)
     left = [pattern for pattern in matches if not any(admits(rule, pattern) for rule in chosen)]
-    done = total - sum(pattern["count"] for pattern in left)
+    done = total - label_count(left)
     steps = []
-    while left and prices and done / total < recall:
+    while left and prices and done / total < target:
         gains = {rule: covered(rule, left) for rule in prices}
         best = min(prices, key=lambda rule: (-Fraction(gains[rule], prices[rule] + 1), rule.name))
         if not gains[best]:

@@ -11,7 +11,14 @@ from doorplate.functions.comparison import FLAG_FEATURES, logistic
 from doorplate.model import STOCK_CLASSIFIER, STOCK_RULES, Classifier, Model, Rule, Vocabulary
 from doorplate.operators.classifier import count_patterns, fit_flag_classifier, pattern_log_odds
 from doorplate.operators.parsing import with_pair_profiles
-from doorplate.operators.rule_learning import MAX_PAIR_SHARE, RuleCost, agreement, greedy_cover, without_redundant
+from doorplate.operators.rule_learning import (
+    MAX_PAIR_SHARE,
+    RuleCost,
+    agreement,
+    greedy_cover,
+    recall,
+    without_redundant,
+)
 from doorplate.session import small_frame
 from doorplate.storage.scratch import reuse
 
@@ -32,12 +39,21 @@ def label_patterns(labels: DataFrame, vocabulary: Vocabulary) -> list[Row]:
 
 
 def learn_model(patterns: Sequence[Row], costs: Mapping[Rule, RuleCost], vocabulary: Vocabulary) -> Model | None:
-    """A classifier and blocking rules for ``label_patterns``; None if the labels lack a verdict."""
+    """A classifier and blocking rules for ``label_patterns``; None if the labels lack a verdict.
+
+    If one address fills much of both tables, every useful rule admits too many pairs to be chosen. Rather than lose
+    matches, the model then keeps the stock rules.
+    """
     classifier = fit_flag_classifier(patterns)
-    return classifier and Model(vocabulary, _learn_rules(patterns, costs, classifier) or STOCK_RULES, classifier)
+    if classifier is None:
+        return None
+    matches = [pattern for pattern in patterns if pattern.is_match]
+    rules = _learn_rules(matches, costs, classifier)
+    good_enough = rules and recall(rules, matches) >= min(REQUIRED_RECALL, recall(STOCK_RULES, matches))
+    return Model(vocabulary, rules if good_enough else STOCK_RULES, classifier)
 
 
-def _learn_rules(patterns: Sequence[Row], costs: Mapping[Rule, RuleCost], classifier: Classifier) -> tuple[Rule, ...]:
+def _learn_rules(matches: Sequence[Row], costs: Mapping[Rule, RuleCost], classifier: Classifier) -> tuple[Rule, ...]:
     """First cover most matches at any price. Then go after the rest, but only cheaply.
 
     The last few percent of matches are mostly wrong labels, and covering those takes rules that admit nearly
@@ -49,7 +65,6 @@ def _learn_rules(patterns: Sequence[Row], costs: Mapping[Rule, RuleCost], classi
         for rule, cost in costs.items()
         if cost.pair_share <= MAX_PAIR_SHARE and cost.largest_block_share <= MAX_BLOCK_SHARE
     }
-    matches = [pattern for pattern in patterns if pattern.is_match]
     rules = [step.rule for step in greedy_cover(matches, prices, REQUIRED_RECALL)]
     budget = sum(prices[rule] for rule in rules)
     believed = [pattern for pattern in matches if pattern_log_odds(classifier, pattern) > 0]

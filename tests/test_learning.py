@@ -10,6 +10,7 @@ from doorplate.jobs.training import train
 from doorplate.model import Model
 from doorplate.operators.classifier import count_patterns, fit_classifier
 from doorplate.operators.parsing import with_pair_profiles
+from doorplate.operators.training import score_labels
 from doorplate.plans import geocoding, learning, learning_sql
 from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES, LINKS, VERDICTS, compared, normalized, parsed
@@ -78,6 +79,14 @@ def test_trained_model_is_as_accurate_as_the_stock_one(spark, result_of, data_di
     assert all(shares[rule.name] < 0.01 for rule in model.rules)
 
 
+def test_an_address_that_fills_both_tables_does_not_cost_recall(spark, store, small_data_dir):
+    inputs = Inputs(spark, small_data_dir)
+    hot = "IF(hash(complete_address) % 2 = 0, '1 n maple st 60601', complete_address) AS complete_address"
+    messy, points = inputs.filings.selectExpr(hot), inputs.gazetteer.selectExpr(hot)
+    model = train(store, inputs.vocabulary, messy, points, inputs.labelled_pairs)
+    assert np.mean(tuples(score_labels(inputs.labelled_pairs.where("is_match"), model), "covered")) >= 0.9
+
+
 def test_labels_without_a_non_match_give_the_stock_model(spark, store, odd_data_dir):
     inputs = Inputs(spark, odd_data_dir)
     matches = inputs.table("labelled_pairs").where("is_match")
