@@ -15,7 +15,7 @@ from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import build_blocks, store_table
 from doorplate.operators.footprints import DEFAULT_LOCALITY, curate_footprints, street_address
 from doorplate.operators.spatial import INDEX_CELL_SIZE, boxes_of, with_cells
-from doorplate.session import concurrently
+from doorplate.session import concurrently, shuffle_partitions
 from doorplate.sources.dbase import POSITION, shape_records
 from doorplate.sources.schemas import FOOTPRINT_TYPES
 from doorplate.storage.scratch import reuse, spread
@@ -72,7 +72,10 @@ def find_footprints(store: Store, west: float, south: float, east: float, north:
 def index_footprints(store: Store, footprints: DataFrame, cell_size: float = INDEX_CELL_SIZE) -> DataFrame:
     """Replace the table of (cell_x, cell_y, id, box) for the grid cells that each footprint's box touches."""
     key = ("cell_x", "cell_y", "id")
-    cells = with_cells(reuse(boxes_of(footprints)), cell_size).select(*key, *BOX)
+    # Columns of cells are dealt out before they are filled, so one huge footprint does not fall to one task.
+    columns = with_cells(boxes_of(footprints), cell_size, "x")
+    columns = columns.repartition(shuffle_partitions(store.spark), "id", "cell_x")
+    cells = with_cells(columns, cell_size, "y").select(*key, *BOX)
     return store.replace(FOOTPRINT_CELLS, cells, Layout(order_by=key), cell_size=cell_size)
 
 

@@ -32,9 +32,9 @@ def boxes_of(footprints: DataFrame, *columns: Column | str) -> DataFrame:
     return footprints.select("id", *(f"geom.{edge}" for edge in BOX), *columns)
 
 
-def with_cells(boxes: DataFrame, size: Column | float) -> DataFrame:
+def with_cells(boxes: DataFrame, size: Column | float, axes: str = "xy") -> DataFrame:
     """Repeat each box for every cell (cell_x, cell_y) that it touches. A grid line belongs to the higher cell."""
-    for axis in "xy":
+    for axis in axes:
         first, last = (F.floor(F.col(f"{end}_{axis}") / size) for end in ("min", "max"))
         boxes = boxes.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
     return boxes

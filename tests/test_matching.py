@@ -18,9 +18,9 @@ from doorplate.operators.matching import Matcher, contenders, shortlist
 from doorplate.operators.parsing import with_profile
 from doorplate.operators.review import ambiguous_matches
 from doorplate.operators.sampling import label_queue
-from doorplate.plans import geocoding
+from doorplate.plans import geocoding, review
 from doorplate.plans.inputs import Inputs
-from doorplate.plans.inputs_sql import GEOCODES
+from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES
 from doorplate.session import small_frame
 from tests.helpers import assert_same_rows, read_table, records, run_sql, tuples
 from tests.odd_tables import VOCABULARY
@@ -154,3 +154,17 @@ def test_irregular_addresses(spark):
     gazetteer = small_frame(spark, maple + crossing + far_away, columns)
     resolved = resolve_irregular(messy, gazetteer, Model(VOCABULARY), "complete_address")
     assert_same_rows(tuples(resolved.drop("confidence")), [(text, *answer) for text, answer in expected.items()])
+
+
+def test_irregular_filings_are_placed_on_a_street_or_in_a_zip_that_they_name(spark, data_dir):
+    sql = f"""
+        WITH {ADDRESSES}
+        SELECT count(*) = count(DISTINCT filing_id) AS once, count(DISTINCT kind) AS kinds,
+            avg(contains(replace(f.complete_address, ' ', ''), p.street)::INT)
+                FILTER (r.precision IN ('address', 'corner', 'street')) AS on_street,
+            avg((point_id NOT NULL)::INT) FILTER (kind IN ('post_box', 'corner')) AS placed,
+            avg(contains(f.complete_address, p.zip)::INT) FILTER (r.precision = 'locality') AS in_zip
+        FROM result r JOIN filing_texts f USING (filing_id) LEFT JOIN point_parts p ON id = point_id"""
+    [found] = run_sql(data_dir, sql, result=review.match_irregular_addresses(spark, data_dir)).to_pylist()
+    assert found["once"] and found["kinds"] == 4
+    assert min(found["on_street"], found["placed"], found["in_zip"]) >= 0.9
