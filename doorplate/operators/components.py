@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.operators.joins import lookup_join
-from doorplate.storage.scratch import materialize, reuse
+from doorplate.storage.scratch import iterate, reuse
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     Nodes may be of any ordered type. A node without a row is the lowest of its own component.
     """
     ends = edges.select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
-    edges = materialize(ends.where("high != low").distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(reuse(_large_star(edges))))
-    return edges.selectExpr("high AS node", "low AS component")
+    stars = iterate(ends.where("high != low").distinct(), _contract, until=_all_stars)
+    return stars.selectExpr("high AS node", "low AS component")
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(reuse(_large_star(edges)))
 
 
 def _lowest_neighbours(edges: DataFrame, node: str) -> DataFrame:

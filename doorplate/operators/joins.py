@@ -35,6 +35,14 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return _tiled_join(rows, lookup, keys, how, sizes)
 
 
+def counted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """Inner join of ``rows`` to one row per key, whose column ``count`` already tells how many rows have the key."""
+    if is_small(groups):
+        return rows.join(groups, list(keys))
+    sizes = groups.select(_key_hash(keys), F.col(count).alias("left_rows"), F.lit(1).alias("right_rows"))
+    return _tiled_join(rows, groups, keys, "inner", sizes)
+
+
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join where both sides may have many rows per key."""
     if is_small(right) or is_small(left):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -20,12 +20,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """Bytes of a file named the way ``DataFrame.inputFiles`` names it, percent-encoded."""
-    files, location = _resolve(spark, getattr(spark._jvm, "java.net.URI")(uri))
-    return files.getFileStatus(location).getLen()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of a folder's entries; none if it does not exist."""
     files, location = _resolve(spark, folder)
@@ -42,16 +36,26 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return files.makeQualified(location).toString()
 
 
+def disposable_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], None]]:
+    """Create a uniquely named folder; return its path and a function that frees it before the application ends."""
+    made = make_temporary_folder(spark, parent, prefix)
+
+    def free() -> None:
+        files, location = _resolve(spark, made)
+        files.delete(location, True)
+        files.cancelDeleteOnExit(location)
+
+    return made, free
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a uniquely named folder for the duration of a ``with`` block."""
-    made = make_temporary_folder(spark, parent, prefix)
+    made, free = disposable_folder(spark, parent, prefix)
     try:
         yield made
     finally:
-        files, location = _resolve(spark, made)
-        files.delete(location, True)
-        files.cancelDeleteOnExit(location)
+        free()
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-import math
 import re
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.storage import filesystem
 
 MIN_BYTES_PER_TASK = 100_000
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -47,11 +47,32 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and read them back. Unlike a checkpoint, the copy allows column pruning."""
+    return _copy_in(scratch_folder(rows.sparkSession, "rows"), rows, partition_by)
+
+
+def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and free all that it needed on the way.
+
+    Each step's shuffle files go when the step has been written, so the disk holds one step's at a time.
+    """
+    folder = scratch_folder(spark, "rows")
+    with scratch_scope(spark), _freeing_shuffle_files(spark):
+        return _copy_in(folder, build())
+
+
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
+    """Apply ``step`` to its own result until that passes a test. Only the last two results take up space."""
     spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'rows')}/rows"
-    rows.write.parquet(folder, partitionBy=list(partition_by) or None)
-    copy = spark.read.schema(rows.schema).parquet(folder)
-    return copy.select(*rows.columns) if partition_by else copy
+    passes = scratch_folder(spark, "passes")
+    folder, free = filesystem.disposable_folder(spark, passes, "pass")
+    rows = _copy_in(folder, rows)
+    while not until(rows):
+        free_previous = free
+        folder, free = filesystem.disposable_folder(spark, passes, "pass")
+        with scratch_scope(spark):
+            rows = _copy_in(folder, step(rows))
+        free_previous()
+    return rows
 
 
 def reuse(rows: DataFrame) -> DataFrame:
@@ -60,21 +81,35 @@ def reuse(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind ``rows`` together are within the session's broadcast threshold."""
-    spark = rows.sparkSession
-    limit = _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
-    return limit >= 0 and _total_size(spark, rows.inputFiles(), limit) <= limit
+    """Whether all tables behind ``rows`` together are within the session's broadcast threshold."""
+    return _source_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of too few, too small files out to more cores, ahead of costly work per row."""
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, size = rows.sparkSession, _source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
-    limit = cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes")
-    if len(files) >= cores or (size := _total_size(spark, files, limit)) > limit:
+    if size > cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > len(files) else rows
+    return rows.repartition(tasks) if tasks > 1 and tasks > _file_count(rows) else rows
+
+
+def _copy_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
+    copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+    return copy.select(*rows.columns) if partition_by else copy
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    already = spark.conf.get(FREE_SHUFFLE_FILES) == "true"
+    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if not already:
+            spark.conf.set(FREE_SHUFFLE_FILES, "false")
 
 
 def _size_setting(spark: SparkSession, name: str) -> int:
@@ -82,11 +117,13 @@ def _size_setting(spark: SparkSession, name: str) -> int:
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
 
 
-def _total_size(spark: SparkSession, files: list[str], limit: int) -> float:
-    """The files' bytes; infinite once past ``limit``, or if there are no files to tell the size by."""
-    total = 0
-    for uri in files:
-        total += filesystem.file_size(spark, uri)
-        if total > limit:
-            return math.inf
-    return total if files else math.inf
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows`` by the plan's statistics, which are huge where Spark cannot tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in tables.values())
+
+
+def _file_count(rows: DataFrame) -> int:
+    """Counted in the JVM; no path is fetched."""
+    return len(rows._jdf.inputFiles())
