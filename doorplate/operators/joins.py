@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
 from doorplate.session import shuffle_partitions, small_frame
-from doorplate.storage.scratch import is_small
+from doorplate.storage.scratch import is_small, materialize
 
 ROWS_PER_TILE = 10_000
 PAIRS_PER_TILE = 250_000
 # Bounds the broadcast list of heavy keys. A key that misses the list holds under 1/10,000 of the work.
 MAX_HEAVY_KEYS = 10_000
 TILES_PER_PARTITION = 4
+MAX_PUSHED_KEYS = 1_000
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,6 +58,19 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return _tiled_join(left, right, keys, "inner", sizes)
 
 
+def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """A large ``table`` without most of the rows whose ``key`` does not occur in ``wanted``, ahead of a join to it.
+
+    A few keys become a filter, by which the scan skips files. More keys of a small table thin it out in one scan.
+    """
+    if is_small(table):
+        return table
+    keys = wanted.select(key)
+    if len(few := keys.take(MAX_PUSHED_KEYS + 1)) <= MAX_PUSHED_KEYS:
+        return table.where(F.col(key).isin(list({value for (value,) in few})))
+    return materialize(table.join(keys.distinct(), key, "left_semi")) if is_small(wanted) else table
+
+
 def tile_grid(left_rows: int, right_rows: int, max_tiles: int) -> tuple[int, int]:
     """Into how many parts to cut each side of one key. Square tiles copy the fewest rows."""
     wanted = max(left_rows * right_rows / PAIRS_PER_TILE, (left_rows + right_rows) / ROWS_PER_TILE)
@@ -80,27 +94,25 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     if not heaviest:
         return left.join(right, list(keys), how)
     max_tiles = TILES_PER_PARTITION * shuffle_partitions(spark)
-    grids = small_frame(
-        spark,
-        [(key_hash, *tile_grid(left_rows, right_rows, max_tiles)) for key_hash, left_rows, right_rows in heaviest],
-        "_key_hash bigint, _left_parts int, _right_parts int",
-    )
+    parts = [(key_hash, *tile_grid(left_rows, right_rows, max_tiles)) for key_hash, left_rows, right_rows in heaviest]
+    grids = small_frame(spark, parts, "_key_hash bigint, _left_parts int, _right_parts int")
     tile = ["_left_part", "_right_part"]
-    left_tiles = _deal(left, keys, grids, own="_left_part", other="_right_part")
-    right_tiles = _deal(right, keys, grids, own="_right_part", other="_left_part")
+    left_tiles = _deal(left, keys, grids, *tile, is_cut=any(count > 1 for _, count, _ in parts))
+    right_tiles = _deal(right, keys, grids, *reversed(tile), is_cut=any(count > 1 for _, _, count in parts))
     return left_tiles.join(right_tiles, [*keys, *tile], how).drop(*tile)
 
 
-def _deal(rows: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str) -> DataFrame:
+def _deal(rows: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str, is_cut: bool) -> DataFrame:
     """Put each row in one part of its own side, and copy it for every part of the other side.
 
-    The part follows from the row's content, so a task that is run again deals its rows the same way.
+    The part follows from the row's place in its task, so identical rows are spread too. The heavy rows are sorted
+    by content first, so a task that is run again deals them the same way in whatever order they reach it.
     """
-    content = F.xxhash64(*(identifier(name) for name, kind in rows.dtypes if "map<" not in kind))
-    return (
-        rows.select("*", _key_hash(keys))
-        .join(F.broadcast(grids), "_key_hash", "left")
-        .withColumn(own, F.when(F.col(f"{own}s") > 1, F.pmod(content, f"{own}s").cast("int")).otherwise(0))
-        .withColumn(other, F.explode(F.expr(f"sequence(0, coalesce({other}s, 1) - 1)")))
-        .drop(*grids.columns)
-    )
+    sized = rows.select("*", _key_hash(keys)).join(F.broadcast(grids), "_key_hash", "left")
+    part = F.lit(0)
+    if is_cut:
+        content = F.xxhash64(*(identifier(name) for name, kind in rows.dtypes if "map<" not in kind))
+        sized = sized.sortWithinPartitions(F.when(F.col(f"{own}s") > 1, content))
+        part = F.expr(f"INT(pmod(xxhash64(monotonically_increasing_id()), coalesce({own}s, 1)))")
+    copies = F.explode(F.expr(f"sequence(0, coalesce({other}s, 1) - 1)"))
+    return sized.withColumn(own, part).withColumn(other, copies).drop(*grids.columns)

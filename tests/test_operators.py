@@ -46,6 +46,13 @@ def test_lookup_join_spreads_hot_and_null_keys(spark, unmerged_partitions, how):
     assert largest_task_share(joined) < 0.3 < largest_task_share(rows.join(lookup, "key", how))
 
 
+def test_lookup_join_spreads_identical_rows(spark, unmerged_partitions):
+    rows = small_frame(spark, [("1 oak st",)] * 3000 + [("2 elm st",)], "key string").coalesce(1)
+    joined = lookup_join(rows, small_frame(spark, [("1 oak st", 7)], "key string, value int"), ["key"])
+    assert Counter(tuples(joined)) == {("1 oak st", 7): 3000, ("2 elm st", None): 1}
+    assert largest_task_share(joined) < 0.3
+
+
 @pytest.mark.parametrize("left_rows, right_rows", [(150, 150), (3, 3000), (3000, 3)])
 def test_pair_join_spreads_a_key_that_is_hot_on_either_side(spark, unmerged_partitions, left_rows, right_rows):
     left, right = (
