@@ -35,7 +35,7 @@ REFUSED_JOBS = "reports/uploads/refused"
 
 
 class RefusedUploadError(ValueError):
-    """A data set lacks a column that its settings name, or its key is empty or repeated."""
+    """A data set cannot be read, lacks a column that its settings name, or has an empty or repeated key."""
 
 
 def upload_tables(jobs: DataFrame) -> dict[int, str]:
@@ -49,28 +49,29 @@ def read_upload_folder(spark: SparkSession, folder: str, job_ids: Iterable[int])
 
     def files_of(job_id: int) -> DataFrame:
         files = read_files(spark, f"{folder}/{job_id}", ".csv")
-        return files.select("file_id", F.lit(job_id), "uri", "payload", "too_large")
+        return files.select("file_id", F.lit(job_id), "uri", "file_name", "payload", "too_large")
 
     if not filesystem.exists(spark, folder):
         raise FileNotFoundError(f"{folder} does not exist")
     present = set(filesystem.list_names(spark, folder))
     per_job = for_each(spark, files_of, [job_id for job_id in job_ids if str(job_id) in present])
-    no_files = small_frame(spark, [], "file_id bigint, job_id bigint, uri string, payload binary, too_large boolean")
-    return reduce(DataFrame.union, per_job, no_files)
+    columns = "file_id bigint, job_id bigint, uri string, file_name string, payload binary, too_large boolean"
+    return reduce(DataFrame.union, per_job, small_frame(spark, [], columns))
 
 
 def load_uploads(
-    store: Store, jobs: DataFrame, files: DataFrame, encoding: str = "UTF-8", lossless: bool = False
+    store: Store, jobs: DataFrame, files: DataFrame, lossless: bool = False, free_form_dates: bool = False
 ) -> list[Upload]:
     """Replace one typed table per job, and return the description of every job.
 
-    A refused job keeps its old table, if any, and is listed with the reason in reports/uploads/refused. Records
-    that do not fit their job's header go to reports/uploads/quarantine.
+    ``jobs`` may state a quote_char and a text_encoding; for the options see ``describe_uploads``. A refused job
+    keeps its old table, if any, and is listed with the reason in reports/uploads/refused. Records that do not fit
+    their job's header go to reports/uploads/quarantine.
     """
-    parsed = parse_files(jobs, files, encoding)
+    parsed = parse_files(jobs, files)
     uploads, _ = concurrently(
         store.spark,
-        lambda: describe_uploads(jobs, parsed, lossless),
+        lambda: describe_uploads(jobs, parsed, lossless, free_form_dates),
         lambda: write_report(store, QUARANTINE, records_set_aside(parsed)),
     )
     reasons = {upload.job_id: upload.refusal for upload in uploads if upload.refusal}
@@ -92,15 +93,16 @@ def load_csv(
     address_fields: Sequence[str],
     key_field: str | None = None,
     delimiter: str = ",",
-    encoding: str = "UTF-8",
+    encoding: str = "utf-8",
     lossless: bool = False,
+    quote: str | None = '"',
+    free_form_dates: bool = False,
 ) -> str:
     """Load one data set from a CSV file or a folder of them, and return its table's name. A refusal is an error."""
-    job = small_frame(
-        store.spark, [(0, name, key_field, list(address_fields), delimiter)], TABLE_SCHEMAS["upload_jobs"]
-    )
+    settings = (0, name, key_field, list(address_fields), delimiter, quote, encoding.lower())
+    job = small_frame(store.spark, [settings], TABLE_SCHEMAS["legacy_jobs"])
     files = read_files(store.spark, path, suffix="").withColumn("job_id", F.lit(0).cast("bigint"))
-    [upload] = load_uploads(store, job, files, encoding, lossless)
+    [upload] = load_uploads(store, job, files, lossless, free_form_dates)
     if upload.refusal:
         raise RefusedUploadError(f"{name} was not loaded: {upload.refusal}")
     return _table_of(upload.job_id, upload.table_name)

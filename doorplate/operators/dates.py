@@ -12,12 +12,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from doorplate.functions.evaluation import computed_once
 from doorplate.functions.values import fits
 
 MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 # Two-digit years below this are in the 2000s, as in POSIX.
 CENTURY_PIVOT = 69
-_LEAP_YEAR = 2000
+# The year given to a date that has none; it must be a leap year. A date without a day gets the first.
+STAND_IN_YEAR = 2000
+# How a column's values are read under each order of day and month.
+READINGS = {"month first": "month_first", "day first": "day_first", "mixed": "coalesce(month_first, day_first)"}
 
 _MONTH = (
     "(jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
@@ -70,7 +74,7 @@ def with_free_form_dates(cells: DataFrame) -> DataFrame:
         "_minute": "coalesce(try_cast(get(_time, 1) AS INT), 0)",
         "_second": "coalesce(try_cast(get(_time, 2) AS INT), 0)",
     }
-    moment = f"try_make_timestamp_ntz(coalesce(_year, {_LEAP_YEAR}), {{}}, {{}}, _hour, _minute, _second)"
+    moment = f"try_make_timestamp_ntz(coalesce(_year, {STAND_IN_YEAR}), {{}}, {{}}, _hour, _minute, _second)"
     return (
         cells.withColumn("_text", F.when(F.col("value").rlike("[0-9]"), plain))
         .withColumn("_day", F.regexp_replace("_text", _TIME, ""))
@@ -88,32 +92,40 @@ def with_free_form_dates(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_moment(rows: DataFrame, text: Column, field_order: str, name: str) -> DataFrame:
+    """Add the timestamp that ``text`` spells in a column of this ``field_order``, null if it spells none."""
+    read = with_free_form_dates(rows.withColumn("value", text))
+    return read.select(*rows.columns, computed_once(F.expr(READINGS[field_order])).alias(name))
+
+
 def recognise_dates(cells: DataFrame, column_keys: Sequence[str]) -> DataFrame:
     """Judge each column of texts in ``value``, as identified by ``column_keys``. Blank cells do not count.
 
-    temporal_type is 'date' or 'timestamp' if every filled cell is one, else null. field_order is 'day first' if
-    more cells are real days when read that way. The counts, spellings and bounds are those under that order.
+    temporal_type is 'date' or 'timestamp' if every filled cell is one, unless all are bare eight-digit numbers; else
+    null. field_order is the first of the ``READINGS`` under which most cells are real days: 'mixed' takes the month
+    first wherever that is possible. The counts, spellings and bounds are those under that order.
     """
 
-    def findings(order: str) -> Column:
-        dated = f"IF(yearless, NULL, {order})"
-        return F.expr(f"""named_struct(
-            'field_order', IF(any(spelling = 'year last' AND {order} IS NOT NULL), '{order.replace("_", " ")}', NULL),
-            'date_count', count({order}),
-            'partial_count', count_if(partial AND {order} IS NOT NULL),
-            'time_count', count_if(hour({order}) + minute({order}) + second({order}) > 0),
-            'spellings', array_join(sort_array(collect_set(IF({order} IS NULL, NULL, spelling))), '; '),
+    def findings(order: str, moment: str) -> str:
+        dated = f"IF(yearless, NULL, {moment})"
+        return f"""named_struct(
+            'field_order', IF(any(spelling = 'year last' AND {moment} IS NOT NULL), '{order}', NULL),
+            'date_count', count({moment}),
+            'partial_count', count_if(partial AND {moment} IS NOT NULL),
+            'time_count', count_if(hour({moment}) + minute({moment}) + second({moment}) > 0),
+            'spellings', array_join(sort_array(collect_set(IF({moment} IS NULL, NULL, spelling))), '; '),
             'earliest', min({dated}),
-            'latest', max({dated})) AS {order}""")
+            'latest', max({dated}))"""
 
     columns = with_free_form_dates(cells).groupBy(*column_keys).agg(
-        F.expr("count_if(trim(value) != '') AS filled_count"), findings("month_first"), findings("day_first")
+        F.expr("count_if(trim(value) != '') AS filled_count"),
+        F.expr(f"array({', '.join(findings(*reading) for reading in READINGS.items())}) AS orders"),
     )
-    chosen = columns.selectExpr("*", "IF(day_first.date_count > month_first.date_count, day_first, month_first) found")
-    return chosen.selectExpr(
+    best = "element_at(orders, INT(array_position(orders.date_count, array_max(orders.date_count)))) AS found"
+    is_temporal = "filled_count > 0 AND found.date_count = filled_count AND found.spellings != 'digits only'"
+    return columns.selectExpr("*", best).selectExpr(
         *column_keys,
-        "IF(filled_count > 0 AND found.date_count = filled_count, IF(found.time_count > 0, 'timestamp', 'date'), NULL)"
-        " AS temporal_type",
+        f"IF({is_temporal}, IF(found.time_count > 0, 'timestamp', 'date'), NULL) AS temporal_type",
         "filled_count",
         "found.*",
     )

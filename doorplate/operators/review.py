@@ -166,9 +166,10 @@ def check_parcels(linked: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def rows_by_address(linked: DataFrame, gazetteer: DataFrame, kinds: Sequence[str]) -> DataFrame:
     """Bring linked data sets together: per address_id its text, <kind>_count per kind, and data_set_count.
 
-    ``linked`` holds the rows of all data sets, each marked by its ``kind`` and a ``data_set`` within that kind.
+    Each row of ``linked`` stands for ``count`` rows of a data set, named by its ``kind`` and ``data_set`` in that kind.
     """
-    counts = linked.where("address_id IS NOT NULL").groupBy("address_id", "kind", "data_set").count()
+    per_data_set = linked.where("address_id IS NOT NULL").groupBy("address_id", "kind", "data_set")
+    counts = per_data_set.agg(F.sum("count").alias("count"))
     totals = [
         F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(f"{kind}_count") for kind in kinds
     ]

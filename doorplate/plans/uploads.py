@@ -8,11 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorplate.functions.quoting import identifier
 from doorplate.functions.text import slug
 from doorplate.jobs import workflows
 from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import GAZETTEER
-from doorplate.jobs.uploads import QUARANTINE
+from doorplate.jobs.uploads import QUARANTINE, load_uploads, read_upload_folder, upload_tables
 from doorplate.operators.dates import recognise_dates
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.linking import link
@@ -33,6 +34,7 @@ from doorplate.storage.scratch import spread
 _SHARED_COLUMNS = """
     job_id bigint, file_id bigint, record_no bigint, record_key string, complete_address string, null_cells int,
     address_id string, match_confidence double"""
+_LOADED_COLUMNS = ("job_id", "table_name", "file_id", "record_no", "record_key", "complete_address", "null_cells")
 
 
 def split_ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,9 +62,17 @@ def load_messy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each data set as a typed, keyed table, and list the records of all that were accepted."""
     inputs = Inputs(spark, data_dir)
     tables = workflows.link_uploads(inputs.store, inputs.table("upload_jobs"), load=_inbox(inputs))
-    return _all_records(inputs, tables).select(
-        "job_id", "table_name", "file_id", "record_no", "record_key", "complete_address", "null_cells"
-    )
+    return _all_records(inputs, tables).select(*_LOADED_COLUMNS)
+
+
+def load_legacy_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load data sets that have their own quoting, encoding and date spellings; list each record with its dates."""
+    inputs = Inputs(spark, data_dir)
+    jobs = inputs.table("legacy_jobs")
+    names, inbox = upload_tables(jobs), _inbox(inputs, "legacy_files")
+    loaded = load_uploads(inputs.store, jobs, read_upload_folder(spark, inbox, names), free_form_dates=True)
+    tables = {upload.job_id: names[upload.job_id] for upload in loaded if not upload.refusal}
+    return _all_records(inputs, tables, "legacy_jobs").select(*_LOADED_COLUMNS, "date_values")
 
 
 def link_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +98,8 @@ def join_tables_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
         for upload in describe_uploads(inputs.table("upload_jobs"), parsed)
         if not upload.refusal
     ]
-    linked = link(reduce(DataFrame.unionByName, data_sets), inputs.gazetteer, inputs.stock_model)
+    texts = reduce(DataFrame.unionByName, data_sets).groupBy(*columns, "kind", "data_set").count()
+    linked = link(texts, inputs.gazetteer, inputs.stock_model)
     return rows_by_address(linked, inputs.gazetteer, kinds=["filing", "upload"])
 
 
@@ -96,16 +107,19 @@ def _parsed(inputs: Inputs) -> DataFrame:
     return parse_files(inputs.table("upload_jobs"), inputs.table("upload_files"))
 
 
-def _inbox(inputs: Inputs) -> str:
-    return inputs.inbox("upload_files", "file_id", ".csv", subfolder="job_id")
+def _inbox(inputs: Inputs, files: str = "upload_files") -> str:
+    return inputs.inbox(files, "file_id", ".csv", subfolder="job_id")
 
 
-def _all_records(inputs: Inputs, tables: Mapping[int, str]) -> DataFrame:
-    """The columns that the jobs' tables have in common, with job_id and table_name."""
-    nothing = small_frame(inputs.spark, [], _SHARED_COLUMNS)
-    per_job = (
-        inputs.store.read(table).select(F.lit(job_id).alias("job_id"), *nothing.columns[1:])
-        for job_id, table in tables.items()
-    )
-    names = inputs.table("upload_jobs").select("job_id", slug("job_name").alias("table_name"))
-    return lookup_join(reduce(DataFrame.unionByName, per_job, nothing), names, ["job_id"])
+def _all_records(inputs: Inputs, tables: Mapping[int, str], jobs: str = "upload_jobs") -> DataFrame:
+    """The columns that the jobs' tables have in common, with job_id, table_name and their date_values as text."""
+    nothing = small_frame(inputs.spark, [], f"{_SHARED_COLUMNS}, date_values array<string>")
+
+    def shared_columns(job_id: int, table: DataFrame) -> DataFrame:
+        dates = [identifier(name) for name, kind in table.dtypes if kind in ("date", "timestamp_ntz")]
+        texts = F.array(*(F.expr(f"nvl(STRING({name}), '')") for name in dates))
+        return table.select(F.lit(job_id), *nothing.columns[1:-1], texts)
+
+    per_job = (shared_columns(job_id, inputs.store.read(table)) for job_id, table in tables.items())
+    names = inputs.table(jobs).select("job_id", slug("job_name").alias("table_name"))
+    return lookup_join(reduce(DataFrame.union, per_job, nothing), names, ["job_id"])

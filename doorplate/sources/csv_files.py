@@ -15,23 +15,26 @@ from doorplate.storage.scratch import materialize
 RECORDS_PER_PIECE = 2_000
 LINES_PER_STRETCH = 10_000
 
-# <d> stands for the delimiter. A quote is special only at the start of a field, and a carriage return only
-# before a line feed. Possessive repeats keep time linear and the stack flat however long a field is.
-_QUOTED = '(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED}"?)?+(?:[^<d>\r\n]++|\r(?!\n))*+'
+# <d> stands for the delimiter and <q> for the quote. A quote is special only at the start of a field, and a carriage
+# return only before a line feed. Possessive repeats keep time linear and the stack flat however long a field is.
+_QUOTED = "(?:[^<q>]++|<q><q>)*+"
+_FIELD = rf"(?:<q>{_QUOTED}<q>?)?+(?:[^<d>\r\n]++|\r(?!\n))*+"
 _NEXT_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:<d>{_FIELD})*+)"
-_QUOTED_CELL = rf'(?s)\A"({_QUOTED})"?(.*)'
-_ENDS_IN_QUOTES = rf'\A(?:{_FIELD}<d>)*+"{_QUOTED}\z'
+_QUOTED_CELL = rf"(?s)\A<q>({_QUOTED})<q>?(.*)"
+_ENDS_IN_QUOTES = rf"\A(?:{_FIELD}<d>)*+<q>{_QUOTED}\z"
+# Half a surrogate pair occurs in no text, so it can stand for the quote of files that have none.
+_NO_CHARACTER = "D800"
+_DIALECT = ("field_delimiter", "quote_char")
 
 
 def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of each ``payload``, split at its ``field_delimiter``; other columns are repeated.
+    """One row per record of each ``payload``, by its ``field_delimiter`` and its ``quote_char``, null for none.
 
-    Added are record_no (0 for the header), cells, field_count, well_formed (as many fields as the header) and
-    header_digest, which is equal for files with equal headers. Empty lines are no records.
+    Other columns are repeated. Added are record_no (0 for the header), cells, field_count, well_formed (as many
+    fields as the header) and header_digest, which is equal for files with equal headers. Empty lines are no records.
     """
-    carried = [name for name in files.columns if name not in ("payload", "field_delimiter")]
-    whole = _with_records(files.where("length(field_delimiter) = 1"))
+    carried = [name for name in files.columns if name not in ("payload", *_DIALECT)]
+    whole = _with_records(files)
     # Only finding the records is left to one task per file; a long file's cells are split by many.
     pieces = whole.selectExpr("*", "get(_records, 0) AS _header").selectExpr(
         "* EXCEPT (_records)",
@@ -42,50 +45,49 @@ def split_records(files: DataFrame) -> DataFrame:
 
 
 def split_line_records(lines: DataFrame) -> DataFrame:
-    """``split_records`` for files too large for one task, given by the columns of ``files.read_lines``.
+    """``split_records`` for files too large for one task, given as split, position and line, line feed included.
 
-    The other columns, field_delimiter among them, must identify the file. It is cut into pieces at line ends that
-    lie outside quotes, and the pieces are split side by side.
+    The other columns, delimiter and quote among them, must identify the file. It is cut into pieces at line ends
+    that lie outside quotes, and the pieces are split side by side.
     """
-    file = [name for name in lines.columns if name not in ("split", "position", "line")]
-    lines = lines.where("length(field_delimiter) = 1").withColumn(
-        "stretch", F.expr(f"struct(split, position DIV {LINES_PER_STRETCH} AS part)")
-    )
+    described = [name for name in lines.columns if name not in ("split", "position", "line")]
+    stretch = F.expr(f"struct(split, position DIV {LINES_PER_STRETCH} AS part) AS stretch")
+    lines = lines.select(F.struct(*described).alias("file"), "split", "position", "line", stretch)
     piece = F.expr("IF(position >= cut, stretch, earlier_piece) AS piece")
-    text = F.expr(r"array_join(sort_array(collect_list(struct(split, position, line))).line, '\n') || '\n' AS payload")
-    placed = lines.join(_cuts(lines, file), [*file, "stretch"])
-    pieces = materialize(_with_records(placed.groupBy(*file, piece).agg(text)))
+    text = F.expr("array_join(sort_array(collect_list(struct(split, position, line))).line, '') AS payload")
+    placed = lines.join(_cuts(lines), ["file", "stretch"])
+    pieces = materialize(_with_records(placed.groupBy("file", piece).agg(text).select("*", "file.*")))
 
-    so_far = Window.partitionBy(*file).orderBy("piece")
-    starts = pieces.selectExpr(*file, "piece", "size(_records) AS count", "get(_records, 0) AS first").select(
-        *file,
+    so_far = Window.partitionBy("file").orderBy("piece")
+    starts = pieces.selectExpr("file", "piece", "size(_records) AS count", "get(_records, 0) AS first").select(
+        "file",
         "piece",
         (F.sum("count").over(so_far) - F.col("count")).alias("_first_no"),
         F.first("first", ignorenulls=True).over(so_far).alias("_header"),
     )
-    carried = [name for name in file if name != "field_delimiter"]
-    return _split_cells(pieces.join(materialize(starts), [*file, "piece"]), carried)
+    carried = [name for name in described if name not in _DIALECT]
+    return _split_cells(pieces.join(materialize(starts), ["file", "piece"]), carried)
 
 
-def _cuts(lines: DataFrame, file: list[str]) -> DataFrame:
+def _cuts(lines: DataFrame) -> DataFrame:
     """Per stretch of lines, the position ``cut`` of its first line that starts outside quotes, if there is one.
 
     Whether a line ends in quotes may depend on how it starts. Tried both ways, it either leaves that state as it is,
     flips it, or settles it regardless. So does a whole stretch, and one small row per stretch tells how each starts.
     """
-    ends_in_quotes = _pattern(_ENDS_IN_QUOTES)
-    tried = lines.withColumns(
+    ends_in_quotes, quoting = _pattern(_ENDS_IN_QUOTES), F.isnotnull("quote_char")
+    tried = lines.select("*", "file.*").withColumns(
         {
-            "from_outside": F.col("line").contains('"') & F.regexp_like("line", ends_in_quotes),
-            "from_inside": F.regexp_like(F.concat(F.lit('"'), "line"), ends_in_quotes),
+            "from_outside": quoting & F.contains("line", "quote_char") & F.regexp_like("line", ends_in_quotes),
+            "from_inside": quoting & F.regexp_like(F.concat("quote_char", "line"), ends_in_quotes),
         }
     )
-    effects = tried.groupBy(*file, "stretch").agg(
+    effects = tried.groupBy("file", "stretch").agg(
         F.expr("max(struct(position, from_outside AS inside)) FILTER (WHERE from_outside = from_inside) AS settled"),
         F.expr("collect_list(position) FILTER (WHERE from_outside AND NOT from_inside) AS flipped_at"),
         F.expr("min(position) FILTER (WHERE NOT from_inside) AS first_closing"),
     )
-    earlier = Window.partitionBy(*file).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("file").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     # In quotes is odd and outside is even. Each settled state is taken back to before all flips, and carried on.
     origin = F.last(F.expr("INT(settled.inside) + flips_before"), ignorenulls=True).over(earlier)
     return materialize(
@@ -94,7 +96,7 @@ def _cuts(lines: DataFrame, file: list[str]) -> DataFrame:
         .withColumn("origin", F.coalesce(origin, F.lit(0)))
         .withColumn("cut", F.expr("IF((origin + flips_before) % 2 = 0, 0, first_closing + 1)"))
         .withColumn("earlier_piece", F.last(F.expr("IF(cut IS NULL, NULL, stretch)"), ignorenulls=True).over(earlier))
-        .select(*file, "stretch", "cut", "earlier_piece")
+        .select("file", "stretch", "cut", "earlier_piece")
     )
 
 
@@ -104,8 +106,9 @@ def _with_records(texts: DataFrame) -> DataFrame:
 
 def _split_cells(pieces: DataFrame, carried: list[str]) -> DataFrame:
     """From arrays of ``_records``, numbered from ``_first_no`` in a file with the record ``_header``, to rows."""
+    patterns = {"_delimiter": "<d>", "_next_cell": f"<d>({_FIELD})", "_quoted_cell": _QUOTED_CELL}
     headed = (
-        pieces.withColumns({"_delimiter": _pattern("<d>"), "_next_cell": _pattern(f"<d>({_FIELD})")})
+        pieces.withColumns({name: _pattern(template) for name, template in patterns.items()})
         .withColumn("_header", _cells(F.col("_header")))
         .withColumns({"_width": F.size("_header"), "header_digest": F.sha2(F.to_json("_header"), 256)})
     )
@@ -125,13 +128,20 @@ def _split_cells(pieces: DataFrame, carried: list[str]) -> DataFrame:
 
 
 def _pattern(template: str) -> Column:
-    return F.replace(F.lit(template), F.lit("<d>"), F.expr(r"concat(r'\x{', hex(ascii(field_delimiter)), '}')"))
+    pattern = F.lit(template)
+    for mark, column in zip(("<d>", "<q>"), _DIALECT):
+        character = F.expr(rf"concat(r'\x{{', nvl(hex(ascii({column})), '{_NO_CHARACTER}'), '}}')")
+        pattern = F.replace(pattern, F.lit(mark), character)
+    return pattern
 
 
 def _cells(record: Column) -> Column:
+    quote = F.col("quote_char")
+
     def unquoted(cell: Column) -> Column:
-        inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
-        return F.when(cell.startswith('"'), F.concat(inside, F.regexp_extract(cell, _QUOTED_CELL, 2))).otherwise(cell)
+        inside, after = (F.regexp_extract_all(cell, "_quoted_cell", group)[0] for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.concat(quote, quote), quote), after)
+        return F.when(cell.startswith(quote), plain).otherwise(cell)
 
     with_quotes = F.transform(F.regexp_extract_all(F.concat("field_delimiter", record), "_next_cell", 1), unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, F.col("_delimiter")))
+    return F.when(record.contains(quote), with_quotes).otherwise(F.split(record, F.col("_delimiter")))

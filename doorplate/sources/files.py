@@ -15,24 +15,31 @@ from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doorplate.operators.joins import lookup_join
 from doorplate.operators.ordering import number_rows
-from doorplate.session import ship_with_tasks
+from doorplate.session import ship_with_tasks, small_frame
 from doorplate.storage import filesystem
-from doorplate.storage.scratch import materialize
+from doorplate.storage.scratch import file_count, materialize
 
 ship_with_tasks(__name__)
 
 MAX_PAYLOAD_BYTES = 64 * 1024**2
+ENCODINGS = ("utf-8", "iso-8859-1")
+BYTE_ORDER_MARK = "\ufeff"
 _ID_MARK = "--"
 
 
+class MixedFolderError(ValueError):
+    """Only some files of a folder state their id, so it is unknown which are the newer ones."""
+
+
 def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool = False) -> DataFrame:
     """(file_id, uri, file_name, modified_at, payload, too_large) for a file, or a folder's that end in ``suffix``.
 
-    If all are named like '17--north.zip', that number is the id. Otherwise they are numbered from the oldest.
+    If all are named like '17--north.zip', that number is the id. If none is, they are numbered from the oldest.
     Unless ``always_whole``, a file that is too_large for a row has no payload and must be read from its uri.
     """
     if not filesystem.exists(spark, path):
@@ -40,37 +47,74 @@ def read_files(spark: SparkSession, path: str, suffix: str, always_whole: bool =
     found = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{suffix}").selectExpr(
         "_metadata.file_path AS uri",
         "_metadata.file_name",
-        "convert_timezone('UTC', modificationTime) AS modified_at",
+        "unix_millis(modificationTime) AS modified_at",
         "content AS payload",
         "false AS too_large",
         "length",
     )
     too_large = F.col("length") > MAX_PAYLOAD_BYTES
     stated_id = F.regexp_extract("file_name", rf"\A(-?[0-9]+){_ID_MARK}", 1).try_cast("bigint")
-    some_too_large, some_without_id = found.agg(F.bool_or(too_large), F.bool_or(stated_id.isNull())).first()
-    if some_too_large and not always_whole:
+    census = F.count("*"), F.count_if(too_large), F.count(stated_id)
+    count, large, with_id = found.agg(*census).first()
+    # Spark's reader passes over files of no bytes, but a failed download must not go unnoticed.
+    if count < file_count(found):
+        empty = [(*file, b"", False, 0) for file in filesystem.empty_files(spark, path, suffix)]
+        found = found.union(small_frame(spark, empty, found.schema.simpleString()))
+        count, large, with_id = found.agg(*census).first()
+    if 0 < with_id < count:
+        raise MixedFolderError(f"only {with_id} of the {count} files in {path} are named like '17{_ID_MARK}name'")
+    if large and not always_whole:
         unread = found.where(too_large).withColumns({"payload": F.lit(None), "too_large": F.lit(True)})
         found = found.where(~too_large).unionByName(unread)
-    files = found.drop("length")
-    if not some_without_id:
+    in_utc = F.expr("convert_timezone('UTC', timestamp_millis(modified_at))")
+    files = found.withColumn("modified_at", in_utc).drop("length")
+    if with_id == count:
         return files.select(stated_id.alias("file_id"), "*")
     age = ["modified_at", "uri"]
     ids = materialize(number_rows(files.select(*age), age, "file_id").drop("modified_at"))
     return files.join(ids, "uri").select("file_id", *files.columns)
 
 
-def read_lines(spark: SparkSession, paths: list[str], encoding: str = "UTF-8") -> DataFrame:
-    """(uri, split, position, line) for text files of any size; split and position order the lines of a file."""
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(uri, file_size, split, position, line) for text files of any size; split and position order a file's lines."""
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("uri"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("position"),
-        F.decode(F.col("value").cast("binary"), encoding).alias("line"),
+        F.col("value").alias("line"),
     )
     # Splits and positions depend on the cluster's size at the time of reading, so they are fixed here.
     return materialize(lines)
 
 
+def read_exact_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """(uri, split, position, is_first, line) where each line is bytes, and a file's lines add up to just the file.
+
+    The line reader drops line feeds and a UTF-8 byte order mark. How many bytes a file lacks when each line gets a
+    line feed back tells whether it began with that mark, and whether its last line had none.
+    """
+    lines, mark = read_lines(spark, paths).withColumn("place", F.struct("split", "position")), BYTE_ORDER_MARK.encode()
+    files = lines.groupBy("uri").agg(
+        F.min("place").alias("first"),
+        F.max("place").alias("last"),
+        F.expr("max(file_size) - sum(octet_length(line) + 1) AS lacking"),
+    )
+    opening = F.when(F.expr("place = first AND lacking > 0"), mark).otherwise(b"")
+    closing = F.when(F.expr("place = last") & F.col("lacking").isin(-1, len(mark) - 1), b"").otherwise(b"\n")
+    line = F.concat(opening, F.col("line").cast("binary"), closing).alias("line")
+    restored = lookup_join(lines, materialize(files), ["uri"], "inner")
+    return restored.select("uri", "split", "position", F.expr("place = first AS is_first"), line)
+
+
+def decoded(data: Column, encoding: Column, starts_file: Column) -> Column:
+    """Bytes in one of the ``ENCODINGS`` as text, null if they are not valid in it. A file loses one byte order mark."""
+    mark = BYTE_ORDER_MARK.encode()
+    unmarked = F.when(starts_file & F.startswith(data, F.lit(mark)), F.substr(data, F.lit(len(mark) + 1)))
+    from_utf8 = F.try_validate_utf8(unmarked.otherwise(data).cast("string"))
+    return F.when(encoding == "utf-8", from_utf8).when(encoding == "iso-8859-1", F.decode(data, "ISO-8859-1"))
+
+
 def path_of(uri: str) -> str:
     """The path under which Spark's readers find exactly this file."""
     return re.sub(r"([*?{}\[\]\\])", r"\\\1", unquote(uri))

@@ -118,7 +118,7 @@ def read_written_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of the files from ``write_label_files``, read by line so that tasks can share a large file."""
     round_no = F.expr("INT(regexp_extract(uri, '(-?[0-9]+).json$', 1))")
     lines = read_lines(spark, [folder]).withColumn("round_no", round_no)
-    numbered = number_rows(lines.drop("uri"), ["round_no", "split", "position"], "line_no")
+    numbered = number_rows(lines.drop("uri", "file_size"), ["round_no", "split", "position"], "line_no")
     is_frame = F.col("line").isin(_OPENING, _MIDDLE, _CLOSING)
     frames = numbered.where(is_frame).groupBy("round_no").agg(
         F.min("line_no").alias("opening"), F.min(F.when(F.col("line") == _MIDDLE, F.col("line_no"))).alias("middle")

@@ -123,9 +123,11 @@ FOOTPRINT_TYPES = {field.raw_name: field.raw_type for field in FOOTPRINT_FIELDS}
 FILING_ADDRESS_FIELDS = ("house_no", "street", "unit_no", "city", "state_code", "zip")
 
 _ARCHIVES = "archive_id bigint, region_name string, file_name string, fetched_at timestamp_ntz, payload binary"
+_POINTS = ", ".join(map(" ".join, POINT_TYPES.items()))
+_JOBS = "job_id bigint, job_name string, key_field string, address_fields array<string>, field_delimiter string"
 
 TABLE_SCHEMAS = {
-    "address_points": ", ".join(map(" ".join, POINT_TYPES.items())),
+    "address_points": _POINTS,
     "address_terms": "term string, kind string, standard string",
     "building_shapes": ", ".join(map(" ".join, {**FOOTPRINT_TYPES, "rings": RINGS_TYPE}.items())),
     "filings": (
@@ -135,12 +137,13 @@ TABLE_SCHEMAS = {
         "remarks string, address_id string, match_confidence double"
     ),
     "geocode_requests": "request_id bigint, received_at timestamp_ntz, caller string, address string",
+    "grid_points": _POINTS,
     "label_files": "file_id bigint, saved_at timestamp_ntz, payload string",
     "labelled_pairs": "pair_id bigint, round_no int, messy_address string, canonical_address string, is_match boolean",
+    "legacy_files": "file_id bigint, job_id bigint, file_name string, payload binary",
+    "legacy_jobs": f"{_JOBS}, quote_char string, text_encoding string",
     "point_archives": _ARCHIVES,
     "shape_archives": _ARCHIVES,
     "upload_files": "file_id bigint, job_id bigint, file_name string, payload string",
-    "upload_jobs": (
-        "job_id bigint, job_name string, key_field string, address_fields array<string>, field_delimiter string"
-    ),
+    "upload_jobs": _JOBS,
 }

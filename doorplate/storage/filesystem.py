@@ -28,6 +28,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def empty_files(spark: SparkSession, path: str, suffix: str) -> list[tuple[str, str, int]]:
+    """URI, name and modification time in milliseconds of the visible files without a byte in a folder."""
+    files, location = _resolve(spark, path)
+    empty = (entry for entry in files.listStatus(location) if entry.getLen() == 0 and entry.isFile())
+    return [
+        (entry.getPath().toUri().toString(), name, entry.getModificationTime())
+        for entry in empty
+        if (name := entry.getPath().getName()).endswith(suffix) and not name.startswith(("_", "."))
+    ]
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder that goes away when the application ends; return its full path."""
     files, location = _resolve(spark, posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}"))

@@ -92,7 +92,12 @@ def spread(rows: DataFrame) -> DataFrame:
     if size > cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
-    return rows.repartition(tasks) if tasks > 1 and tasks > _file_count(rows) else rows
+    return rows.repartition(tasks) if tasks > 1 and tasks > file_count(rows) else rows
+
+
+def file_count(rows: DataFrame) -> int:
+    """How many files lie behind ``rows``. They are counted in the JVM; no path is fetched."""
+    return len(rows._jdf.inputFiles())
 
 
 def _copy_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -122,8 +127,3 @@ def _source_bytes(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
     return sum(int(leaf.stats().sizeInBytes()) for leaf in tables.values())
-
-
-def _file_count(rows: DataFrame) -> int:
-    """Counted in the JVM; no path is fetched."""
-    return len(rows._jdf.inputFiles())

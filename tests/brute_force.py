@@ -82,13 +82,13 @@ def newest_by_id(rows):
     return list({row["objectid"]: row for row in rows if row["objectid"] is not None}.values())
 
 
-def csv_records(text, delimiter):
+def csv_records(text, delimiter, quote='"'):
     found, cells, quoted, at_start, touched, at = [], [""], False, True, False, 0
     while at < len(text):
         character, at = text[at], at + 1
-        if quoted and character == '"' and text[at : at + 1] == '"':
-            cells[-1], at = cells[-1] + '"', at + 1
-        elif character == '"' and (quoted or at_start):
+        if quoted and character == quote and text[at : at + 1] == quote:
+            cells[-1], at = cells[-1] + quote, at + 1
+        elif character == quote and (quoted or at_start):
             quoted, at_start, touched = not quoted, False, True
         elif not quoted and character == delimiter:
             cells, at_start, touched = [*cells, ""], True, True
@@ -104,7 +104,7 @@ def job_files(job, files):
     """(file_id, header, records) of each of the job's files that has a header."""
     for file in sorted(files, key=lambda file: file["file_id"]):
         if file["job_id"] == job["job_id"] and len(job["field_delimiter"]) == 1:
-            if found := csv_records(file["payload"], job["field_delimiter"]):
+            if found := csv_records(file["payload"], job["field_delimiter"], job.get("quote_char", '"')):
                 yield file["file_id"], found[0], found[1:]
 
 

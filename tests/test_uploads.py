@@ -29,6 +29,7 @@ QUERIES = [
     uploads.infer_upload_schemas,
     uploads.infer_free_form_dates,
     uploads.load_messy_csv,
+    uploads.load_legacy_csv,
     uploads.link_uploads,
     uploads.join_tables_by_address,
 ]
@@ -51,42 +52,98 @@ def linked_records(any_data_dir, jobs_and_files, tmp_path):
     ]
 
 
-def test_random_text_splits_as_it_does_character_by_character(spark, monkeypatch):
+@pytest.mark.parametrize("quote", ['"', "\\", "😀", None])
+def test_random_text_splits_as_it_does_character_by_character(spark, monkeypatch, quote):
     monkeypatch.setattr("doorplate.sources.csv_files.RECORDS_PER_PIECE", 2)
     chance = random.Random(3)
-    texts = ["".join(chance.choices('ab"",,\n\n\r\\ é', k=chance.randrange(30))) for _ in range(1500)]
+    texts = ["".join(chance.choices('ab"",,\n\n\r\\ é😀', k=chance.randrange(30))) for _ in range(1500)]
     texts.append('h\n"' + 'x""' * 50_000 + '",' + "y," * 20_000)
-    files = small_frame(
-        spark, [(n, text, ",") for n, text in enumerate(texts)], "n int, payload string, field_delimiter string"
-    )
+    columns = "n int, payload string, field_delimiter string, quote_char string"
+    files = small_frame(spark, [(n, text, ",", quote) for n, text in enumerate(texts)], columns)
     expected = [
-        (n, no, cells) for n, text in enumerate(texts) for no, cells in enumerate(brute_force.csv_records(text, ","))
+        (n, no, cells)
+        for n, text in enumerate(texts)
+        for no, cells in enumerate(brute_force.csv_records(text, ",", quote))
     ]
     assert_same_rows(tuples(split_records(files), "n", "record_no", "cells"), expected)
 
 
-def test_files_too_large_for_one_task_give_the_same_records(spark, tmp_path, monkeypatch, configure):
-    monkeypatch.setattr("doorplate.sources.files.MAX_PAYLOAD_BYTES", 100)
+@pytest.mark.parametrize("max_payload_bytes", [3, 100, 10**6])
+def test_records_do_not_depend_on_the_size_of_a_file(spark, tmp_path, monkeypatch, configure, max_payload_bytes):
+    monkeypatch.setattr("doorplate.sources.files.MAX_PAYLOAD_BYTES", max_payload_bytes)
     monkeypatch.setattr("doorplate.sources.csv_files.LINES_PER_STRETCH", 4)
     configure("spark.sql.files.maxPartitionBytes", "5000")
+    configure("spark.sql.files.openCostInBytes", "100")
     chance = random.Random(4)
-    alphabets = ['ab"",,\n\n\r é', 'abcdef,,,,\n\n\n\n\n\n"', "a,\n", 'a",\n']
-    texts = [
-        "\n" * 9 + "".join(chance.choices(letters, k=size)) + '"x",y\n'
-        for letters, size in zip(alphabets, [12_000] * 3 + [30])
-    ]
-    folder = tmp_path / "with space" / "7"
-    folder.mkdir(parents=True)
-    for n, text in enumerate(texts):
-        (folder / f"{n}--[é] 100%.csv").write_bytes(text.encode("latin-1"))
-    jobs = small_frame(spark, [(7, ",")], "job_id bigint, field_delimiter string")
-    parsed = parse_files(jobs, read_upload_folder(spark, str(folder.parent), [7]), "ISO-8859-1")
-    expected = [
-        (n, no, cells, len(cells) == len(found[0]))
-        for n, found in enumerate(brute_force.csv_records(text, ",") for text in texts)
-        for no, cells in enumerate(found)
+    alphabets = ['ab"",,\n\n\r é', 'abcdef,,,,\n\n\n\n\n\n"', "a,\n"]
+    texts = ["\n" * 9 + "".join(chance.choices(letters, k=12_000)) for letters in alphabets]
+    texts += ["", "\ufeff", "\ufeff\n", "\ufeff\ufeffa", '\ufeff"Id",a\n2,"2 oak', "Id,a\n3,3 oak\r"]
+    texts += ["".join(chance.choices('a",\n\r\ufeff', k=chance.randrange(12))) for _ in range(40)]
+    formats = [(7, ",", '"', "iso-8859-1"), (8, ",", '"', "utf-8"), (9, ",", None, "utf-8")]
+    expected = []
+    for job_id, _, quote, encoding in formats:
+        folder = tmp_path / "with space" / str(job_id)
+        folder.mkdir(parents=True)
+        for n, text in enumerate(texts):
+            (folder / f"{n}--[é] 100%.csv").write_bytes(text.encode())
+            found = brute_force.csv_records(text.encode().decode(encoding).removeprefix("\ufeff"), ",", quote)
+            expected += [(job_id, n, no, cells, len(cells) == len(found[0])) for no, cells in enumerate(found)]
+    jobs = small_frame(spark, formats, "job_id bigint, field_delimiter string, quote_char string, text_encoding string")
+    parsed = parse_files(jobs, read_upload_folder(spark, str(tmp_path / "with space"), [7, 8, 9]))
+    assert_same_rows(tuples(parsed, "job_id", "file_id", "record_no", "cells", "well_formed"), expected)
+
+
+@pytest.mark.parametrize("max_payload_bytes", [0, 10**6])
+def test_a_bad_byte_or_format_refuses_only_its_own_job(spark, store, tmp_path, monkeypatch, max_payload_bytes):
+    monkeypatch.setattr("doorplate.sources.files.MAX_PAYLOAD_BYTES", max_payload_bytes)
+    formats = [('"', "iso-8859-1"), ('"', "utf-8"), ('"', "utf-16"), (",", "iso-8859-1")]
+    for job_id in range(len(formats)):
+        (tmp_path / str(job_id)).mkdir()
+        (tmp_path / str(job_id) / "1--latin.csv").write_bytes("Street\n1 Café St\n".encode("latin-1"))
+        (tmp_path / str(job_id) / "2--plain.csv").write_bytes(b"Street\n2 Oak St\n")
+    jobs = [(job_id, "x", None, ["street"], ",", *settings) for job_id, settings in enumerate(formats)]
+    files = read_upload_folder(spark, str(tmp_path), range(len(formats)))
+    load_uploads(store, small_frame(spark, jobs, TABLE_SCHEMAS["legacy_jobs"]), files)
+    assert tuples(store.read("uploads/0_x"), "street") == [("1 Café St",), ("2 Oak St",)]
+    assert store.properties(REFUSED_JOBS)["reasons"] == {
+        "1": "not valid in the encoding: 1--latin.csv",
+        "2": "unknown encoding",
+        "3": "unusable quote character",
+    }
+
+
+def test_free_form_dates_are_stored_as_dates_only_on_request(store, tmp_path):
+    path = tmp_path / "visits.csv"
+    path.write_text(
+        "Street,Seen,At,Mixed,Month,Code\n"
+        "1 Oak,'Jan 5, 2020',25.12.21 7:30 PM,1/20/2020,Jul-2020,20200105\n"
+        '6" Elm,,3.4.22,13/2/2020,July 6,20200106\n'
+    )
+
+    def loaded(**options):
+        table = load_csv(store, "visits", str(path), ["street"], quote="'", **options)
+        return tuples(store.read(table), "street", "seen", "at", "mixed", "month", "code")
+
+    evening = datetime(2021, 12, 25, 19, 30)
+    assert loaded()[0] == ("1 Oak", "Jan 5, 2020", "25.12.21 7:30 PM", "1/20/2020", "Jul-2020", 20200105)
+    assert loaded(free_form_dates=True) == [
+        ("1 Oak", date(2020, 1, 5), evening, date(2020, 1, 20), date(2020, 7, 1), 20200105),
+        ('6" Elm', None, datetime(2022, 4, 3), date(2020, 2, 13), date(2000, 7, 6), 20200106),
     ]
-    assert_same_rows(tuples(parsed, "file_id", "record_no", "cells", "well_formed"), expected)
+    assert loaded(free_form_dates=True, lossless=True)[0][1:5] == (date(2020, 1, 5), evening, "1/20/2020", "Jul-2020")
+
+
+def test_load_legacy_csv(result_of, data_dir):
+    jobs, files = {job["job_id"]: job for job in read_table(data_dir, "legacy_jobs")}, []
+    for file in read_table(data_dir, "legacy_files"):
+        text = file["payload"].decode(jobs[file["job_id"]]["text_encoding"], errors="replace")
+        files.append({**file, "payload": text.removeprefix("\ufeff")})
+    invalid = {file["job_id"] for file in files if "\ufffd" in file["payload"]}
+    loaded = result_of(uploads.load_legacy_csv, data_dir)
+    expected = brute_force.loaded_records([job for job_id, job in jobs.items() if job_id not in invalid], files)
+    assert_same_rows(tuples(loaded.drop("date_values")), expected)
+    dates = [row["date_values"] for row in records(loaded)]
+    assert all(len(values) >= 3 and all(map(datetime.fromisoformat, filter(None, values))) for values in dates)
 
 
 def test_one_csv_file_loads_without_loss_or_is_refused(store, tmp_path):
