@@ -2,7 +2,7 @@
 
 Python does only what Spark cannot: inflate members, read DBF headers and unpack binary coordinates. Records
 leave it undecoded, in runs of bounded size, so that Spark can spread even one huge archive over many tasks.
-A bad archive yields a row with a ``problem`` and never stops the job.
+A bad archive yields nothing but a row with a ``problem``, and never stops the job.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 from typing import BinaryIO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipFile, ZipInfo
 
 import numpy as np
 import pyarrow as pa
@@ -77,13 +77,15 @@ def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
     """
 
     def unpack(archive: ZipFile, row: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-        table = _last_member(archive, ".dbf")
-        shape_files = [_last_member(archive, suffix) for suffix in (".shp", ".shx") if with_shapes]
+        entry = _last_member(archive, ".dbf")
+        shape_files = [archive.open(_last_member(archive, suffix)) for suffix in (".shp", ".shx") if with_shapes]
+        table = archive.open(entry)
         fields, count, width = _dbf_header(table)
+        if (present := (entry.file_size - table.tell()) // width) < count:
+            raise EOFError(f"the table ends after {present} of {count} records")
         per_run = BYTES_PER_RUN // width
         for done in range(0, max(count, 1), per_run):
-            wanted = min(per_run, count - done)
-            data = table.read(wanted * width)
+            data = table.read(min(per_run, count - done) * width)
             records = [data[end - width : end] for end in range(width, len(data) + 1, width)]
             run = {**row, "fields": fields, "first_record_no": done + 1, "records": records, "shapes": []}
             batch = pa.RecordBatch.from_pylist([run], schema)
@@ -91,8 +93,6 @@ def unpack_records(archives: DataFrame, with_shapes: bool = False) -> DataFrame:
                 shapes = _next_shapes(*shape_files, len(records)).cast(schema.field("shapes").type)
                 batch = batch.set_column(schema.get_field_index("shapes"), "shapes", shapes)
             yield batch
-            if len(records) < wanted:
-                raise EOFError(f"the table ends after {done + len(records)} of {count} records")
 
     runs = _for_each_archive(archives, unpack, _RUNS)
     return materialize(runs.repartition(shuffle_partitions(archives.sparkSession), "archive_id", "first_record_no"))
@@ -138,15 +138,16 @@ def _digest(member: BinaryIO) -> str:
     return digest.hexdigest()
 
 
-def _last_member(archive: ZipFile, suffix: str) -> BinaryIO:
-    """Open the member after reading it through once, so that a bad checksum shows before any record is out."""
+def _last_member(archive: ZipFile, suffix: str) -> ZipInfo:
+    """The member, read through once so that a wrong checksum or size shows before any record is out."""
     entries = [entry for entry in archive.infolist() if entry.filename.endswith(suffix)]
     if not entries:
         raise ValueError(f"no {suffix} member")
     with archive.open(entries[-1]) as member:
-        while member.read(BYTES_PER_RUN):
-            pass
-    return archive.open(entries[-1])
+        size = sum(map(len, iter(lambda: member.read(BYTES_PER_RUN), b"")))
+    if size < entries[-1].file_size:
+        raise EOFError(f"the {suffix} member is shorter than the archive states")
+    return entries[-1]
 
 
 def _dbf_header(table: BinaryIO) -> tuple[list[dict], int, int]:

@@ -11,6 +11,8 @@ from doorplate.jobs.gazetteer import build_gazetteer, find_points, ingest_points
 from doorplate.plans import footprints, footprints_sql, gazetteer, gazetteer_sql, linking
 from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import LINKS
+from doorplate.sources.files import MixedFolderError
+from doorplate.sources.label_files import label_entries, label_problems, read_label_folder
 from doorplate.sources.schemas import FOOTPRINT_TYPES, POINT_TYPES
 from tests import brute_force
 from tests.binary_formats import dbf_bytes, zip_bytes
@@ -211,3 +213,28 @@ def test_loading_reports_what_it_leaves_out_and_can_be_repeated(store, tmp_path,
     with pytest.raises(FileNotFoundError):
         build_gazetteer(store, str(tmp_path / "mistyped"))
     assert tuples(store.read("gazetteer")) == built
+
+
+def test_a_cut_table_and_an_empty_download_give_no_rows_and_are_reported(store, tmp_path, monkeypatch):
+    monkeypatch.setattr("doorplate.sources.archives.BYTES_PER_RUN", 64)
+    table = dbf_bytes([("OBJECTID", "N", 5, 0)], [[n] for n in range(100)])
+    # Made-up damage: a sound archive whose table stops half way, and a download of no bytes.
+    payloads = [zip_bytes(("p.dbf", table[:400])), b"", zip_bytes(("p.dbf", table))]
+    for archive_id, payload in enumerate(payloads):
+        (tmp_path / f"{archive_id}--points.zip").write_bytes(payload)
+    assert tuples(ingest_points(store, str(tmp_path)), "archive_id") == [(2,)] * 100
+    assert tuples(store.read("reports/raw_points/unreadable_archives")) == [
+        (0, "the table ends after 55 of 100 records"),
+        (1, "File is not a zip file"),
+    ]
+
+    (tmp_path / "unnumbered.zip").write_bytes(payloads[2])
+    with pytest.raises(MixedFolderError):
+        ingest_points(store, str(tmp_path))
+
+
+def test_an_empty_label_file_is_reported(spark, tmp_path):
+    (tmp_path / "lost.json").touch()
+    (tmp_path / "notes.txt").touch()
+    problems = label_problems(label_entries(read_label_folder(spark, str(tmp_path))))
+    assert tuples(problems, "file_id", "problem") == [(1, "unreadable file")]
