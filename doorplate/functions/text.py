@@ -17,7 +17,9 @@ _WIDE_SPACES = "".join(map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029,
 WHITE_SPACE = _NARROW_SPACES + _WIDE_SPACES
 TOKEN_SEPARATORS = ".," + WHITE_SPACE
 SLUG_SEPARATORS = "[ \t" + "".join("\\" + mark for mark in string.punctuation if mark not in "+~") + "]+"
-_KEY_LETTERS = 40
+# How many letters of a word its join keys are made from, by the edits that they allow: at most 220 keys each.
+_KEY_LETTERS = {1: 40, 3: 12}
+EDIT_LIMITS = tuple(_KEY_LETTERS)
 
 
 def compose_address(fields: Sequence[str]) -> Column:
@@ -46,14 +48,17 @@ def tokens(address: Column | str) -> Column:
     return F.array_remove(F.split(token_line(address), " "), "")
 
 
-def near_spellings(word: str) -> Column:
-    """Join keys of which two words at most one edit apart share some: the word, and it without any one letter.
+def near_spellings(word: str, edits: int = 1) -> Column:
+    """Join keys of which two words without spaces share some if they are at most ``edits`` apart, 1 or 3.
 
-    Keys are made from the first ``_KEY_LETTERS`` only. That loses no pair, and keeps a very long word's keys few.
+    The word is cut or filled with spaces to a fixed length, and the keys are what is left without any ``edits`` of
+    its characters. Cutting loses no pair, and keeps a very long word's keys few.
     """
-    start = f"left(coalesce({word}, ''), {_KEY_LETTERS})"
-    shortened = f"transform(sequence(1, length({start}) + 1), i -> overlay({start} PLACING '' FROM i FOR 1))"
-    return F.expr(f"array_distinct({shortened})")
+    keys = f"array(left(coalesce({word}, '') || space({edits}), {_KEY_LETTERS[edits]}))"
+    shortened = "transform(sequence(1, length(key)), i -> overlay(key PLACING '' FROM i FOR 1))"
+    for _ in range(edits):
+        keys = f"array_distinct(flatten(transform({keys}, key -> {shortened})))"
+    return F.expr(f"transform({keys}, key -> rtrim(key))")
 
 
 def _unquoted_lower(text: Column, spaces: str) -> Column:

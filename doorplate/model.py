@@ -19,6 +19,8 @@ from doorplate.storage.store import Store
 
 MAX_TERMS = 200_000
 CURRENT_MODEL = "current_model"
+# More than Python and Spark can differ by in computing one confidence.
+_ROUNDING = 1e-12
 
 # Standard forms by kind and term, such as {"direction": {"north": "n", "n": "n"}}.
 Vocabulary = Mapping[str, Mapping[str, str]]
@@ -60,14 +62,18 @@ class Classifier:
         weights = {digits: self.weights.get(feature, 0) for feature, digits in ZIP_FEATURES.items()}
         return None if max(weights.values()) > 0 else sorted(filter(weights.get, weights))
 
-    @property
-    def best_confidence_after_two_edits(self) -> float:
-        """An upper bound on the confidence of addresses whose streets are two or more edits apart."""
+    def best_confidence_beyond(self, edits: int) -> float:
+        """An upper bound on the confidence of addresses whose streets are more than ``edits`` apart."""
         if max(self.weights.values(), default=0) > 0:
             return 1.0
-        at_least = {"street_distance": 2, "street_differs": 1, "street_over_one_edit": 1}
+        at_least = {
+            "street_distance": edits + 1,
+            "street_differs": 1,
+            "street_over_one_edit": edits >= 1,
+            "street_over_three_edits": edits >= 3,
+        }
         z = self.intercept + sum(self.weights.get(feature, 0) * value for feature, value in at_least.items())
-        return (1 + math.tanh(z / 2)) / 2
+        return (1 + math.tanh(z / 2)) / 2 + _ROUNDING
 
     def log_odds(self, left: str, right: str) -> Column:
         return log_odds(left, right, self.intercept, self.weights)

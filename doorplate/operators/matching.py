@@ -10,23 +10,27 @@ that area, '60601' to those in that zip.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.functions.text import near_spellings
-from doorplate.model import Model
-from doorplate.operators.blocking import scored_pairs, with_block_keys
-from doorplate.operators.joins import lookup_join
+from doorplate.functions.text import EDIT_LIMITS, near_spellings
+from doorplate.model import Model, Rule
+from doorplate.operators.blocking import blocked_records, scored_pairs, with_block_keys
+from doorplate.operators.joins import lookup_join, narrowed
 from doorplate.operators.keys import top_per_key
-from doorplate.storage.scratch import is_small, materialize, reuse
+from doorplate.storage.scratch import materialize, reuse
 
 # The confidence that a link and a geocoding match must exceed, and how many matches an address gets.
 LINK_THRESHOLD = 0.8
 GEOCODE_THRESHOLD = 0.75
 MATCHES_PER_ADDRESS = 5
 
+# Beyond so many rows for each edit allowed, a block is cheaper to search by near spellings than to pair in full.
 CROWDED_BLOCK = 100
 # The one spelling of all rows in a block that is not crowded. No street contains a space.
 _ANY_SPELLING = " "
@@ -67,48 +71,81 @@ def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int, within: Seq
     return leading.withColumn("reach", F.coalesce(*offers, narrowest)).drop("namesakes")
 
 
+class Pairing:
+    """The pairs of two sides that have block keys, in full or only as far as their streets are spelled alike.
+
+    ``largest_block`` is an upper bound on the rows of ``others`` per key, if one is known.
+    """
+
+    def __init__(self, others: DataFrame, model: Model, also_equal: Sequence[str], largest_block: int | None = None):
+        self.others, self.model, self.also_equal = others, model, list(also_equal)
+        self.largest_block = largest_block
+        if largest_block is None or largest_block > CROWDED_BLOCK:
+            sizes = others.groupBy("block_key", *also_equal).agg(F.count("*").alias("block_rows"))
+            self._sizes = reuse(sizes.where(F.col("block_rows") > CROWDED_BLOCK))
+            self.largest_block = self._sizes.agg(F.max("block_rows")).first()[0] or 0
+
+    @property
+    def useful_limits(self) -> list[int]:
+        """The limits on edits that would save work, from the tightest."""
+        return [edits for edits in EDIT_LIMITS if self.largest_block > edits * CROWDED_BLOCK]
+
+    def pairs(self, probes: DataFrame, edits: int | None) -> DataFrame:
+        """The ``scored_pairs`` whose streets are at most ``edits`` apart, and maybe others; all for None.
+
+        In a crowded block, rows meet only on their ``near_spellings``, so not every street meets every other.
+        """
+        if edits is None:
+            return scored_pairs(probes, self.others, self.model, self.also_equal)
+        crowded = self._sizes.where(F.col("block_rows") > edits * CROWDED_BLOCK)
+        spellings = F.when(F.isnull("block_rows"), F.lit([_ANY_SPELLING]))
+        spelling = F.explode(spellings.otherwise(near_spellings("profile.street", edits)))
+
+        def spelled(rows: DataFrame) -> DataFrame:
+            sized = reuse(lookup_join(rows, crowded, ["block_key", *self.also_equal]))
+            return sized.withColumn("spelling", spelling).drop("block_rows")
+
+        met = scored_pairs(spelled(probes), spelled(self.others), self.model, [*self.also_equal, "spelling"])
+        return met.drop("spelling").distinct()
+
+    def pairs_above(self, probes: DataFrame, threshold: float) -> DataFrame:
+        """The pairs that score strictly above ``threshold``, by the tightest limit that loses none of them."""
+        best_beyond = self.model.classifier.best_confidence_beyond
+        lossless = (edits for edits in self.useful_limits if best_beyond(edits) <= threshold)
+        return self.pairs(probes, next(lossless, None)).where(F.col("confidence") > threshold)
+
+
 def contenders(
     profiles: DataFrame, shortlisted: DataFrame, model: Model, threshold: float | None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct profile with the shortlisted rows that reach it and score strictly above ``threshold``, if any."""
-    probes = in_every_reach(with_block_keys(reuse(profiles.select("profile", *within).distinct()), model), model)
-    also_equal = ["reach", *within]
-    if threshold is None:
-        return scored_pairs(probes, shortlisted, model, also_equal)
-    if model.classifier.best_confidence_after_two_edits > threshold or (is_small(profiles) and is_small(shortlisted)):
-        pairs = scored_pairs(probes, shortlisted, model, also_equal)
-    else:
-        pairs = _pairs_within_one_edit(probes, shortlisted, model, also_equal)
-    return pairs.where(F.col("confidence") > threshold)
+    pairing, probes = Pairing(shortlisted, model, ["reach", *within]), _probes(profiles, model, within)
+    return pairing.pairs(probes, None) if threshold is None else pairing.pairs_above(probes, threshold)
 
 
-def _pairs_within_one_edit(probes: DataFrame, shortlisted: DataFrame, model: Model, also_equal: list[str]) -> DataFrame:
-    """The ``scored_pairs`` whose streets are at most one edit apart, and maybe others.
+def _probes(profiles: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
+    return in_every_reach(with_block_keys(reuse(profiles.select("profile", *within).distinct()), model), model)
 
-    In a block with many streets, rows meet only on their ``near_spellings``, so not every street meets every other.
-    """
-    block = ["block_key", *also_equal]
-    crowded = materialize(shortlisted.groupBy(*block).count().where(F.col("count") > CROWDED_BLOCK))
-    if crowded.isEmpty():
-        return scored_pairs(probes, shortlisted, model, also_equal)
 
-    def spelled(rows: DataFrame) -> DataFrame:
-        spellings = F.when(F.isnull("count"), F.lit([_ANY_SPELLING])).otherwise(near_spellings("profile.street"))
-        return reuse(lookup_join(rows, crowded, block)).withColumn("spelling", F.explode(spellings)).drop("count")
+@dataclass(frozen=True)
+class StoredShortlist:
+    """A ``shortlist`` made earlier, which is searchable by block_key, and how many rows its largest block has."""
 
-    pairs = scored_pairs(spelled(probes), spelled(shortlisted), model, [*also_equal, "spelling"])
-    first_shared = F.array_min(F.array_intersect(near_spellings("profile.street"), near_spellings("canonical.street")))
-    return pairs.where((F.col("spelling") == _ANY_SPELLING) | (F.col("spelling") == first_shared)).drop("spelling")
+    rows: DataFrame
+    largest_block: int
 
 
 class Matcher:
-    """Answers addresses from one gazetteer block table; extra columns of that table come with each match."""
+    """Answers addresses from a gazetteer's block table or its stored shortlist; extra columns come with each match."""
 
-    def __init__(self, gazetteer_blocks: DataFrame, model: Model, count: int = 1, threshold: float | None = None):
+    def __init__(
+        self, gazetteer: DataFrame | StoredShortlist, model: Model, count: int = 1, threshold: float | None = None
+    ):
         self.model = model
         self.count = count
         self.threshold = threshold
-        self.shortlisted = reuse(shortlist(gazetteer_blocks, model, count))
+        self._stored = gazetteer if isinstance(gazetteer, StoredShortlist) else None
+        self._shortlisted = gazetteer.rows if self._stored else materialize(shortlist(gazetteer, model, count))
 
     def rank(self, profiles: DataFrame) -> DataFrame:
         """Per distinct profile its best ``count`` rows strictly above the threshold.
@@ -116,22 +153,51 @@ class Matcher:
         The columns are profile, canonical_id, confidence and match_rank, which goes by falling confidence and
         then rising id.
         """
-        scored = contenders(profiles, self.shortlisted, self.model, self.threshold).drop("canonical", "z", "reach")
-        return top_per_key(scored, ["profile"], [F.desc("confidence"), "canonical_id"], self.count, "match_rank")
+        offered, largest_block = self._shortlisted, None
+        if self._stored:
+            offered = narrowed(offered, "block_key", with_block_keys(profiles.select("profile"), self.model))
+            largest_block = self._stored.largest_block
+        pairing, probes = Pairing(offered, self.model, ["reach"], largest_block), _probes(profiles, self.model)
+        if self.threshold is None:
+            return self._rank_ever_wider(pairing, probes)
+        return self._best(pairing.pairs_above(probes, self.threshold))
 
     def match(self, profiled: DataFrame, how: str = "inner") -> DataFrame:
         """Join rows that have a profile to their matches."""
         return lookup_join(profiled, self.rank(profiled), ["profile"], how)
 
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        scored = pairs.drop("canonical", "z", "reach")
+        return top_per_key(scored, ["profile"], [F.desc("confidence"), "canonical_id"], self.count, "match_rank")
+
+    def _rank_ever_wider(self, pairing: Pairing, probes: DataFrame) -> DataFrame:
+        """Rank near spellings first, and look further only for the profiles whose best rows could still change."""
+        final = []
+        for edits in pairing.useful_limits:
+            ranked = materialize(self._best(pairing.pairs(probes, edits)))
+            unbeatable = F.col("confidence") > self.model.classifier.best_confidence_beyond(edits)
+            settled = ranked.where((F.col("match_rank") == self.count) & unbeatable).select("profile")
+            final.append(ranked.join(settled, "profile", "left_semi"))
+            probes = materialize(probes.join(settled, "profile", "left_anti"))
+        return reduce(DataFrame.unionByName, final, self._best(pairing.pairs(probes, None)))
+
 
 def candidate_counts(profiles: DataFrame, gazetteer_blocks: DataFrame, model: Model) -> DataFrame:
     """(profile, candidate_count): how many gazetteer rows share a key with each profile that has any.
 
-    Gazetteer rows with the same keys are candidates of the same addresses, so they are counted as one group.
+    No pair is formed. By inclusion and exclusion, the sizes of a profile's blocks are added, the rows that agree
+    with it under two rules at once are taken off again, and so on.
     """
-    groups = gazetteer_blocks.groupBy("block_key", model.block_keys("profile").alias("all_keys")).agg(
-        F.min("profile").alias("profile"), F.count("*").alias("points")
-    )
-    probes = with_block_keys(reuse(profiles.select("profile").distinct()), model)
-    pairs = scored_pairs(probes, reuse(groups.drop("all_keys")), model)
-    return pairs.groupBy("profile").agg(F.sum("points").alias("candidate_count"))
+    signs: Counter[frozenset[str]] = Counter()
+    for rule in model.rules:
+        for parts, sign in [(frozenset(), -1), *signs.items()]:
+            signs[parts.union(rule.parts)] -= sign
+    terms = [(Rule("+".join(sorted(parts)), tuple(sorted(parts))), sign) for parts, sign in signs.items() if sign]
+    stacked = ", ".join(f"{rule.key_sql('profile')}, {sign}" for rule, sign in terms)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("profile", f"stack({len(terms)}, {stacked}) AS (key, sign)").where("key IS NOT NULL")
+
+    sizes = keyed(blocked_records(gazetteer_blocks, model)).groupBy("key").count()
+    counted = lookup_join(keyed(reuse(profiles.select("profile").distinct())), sizes, ["key"], "inner")
+    return counted.groupBy("profile").agg(F.expr("sum(sign * count) AS candidate_count"))

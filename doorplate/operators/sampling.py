@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.model import Model, Vocabulary
-from doorplate.operators.blocking import scored_pairs, with_block_keys
+from doorplate.operators.blocking import with_block_keys
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.labels import PAIR
-from doorplate.operators.matching import reaches, with_namesakes
+from doorplate.operators.matching import Pairing, reaches, with_namesakes
 from doorplate.operators.ordering import first_rows, number_rows
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse
@@ -84,17 +84,29 @@ def sample_pairs(
 def label_queue(
     records: DataFrame, gazetteer: DataFrame, labels: DataFrame, model: Model, length: int = QUEUE_LENGTH
 ) -> DataFrame:
-    """The unlabelled text pairs with a confidence nearest 0.5; among equals, those that stand for most rows."""
-    messy = _leading_texts(records, labels, model, "messy", length)
-    canonical = _leading_texts(gazetteer, labels, model, "canonical", length)
-    pairs = scored_pairs(with_block_keys(messy, model), with_block_keys(canonical, model), model, ["reach"])
+    """The unlabelled text pairs with a confidence nearest 0.5; among equals, those that stand for most rows.
+
+    Crowded blocks are searched by near spellings first, and further only if other pairs could still enter the queue.
+    """
+    messy = with_block_keys(_leading_texts(records, labels, model, "messy", length), model)
+    canonical = materialize(with_block_keys(_leading_texts(gazetteer, labels, model, "canonical", length), model))
+    pairing = Pairing(canonical, model, ["reach"])
     # Two texts may meet in several reaches; they count in the narrowest.
     shared = [F.when(a == b, a) for a, b in zip(reaches(model), reaches(model, "canonical"))]
-    pairs = pairs.where(F.col("reach") == F.coalesce(*reversed(shared)))
-    open_pairs = pairs.join(labels.select(*PAIR).distinct(), PAIR, "left_anti").selectExpr(
-        *PAIR, "z", "confidence", "messy_rows * canonical_rows AS pair_count"
-    )
-    return first_rows(open_pairs, [F.abs("z"), F.desc("pair_count"), *PAIR], length, "queue_rank").drop("z")
+
+    def queue(edits: int | None) -> DataFrame:
+        pairs = pairing.pairs(messy, edits).where(F.col("reach") == F.coalesce(*reversed(shared)))
+        open_pairs = pairs.join(labels.select(*PAIR).distinct(), PAIR, "left_anti").selectExpr(
+            *PAIR, "z", "confidence", "messy_rows * canonical_rows AS pair_count"
+        )
+        return first_rows(open_pairs, [F.abs("z"), F.desc("pair_count"), *PAIR], length, "queue_rank").drop("z")
+
+    for edits in pairing.useful_limits:
+        if (doubt_left := 0.5 - model.classifier.best_confidence_beyond(edits)) > 0:
+            near = materialize(queue(edits))
+            if near.where(F.abs(F.col("confidence") - 0.5) < doubt_left).count() == length:
+                return near
+    return queue(None)
 
 
 def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str, length: int) -> DataFrame:

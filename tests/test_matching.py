@@ -14,7 +14,7 @@ from doorplate.operators.irregular import resolve_irregular
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.labels import PAIR
 from doorplate.operators.linking import link, with_link_columns
-from doorplate.operators.matching import Matcher, contenders, shortlist
+from doorplate.operators.matching import Matcher, Pairing, candidate_counts, contenders, shortlist
 from doorplate.operators.parsing import with_profile
 from doorplate.operators.review import ambiguous_matches
 from doorplate.operators.sampling import label_queue
@@ -25,6 +25,9 @@ from doorplate.session import small_frame
 from tests.helpers import assert_same_rows, read_table, records, run_sql, tuples
 from tests.odd_tables import VOCABULARY
 
+# Weights like those that training gives: up to three edits are a typo, unless they replace a short name.
+LENIENT = Classifier(4.0, {"street_differs": -1.0, "street_over_three_edits": -6.0, "short_street_replaced": -6.0})
+
 
 def addresses(spark, texts):
     return small_frame(spark, enumerate(texts), "id bigint, complete_address string")
@@ -82,21 +85,54 @@ def test_one_address_in_a_thousand_zips_takes_two_comparisons_each(spark):
     assert compared.count() <= 2 * 1000
 
 
-def test_a_block_of_many_streets_gives_the_same_matches_as_scoring_every_pair(spark):
-    chance, model = random.Random(8), Model(VOCABULARY)
+@pytest.fixture
+def crowded(spark, monkeypatch):
+    """Two tables whose streets, short and very long ones, share a block and lie any number of edits apart."""
+    monkeypatch.setattr("doorplate.operators.matching.CROWDED_BLOCK", 20)
+    chance = random.Random(8)
 
     def streets(count):
-        endings = ("".join(chance.choices("abc", k=chance.randrange(7))) for _ in range(count))
+        endings = ("".join(chance.choices("abc", k=chance.randrange(12))) for _ in range(count))
         return [f"{chance.choice([1, 1, 1, 2])} n quo{chance.choice(['', 'x' * 35])}{ending} st" for ending in endings]
 
-    messy, points = addresses(spark, streets(150)), addresses(spark, streets(400))
-    accepted = candidate_pairs(messy, points, model, "id").where("confidence > 0.75")
+    return addresses(spark, [*streets(150), "1 n quotidian st"]), addresses(spark, streets(400))
+
+
+@pytest.mark.parametrize("threshold", [0.75, None])
+@pytest.mark.parametrize("classifier", [STOCK_CLASSIFIER, LENIENT], ids=["stock", "lenient"])
+def test_a_block_of_many_streets_gives_the_same_matches_as_scoring_every_pair(crowded, classifier, threshold):
+    (messy, points), model = crowded, Model(VOCABULARY, classifier=classifier)
+    accepted = candidate_pairs(messy, points, model, "id").where(F.col("confidence") > (threshold or -1))
     expected = top_per_key(accepted, ["messy_id"], [F.desc("confidence"), "canonical_id"], 5, "match_rank")
-    found = Matcher(block_table(points, model), model, 5, 0.75).match(with_profile(messy, VOCABULARY))
+    found = Matcher(block_table(points, model), model, 5, threshold).match(with_profile(messy, VOCABULARY))
     ranks = ["match_rank", "canonical_id"]
     assert tuples(found, "id", *ranks) == tuples(expected, "messy_id", *ranks)
 
 
+@pytest.mark.parametrize("length", [20, 20_000])
+def test_a_block_of_many_streets_gives_the_same_label_queue_as_every_pair(spark, crowded, length):
+    model, no_labels = Model(VOCABULARY), small_frame(spark, [], "messy_address string, canonical_address string")
+    texts = candidate_pairs(*crowded, model, "id").groupBy(*PAIR, "z").count()
+    queue = tuples(label_queue(*crowded, no_labels, model, length), "queue_rank", *PAIR)
+    assert [row[1:] for row in queue] == [pair[2:] for pair in tuples(texts, "abs(z)", "-count", *PAIR)[:length]]
+
+
+def test_comparisons_grow_linearly_in_a_block_of_many_streets_though_three_edits_are_allowed(spark):
+    chance, model = random.Random(9), Model(VOCABULARY, (Rule("t", ("number", "type")),), LENIENT)
+    for count in (500, 2000):
+        names = ("".join(chance.choices("abcdefghijklmnoprstuvwy", k=chance.randint(7, 14))) for _ in range(count))
+        blocks = block_table(addresses(spark, [f"100 {name} st" for name in names]), model)
+        pairing = Pairing(blocks, model, [])
+        assert count <= pairing.pairs(blocks, max(pairing.useful_limits)).count() < 1.2 * count
+
+
+def test_candidates_are_counted_as_from_every_pair(namesakes):
+    model, messy, points, every_pair = namesakes
+    profiled = with_profile(messy, VOCABULARY)
+    counted = profiled.join(candidate_counts(profiled, block_table(points, model), model), "profile")
+    assert tuples(counted, "id", "candidate_count") == tuples(every_pair.groupBy("messy_id").count())
+
+
 def test_linking_stays_in_the_jvm_and_reads_only_what_it_needs(spark, small_data_dir, capsys):
     inputs = Inputs(spark, small_data_dir)
     link(inputs.filings, inputs.gazetteer, inputs.stock_model).select("filing_id", "address_id").explain("formatted")
