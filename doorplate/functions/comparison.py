@@ -46,6 +46,12 @@ _STREET_FLAGS = {
     "street_differs": "IF({0}.street = {1}.street, 0, 1)",
     "street_over_one_edit": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 1) >= 0, 0, 1)",
     "street_over_three_edits": "IF({0}.street = {1}.street OR levenshtein({0}.street, {1}.street, 3) >= 0, 0, 1)",
+    # Two or three edits that replace over a third of a name, and neither shorten it nor swap letters: oak and elm.
+    "short_street_replaced": (
+        "IF({0}.street != {1}.street AND levenshtein({0}.street, {1}.street, 3) > greatest(1,"
+        " length({0}.street) / 3, length({1}.street) / 3, abs(length({0}.street) - length({1}.street)))"
+        " AND sort_array(split({0}.street, '')) != sort_array(split({1}.street, '')), 1, 0)"
+    ),
     "street_has_extra_word": (
         "IF(abs(length({0}.street) - length({1}.street)) > 2"
         " AND (contains({0}.street, {1}.street) OR contains({1}.street, {0}.street)), 1, 0)"

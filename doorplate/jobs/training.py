@@ -8,16 +8,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from doorplate.functions.text import normalize_address
 from doorplate.jobs.labels import LABELS, merge_labels
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, build_all_blocks
-from doorplate.model import Model, Rule, Vocabulary, load_model, save_model
+from doorplate.model import STOCK_RULES, Model, Rule, Vocabulary, load_model, save_model
 from doorplate.operators.classifier import label_count, pattern_log_odds
 from doorplate.operators.labels import PAIR, current_verdicts
 from doorplate.operators.linking import unlinked
 from doorplate.operators.ordering import first_rows
 from doorplate.operators.parsing import with_profile
-from doorplate.operators.rule_learning import RuleCost, measure_rules, recall
+from doorplate.operators.rule_learning import CANDIDATE_RULES, MAX_PAIR_SHARE, RuleCost, measure_rules, recall
 from doorplate.operators.sampling import PAIR_SAMPLE_SIZE, QUEUE_LENGTH, label_queue, sample_pairs
 from doorplate.operators.training import label_patterns, learn_model, score_labels
 from doorplate.session import collect_bounded, concurrently, small_frame
@@ -46,17 +47,22 @@ def train(
     """Merge new labels into the stored ones, learn a model from all of them, save it and return it as reloaded.
 
     ``messy`` and ``gazetteer`` need only a complete_address; they show what each blocking rule would cost. While
-    the labels lack a verdict, the model is the stock one.
+    the labels lack a verdict, the model is the stock one. What its rules cost is saved as its ``rule_report``.
     """
     patterns, costs = concurrently(
         store.spark,
         lambda: label_patterns(spread(merge_labels(store, pairs, files)), vocabulary),
         lambda: _rule_costs(messy, gazetteer, vocabulary),
     )
-    save_model(store, learn_model(patterns, costs, vocabulary) or Model(vocabulary))
+    _save_with_rule_report(store, learn_model(patterns, costs, vocabulary) or Model(vocabulary), costs)
     return load_model(store)
 
 
+def rule_report(model: Model) -> str:
+    """The name of the note with a trained model's pair_shares, its rules over_limit, and stock_rules_kept."""
+    return f"models/{model.model_id}/rules"
+
+
 def write_pair_sample(
     store: Store, vocabulary: Vocabulary, messy: DataFrame, gazetteer: DataFrame, size: int = PAIR_SAMPLE_SIZE
 ) -> DataFrame:
@@ -111,7 +117,7 @@ def relink_until_stable(store: Store, table: str, vocabulary: Vocabulary, pairs:
         if model is None:
             log.info("skipping labelling round %s: its labels lack a verdict", round_no)
             continue
-        save_model(store, model)
+        _save_with_rule_report(store, model, costs)
         build_all_blocks(store, table)
         link_stored_table(store, table, link_round=round_no, ignore_points_without_id=True)
     return store.read(table)
@@ -148,7 +154,7 @@ def learn_actively(
             offered = store.replace(offer, doubtful.select("pair_id", F.lit(round_no).alias("round_no"), *PAIR))
             patterns = label_patterns(merge_labels(store, ask(offered)), vocabulary)
             model = learn_model(patterns, costs, vocabulary) or model
-            save_model(store, model)
+            _save_with_rule_report(store, model, costs)
             store.note(report, round_no=round_no, model_id=model.model_id, **_round_summary(model, patterns, tests))
         progress.append(store.properties(report))
         model = load_model(store, progress[-1]["model_id"])
@@ -157,7 +163,22 @@ def learn_actively(
 
 
 def _rule_costs(messy: DataFrame, gazetteer: DataFrame, vocabulary: Vocabulary) -> dict[Rule, RuleCost]:
-    return measure_rules(with_profile(messy, vocabulary), with_profile(gazetteer, vocabulary))
+    """Equal texts count once, as they do for the matcher; so one frequent address cannot rule out every rule."""
+    text = normalize_address("complete_address").alias("complete_address")
+    sides = (with_profile(side.select(text).distinct(), vocabulary) for side in (messy, gazetteer))
+    return measure_rules(*sides, CANDIDATE_RULES + STOCK_RULES)
+
+
+def _save_with_rule_report(store: Store, model: Model, costs: dict[Rule, RuleCost]) -> None:
+    shares = {rule.name: costs[rule].pair_share for rule in model.rules}
+    over_limit = [name for name, share in shares.items() if share > MAX_PAIR_SHARE]
+    stock_rules_kept = model.rules == STOCK_RULES
+    store.note(rule_report(model), pair_shares=shares, over_limit=over_limit, stock_rules_kept=stock_rules_kept)
+    save_model(store, model)
+    if stock_rules_kept:
+        log.warning("model %s keeps the stock rules, as the labels gave none that are good enough", model.model_id)
+    for name in over_limit:
+        log.warning("rule %s admits %.0f%% of all pairs, which is over the limit", name, 100 * shares[name])
 
 
 def _round_summary(model: Model, trained_on: list[Row], tests: list[Row]) -> dict:

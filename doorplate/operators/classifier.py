@@ -13,10 +13,15 @@ from pyspark.sql import Column, DataFrame, Row
 
 from doorplate.functions.comparison import FLAG_FEATURES, feature_columns
 from doorplate.model import Classifier
+from doorplate.session import collect_bounded
 
 PENALTY = 0.0005
 FLAG_PENALTY = 0.0001
-MAX_PATTERNS = 200_000
+# The penalty pulls a weight to 0, or to its prior. Labels drawn from long street names say nothing about short ones,
+# and without a prior the model would take a different short name for a typo.
+PRIOR_WEIGHTS = {"short_street_replaced": -6.0}
+# Far more than the features can produce unless streets are thousands of letters long.
+MAX_PATTERNS = 1_000_000
 _NEWTON_STEPS = 100
 
 
@@ -29,17 +34,9 @@ def label_count(patterns: Iterable[Row]) -> int:
     return sum(pattern["count"] for pattern in patterns)
 
 
-def fit_classifier(
-    patterns: DataFrame, features: Sequence[str], penalty: float = PENALTY, max_patterns: int = MAX_PATTERNS
-) -> Classifier | None:
-    """Minimise the mean log loss plus ``penalty`` times the squared weights. None if a verdict is absent.
-
-    Up to ``max_patterns`` are fetched and solved directly; beyond that MLlib iterates over them on the cluster.
-    """
-    fetched = patterns.take(max_patterns + 1)
-    if len(fetched) <= max_patterns:
-        return _fit_by_newton(fetched, features, penalty)
-    return _fit_by_mllib(patterns, features, penalty)
+def fit_classifier(patterns: DataFrame, features: Sequence[str], penalty: float = PENALTY) -> Classifier | None:
+    """Minimise the mean log loss plus ``penalty`` times the squared weights. None if a verdict is absent."""
+    return _fit_by_newton(collect_bounded(patterns, MAX_PATTERNS, "feature patterns"), features, penalty)
 
 
 def fit_flag_classifier(patterns: Sequence[Row]) -> Classifier | None:
@@ -61,15 +58,16 @@ def _fit_by_newton(patterns: Sequence[Row], features: Sequence[str], penalty: fl
     table = np.array(sorted((1, *(p[name] for name in features), p.is_match, p["count"]) for p in patterns), float)
     inputs, target, share = table[:, :-2], table[:, -2], table[:, -1] / table[:, -1].sum()
     ridge = np.array([0, *[2 * penalty] * len(features)])
+    prior = np.array([0, *(PRIOR_WEIGHTS.get(name, 0) for name in features)], float)
 
     def objective(weights: np.ndarray) -> float:
         z = inputs @ weights
-        return share @ (np.logaddexp(0, z) - target * z) + ridge @ weights**2 / 2
+        return share @ (np.logaddexp(0, z) - target * z) + ridge @ (weights - prior) ** 2 / 2
 
-    weights = np.zeros(len(ridge))
+    weights = prior.copy()
     for _ in range(_NEWTON_STEPS):
         confidence = np.exp(-np.logaddexp(0, -inputs @ weights))
-        gradient = inputs.T @ (share * (confidence - target)) + ridge * weights
+        gradient = inputs.T @ (share * (confidence - target)) + ridge * (weights - prior)
         curvature = (inputs.T * (share * confidence * (1 - confidence))) @ inputs + np.diag(ridge)
         step = np.linalg.solve(curvature, gradient)
         while objective(weights - step) > objective(weights):
@@ -79,17 +77,3 @@ def _fit_by_newton(patterns: Sequence[Row], features: Sequence[str], penalty: fl
             break
     intercept, *fitted = weights.round(8).tolist()
     return Classifier(intercept, dict(zip(features, fitted)))
-
-
-def _fit_by_mllib(patterns: DataFrame, features: Sequence[str], penalty: float) -> Classifier | None:
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    if patterns.select("is_match").distinct().count() < 2:
-        return None
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(patterns)
-    regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, weightCol="count", maxIter=500, tol=1e-9
-    )
-    fitted = regression.fit(examples.selectExpr("features", "DOUBLE(is_match) AS label", "count"))
-    return Classifier(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))

@@ -60,8 +60,10 @@ def recall(rules: Sequence[Rule], matches: Sequence[Row]) -> float:
     return label_count(p for p in matches if any(admits(rule, p) for rule in rules)) / label_count(matches)
 
 
-def measure_rules(messy_profiles: DataFrame, gazetteer_profiles: DataFrame) -> dict[Rule, RuleCost]:
-    """The cost of every candidate rule, from the sizes of its blocks.
+def measure_rules(
+    messy_profiles: DataFrame, gazetteer_profiles: DataFrame, rules: Sequence[Rule] = CANDIDATE_RULES
+) -> dict[Rule, RuleCost]:
+    """The cost of each rule, from the sizes of its blocks.
 
     ``pairs`` counts pairs of rows. ``comparisons`` counts pairs of distinct profiles, which is the matcher's real
     work, and ``keys`` the distinct profiles that get a key.
@@ -71,7 +73,7 @@ def measure_rules(messy_profiles: DataFrame, gazetteer_profiles: DataFrame) -> d
     )
     profiles = sides.groupBy("profile").agg(F.expr("count_if(is_messy) AS m"), F.expr("count_if(NOT is_messy) AS g"))
     # The last key is the same for every row, so its one block gives the sizes of the whole tables.
-    keys = [f"concat({", ' ', ".join(f'STRING({part})' for part in rule.parts)})" for rule in CANDIDATE_RULES] + ["''"]
+    keys = [f"concat({", ' ', ".join(f'STRING({part})' for part in rule.parts)})" for rule in rules] + ["''"]
     keyed = profiles.select("m", "g", *part_columns("profile")).selectExpr(
         "m", "g", f"posexplode(array({', '.join(keys)})) AS (rule_no, key)"
     )
@@ -80,12 +82,12 @@ def measure_rules(messy_profiles: DataFrame, gazetteer_profiles: DataFrame) -> d
     )
     sums = ["sum(CAST(m AS DECIMAL(18)) * g)", "sum(CAST(dm AS DECIMAL(18)) * dg)", "sum(dm + dg)", "max(g)"]
     found = {no: [int(n) for n in rest] for no, *rest in blocks.groupBy("rule_no").agg(*map(F.expr, sums)).collect()}
-    all_pairs, _, _, all_points = found.pop(len(CANDIDATE_RULES), (0, 0, 0, 0))
+    all_pairs, _, _, all_points = found.pop(len(rules), (0, 0, 0, 0))
     measured = {
-        CANDIDATE_RULES[no]: RuleCost(pairs, pairs / (all_pairs or 1), comparisons, keys, largest / (all_points or 1))
+        rules[no]: RuleCost(pairs, pairs / (all_pairs or 1), comparisons, keys, largest / (all_points or 1))
         for no, (pairs, comparisons, keys, largest) in found.items()
     }
-    return {rule: measured.get(rule, RuleCost()) for rule in CANDIDATE_RULES}
+    return {rule: measured.get(rule, RuleCost()) for rule in rules}
 
 
 def greedy_cover(

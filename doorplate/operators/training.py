@@ -12,6 +12,7 @@ from doorplate.model import STOCK_CLASSIFIER, STOCK_RULES, Classifier, Model, Ru
 from doorplate.operators.classifier import count_patterns, fit_flag_classifier, pattern_log_odds
 from doorplate.operators.parsing import with_pair_profiles
 from doorplate.operators.rule_learning import (
+    CANDIDATE_RULES,
     MAX_PAIR_SHARE,
     RuleCost,
     agreement,
@@ -22,7 +23,8 @@ from doorplate.operators.rule_learning import (
 from doorplate.session import small_frame
 from doorplate.storage.scratch import reuse
 
-REQUIRED_RECALL = 0.92
+# The share of the matches that rules are chosen to cover at any price, and the least that will do.
+REQUIRED_RECALL, MIN_RECALL = 0.92, 0.9
 MAX_BLOCK_SHARE = 0.5
 FOLDS = 5
 THRESHOLDS_PCT = range(5, 100, 5)
@@ -41,15 +43,17 @@ def label_patterns(labels: DataFrame, vocabulary: Vocabulary) -> list[Row]:
 def learn_model(patterns: Sequence[Row], costs: Mapping[Rule, RuleCost], vocabulary: Vocabulary) -> Model | None:
     """A classifier and blocking rules for ``label_patterns``; None if the labels lack a verdict.
 
-    If one address fills much of both tables, every useful rule admits too many pairs to be chosen. Rather than lose
-    matches, the model then keeps the stock rules.
+    No rule may admit more than ``MAX_PAIR_SHARE`` of all pairs. If such rules cannot cover enough matches, and the
+    stock rules cover more, the model keeps those rather than lose matches.
     """
     classifier = fit_flag_classifier(patterns)
     if classifier is None:
         return None
     matches = [pattern for pattern in patterns if pattern.is_match]
-    rules = _learn_rules(matches, costs, classifier)
-    good_enough = rules and recall(rules, matches) >= min(REQUIRED_RECALL, recall(STOCK_RULES, matches))
+    allowed = {rule: costs[rule] for rule in CANDIDATE_RULES if costs[rule].pair_share <= MAX_PAIR_SHARE}
+    even = {rule: cost for rule, cost in allowed.items() if cost.largest_block_share <= MAX_BLOCK_SHARE}
+    rules = _learn_rules(matches, even if recall(list(even), matches) >= MIN_RECALL else allowed, classifier)
+    good_enough = rules and recall(rules, matches) >= min(MIN_RECALL, recall(STOCK_RULES, matches))
     return Model(vocabulary, rules if good_enough else STOCK_RULES, classifier)
 
 
@@ -60,11 +64,7 @@ def _learn_rules(matches: Sequence[Row], costs: Mapping[Rule, RuleCost], classif
     everything. So the second pass counts only matches that the classifier believes, and no rule in it may cost
     more than those chosen so far.
     """
-    prices = {
-        rule: cost.comparisons + cost.keys
-        for rule, cost in costs.items()
-        if cost.pair_share <= MAX_PAIR_SHARE and cost.largest_block_share <= MAX_BLOCK_SHARE
-    }
+    prices = {rule: cost.comparisons + cost.keys for rule, cost in costs.items()}
     rules = [step.rule for step in greedy_cover(matches, prices, REQUIRED_RECALL)]
     budget = sum(prices[rule] for rule in rules)
     believed = [pattern for pattern in matches if pattern_log_odds(classifier, pattern) > 0]

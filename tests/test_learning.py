@@ -4,17 +4,21 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from doorplate.functions.comparison import STANDARD_FEATURES
-from doorplate.jobs.training import train
+from doorplate.jobs.training import rule_report, train
 from doorplate.model import Model
-from doorplate.operators.classifier import count_patterns, fit_classifier
-from doorplate.operators.parsing import with_pair_profiles
+from doorplate.operators.linking import link
+from doorplate.operators.matching import GEOCODE_THRESHOLD
 from doorplate.operators.training import score_labels
 from doorplate.plans import geocoding, learning, learning_sql
 from doorplate.plans.inputs import Inputs
 from doorplate.plans.inputs_sql import ADDRESSES, GEOCODES, LINKS, VERDICTS, compared, normalized, parsed
-from tests.helpers import assert_same_rows, assert_same_table, records, run_sql, tuples
+from doorplate.session import small_frame
+from doorplate.sources.schemas import TABLE_SCHEMAS
+from tests.helpers import assert_same_rows, assert_same_table, read_table, records, run_sql, tuples
+from tests.odd_tables import write_tables
 
 QUERIES = [
     learning.train_model,
@@ -85,6 +89,45 @@ def test_an_address_that_fills_both_tables_does_not_cost_recall(spark, store, sm
     messy, points = inputs.filings.selectExpr(hot), inputs.gazetteer.selectExpr(hot)
     model = train(store, inputs.vocabulary, messy, points, inputs.labelled_pairs)
     assert np.mean(tuples(score_labels(inputs.labelled_pairs.where("is_match"), model), "covered")) >= 0.9
+    report = store.properties(rule_report(model))
+    assert list(report["pair_shares"]) == [rule.name for rule in model.rules]
+    assert max(report["pair_shares"].values()) <= 0.1 and not report["over_limit"] and not report["stock_rules_kept"]
+
+
+def test_keeping_the_stock_rules_is_saved_and_warned_about(spark, store, small_data_dir, caplog):
+    inputs = Inputs(spark, small_data_dir)
+    one_building = spark.range(500).selectExpr("concat('1 n maple st apt ', id, ' 60601') AS complete_address")
+    model = train(store, inputs.vocabulary, one_building, one_building, inputs.labelled_pairs)
+    expected = {"pair_shares": {"a": 1.0, "b": 1.0}, "over_limit": ["a", "b"], "stock_rules_kept": True}
+    assert store.properties(rule_report(model)) == expected
+    assert "keeps the stock rules" in caplog.text and "rule a admits 100% of all pairs" in caplog.text
+
+
+@pytest.mark.parametrize("folder", ["data_dir", "large_data_dir"])
+def test_a_trained_model_links_typos_but_not_other_short_streets(spark, request, folder):
+    def table(*streets):
+        rows = [(n, f"{n + 1}00 n {street} st 60601") for n, street in enumerate(streets)]
+        return small_frame(spark, rows, "id bigint, complete_address string")
+
+    model = Inputs(spark, request.getfixturevalue(folder)).train()
+    points = table("elm", "lake", "park", "washington", "pennsylvania").withColumn("address_id", F.lit("found"))
+    linked = link(table("oak", "park", "oak", "washingtn", "pennsylvnaia"), points, model, GEOCODE_THRESHOLD)
+    assert tuples(linked.where("address_id IS NOT NULL"), "id") == [(3,), (4,)]
+    assert model.classifier.best_confidence_beyond(3) < 0.5
+
+
+@pytest.fixture(scope="module")
+def odd_rows_with_true_labels(odd_data_dir, data_dir, tmp_path_factory):
+    """The odd tables' own verdicts are random, and a model trained on them rightly matches nothing."""
+    tables = {name: read_table(odd_data_dir, name) for name in TABLE_SCHEMAS}
+    tables.update({name: read_table(data_dir, name) for name in ("labelled_pairs", "address_terms")})
+    return write_tables(tmp_path_factory.mktemp("true labels"), **tables)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_odd_rows_with_hot_keys_split(result_of, odd_rows_with_true_labels, as_on_a_cluster, query):
+    rows = tuples(result_of(query, odd_rows_with_true_labels))
+    assert rows and len(set(rows)) == len(rows)
 
 
 def test_labels_without_a_non_match_give_the_stock_model(spark, store, odd_data_dir):
@@ -167,14 +210,6 @@ def test_fitted_weights_are_at_the_minimum(spark, any_data_dir):
     }
 
 
-def test_too_many_patterns_are_fitted_on_the_cluster_to_the_same_weights(spark, small_data_dir):
-    inputs = Inputs(spark, small_data_dir)
-    patterns = count_patterns(with_pair_profiles(inputs.labelled_pairs, inputs.vocabulary), STANDARD_FEATURES)
-    direct, distributed = (fit_classifier(patterns, STANDARD_FEATURES, max_patterns=limit) for limit in (10_000, 1))
-    assert distributed.weights == pytest.approx(direct.weights, abs=0.01)
-    assert distributed.intercept == pytest.approx(direct.intercept, abs=0.01)
-
-
 def test_blocking_rules_are_chosen_greedily(spark, any_data_dir):
     sql = f"""
         WITH {ADDRESSES},
