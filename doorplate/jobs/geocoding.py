@@ -1,22 +1,27 @@
-"""Geocoding from the stored gazetteer."""
+"""Geocoding from the stored gazetteer. Each job takes one address, or a table with the column ``address``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from doorplate.jobs.tables import GAZETTEER, read_blocks
+from doorplate.jobs.tables import GAZETTEER, read_blocks, stored_matcher
 from doorplate.model import load_model
-from doorplate.operators.geocoding import geocoding_matcher, json_replies
-from doorplate.operators.matching import MATCHES_PER_ADDRESS, Matcher
+from doorplate.operators.geocoding import json_replies, with_candidates
+from doorplate.operators.matching import GEOCODE_THRESHOLD
+from doorplate.session import small_frame
 from doorplate.storage.store import Store
 
 
-def stored_matcher(store: Store, count: int = MATCHES_PER_ADDRESS) -> Matcher:
-    """A matcher from the saved model and the gazetteer's block table, which must have been made by that model."""
+def reply_to(store: Store, requests: DataFrame | str) -> DataFrame:
+    """``json_replies`` from the stored shortlist. For a few addresses, only the files with their keys are read."""
+    return json_replies(_as_table(store, requests), stored_matcher(store, GEOCODE_THRESHOLD), store.read(GAZETTEER))
+
+
+def look_up_blocks(store: Store, requests: DataFrame | str) -> DataFrame:
+    """``with_candidates`` from the stored block table, which must have been made by the saved model."""
     model = load_model(store)
-    return geocoding_matcher(read_blocks(store, GAZETTEER, model), model, count)
+    return with_candidates(_as_table(store, requests), read_blocks(store, GAZETTEER, model), model)
 
 
-def reply_to(store: Store, requests: DataFrame) -> DataFrame:
-    """``json_replies`` for a table with the column ``address``."""
-    return json_replies(requests, stored_matcher(store), store.read(GAZETTEER))
+def _as_table(store: Store, requests: DataFrame | str) -> DataFrame:
+    return small_frame(store.spark, [(requests,)], "address string") if isinstance(requests, str) else requests

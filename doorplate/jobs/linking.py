@@ -9,12 +9,11 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from doorplate.jobs.tables import GAZETTEER, read_blocks, store_table
-from doorplate.model import load_model
-from doorplate.operators.linking import accepted_matches, apply_matches, best_matches, with_link_columns
-from doorplate.operators.matching import LINK_THRESHOLD, MATCHES_PER_ADDRESS, Matcher
+from doorplate.jobs.tables import read_blocks, store_table, stored_matcher
+from doorplate.operators.linking import accepted_matches, apply_matches, with_link_columns
+from doorplate.operators.matching import LINK_THRESHOLD, Matcher
 from doorplate.sources.exports import export_matches
-from doorplate.storage.scratch import scratch_scope
+from doorplate.storage.scratch import materialize, scratch_scope
 from doorplate.storage.store import PLAIN, Layout, Store
 
 log = logging.getLogger(__name__)
@@ -36,25 +35,26 @@ def store_messy_table(store: Store, name: str, records: DataFrame, key: str, pro
 def link_stored_table(
     store: Store,
     table: str,
-    threshold: float = LINK_THRESHOLD,
+    matcher: Matcher | None = None,
     link_round: int | None = None,
     ignore_points_without_id: bool = False,
     layout: Layout = PLAIN,
     **properties: Any,
 ) -> DataFrame:
-    """Link the table's unlinked rows, using both stored block tables, and return the table.
+    """Link the table's unlinked rows, using its block table and a ``stored_matcher``, and return the table.
 
     Up to five accepted matches per row are written as CSV to matches/<table>, and the best is merged into the
     table in one replacement, so a run that stops can simply be started again. The counts saved, newly_linked and
     still_unlinked become properties of the table. One stored with provenance also gets the point's canonical_id
     on the rows matched now, and ``link_round`` on those linked now.
     """
-    model, about = load_model(store), store.properties(table)
+    matcher, about = matcher or stored_matcher(store, LINK_THRESHOLD), store.properties(table)
+    blocks = read_blocks(store, table, matcher.model)
     records, key = with_link_columns(store.read(table)), about["key"]
     with scratch_scope(store.spark):
-        matcher = Matcher(read_blocks(store, GAZETTEER, model), model, MATCHES_PER_ADDRESS, threshold)
-        accepted = accepted_matches(records, read_blocks(store, table, model), matcher, key)
-        best = best_matches(export_matches(store, f"matches/{table}", accepted), store.read(GAZETTEER))
+        accepted = materialize(accepted_matches(records, blocks, matcher, key))
+        export_matches(store, f"matches/{table}", accepted)
+        best = accepted.where("match_rank = 1")
         linked = apply_matches(records, best.dropna(subset=["address_id"]) if ignore_points_without_id else best, key)
         if about.get("provenance"):
             linked = _with_provenance(linked, link_round)

@@ -1,7 +1,8 @@
 """Stored address tables and their block tables.
 
 A block table is valid only for the model and the addresses that it was built from. Both are recorded with it and
-checked on every read, since matching with a stale one would silently miss links.
+checked on every read, since matching with a stale one would silently miss links. The gazetteer's block table comes with
+its shortlist, the rows that can win a match, so that no link run or request has to rank the whole gazetteer again.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from doorplate.model import Model, load_model
 from doorplate.operators.blocking import apply_block_changes, block_changes, block_table
 from doorplate.operators.keys import require_primary_key
+from doorplate.operators.linking import with_link_columns
+from doorplate.operators.matching import LINK_THRESHOLD, MATCHES_PER_ADDRESS, Matcher, StoredShortlist, shortlist
 from doorplate.session import for_each
 from doorplate.storage.scratch import spread
 from doorplate.storage.store import PLAIN, Layout, MissingTableError, Store
 
 GAZETTEER = "gazetteer"
+SHORTLIST = "shortlist"
 BLOCKS_LAYOUT = Layout(search_by=["block_key"])
 
 
@@ -27,6 +31,10 @@ class StaleBlocksError(RuntimeError):
     """A block table was made by another model, or before its table was last loaded."""
 
 
+class SharedTableError(RuntimeError):
+    """A stream and a batch job would both write one table, whose rows they keep in different ways."""
+
+
 def blocks_name(table: str) -> str:
     return f"blocks/{table}"
 
@@ -47,10 +55,11 @@ def store_table(store: Store, name: str, rows: DataFrame, key: str, layout: Layo
 def build_blocks(store: Store, table: str, address: Column | None = None) -> DataFrame:
     """Replace a table's block table, by the current model. ``address`` stands in for complete_address."""
     model, about = load_model(store), store.properties(table)
+    if "load_id" not in about:
+        raise SharedTableError(f"{table} was not loaded as a table of addresses; a stream's table cannot be blocked")
     records = spread(store.read(table))
     records = records if address is None else records.withColumn("complete_address", address)
-    blocks = block_table(records, model, about["key"])
-    return store.replace(blocks_name(table), blocks, BLOCKS_LAYOUT, model_id=model.model_id, load_id=about["load_id"])
+    return _store_blocks(store, table, block_table(records, model, about["key"]), model, about["load_id"])
 
 
 def build_all_blocks(store: Store, *tables: str) -> None:
@@ -65,14 +74,27 @@ def read_blocks(store: Store, table: str, model: Model) -> DataFrame:
     return store.read(blocks_name(table))
 
 
+def stored_matcher(store: Store, threshold: float, count: int = MATCHES_PER_ADDRESS) -> Matcher:
+    """A matcher by the saved model and the stored shortlist, whose matches come with their address_id."""
+    if count > MATCHES_PER_ADDRESS:
+        raise ValueError(f"the stored shortlist serves at most {MATCHES_PER_ADDRESS} matches per address")
+    model = load_model(store)
+    read_blocks(store, GAZETTEER, model)
+    about = store.properties(SHORTLIST)
+    if not store.properties(blocks_name(GAZETTEER)).items() <= about.items():
+        raise StaleBlocksError(f"blocking the {GAZETTEER} stopped half way")
+    return Matcher(StoredShortlist(store.read(SHORTLIST), about["largest_block"]), model, count, threshold)
+
+
 def find_block(store: Store, table: str, block_key: str) -> DataFrame:
     """The rows of one block, as when looking into a heavy key; the search skips files that lack it."""
     return read_blocks(store, table, load_model(store)).where(F.col("block_key") == block_key)
 
 
-def has_current_blocks(store: Store, table: str) -> bool:
+def is_ready_to_match(store: Store) -> bool:
+    """Whether the gazetteer as last loaded has been blocked by the current model."""
     try:
-        read_blocks(store, table, load_model(store))
+        stored_matcher(store, LINK_THRESHOLD)
     except (MissingTableError, StaleBlocksError):
         return False
     return True
@@ -92,11 +114,24 @@ def update_blocks(store: Store, table: str) -> DataFrame:
     else:
         affected = records.join(blocks.select("id").distinct(), "id", "full")
     changes = block_changes(blocks, affected, model)
-    updated = apply_block_changes(blocks, changes)
-    store.replace(blocks_name(table), updated, BLOCKS_LAYOUT, model_id=model.model_id, load_id=about["load_id"])
+    _store_blocks(store, table, apply_block_changes(blocks, changes), model, about["load_id"])
     return changes
 
 
+def _store_blocks(store: Store, table: str, blocks: DataFrame, model: Model, load_id: str) -> DataFrame:
+    made_from = {"model_id": model.model_id, "load_id": load_id}
+    stored = store.replace(blocks_name(table), blocks, BLOCKS_LAYOUT, **made_from)
+    if table == GAZETTEER:
+        points = with_link_columns(store.read(GAZETTEER)).select("id", "address_id")
+        offered = shortlist(stored.join(points, "id"), model, MATCHES_PER_ADDRESS)
+        store.replace(SHORTLIST, offered, BLOCKS_LAYOUT, inspect=_largest_block, **made_from)
+    return stored
+
+
+def _largest_block(shortlisted: DataFrame) -> dict[str, int]:
+    return {"largest_block": shortlisted.groupBy("block_key", "reach").count().agg(F.max("count")).first()[0] or 0}
+
+
 def _require_model(store: Store, table: str, model: Model) -> None:
     made_by = store.properties(blocks_name(table))["model_id"]
     if made_by != model.model_id:

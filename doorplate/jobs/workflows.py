@@ -15,10 +15,11 @@ from doorplate.functions.text import slug, slugify
 from doorplate.jobs import training
 from doorplate.jobs.gazetteer import load_delivery, merge_delivery, store_gazetteer
 from doorplate.jobs.linking import link_stored_table
-from doorplate.jobs.tables import GAZETTEER, build_blocks, has_current_blocks
+from doorplate.jobs.tables import GAZETTEER, build_blocks, is_ready_to_match, stored_matcher
 from doorplate.jobs.uploads import load_uploads, read_upload_folder, upload_tables
 from doorplate.model import Vocabulary
 from doorplate.operators.linking import unlinked
+from doorplate.operators.matching import LINK_THRESHOLD
 from doorplate.session import concurrently, for_each
 from doorplate.storage.scratch import spread
 from doorplate.storage.store import MissingTableError, Store
@@ -95,10 +96,11 @@ def link_uploads(
         texts = (unlinked(store.read(table)).select("complete_address") for table in tables.values())
         _train(store, train, reduce(DataFrame.unionByName, texts))
     if block:
-        outdated = [*tables.values(), *([] if has_current_blocks(store, GAZETTEER) else [GAZETTEER])]
+        outdated = [*tables.values(), *([] if is_ready_to_match(store) else [GAZETTEER])]
         for_each(spark, partial(build_blocks, store), outdated)
-    if link:
-        for_each(spark, partial(link_stored_table, store), tables.values())
+    if link and tables:
+        matcher = stored_matcher(store, LINK_THRESHOLD)
+        for_each(spark, partial(link_stored_table, store, matcher=matcher), tables.values())
     return tables
 
 

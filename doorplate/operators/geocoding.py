@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorplate.functions.quoting import identifier
 from doorplate.functions.values import finite
 from doorplate.model import Model
-from doorplate.operators.joins import lookup_join
+from doorplate.operators.joins import lookup_join, narrowed
 from doorplate.operators.matching import GEOCODE_THRESHOLD, MATCHES_PER_ADDRESS, Matcher
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import reuse
@@ -53,13 +53,36 @@ def json_replies(requests: DataFrame, matcher: Matcher, gazetteer: DataFrame) ->
     )
 
 
+def with_candidates(requests: DataFrame, gazetteer_blocks: DataFrame, model: Model) -> DataFrame:
+    """Add the sorted block_keys of each ``address``, the block_sizes that go with them, and all their candidate_ids.
+
+    Nothing is scored or cut off. A key that no point has counts 0, and an address without keys gets empty lists.
+    """
+    keys = F.sort_array(F.array_compact(model.block_keys("profile")))
+    keyed = reuse(with_profile(requests, model.vocabulary, "address").withColumn("block_keys", keys).drop("profile"))
+    asked = reuse(keyed.select("block_keys").distinct().withColumn("block_key", F.explode("block_keys")))
+    held = lookup_join(
+        narrowed(gazetteer_blocks, "block_key", asked), asked.select("block_key").distinct(), ["block_key"], "left_semi"
+    )
+    members = held.groupBy("block_key").agg(F.collect_list("id").alias("ids"))
+    blocks = lookup_join(asked, members, ["block_key"]).groupBy("block_keys")
+    lists = blocks.agg(F.expr("sort_array(collect_list(struct(block_key, nvl(ids, array()) AS ids))).ids AS _ids"))
+    answers = lists.selectExpr(
+        "block_keys",
+        "transform(_ids, ids -> BIGINT(size(ids))) AS block_sizes",
+        "sort_array(array_distinct(flatten(_ids))) AS candidate_ids",
+    )
+    answered = lookup_join(keyed, answers, ["block_keys"])
+    return answered.withColumns({name: F.expr(f"nvl({name}, array())") for name in ("block_sizes", "candidate_ids")})
+
+
 def _match_struct(gazetteer: DataFrame) -> Column:
     return F.expr(f"struct({', '.join(map(identifier, gazetteer.columns))}, confidence)")
 
 
 def _matched_points(profiled: DataFrame, matcher: Matcher, gazetteer: DataFrame) -> DataFrame:
-    ranked = reuse(matcher.rank(profiled).withColumnRenamed("canonical_id", "id"))
-    return lookup_join(ranked, gazetteer, ["id"], "inner")
+    ranked = reuse(matcher.rank(profiled).selectExpr("profile", "canonical_id AS id", "confidence", "match_rank"))
+    return lookup_join(ranked, narrowed(gazetteer, "id", ranked), ["id"], "inner")
 
 
 def _answer(requests: DataFrame, matcher: Matcher, gazetteer: DataFrame, entry: Column) -> DataFrame:

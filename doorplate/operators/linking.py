@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from doorplate.model import Model
 from doorplate.operators.blocking import block_table, blocked_records
 from doorplate.operators.joins import lookup_join
-from doorplate.operators.keys import top_per_key
 from doorplate.operators.matching import LINK_THRESHOLD, Matcher
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import reuse
@@ -51,24 +50,19 @@ def link_with(records: DataFrame, matcher: Matcher) -> DataFrame:
 
 
 def accepted_matches(records: DataFrame, messy_blocks: DataFrame, matcher: Matcher, key: str) -> DataFrame:
-    """(messy_id, canonical_id, confidence) for the unlinked records, from their stored block table."""
+    """The matcher's matches by messy_id for the unlinked records, from their stored block table."""
     waiting = unlinked(records).select(F.col(key).alias("id"))
     profiled = reuse(blocked_records(messy_blocks, matcher.model).join(waiting, "id", "left_semi"))
-    return matcher.match(profiled).selectExpr("id AS messy_id", "canonical_id", "confidence")
-
-
-def best_matches(matches: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The best of each record's accepted matches, with the address_id that a link stores."""
-    best = reuse(top_per_key(matches, ["messy_id"], [F.desc("confidence"), "canonical_id"], 1))
-    return lookup_join(best, gazetteer.selectExpr("id AS canonical_id", "address_id"), ["canonical_id"], "inner")
+    return matcher.match(profiled).withColumnRenamed("id", "messy_id").drop("profile")
 
 
 def apply_matches(records: DataFrame, best: DataFrame, key: str) -> DataFrame:
-    """Write ``best_matches`` of unlinked records into the table; each row's match, if any, stays in ``_match``."""
+    """Write each unlinked record's best match into the table, and keep it in ``_match``. Linked rows skip the join."""
     matches = best.select(
         F.col("messy_id").alias(key), F.expr("struct(canonical_id, address_id, confidence) AS _match")
     )
-    return take_matches(records.join(matches, key, "left")).select(*records.columns, "_match")
+    matched = take_matches(unlinked(records).join(matches, key, "left")).select(*records.columns, "_match")
+    return matched.unionByName(records.where("address_id IS NOT NULL"), allowMissingColumns=True)
 
 
 def take_matches(matched: DataFrame) -> DataFrame:

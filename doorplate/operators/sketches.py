@@ -30,11 +30,14 @@ def heavy_parts(profiles: DataFrame, share: float = 0.0075) -> DataFrame:
 
 
 def distinct_addresses_by_day(requests: DataFrame) -> DataFrame:
-    """Per request_day of distinct requests their count, and estimates of the addresses that day and so far."""
+    """Per request_day the number of requests, and estimates of the addresses that day and so far.
+
+    Redeliveries do not change a sketch, so only the ids are shuffled to leave them out of the count.
+    """
     address = F.nullif(normalize_address("address"), F.lit(""))
-    days = requests.groupBy(F.to_date("received_at").alias("request_day")).agg(
-        F.count("*").alias("request_count"), F.hll_sketch_agg(address, HLL_PRECISION).alias("sketch")
-    )
+    by_day = requests.groupBy(F.to_date("received_at").alias("request_day"))
+    counts = by_day.agg(F.count_distinct("request_id").alias("request_count"))
+    days = by_day.agg(F.hll_sketch_agg(address, HLL_PRECISION).alias("sketch")).join(counts, "request_day")
     # This window sees one small sketch per calendar day.
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("request_day"))
     return days.select(

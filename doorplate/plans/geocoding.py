@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorplate.jobs.geocoding import stored_matcher
-from doorplate.jobs.tables import GAZETTEER, build_blocks
+from doorplate.jobs.geocoding import look_up_blocks
+from doorplate.jobs.tables import GAZETTEER, build_blocks, stored_matcher
 from doorplate.operators.blocking import block_table
 from doorplate.operators.geocoding import geocode, geocoding_matcher, json_replies
+from doorplate.operators.matching import GEOCODE_THRESHOLD
 from doorplate.operators.sketches import distinct_addresses_by_day
 from doorplate.operators.tagger import tag_addresses, train_tagger
 from doorplate.plans.inputs import Inputs
@@ -37,9 +38,16 @@ def geocode_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return json_replies(inputs.requests(), matcher, inputs.gazetteer).drop("address")
 
 
+def lookup_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's block keys, and the size and the points of those blocks in the stored block table."""
+    inputs = Inputs(spark, data_dir)
+    found = look_up_blocks(inputs.stock_store(GAZETTEER), inputs.requests())
+    return found.select("request_id", "block_keys", "block_sizes", "candidate_ids")
+
+
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of how many different addresses are requested per day and so far."""
-    return distinct_addresses_by_day(Inputs(spark, data_dir).requests("received_at"))
+    return distinct_addresses_by_day(Inputs(spark, data_dir).table("geocode_requests"))
 
 
 def learn_address_parser(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,5 +59,5 @@ def learn_address_parser(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _geocoded(inputs: Inputs, columns: list[str]) -> DataFrame:
     points = inputs.store.read(GAZETTEER).select(*columns)
-    matches = geocode(inputs.requests(), stored_matcher(inputs.store), points)
+    matches = geocode(inputs.requests(), stored_matcher(inputs.store, GEOCODE_THRESHOLD), points)
     return matches.select("request_id", "match_rank", *columns, "confidence")

@@ -84,9 +84,9 @@ class Inputs:
         """The buildings with a usable shape, curated but still in source feet."""
         return with_geometry(curate_attributes(spread(self.table("building_shapes"))))
 
-    def requests(self, *columns: str) -> DataFrame:
-        """request_id, address and ``columns`` of each request, redeliveries dropped."""
-        return self.table("geocode_requests").select("request_id", "address", *columns).distinct()
+    def requests(self) -> DataFrame:
+        """request_id and address of each request, redeliveries dropped."""
+        return self.table("geocode_requests").select("request_id", "address").distinct()
 
     def linked_filings(self, *columns: str) -> DataFrame:
         """The filings as the stock model links them, with ``columns``."""

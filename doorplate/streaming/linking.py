@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorplate.jobs.tables import GAZETTEER, read_blocks
-from doorplate.model import load_model
+from doorplate.jobs.tables import SharedTableError, stored_matcher
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.linking import link_with
-from doorplate.operators.matching import LINK_THRESHOLD, Matcher
+from doorplate.operators.matching import LINK_THRESHOLD
 from doorplate.storage.scratch import materialize, spread
 from doorplate.storage.store import Store
 from doorplate.streaming.running import RunningTable, start_stream
 
 
 def start_linking(store: Store, table: str, records: DataFrame, key: str, every: str | None = None) -> StreamingQuery:
-    """Link a stream of records with a complete_address, and upsert them into ``linked_table`` by ``key``."""
-    model = load_model(store)
-    blocks = read_blocks(store, GAZETTEER, model).join(store.read(GAZETTEER).select("id", "address_id"), "id")
-    matcher = Matcher(blocks, model, threshold=LINK_THRESHOLD)
-    linked = _upserted(store, table, key)
+    """Link a stream of records with a complete_address, and upsert them into ``linked_table`` by ``key``.
+
+    The table must be the stream's own. One that a batch job has stored is refused before anything is written.
+    """
+    _require_own_table(store, table)
+    matcher, linked = stored_matcher(store, LINK_THRESHOLD, count=1), _upserted(store, table, key)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        _require_own_table(store, table)
         if not linked.has(batch_id):
             rows = link_with(spread(materialize(batch)), matcher)
             linked.add(batch_id, rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint")))
@@ -38,3 +39,8 @@ def linked_table(store: Store, table: str, key: str) -> DataFrame:
 
 def _upserted(store: Store, table: str, key: str) -> RunningTable:
     return RunningTable(store, table, lambda rows: top_per_key(rows, [key], [F.desc("_batch_id")], 1))
+
+
+def _require_own_table(store: Store, table: str) -> None:
+    if store.exists(table) and "batch_id" not in store.properties(table):
+        raise SharedTableError(f"{table} was stored by a batch job; let the stream keep a table of another name")

@@ -2,7 +2,7 @@
 
 A request may be delivered again, or days late, and must still count exactly once. No watermark can promise that,
 and a state store without one grows for ever. So the ids already handled are kept in a stored ledger. A copy has the
-time of its original, so each batch reads only the part of the ledger that its own times fall in.
+time of its original, and the ledger lies in order of time, so each batch reads only the days that it has itself.
 """
 
 from __future__ import annotations
@@ -14,21 +14,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorplate.functions.text import normalize_address
-from doorplate.jobs.geocoding import stored_matcher
-from doorplate.jobs.tables import GAZETTEER
+from doorplate.jobs.tables import GAZETTEER, stored_matcher
 from doorplate.operators.geocoding import answer, lacks_address
-from doorplate.operators.matching import Matcher
+from doorplate.operators.matching import GEOCODE_THRESHOLD, Matcher
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse, spread
 from doorplate.storage.store import Store
 from doorplate.streaming.running import RunningTable, start_stream
 
+MAX_DAYS_NAMED = 50
 _OUTCOMES = ("request_count", "error_count", "matched_count", "unmatched_count")
 
 
 def start_geocoding(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Answer each request once from the stored gazetteer, adding to ``replies`` as batches finish."""
-    matcher = stored_matcher(store)
+    matcher = stored_matcher(store, GEOCODE_THRESHOLD)
     points = store.read(GAZETTEER).select("id", "address_id", "complete_address", "longitude", "latitude")
     return _start(_replies(store), requests, lambda fresh: answer(fresh, matcher, points), every)
 
@@ -40,7 +40,7 @@ def replies(store: Store) -> DataFrame:
 
 def start_counting_outcomes(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_outcomes`` current. A late request adds to the hour in which it was received."""
-    matcher = stored_matcher(store, count=1)
+    matcher = stored_matcher(store, GEOCODE_THRESHOLD, count=1)
 
     def outcomes(fresh: DataFrame) -> DataFrame:
         return _with_best_match(fresh, matcher).withColumn("is_error", lacks_address()).selectExpr(
@@ -63,7 +63,7 @@ def hourly_outcomes(store: Store) -> DataFrame:
 
 def start_listing_unmatched(store: Store, requests: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep ``unmatched_addresses`` current."""
-    matcher = stored_matcher(store, count=1)
+    matcher = stored_matcher(store, GEOCODE_THRESHOLD, count=1)
 
     def misses(fresh: DataFrame) -> DataFrame:
         unmatched = _with_best_match(fresh, matcher, "left_anti").withColumn("normalized", normalize_address("address"))
@@ -111,14 +111,14 @@ def _start(
 ) -> StreamingQuery:
     """Add ``rows_for`` the requests not seen before to ``table``."""
     store = table.store
-    ledger = RunningTable(store, f"ledgers/{table.name}")
+    ledger = RunningTable(store, f"ledgers/{table.name}", lambda rows: rows.orderBy("received_at"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if ledger.has(batch_id):
             return
         fresh = materialize(batch.distinct())
         if store.exists(ledger.name):
-            fresh = materialize(fresh.join(_same_period(ledger.read(), fresh), "request_id", "left_anti"))
+            fresh = materialize(fresh.join(_same_days(store.read(ledger.name), fresh), "request_id", "left_anti"))
         # The ledger comes last: after a stop in between, the replay finds the same requests fresh.
         table.add(batch_id, rows_for(spread(fresh)))
         ledger.add(batch_id, fresh.select("request_id", "received_at"))
@@ -126,6 +126,12 @@ def _start(
     return start_stream(store, table.name, requests, handle, every)
 
 
-def _same_period(ledger: DataFrame, batch: DataFrame) -> DataFrame:
-    bounds = batch.selectExpr("STRING(min(received_at))", "STRING(max(received_at))").first()
-    return ledger.where(F.col("received_at").between(*(F.lit(bound).cast("timestamp_ntz") for bound in bounds)))
+def _same_days(ledger: DataFrame, batch: DataFrame) -> DataFrame:
+    """The ledger's entries for the batch's days. If those are very many, the earlier ones are read as one period."""
+    latest = batch.selectExpr("DATE(received_at) AS day").distinct().orderBy(F.desc("day")).limit(MAX_DAYS_NAMED)
+    days = latest.selectExpr("STRING(day)", "STRING(day + 1)").dropna().collect()
+    received, wanted = F.col("received_at"), F.lit(False)
+    for number, bounds in enumerate(days, start=1):
+        start, end = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
+        wanted |= (received < end) & ((received >= start) | (number == MAX_DAYS_NAMED))
+    return ledger.where(wanted)

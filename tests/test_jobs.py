@@ -12,6 +12,7 @@ from doorplate.functions.geometry import BOX
 from doorplate.jobs import labels, training
 from doorplate.jobs.footprints import FOOTPRINTS, find_footprints, link_footprints, store_footprints
 from doorplate.jobs.gazetteer import find_points, store_gazetteer
+from doorplate.jobs.geocoding import look_up_blocks, reply_to
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, StaleBlocksError, blocks_name, find_block, store_table, update_blocks
 from doorplate.jobs.workflows import MISSING_TABLES
@@ -23,7 +24,7 @@ from doorplate.plans.inputs import FILINGS, Inputs
 from doorplate.session import concurrently
 from doorplate.sources.label_files import label_entries, read_label_folder
 from doorplate.storage import filesystem
-from doorplate.storage.scratch import materialize, scratch_root, scratch_scope
+from doorplate.storage.scratch import iterate, materialize, scratch_root, scratch_scope, staged
 from doorplate.storage.store import MissingTableError, Store
 from tests.helpers import assert_same_table, records, run_sql, tuples
 from tests.odd_tables import VOCABULARY
@@ -59,6 +60,19 @@ def test_a_scratch_scope_frees_its_own_files_and_no_others(spark):
     assert outside.count() == 5
 
 
+def test_loops_and_staged_steps_keep_only_their_result(spark):
+    files = []
+
+    def add_one(rows):
+        files.extend(rows.inputFiles() + materialize(rows).inputFiles())
+        return rows.selectExpr("id + 1 AS id")
+
+    counted = iterate(spark.range(1), add_one, until=lambda rows: rows.first().id == 3)
+    result = staged(spark, lambda: add_one(materialize(counted)))
+    assert files and not any(filesystem.exists(spark, file) for file in files)
+    assert tuples(counted) + tuples(result) == [(3,), (4,)]
+
+
 def test_models_reload_as_they_were_saved(store):
     stock, other = Model(VOCABULARY), Model(VOCABULARY, (Rule("r", ("zip", "number")),))
     save_model(store, stock)
@@ -122,6 +136,43 @@ def test_searches_skip_most_of_a_stored_table(spark, data_dir, configure):
     assert rows_scanned(find_footprints(store, *box)) <= 400
 
 
+def input_rows(spark, action):
+    """How many rows all Parquet and CSV readers hand on while ``action`` runs."""
+
+    def so_far():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore()
+
+    def listed(sequence):
+        return map(sequence.apply, range(sequence.size()))
+
+    last_before = so_far().executionsList().last().executionId()
+    action()
+    status, total = so_far(), 0
+    for execution in range(last_before + 1, status.executionsList().last().executionId() + 1):
+        values = {entry._1(): entry._2() for entry in listed(status.executionMetrics(execution).toSeq())}
+        scans = (node for node in listed(status.planGraph(execution).allNodes()) if node.name().startswith("Scan"))
+        counters = (metric for scan in scans for metric in listed(scan.metrics()) if "output rows" in metric.name())
+        total += sum(int(values.get(counter.accumulatorId(), "0").replace(",", "")) for counter in counters)
+    return total
+
+
+def test_one_address_reads_a_small_part_of_the_stored_tables(spark, large_data_dir, configure):
+    configure("spark.sql.files.maxRecordsPerFile", "500")
+    store = Inputs(spark, large_data_dir).stock_store(GAZETTEER)
+    point, block_rows = store.read(GAZETTEER).dropna().first(), store.read(blocks_name(GAZETTEER)).count()
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+
+    def geocode():
+        assert point.address_id in reply_to(store, point.complete_address).first().reply
+
+    def look_up():
+        assert point.id in look_up_blocks(store, point.complete_address).first().candidate_ids
+
+    assert 0 < input_rows(spark, geocode) < block_rows / 10
+    assert 0 < input_rows(spark, look_up) < block_rows / 10
+
+
 def test_relinking_resumes_at_the_unfinished_labelling_round(spark, small_data_dir, monkeypatch):
     inputs = Inputs(spark, small_data_dir)
     inputs.save(GAZETTEER)

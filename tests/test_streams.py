@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from doorplate.jobs.labels import merge_labels
-from doorplate.jobs.tables import GAZETTEER
+from doorplate.jobs.linking import link_stored_table, store_messy_table
+from doorplate.jobs.tables import GAZETTEER, SharedTableError, build_blocks
 from doorplate.operators.linking import link_state
 from doorplate.plans import labels_sql, streams_sql
 from doorplate.plans.inputs import Inputs, with_filing_address
@@ -86,6 +87,19 @@ def test_streamed_links_equal_batch_links(prepared, arriving, run_with_a_stop, o
     assert_same_table(shown, run_sql(odd_data_dir, streams_sql.LINK_STREAM))
 
 
+def test_a_stream_and_batch_jobs_cannot_share_a_table(spark, prepared, arriving, odd_data_dir):
+    stream = with_filing_address(arriving("filings"))
+    loaded = tuples(store_messy_table(prepared, "loaded", Inputs(spark, odd_data_dir).filings, "filing_id"), "filing_id")
+    with pytest.raises(SharedTableError):
+        linking.start_linking(prepared, "loaded", stream, "filing_id")
+    build_blocks(prepared, "loaded")
+    assert tuples(link_stored_table(prepared, "loaded"), "filing_id") == loaded
+
+    RunningTable(prepared, "streamed").add(0, prepared.read("loaded"))
+    with pytest.raises(SharedTableError):
+        build_blocks(prepared, "streamed")
+
+
 def test_a_late_label_file_never_undoes_a_newer_one(spark, prepared, arriving, run_with_a_stop, odd_data_dir):
     stream, pairs = arriving("label_files"), Inputs(spark, odd_data_dir).table("labelled_pairs")
     run_with_a_stop(lambda: labels.start_keeping_labels(prepared, pairs, stream))
