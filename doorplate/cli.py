@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame
 from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs import footprints, workflows
 from doorplate.jobs.deliveries import EmptyDeliveryError
+from doorplate.jobs.gazetteer import store_corners
 from doorplate.jobs.geocoding import reply_to
 from doorplate.jobs.linking import link_stored_table
-from doorplate.jobs.tables import StaleBlocksError, build_all_blocks, build_blocks
+from doorplate.jobs.tables import GAZETTEER, SharedTableError, StaleBlocksError, build_all_blocks, build_blocks
 from doorplate.jobs.training import retrain_and_link
 from doorplate.jobs.uploads import RefusedUploadError, load_csv
 from doorplate.model import Model, load_model, read_vocabulary, save_model
 from doorplate.operators.footprints import DEFAULT_LOCALITY
 from doorplate.operators.keys import PrimaryKeyError
-from doorplate.session import build_session, small_frame
+from doorplate.session import build_session
+from doorplate.sources.files import ENCODINGS, MixedFolderError
 from doorplate.sources.label_files import read_address_array, read_label_folder
 from doorplate.sources.schemas import TABLE_SCHEMAS
 from doorplate.storage.store import MissingTableError, Store
@@ -31,8 +33,10 @@ _REFUSALS = (
     EmptyDeliveryError,
     FileNotFoundError,
     MissingTableError,
+    MixedFolderError,
     PrimaryKeyError,
     RefusedUploadError,
+    SharedTableError,
     StaleBlocksError,
 )
 
@@ -65,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
 
     gazetteer = command("gazetteer", _gazetteer)
     gazetteer.add_argument("--load", metavar="FOLDER", help="zipped DBF files to merge into the gazetteer")
+    gazetteer.add_argument("--corners", action="store_true", help="rebuild the table of where streets meet")
     gazetteer.add_argument("--messy", help="addresses to train with: Parquet or a .json array, with complete_address")
 
     uploads = command("uploads", _uploads)
@@ -81,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     csv.add_argument("--key", help="the column that identifies a record; without one, records are numbered")
     csv.add_argument("--delimiter", default=",")
-    csv.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1", "US-ASCII"])
+    csv.add_argument("--quote", default='"', help="the character that encloses fields; empty for none")
+    csv.add_argument("--encoding", default="utf-8", type=str.lower, choices=ENCODINGS)
+    csv.add_argument("--free-form-dates", action="store_true", help="also read spellings like 'Jan 5, 2020' as dates")
     csv.add_argument("--lossless", action="store_true", help="keep leading zeros and times of day when typing columns")
     csv.add_argument("--link", action="store_true", help="also block and link the table")
 
@@ -123,6 +130,8 @@ def _gazetteer(store: Store, options: argparse.Namespace) -> None:
     messy = _messy_addresses(store, options.messy) if options.messy else None
     train = _training_input(store, options)
     workflows.prepare_gazetteer(store, load=options.load, train=train, messy=messy, block=options.block)
+    if options.corners:
+        store_corners(store, store.read(GAZETTEER), load_model(store).vocabulary)
 
 
 def _uploads(store: Store, options: argparse.Namespace) -> None:
@@ -134,7 +143,7 @@ def _uploads(store: Store, options: argparse.Namespace) -> None:
 def _csv(store: Store, options: argparse.Namespace) -> None:
     """Load and link one CSV data set without a table of settings; prints the name of its table."""
     settings = options.address_fields, options.key, options.delimiter, options.encoding, options.lossless
-    table = load_csv(store, options.name, options.path, *settings)
+    table = load_csv(store, options.name, options.path, *settings, options.quote, options.free_form_dates)
     if options.link:
         build_blocks(store, table)
         link_stored_table(store, table)
@@ -168,7 +177,7 @@ def _geocode(store: Store, options: argparse.Namespace) -> None:
     elif options.table:
         store.replace("geocoded", reply_to(store, spark.read.parquet(options.table)))
     else:
-        print(reply_to(store, small_frame(spark, [(options.address,)], "address string")).first().reply)
+        print(reply_to(store, options.address).first().reply)
 
 
 def _show(store: Store, options: argparse.Namespace) -> None:

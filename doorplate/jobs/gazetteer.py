@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from doorplate.jobs.deliveries import newest_records, records_passed_over, unpack_folder
 from doorplate.jobs.reports import write_report
 from doorplate.jobs.tables import GAZETTEER, store_table
+from doorplate.model import Vocabulary
+from doorplate.operators.corners import street_corners
 from doorplate.operators.gazetteer import curate_points, delivery_changes
 from doorplate.operators.keys import upsert
 from doorplate.session import concurrently
@@ -19,8 +21,9 @@ from doorplate.storage.scratch import materialize
 from doorplate.storage.store import Layout, Store
 
 RAW_POINTS = "raw_points"
+CORNERS = "corners"
 GAZETTEER_CHANGES = "reports/gazetteer/changes"
-GAZETTEER_LAYOUT = Layout(search_by=["address_id", "pin"])
+GAZETTEER_LAYOUT = Layout(search_by=["address_id", "pin", "id"])
 
 
 def ingest_points(store: Store, folder: str, declared: Mapping[str, str] = POINT_TYPES) -> DataFrame:
@@ -67,6 +70,12 @@ def merge_delivery(store: Store, delivery: DataFrame) -> DataFrame:
     )
 
 
+def store_corners(store: Store, gazetteer: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Replace the table of ``street_corners``, laid out for looking corners up by either street."""
+    layout = Layout(search_by=["left_street", "right_street"])
+    return store.replace(CORNERS, street_corners(gazetteer, vocabulary), layout)
+
+
 def find_points(store: Store, pin: str | None = None, address_id: str | None = None) -> DataFrame:
     """The gazetteer rows with this parcel number or business key; the search skips files that lack it."""
     rows = store.read(GAZETTEER)

@@ -112,6 +112,12 @@ def coordinate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return operators.coordinate_mismatches(Inputs(spark, data_dir).gazetteer)
 
 
+def street_corners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and store where the streets of the table ``grid_points`` meet, with the closest two points of each corner."""
+    inputs = Inputs(spark, data_dir)
+    return jobs.store_corners(inputs.store, operators.curate_points(inputs.table("grid_points")), inputs.vocabulary)
+
+
 def refreshed(inputs: Inputs, prepare: Callable[[], object]) -> DataFrame:
     """Decode the delivery while ``prepare`` stores the first gazetteer, then merge the two."""
     store = inputs.store

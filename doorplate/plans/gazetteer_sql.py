@@ -1,6 +1,6 @@
 """The results of the queries in ``gazetteer``, in DuckDB SQL."""
 
-from doorplate.plans.inputs_sql import ADDRESSES, in_degrees, keys_of
+from doorplate.plans.inputs_sql import ADDRESSES, composed, in_degrees, keys_of, parsed
 
 GAZETTEER_PROJECTION = f"WITH {ADDRESSES} SELECT * FROM gazetteer"
 
@@ -29,3 +29,21 @@ SELECT id,
     longitude, latitude, lon AS expected_longitude, lat AS expected_latitude
 FROM gazetteer LEFT JOIN ({in_degrees("on_map")}) USING (id)
 WHERE (abs(longitude - lon) <= 0.0001 AND abs(latitude - lat) <= 0.0001) IS NOT TRUE"""
+
+STREET_CORNERS = f"""
+WITH {ADDRESSES},
+texts AS (
+    SELECT objectid AS id, xposition AS x, yposition AS y, {composed("cmpaddabrv", "addrlastli")} AS complete_address
+    FROM grid_points WHERE isfinite(xposition) AND isfinite(yposition)
+),
+points AS MATERIALIZED (SELECT id, x, y, direction, street, street_type, zip FROM ({parsed("texts", "complete_address")}))
+SELECT least(a.id, b.id) AS left_id, greatest(a.id, b.id) AS right_id,
+    IF(a.id < b.id, a.street, b.street) AS left_street, IF(a.id < b.id, b.street, a.street) AS right_street,
+    sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance_feet,
+    (a.x + b.x) / 2 AS corner_x, (a.y + b.y) / 2 AS corner_y
+FROM points a JOIN points b ON a.street < b.street AND b.x BETWEEN a.x - 151 AND a.x + 151
+WHERE distance_feet <= 150
+QUALIFY 1 = row_number() OVER (
+    PARTITION BY a.direction, a.street, a.street_type, a.zip, b.direction, b.street, b.street_type, b.zip
+    ORDER BY distance_feet, left_id, right_id
+)"""

@@ -105,6 +105,7 @@ def write_odd_tables(folder, seed=1) -> str:
         shape_archives=_archives(_shape_archives(chance)),
         upload_jobs=_UPLOAD_JOBS,
         upload_files=list(_upload_files(chance)),
+        grid_points=list(_points(chance)),
     )
 
 
