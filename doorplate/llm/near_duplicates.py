@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from doorplate.llm import chosen_path
+from doorplate.llm.chosen_path import SUMMARY_FIELDS, candidate_clusters, summarise
 from doorplate.llm.corpus import per_text
 from doorplate.llm.set_links import confirmed_links, with_shingle_sets
 from doorplate.llm.words import shingle_sets
@@ -38,11 +38,11 @@ def near_duplicate_classes(
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
     def build() -> DataFrame:
-        fields = f"size bigint, digest binary, {chosen_path.SUMMARY_FIELDS}"
+        fields = f"size bigint, digest binary, {SUMMARY_FIELDS}"
         summaries = materialize(per_text(docs, partial(_summarise, shingle_words, seed), fields))
         items, copies = _fold_copies(summaries.where("doc_id IS NOT NULL AND size > 0"))
         links = confirmed_links(
-            chosen_path.candidate_clusters(items.select("item", "tokens", "sketch"), threshold, recall),
+            candidate_clusters(items.select("item", "tokens", "sketch"), threshold, recall),
             items.select("item", "size"),
             lambda seats: with_shingle_sets(seats.join(docs.toDF("item", "text"), "item"), shingle_words),
             threshold,
@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
 def _summarise(shingle_words: int, seed: int, texts: pa.Array) -> dict:
     sets = shingle_sets(texts, shingle_words)
     digests = [hashlib.sha256(sets[number]).digest()[:16] for number in range(len(sets))]
-    return {"size": sets.lengths, "digest": digests, **chosen_path.summarise(sets, seed)}
+    return {"size": sets.lengths, "digest": digests, **summarise(sets, seed)}
 
 
 def _fold_copies(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
