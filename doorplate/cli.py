@@ -13,7 +13,7 @@ from doorplate.functions.projection import STATE_PLANE_SRID
 from doorplate.jobs import footprints, workflows
 from doorplate.jobs.deliveries import EmptyDeliveryError
 from doorplate.jobs.gazetteer import store_corners
-from doorplate.jobs.geocoding import reply_to
+from doorplate.jobs.geocoding import look_up_blocks, reply_to
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, SharedTableError, StaleBlocksError, build_all_blocks, build_blocks
 from doorplate.jobs.training import retrain_and_link
@@ -112,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--address", help="one address; its JSON reply is printed")
     source.add_argument("--table", help="Parquet table with the column address; replies go to the table 'geocoded'")
     source.add_argument("--stream", metavar="FOLDER", help="arriving request files; replies go to the table 'replies'")
+    source.add_argument("--candidates", metavar="ADDRESS", help="print an address's blocks and points, unscored")
     geocode.add_argument("--every", help="keep watching the stream's folder, such as '30 seconds'")
 
     show = command("show", _show)
@@ -176,6 +177,8 @@ def _geocode(store: Store, options: argparse.Namespace) -> None:
         start_geocoding(store, requests, options.every).awaitTermination()
     elif options.table:
         store.replace("geocoded", reply_to(store, spark.read.parquet(options.table)))
+    elif options.candidates is not None:
+        print(json.dumps(look_up_blocks(store, options.candidates).first().asDict()))
     else:
         print(reply_to(store, options.address).first().reply)
 

@@ -57,8 +57,9 @@ def _spots(gazetteer: DataFrame, vocabulary: Vocabulary, cell_size: float) -> Da
     road = F.col("profile").dropFields("number").alias("road")
     points = with_profile(gazetteer, vocabulary).select("id", road, *position)
     usable = points.where("road.street IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL")
-    cell = [F.expr(f"floor(greatest(-{_MAX_CELL}, least({axis} / {cell_size}, {_MAX_CELL}))) AS {axis}") for axis in "xy"]
-    return usable.groupBy("road", "x", "y").agg(F.min("id").alias("id")).withColumn("cell", F.struct(*cell))
+    numbers = (f"floor(greatest(-{_MAX_CELL}, least({axis} / {cell_size}, {_MAX_CELL}))) AS {axis}" for axis in "xy")
+    cell = F.struct(*map(F.expr, numbers))
+    return usable.groupBy("road", "x", "y").agg(F.min("id").alias("id")).withColumn("cell", cell)
 
 
 def _neighbours(spots: DataFrame) -> DataFrame:

@@ -113,7 +113,7 @@ def coordinate_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def street_corners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and store where the streets of the table ``grid_points`` meet, with the closest two points of each corner."""
+    """Find and store where the streets of ``grid_points`` meet, with the closest two points of each corner."""
     inputs = Inputs(spark, data_dir)
     return jobs.store_corners(inputs.store, operators.curate_points(inputs.table("grid_points")), inputs.vocabulary)
 

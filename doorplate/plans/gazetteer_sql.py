@@ -36,7 +36,9 @@ texts AS (
     SELECT objectid AS id, xposition AS x, yposition AS y, {composed("cmpaddabrv", "addrlastli")} AS complete_address
     FROM grid_points WHERE isfinite(xposition) AND isfinite(yposition)
 ),
-points AS MATERIALIZED (SELECT id, x, y, direction, street, street_type, zip FROM ({parsed("texts", "complete_address")}))
+points AS MATERIALIZED (
+    SELECT id, x, y, direction, street, street_type, zip FROM ({parsed("texts", "complete_address")})
+)
 SELECT least(a.id, b.id) AS left_id, greatest(a.id, b.id) AS right_id,
     IF(a.id < b.id, a.street, b.street) AS left_street, IF(a.id < b.id, b.street, a.street) AS right_street,
     sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance_feet,

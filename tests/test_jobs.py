@@ -11,7 +11,7 @@ from doorplate import cli
 from doorplate.functions.geometry import BOX
 from doorplate.jobs import labels, training
 from doorplate.jobs.footprints import FOOTPRINTS, find_footprints, link_footprints, store_footprints
-from doorplate.jobs.gazetteer import find_points, store_gazetteer
+from doorplate.jobs.gazetteer import CORNERS, find_points, store_gazetteer
 from doorplate.jobs.geocoding import look_up_blocks, reply_to
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, StaleBlocksError, blocks_name, find_block, store_table, update_blocks
@@ -245,7 +245,8 @@ def test_command_line_from_raw_files_to_links(spark, store, small_data_dir, tmp_
         cli.main(["--store", store.root, *arguments])
 
     run("init", "--terms", f"{small_data_dir}/address_terms.parquet")
-    run("gazetteer", "--load", inputs.inbox("point_archives", "archive_id", ".zip"))
+    run("gazetteer", "--load", inputs.inbox("point_archives", "archive_id", ".zip"), "--corners")
+    assert store.exists(CORNERS)
     with pytest.raises(SystemExit):
         run("geocode", "--address", "1 maple st")
     assert "blocks/gazetteer does not exist" in capsys.readouterr().err
@@ -257,6 +258,8 @@ def test_command_line_from_raw_files_to_links(spark, store, small_data_dir, tmp_
     ).orderBy("id").first()
     run("geocode", "--address", point.complete_address.upper())
     assert json.loads(capsys.readouterr().out)["matches"][0]["id"] == point.id
+    run("geocode", "--candidates", point.complete_address)
+    assert point.id in json.loads(capsys.readouterr().out)["candidate_ids"]
 
     jobs = ["uploads", "--jobs", f"{small_data_dir}/upload_jobs.parquet"]
     (tmp_path / "2").mkdir()

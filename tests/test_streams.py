@@ -89,7 +89,8 @@ def test_streamed_links_equal_batch_links(prepared, arriving, run_with_a_stop, o
 
 def test_a_stream_and_batch_jobs_cannot_share_a_table(spark, prepared, arriving, odd_data_dir):
     stream = with_filing_address(arriving("filings"))
-    loaded = tuples(store_messy_table(prepared, "loaded", Inputs(spark, odd_data_dir).filings, "filing_id"), "filing_id")
+    filings = Inputs(spark, odd_data_dir).filings
+    loaded = tuples(store_messy_table(prepared, "loaded", filings, "filing_id"), "filing_id")
     with pytest.raises(SharedTableError):
         linking.start_linking(prepared, "loaded", stream, "filing_id")
     build_blocks(prepared, "loaded")
