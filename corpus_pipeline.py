@@ -6,6 +6,8 @@ stage before it kept. A stage keeps the columns it is given, and makes an empty
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from doorplate.llm import decontamination, language, mixing, near_duplicates, secret_scan
 from doorplate.llm.queries import MIX_OPTIONS, MIX_WEIGHTS, read_table
+from doorplate.session import build_session
 from doorplate.storage.scratch import spread, staged
 
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(spark, partial(stage, spark, spread(docs), sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Prepare a training corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write the prepared corpus to, as Parquet")
+    options = parser.parse_args(argv)
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
