@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(ordered) > 0], ordered[1:] != ordered[:-1]]))
 
 
+def runs_of_size(sizes: np.ndarray, total: int) -> list[slice]:
+    """Cut rows into runs whose sizes add up to less than ``total``, not counting each run's first row."""
+    firsts = run_starts(np.cumsum(sizes, dtype=np.int64) // total).tolist()
+    return [slice(first, end) for first, end in pairwise([*firsts, len(sizes)])]
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_starts(ordered)]

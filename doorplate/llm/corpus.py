@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from doorplate.llm.arrays import run_starts
+from doorplate.llm.arrays import runs_of_size
 
 CHUNK_BYTES = 1 << 19
 _BYTES_PER_ROW = 100
@@ -22,11 +20,9 @@ _BYTES_PER_ROW = 100
 Compute = Callable[..., Mapping[str, Any]]
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
+def chunks(texts: pa.Array) -> list[slice]:
     """Cut a batch into runs of whole texts of about ``CHUNK_BYTES``, so that working memory stays small."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + _BYTES_PER_ROW
-    firsts = run_starts(np.cumsum(sizes) // CHUNK_BYTES).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    return runs_of_size(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, CHUNK_BYTES)
 
 
 def text_function(compute: Compute, fields: str) -> Callable[..., Column]:
@@ -54,6 +50,11 @@ def by_column(rows: Sequence[Sequence], names: Sequence[str]) -> dict[str, tuple
     return dict(zip(names, zip(*rows), strict=True))
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once; inside a lambda it would be computed for every element."""
+    return F.transform(F.array(value), use)[0]
+
+
 def row_key() -> Column:
     """Tells apart documents whose ``doc_id`` is null or repeated; rows equal in id and text share it."""
     return F.xxhash64("doc_id", "text").alias("row_key")

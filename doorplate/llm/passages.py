@@ -16,11 +16,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorplate.llm.arrays import Lists, arrow_lists, arrow_rows, scrambled, span_hashes
-from doorplate.llm.corpus import by_column, join_verdicts, per_text, row_key, text_function
+from doorplate.llm.corpus import bound, by_column, join_verdicts, per_text, row_key, text_function
 from doorplate.llm.set_links import confirmed_links, with_shingle_sets
 from doorplate.llm.words import Words, as_bytes, minhashes, shingles, split_words
 from doorplate.operators.components import connected_components
@@ -130,16 +130,22 @@ def _components(docs: DataFrame, items: DataFrame, repeats: Repeats) -> DataFram
     banded = items.select("item", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.count("*").alias("members"), F.min("item").alias("leader"))
     colliding = counted_join(banded, materialize(buckets.where("members > 1")), ["band"], "members")
-
-    def with_sets(seats: DataFrame) -> DataFrame:
-        located = seats.join(docs.select("doc_id", row_key(), "text"), ["doc_id", "row_key"])
-        paragraph = F.expr("substring(BINARY(text), start + 1, end - start)")
-        return with_shingle_sets(located.withColumn("text", paragraph), repeats.shingle_words)
-
+    with_sets = partial(_with_paragraph_sets, docs, repeats.shingle_words)
     links = confirmed_links(colliding, items.select("item", "size", "first.*"), with_sets, repeats.threshold)
     return connected_components(links, "item", "other").toDF("item", "lowest")
 
 
+def _with_paragraph_sets(docs: DataFrame, shingle_words: int, places: DataFrame) -> DataFrame:
+    """A document is joined once for all its places; a long one would otherwise be copied for each paragraph."""
+
+    def cut_out(text: Column) -> Column:
+        return F.transform("places", lambda at: at.withField("text", F.substr(text, at.start + 1, at.end - at.start)))
+
+    wanted = places.groupBy("doc_id", "row_key").agg(F.collect_list(F.struct("*")).alias("places"))
+    located = wanted.join(docs.select("doc_id", row_key(), "text"), ["doc_id", "row_key"])
+    return with_shingle_sets(located.select(F.inline(bound(F.col("text").cast("binary"), cut_out))), shingle_words)
+
+
 def _later_windows(windows: DataFrame) -> DataFrame:
     """The windows that also stand in a lower document."""
     holders = windows.groupBy("item").agg(F.min("doc_id").alias("first_in"), F.count("*").alias("copies"))

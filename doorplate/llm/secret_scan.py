@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorplate.functions.evaluation import computed_once
-from doorplate.llm.corpus import hash_sample, uniform
+from doorplate.llm.corpus import bound, hash_sample, uniform
 
 # Known formats: the pattern, its group that is the secret and ends the match, and the least length of that group.
 FORMATS = {
@@ -110,7 +110,7 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     ranked = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
     kinds = F.array(*map(F.lit, [*FORMATS, RANDOM]))
     return F.transform(
-        _bound(ranked, _without_covered),
+        bound(ranked, _without_covered),
         lambda span: F.struct(kinds[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
 
@@ -167,16 +167,11 @@ def _steps(token: Column) -> Column:
     """A number for each character of a token together with the one before it."""
     characters = F.regexp_extract_all(token, F.lit(_TOKEN_CHARACTER), 0)
     states = F.transform(characters, lambda character: F.instr(F.lit(_ALPHABET), character))
-    return _bound(
+    return bound(
         states, lambda run: F.transform(run, lambda state, at: F.nvl(F.get(run, at - 1), F.lit(0)) * _STATES + state)
     )
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once; inside a lambda it would be computed for every element."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _at_least(length: int) -> Callable[[Column], Column]:
     return lambda secret: F.length(secret) >= length
 
@@ -187,11 +182,11 @@ def _located(text: Column, pattern: str, group: int, accept: Callable[[Column],
     def locate(secrets: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
         lengths = F.zip_with(matches, gaps, lambda match, gap: F.length(gap) + F.nvl(F.length(match), F.lit(0)))
-        ends = F.slice(_bound(lengths, _running_sums), 1, F.size(secrets))
+        ends = F.slice(bound(lengths, _running_sums), 1, F.size(secrets))
         found = F.zip_with(secrets, ends, lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")))
         return F.when(F.exists(secrets, accept), F.filter(found, lambda one: accept(one.secret))).otherwise(F.array())
 
-    return _bound(F.regexp_extract_all(text, F.lit(pattern), group), locate)
+    return bound(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
 def _running_sums(values: Column) -> Column:
@@ -206,7 +201,7 @@ def _running_sums(values: Column) -> Column:
         return F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, _SUMS_PER_BLOCK))
 
     firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_BLOCK))
-    return F.flatten(_bound(F.transform(firsts, lambda first: F.slice(values, first, _SUMS_PER_BLOCK)), scan_blocks))
+    return F.flatten(bound(F.transform(firsts, lambda first: F.slice(values, first, _SUMS_PER_BLOCK)), scan_blocks))
 
 
 def _ranked(found: Column, rank: int) -> Column:
@@ -240,4 +235,4 @@ def _between(text: Column, spans: Column) -> Column:
     def piece(wide: Column, gap: Column) -> Column:
         return F.decode(F.concat(F.lit(b"\0\0\xfe\xff"), F.substring(wide, 4 * gap.first + 1, 4 * gap.chars)), "UTF-32")
 
-    return _bound(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: piece(wide, gap)))
+    return bound(F.encode(text, "UTF-32"), lambda wide: F.transform(gaps, lambda gap: piece(wide, gap)))
