@@ -62,7 +62,8 @@ def train_ppm(docs: DataFrame, order: int = 4) -> PpmModel:
 
     def sum_contexts() -> DataFrame:
         shorter = successors.selectExpr("depth + 1 AS depth", "gram AS suffix", "n AS shorter_n")
-        paired = successors.withColumn("suffix", _last_bytes("gram", "depth")).join(shorter, ["depth", "suffix"], "left")
+        longer = successors.withColumn("suffix", _last_bytes("gram", "depth"))
+        paired = longer.join(shorter, ["depth", "suffix"], "left")
         return paired.groupBy("depth", _context()).agg(
             F.sum("n").alias("total"), F.count("*").alias("kinds"), F.sum("shorter_n").alias("excluded")
         )

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 
 class SuffixAutomaton:
-    """Over sequences of symbols from 0. Only matches of ``min_length`` symbols or more can be traced to their places."""
+    """Over sequences of symbols from 0. Only matches of ``min_length`` symbols or more can be traced to a place."""
 
     def __init__(self, sequences: Sequence[Sequence[int]], min_length: int):
         self.min_length = min_length

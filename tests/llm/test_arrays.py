@@ -1,4 +1,5 @@
 from fractions import Fraction
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,7 @@ def test_similar_pairs_equal_brute_force(left, right):
 @given(st.lists(st.lists(st.integers(0, 2), max_size=12), max_size=4), st.lists(st.integers(0, 3), max_size=25))
 def test_the_automaton_finds_every_common_suffix(sequences, text):
     def common(one, other):
-        return max(count for count in range(min(len(one), len(other)) + 1) if not count or one[-count:] == other[-count:])
+        return len(commonprefix([one[::-1], other[::-1]]))
 
     automaton = SuffixAutomaton(sequences, 2)
     for end, (state, length) in enumerate(automaton.matching_statistics(text), 1):

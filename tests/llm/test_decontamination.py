@@ -49,7 +49,8 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text_whatever_its_punctuatio
 def test_each_odd_row_is_judged_by_its_own_text(spark):
     item = text_of(0, 20)
     docs = corpus(spark, [*ODD_ROWS, (None, item), (5, item), (6, item), (6, item)])
-    items = small_frame(spark, [(None, item), (None, item), (1, None), (2, ""), (3, "no id")], "item_id bigint, text string")
+    odd_items = [(None, item), (None, item), (1, None), (2, ""), (3, "no id")]
+    items = small_frame(spark, odd_items, "item_id bigint, text string")
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns
     assert_same_rows(tuples(kept, "doc_id", "text"), ODD_ROWS)

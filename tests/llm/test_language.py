@@ -11,7 +11,8 @@ LABELLED = "doc_id bigint, text string, lang string"
 @pytest.fixture(scope="module")
 def training(spark):
     rows = [(seed, text_of(seed, 100, lang), lang) for seed in range(60) for lang in SYLLABLES]
-    return small_frame(spark, [*rows, (None, "text", None), (1, None, "dd"), (2, "123", "ee"), (3, "x", "und")], LABELLED)
+    useless = [(None, "text", None), (1, None, "dd"), (2, "123", "ee"), (3, "x", "und")]
+    return small_frame(spark, rows + useless, LABELLED)
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +47,10 @@ def test_dictionaries_are_bounded_and_the_same_in_any_partitioning(training):
 
 
 def test_texts_without_a_letter_are_undetermined(odd_docs, dictionaries):
+    has_letter = [any(map(str.isalpha, text or "")) for _, text in ODD_ROWS]
     for known in (dictionaries, {"aa": dictionaries["aa"]}):
         guesses = records(identify_languages(odd_docs, known))
-        assert [guess["lang_pred"] in known for guess in guesses] == [any(map(str.isalpha, text or "")) for _, text in ODD_ROWS]
+        assert [guess["lang_pred"] in known for guess in guesses] == has_letter
         assert all(0 <= guess["score"] <= 1 for guess in guesses)
 
 

@@ -1,4 +1,5 @@
 import random
+from operator import itemgetter
 
 import pytest
 
@@ -13,11 +14,12 @@ MIT = [word.decode() for word in words_of(dict(NOTICES)["mit"], WORD)]
 
 def spans(spark, *texts):
     found = records(scan_licences(corpus(spark, texts)))
-    return [[(span["label"], span["first_word"], span["end_word"], span["coverage"]) for span in row["spans"]] for row in found]
+    return [list(map(itemgetter("label", "first_word", "end_word", "coverage"), row["spans"])) for row in found]
 
 
 def test_each_template_is_told_from_its_relatives_behind_comment_marks(spark):
-    texts = [f"{text_of(0, 10)}\n# {text.upper().replace(' ', chr(10) + ' * ')} {text_of(1, 10)}" for _, text in TEMPLATES]
+    comments = [text.upper().replace(" ", "\n * ") for _, text in TEMPLATES]
+    texts = [f"{text_of(0, 10)} /* {comment} */ {text_of(1, 10)}" for comment in comments]
     assert spans(spark, *texts) == [[(label, 10, 10 + len(words_of(text, WORD)), 1)] for label, text in TEMPLATES]
 
 

@@ -47,8 +47,8 @@ def test_the_draw_depends_on_the_seed_but_not_on_the_partitioning(docs, weights)
 
 
 def test_weights_are_dealt_by_code_point_with_null_last(spark):
-    sources = small_frame(spark, [("b",), (None,), ("😀",), ("￿",), ("B",), ("b",)], "source string")
-    assert dict(tuples(cycled_weights(sources, [3, 1, 2]))) == {"B": 3, "b": 1, "￿": 2, "😀": 3, None: 1}
+    sources = small_frame(spark, [("b",), (None,), ("😀",), ("\uffff",), ("B",), ("b",)], "source string")
+    assert dict(tuples(cycled_weights(sources, [3, 1, 2]))) == {"B": 3, "b": 1, "\uffff": 2, "😀": 3, None: 1}
 
 
 def test_odd_rows_and_a_very_long_text_are_each_doubled(spark, odd_docs):

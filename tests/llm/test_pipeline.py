@@ -18,7 +18,7 @@ def write_tables(spark, folder, docs):
     return str(folder)
 
 
-def test_each_stage_acts_on_its_own_cases_and_spares_clean_documents(spark, tmp_path):
+def test_each_stage_acts_on_its_own_cases_and_spares_clean_documents(spark, tmp_path, monkeypatch):
     texts = {seed: (text_of(seed, 120, lang), lang) for seed, lang in enumerate(list(SYLLABLES) * 20)}
     texts[100] = ("12345 !!!", "aa")
     texts[101] = (" ".join(edited(prose(0, 120), 0, 2)), "aa")
@@ -39,7 +39,10 @@ def test_each_stage_acts_on_its_own_cases_and_spares_clean_documents(spark, tmp_
     assert masked["text"].endswith("password=[REDACTED] end") and masked["n_chars"] == len(masked["text"])
     assert set(tuples(mixed.drop("copy_no"))) < set(tuples(cleaned[-1]))
     assert mixed.count() == pytest.approx(1.5 * 61, abs=4)
-    assert tuples(corpus_pipeline.run(spark, folder)) == tuples(mixed)
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main([folder, f"{folder}/prepared"])
+    assert tuples(spark.read.parquet(f"{folder}/prepared")) == tuples(mixed)
 
 
 @pytest.mark.parametrize("rows", [[], [*ODD_ROWS, (6, text_of(6, 150_000))]], ids=["empty", "odd"])

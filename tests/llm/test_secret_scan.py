@@ -31,7 +31,8 @@ def untrained(spark):
 
 @pytest.fixture(scope="module")
 def jumbled_texts():
-    pieces = ["password", "Token", "API_KEY", "=", ": ", '"', " ", "\n", "😀", "﻿", "AKIA", "X7" * 8, "0f" * 6, "ab.c"]
+    pieces = ["password", "Token", "API_KEY", "=", ": ", '"', " ", "\n", "😀", "\ufeff", "ab.c"]
+    pieces += ["AKIA", "X7" * 8, "0f" * 6]
     draw = random.Random(0)
     return ["".join(draw.choices(pieces, k=count)) for count in [*range(200), 300_000]]
 
