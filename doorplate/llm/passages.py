@@ -31,7 +31,8 @@ MAX_MINHASHES = 64
 
 _PLACE = "start: int, end: int, item: bigint"
 _UNITS = f"paragraphs array<struct<{_PLACE}, size: int, bands: array<bigint>>>, windows array<struct<{_PLACE}>>"
-_CUT = "text string, removed_chars bigint, removed array<struct<start: bigint, end: bigint, first_in: bigint>>"
+_CUT = """n_repeated bigint, text string, removed_chars bigint,
+    removed array<struct<start: bigint, end: bigint, first_in: bigint>>"""
 
 
 @dataclass(frozen=True)
@@ -66,15 +67,16 @@ def tune_bands(threshold: float, recall: float) -> tuple[int, int]:
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
-    """(doc_id, text, n_removed, removed_chars, removed) for each row: the text without its repeats, and what went.
+    """(doc_id, text, n_repeated, n_removed, removed_chars, removed) for each row: the text without its repeats.
 
-    ``removed`` holds spans of the original text in code points, end exclusive, each with ``first_in``, the lowest
-    document that has the same words. A paragraph stays where it comes first by id and position, so it also goes when
-    it repeats within one document. A passage stays in its lowest document; elsewhere fewer than ``passage_words -
-    window_words + 1`` of its words are left at either end. Case of A-Z and white space are ignored.
+    ``n_repeated`` counts the stretches that also stand elsewhere, whether they go or stay. ``removed`` holds those
+    that go, in code points of the original text, end exclusive, each with ``first_in``, the lowest document that has
+    the same words. A paragraph stays where it comes first by id and position, so it also goes when it repeats within
+    one document. A passage stays in its lowest document; elsewhere at most ``passage_words - window_words`` of its
+    words are left at either end. Case of A-Z and white space are ignored.
 
     Null and empty texts and rows without an id come back unchanged. Rows equal in id and text get the same result
-    and do not count as repeats of each other.
+    and lose nothing to each other.
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     spans = staged(docs.sparkSession, lambda: _repeated_spans(docs.where("doc_id IS NOT NULL"), repeats))
@@ -85,6 +87,7 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
         .selectExpr(
             "doc.doc_id",
             "IF(removed_chars > 0, text, doc.text) AS text",
+            "n_repeated",
             "BIGINT(size(removed)) AS n_removed",
             "removed_chars",
             "removed",
@@ -93,17 +96,17 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, repeats: Repeats) -> DataFrame:
-    """(doc_id, row_key, spans) for the documents that lose something; spans are in bytes and may overlap."""
+    """(doc_id, row_key, spans) for the documents with repeats; spans are in bytes and may overlap."""
     units = materialize(per_text(docs, partial(_units, repeats), _UNITS, ["doc_id", row_key()]))
-    paragraphs = _later_paragraphs(docs, units.select("doc_id", "row_key", F.inline("paragraphs")), repeats)
-    windows = _later_windows(units.select("doc_id", "row_key", F.inline("windows")))
-    columns = ["doc_id", "row_key", F.struct("start", "end", "first_in").alias("span")]
+    paragraphs = _repeated_paragraphs(docs, units.select("doc_id", "row_key", F.inline("paragraphs")), repeats)
+    windows = _repeated_windows(units.select("doc_id", "row_key", F.inline("windows")))
+    columns = ["doc_id", "row_key", F.struct("start", "end", "first_in", "stays").alias("span")]
     spans = paragraphs.select(*columns).union(windows.select(*columns))
     return spans.groupBy("doc_id", "row_key").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
-    """The paragraphs that are not the first of their component."""
+def _repeated_paragraphs(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats) -> DataFrame:
+    """The paragraphs of all components that have several; the first of each ``stays``."""
     place = F.struct("doc_id", "start", "end", "row_key")
     items = materialize(
         paragraphs.groupBy("item").agg(
@@ -122,7 +125,7 @@ def _later_paragraphs(docs: DataFrame, paragraphs: DataFrame, repeats: Repeats)
     )
     verdicts = counted_join(clustered.drop("first"), materialize(keepers.where("places > 1")), ["component"], "items")
     judged = counted_join(paragraphs.drop("size", "bands"), materialize(verdicts), ["item"], "copies")
-    return judged.where(place != F.col("keeper")).withColumn("first_in", F.col("keeper.doc_id"))
+    return judged.withColumns({"first_in": F.col("keeper.doc_id"), "stays": place == F.col("keeper")})
 
 
 def _components(docs: DataFrame, items: DataFrame, repeats: Repeats) -> DataFrame:
@@ -146,11 +149,13 @@ def _with_paragraph_sets(docs: DataFrame, shingle_words: int, places: DataFrame)
     return with_shingle_sets(located.select(F.inline(bound(F.col("text").cast("binary"), cut_out))), shingle_words)
 
 
-def _later_windows(windows: DataFrame) -> DataFrame:
-    """The windows that also stand in a lower document."""
-    holders = windows.groupBy("item").agg(F.min("doc_id").alias("first_in"), F.count("*").alias("copies"))
-    shared = materialize(holders.where("copies > 1"))
-    return counted_join(windows, shared, ["item"], "copies").where("doc_id > first_in")
+def _repeated_windows(windows: DataFrame) -> DataFrame:
+    """The windows that several documents have; each ``stays`` in the lowest of them."""
+    holders = windows.groupBy("item").agg(
+        F.min("doc_id").alias("first_in"), F.max("doc_id").alias("last_in"), F.count("*").alias("copies")
+    )
+    shared = materialize(holders.where("first_in < last_in").drop("last_in"))
+    return counted_join(windows, shared, ["item"], "copies").withColumn("stays", F.expr("doc_id = first_in"))
 
 
 def _units(repeats: Repeats, texts: pa.Array) -> dict[str, pa.Array]:
@@ -203,18 +208,20 @@ def _places(words: Words, first: np.ndarray, end: np.ndarray, items: np.ndarray,
 
 
 def _cut_texts(texts: pa.Array, spans: pa.Array) -> dict[str, tuple]:
-    cuts = [_cut(text, _merged(found or [])) for text, found in zip(as_bytes(texts), spans.to_pylist())]
-    return by_column(cuts, ["text", "removed_chars", "removed"])
+    cuts = [
+        (len(_merged(found)), *_cut(text, _merged([span for span in found if not span["stays"]])))
+        for text, found in zip(as_bytes(texts), (found or [] for found in spans.to_pylist()))
+    ]
+    return by_column(cuts, ["n_repeated", "text", "removed_chars", "removed"])
 
 
 def _merged(spans: list[dict]) -> list[dict]:
-    merged = spans[:1]
-    for span in spans[1:]:
-        last = merged[-1]
-        if span["start"] <= last["end"] + 1:
+    merged = []
+    for span in spans:
+        if merged and span["start"] <= (last := merged[-1])["end"] + 1:
             last.update(end=max(last["end"], span["end"]), first_in=min(last["first_in"], span["first_in"]))
         else:
-            merged.append(span)
+            merged.append(dict(span))
     return merged
 
 

@@ -15,9 +15,9 @@ def test_each_component_of_paragraphs_keeps_its_first(spark, tiny_blocks):
     base, footer = prose(0, 120, "cc"), text_of(1, 25)
     lines = {}
     for doc in range(70):
-        own = text_of(100 + doc, 30, "bb")
-        paragraphs = [own, " ".join(edited(base, doc, doc % 7)), "Too short to count", footer, own.upper()[: doc % 2 * 999]]
-        lines.update({(doc, number): line for number, line in enumerate([*paragraphs, own[: doc % 3 * 999]])})
+        own, variant = text_of(100 + doc, 30), " ".join(edited(base, doc, doc % 7))
+        paragraphs = [own, variant, "Too short", footer, own.upper() if doc % 2 else "", own if doc % 3 else ""]
+        lines.update({(doc, number): line for number, line in enumerate(paragraphs)})
     first = classes_of({place: line for place, line in lines.items() if len(line.split()) >= 20})
 
     def texts(wanted):
@@ -29,14 +29,17 @@ def test_each_component_of_paragraphs_keeps_its_first(spark, tiny_blocks):
 
 def test_long_passages_go_wherever_they_stand_and_other_text_stays(spark):
     passages = [prose(seed, 50, "cc") for seed in range(40)]
-    sources = [f"{text_of(100 + seed, 80)} {' '.join(words)} {text_of(200 + seed, 80)}" for seed, words in enumerate(passages)]
-    quoting = [
-        f"😀 {text_of(300 + seed, 150_000 if seed == 0 else 70)} {(' ', chr(10))[seed % 2].join(words)} {text_of(400 + seed, 70)}"
-        for seed, words in enumerate(passages)
-    ]
+
+    def amid(seed, passage, words_before):
+        return f"😀 {text_of(seed, words_before)} {passage} {text_of(seed + 100, 70)}"
+
+    sources = [amid(100 + seed, " ".join(words), 80) for seed, words in enumerate(passages)]
+    quoted = [("\n" if seed % 2 else " ").join(words) for seed, words in enumerate(passages)]
+    quoting = [amid(300 + seed, passage, 70 if seed else 150_000) for seed, passage in enumerate(quoted)]
     brief = [f"{text_of(500, 70)} {' '.join(passages[0][:31])}"]
     results = cleaned(spark, sources + quoting + brief)
     assert [row["text"] for row in results[:40] + results[80:]] == sources + brief
+    assert [row["n_repeated"] for row in results] == [1] * 80 + [0]
     for number, (text, row) in enumerate(zip(quoting, results[40:80])):
         ((start, end, first_in),) = (span.values() for span in row["removed"])
         gone = text[start:end].split()
