@@ -7,7 +7,9 @@ as the sets. No pairs are ever shuffled:
 2. Each group is cut into blocks of bounded size, and a task compares a block's sets by a matrix product. Every
    block also gets the group's most central set, the pivot. Sets that reach the pivot are *settled*: they are
    connected already, and need no comparing with each other. So a huge group of near copies costs linear work.
-3. In groups of several blocks, the sets that are not settled meet all others, block against block.
+3. In groups of several blocks, a set drops out if it has so many shingles to itself that it can reach no other.
+   That ends the work on texts that only share a template, however many they are.
+4. The sets that are still not settled meet all others of their group, block against block.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from doorplate.llm.arrays import Lists, distinct, lowest_linked
 from doorplate.llm.corpus import per_text
+from doorplate.llm.private_shingles import without_loners
 from doorplate.llm.words import shingle_sets
 from doorplate.operators.joins import lookup_join
 from doorplate.storage.scratch import materialize
@@ -53,8 +56,12 @@ def confirmed_links(
     links = compared.where("item != other").select("item", "other")
     if compared.where("NOT settled").isEmpty():
         return links
-    tiles = _tiles(compared.where("settled IS NOT NULL"))
-    return links.unionByName(materialize(tiles.mapInArrow(partial(_compare_tiles, limit), links.schema)))
+    in_large_groups = compared.where("settled IS NOT NULL")
+    hopeful = without_loners(in_large_groups, limit)
+    if hopeful.where("NOT settled").isEmpty():
+        return links
+    tiles = _tiles(hopeful, in_large_groups.select("group", "item", "shingles"))
+    return links.unionByName(tiles.mapInArrow(partial(_compare_tiles, limit), links.schema))
 
 
 def with_shingle_sets(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -87,7 +94,7 @@ def _seats(members: DataFrame) -> DataFrame:
     return placed.withColumn("block", F.explode(F.expr(blocks))).drop("blocks", "centrality")
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, sets: DataFrame) -> DataFrame:
     """(left, right): each block of unsettled sets beside itself, the later ones and the blocks of settled sets."""
     counts = members.groupBy("group").agg(
         _blocks_for(~F.col("settled")).alias("loose"), _blocks_for(F.col("settled")).alias("firm")
@@ -95,6 +102,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     block = F.expr("IF(settled, loose + pmod(xxhash64(item), firm), pmod(xxhash64(item), loose)) AS block")
     blocks = materialize(
         lookup_join(members, materialize(counts.where("loose > 0")), ["group"], "inner")
+        .join(sets, ["group", "item"])
         .groupBy("group", "loose", "firm", block)
         .agg(F.collect_list(F.struct("other", "shingles")).alias("members"))
     )

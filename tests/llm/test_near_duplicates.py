@@ -26,7 +26,8 @@ def test_chains_short_texts_and_very_long_texts(spark):
     words, long = prose(0, 400), prose(1, 120_000)
     chain = [" ".join(words[start : start + 100]) for start in range(290, 0, -10)]
     short = ["a b", "A\tb ", "b a", "a b c d e", "a b c d", "É", "é"]
-    assert_equals_brute_force(spark, [*chain, *short, " ".join(long), " ".join(edited(long, 1, 1500)), text_of(1, 60_000)])
+    very_long = [" ".join(long), " ".join(edited(long, 1, 1500)), " ".join(long[:60_000])]
+    assert_equals_brute_force(spark, chain + short + very_long)
 
 
 def test_crowded_nodes_and_large_groups_lose_no_link(spark, tiny_blocks):
@@ -39,12 +40,19 @@ def test_crowded_nodes_and_large_groups_lose_no_link(spark, tiny_blocks):
 
 
 def test_a_large_group_of_near_copies_is_settled_without_comparing_blocks(spark, tiny_blocks, monkeypatch):
-    monkeypatch.setattr(set_links, "_tiles", lambda _: pytest.fail("blocks were compared with each other"))
+    monkeypatch.setattr(set_links, "_tiles", lambda *_: pytest.fail("blocks were compared with each other"))
     base = prose(0, 200)
     classes = near_duplicate_classes(corpus(spark, [" ".join(edited(base, seed, 1)) for seed in range(600)]))
     assert set(tuples(classes, "component_id")) == {(0,)}
 
 
+def test_texts_that_only_share_a_template_are_parted_without_comparing_blocks(spark, tiny_blocks, monkeypatch):
+    monkeypatch.setattr(set_links, "_tiles", lambda *_: pytest.fail("blocks were compared with each other"))
+    template = text_of(0, 100)
+    texts = [f"{template} own{seed} {text_of(seed, 20 + seed % 10)} end{seed}" for seed in range(1, 601)]
+    assert set(tuples(near_duplicate_classes(corpus(spark, texts)), "kept")) == {(True,)}
+
+
 def test_more_recall_takes_more_trees():
     assert trees_for(1.0, 0.999) == 1 < trees_for(0.75, 0.9) < trees_for(0.75, 0.999) == 18
     with pytest.raises(ValueError):
@@ -62,7 +70,8 @@ def test_odd_rows(odd_docs):
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
-    docs = corpus(spark, [(7, "a b"), (3, "A B"), (3, "A B"), (5, "x"), (5, "longer"), (None, "a b"), (8, None), (9, None)])
+    rows = [(7, "a b"), (3, "A B"), (3, "A B"), (5, "x"), (5, "longer"), (None, "a b"), (8, None), (9, None)]
+    docs = corpus(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "text") == [(None, "a b"), (3, "A B"), (5, "longer"), (8, None), (9, None)]
