@@ -32,6 +32,8 @@ BRANCHING = 1.125
 DENSE = 0.75
 # Standard errors by which two sketches may understate a similarity before the pair is dismissed.
 SKETCH_TOLERANCE = 4.5
+# Up to so many crowded nodes, of under 600 bytes each, are sent to the sets instead of shuffling the sets to them.
+MAX_BROADCAST_NODES = 100_000
 _PAIRS_AT_A_TIME = 1 << 18
 
 SUMMARY_FIELDS = "tokens binary, sketch array<bigint>"
@@ -60,7 +62,7 @@ def trees_for(threshold: float, recall: float) -> int:
 
 def candidate_clusters(items: DataFrame, threshold: float, recall: float) -> DataFrame:
     """(leader, item, members): clusters of the ``items`` (item, tokens, sketch) that hold their similar pairs."""
-    ends = reduce(DataFrame.unionByName, _final_nodes(items, threshold, trees_for(threshold, recall)))
+    ends = _leaves(items, threshold, trees_for(threshold, recall))
     small = ends.where(F.col("members") <= SMALL_NODE).join(items.select("item", "sketch"), "item")
     packed = small.groupBy("node").agg(F.collect_list(F.struct("item", "sketch")).alias("sets")).select("sets")
     dense = ends.where(F.col("members") > SMALL_NODE).select("leader", "item", "members")
@@ -68,20 +70,27 @@ def candidate_clusters(items: DataFrame, threshold: float, recall: float) -> Dat
     return compared.unionByName(dense)
 
 
-def _final_nodes(items: DataFrame, threshold: float, trees: int) -> Iterator[DataFrame]:
-    """Level by level, the sets of the nodes that branch no further. A set that is alone in a node drops out."""
+def _leaves(items: DataFrame, threshold: float, trees: int) -> DataFrame:
+    """(node, item, leader, members) of the nodes that branch no further. A set that is alone in a node drops out."""
     roots = f"transform(sequence(0, {trees - 1}), tree -> tree % {TOKENS}) AS branches"
     level = _children(items.selectExpr("*", "0L AS node", "CAST(array() AS array<int>) AS path", roots))
     # Nearly all nodes of the first level hold one set; measuring them would only widen the shuffle.
     similarity = F.lit(0.0)
+    seats, leaves = [], []
     while True:
         nodes = materialize(_nodes(level, similarity, threshold))
-        seats = materialize(counted_join(level.select("node", "item"), nodes, ["node"], "members"))
-        yield seats.where("branches IS NULL").select("node", "leader", "item", "members")
-        if nodes.where("branches IS NOT NULL").isEmpty():
-            return
-        level = materialize(_children(seats.where("branches IS NOT NULL").join(items, "item")))
-        similarity = _mean_similarity()
+        seats.append(level.select("node", "item"))
+        leaves.append(nodes.where("branches IS NULL").select("node", "leader", "members"))
+        crowded = nodes.where("branches IS NOT NULL")
+        if not (count := crowded.count()):
+            break
+        if count <= MAX_BROADCAST_NODES:
+            moving = level.drop("path").join(F.broadcast(crowded), "node")
+        else:
+            moving = counted_join(seats[-1], crowded, ["node"], "members").join(items, "item")
+        level, similarity = materialize(_children(moving)), _mean_similarity()
+    all_seats, all_leaves = (reduce(DataFrame.union, levels) for levels in (seats, leaves))
+    return materialize(counted_join(all_seats, all_leaves, ["node"], "members"))
 
 
 def _children(seats: DataFrame) -> DataFrame:
@@ -89,7 +98,8 @@ def _children(seats: DataFrame) -> DataFrame:
         "xxhash64(node, branch, substring(tokens, 4 * position + 1, 4)) AS node",
         "array_append(path, position) AS path",
         "item",
-        "sketch[0] AS bits",
+        "tokens",
+        "sketch",
     )
 
 
@@ -109,7 +119,7 @@ def _nodes(level: DataFrame, similarity: Column, threshold: float) -> DataFrame:
 
 def _mean_similarity() -> Column:
     """The mean similarity over all pairs of a group: the mean squared lean of one bit of each of 64 tokens."""
-    leans = ", ".join(f"2 * sum(bit_get(bits, {bit})) / count(*) - 1" for bit in range(64))
+    leans = ", ".join(f"2 * sum(bit_get(sketch[0], {bit})) / count(*) - 1" for bit in range(64))
     return F.expr(f"aggregate(array({leans}), 0D, (total, lean) -> total + lean * lean) / 64")
 
 
@@ -145,9 +155,14 @@ def _nodes_by_size(nodes: Lists) -> Iterator[np.ndarray]:
 
 
 def _close_clusters(sketches: np.ndarray, max_distance: int) -> np.ndarray:
+    """Each set joins one close set outside its cluster until there is none, so the close pairs are never listed."""
     count, size, _ = sketches.shape
     distances = np.zeros((count, size, size), np.uint16)
     for word in np.ascontiguousarray(sketches.transpose(2, 0, 1)):
         distances += np.bitwise_count(word[:, :, None] ^ word[:, None, :])
-    node, one, other = np.nonzero(np.triu(distances <= max_distance, 1))
-    return lowest_linked(count * size, node * size + one, node * size + other)
+    close, lowest = distances <= max_distance, np.arange(count * size)
+    while (apart := close & (lowest.reshape(count, size, 1) != lowest.reshape(count, 1, size))).any():
+        one = np.flatnonzero(apart.any(axis=2))
+        other = one // size * size + apart.argmax(axis=2).ravel()[one]
+        lowest = lowest_linked(count * size, lowest[one], lowest[other])[lowest]
+    return lowest

@@ -1,8 +1,25 @@
+from types import FunctionType
+
 import pytest
+from pyspark.cloudpickle import CloudPickler
 
 from tests.llm.corpora import ODD_ROWS, corpus
 
 
+@pytest.fixture(autouse=True)
+def tasks_carry_their_own_code(monkeypatch):
+    """Executors need not have the library installed, so no task may refer to a part of it by name."""
+    reduce = CloudPickler.reducer_override
+
+    def checked(self, value):
+        reduced = reduce(self, value)
+        if reduced is NotImplemented and isinstance(value, (type, FunctionType)):
+            assert not str(value.__module__).startswith("doorplate"), value
+        return reduced
+
+    monkeypatch.setattr(CloudPickler, "reducer_override", checked)
+
+
 @pytest.fixture
 def odd_docs(spark):
     return corpus(spark, ODD_ROWS)
@@ -17,4 +34,6 @@ def no_docs(spark):
 def tiny_blocks(as_on_a_cluster, monkeypatch):
     """Let a few dozen texts crowd the nodes and blocks as millions would."""
     monkeypatch.setattr("doorplate.llm.chosen_path.SMALL_NODE", 24)
+    monkeypatch.setattr("doorplate.llm.chosen_path.MAX_BROADCAST_NODES", 20)
     monkeypatch.setattr("doorplate.llm.set_links.SETS_PER_BLOCK", 16)
+    monkeypatch.setattr("doorplate.llm.private_shingles.SHINGLES_PER_SHARD", 2000)
