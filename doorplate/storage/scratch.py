@@ -13,7 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.storage import filesystem
 
 MIN_BYTES_PER_TASK = 100_000
-FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a result is ``staged``: shuffle files go with their job, and Python tasks get modest batches.
+FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+}
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -56,7 +60,7 @@ def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     Each step's shuffle files go when the step has been written, so the disk holds one step's at a time.
     """
     folder = scratch_folder(spark, "rows")
-    with scratch_scope(spark), _freeing_shuffle_files(spark):
+    with scratch_scope(spark), _frugal(spark):
         return _copy_in(folder, build())
 
 
@@ -107,14 +111,16 @@ def _copy_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) ->
 
 
 @contextmanager
-def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    already = spark.conf.get(FREE_SHUFFLE_FILES) == "true"
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
+def _frugal(spark: SparkSession) -> Iterator[None]:
+    """Only the caller that changes a setting puts it back, so calls may nest or overlap."""
+    before = {name: old for name, new in FRUGAL_SETTINGS.items() if (old := spark.conf.get(name)) != new}
+    for name in before:
+        spark.conf.set(name, FRUGAL_SETTINGS[name])
     try:
         yield
     finally:
-        if not already:
-            spark.conf.set(FREE_SHUFFLE_FILES, "false")
+        for setting in before.items():
+            spark.conf.set(*setting)
 
 
 def _size_setting(spark: SparkSession, name: str) -> int:
