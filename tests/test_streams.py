@@ -66,7 +66,8 @@ def test_each_request_is_answered_once(prepared, arriving, run_with_a_stop, odd_
     assert_same_table(replies, run_sql(odd_data_dir, streams_sql.GEOCODE_STREAM).select(replies.columns))
 
 
-def test_late_requests_correct_their_hour(prepared, arriving, run_with_a_stop, odd_data_dir):
+def test_late_requests_correct_their_hour(prepared, arriving, run_with_a_stop, odd_data_dir, monkeypatch):
+    monkeypatch.setattr(requests, "MAX_DAYS_NAMED", 2)
     stream = arriving("geocode_requests")
     run_with_a_stop(lambda: requests.start_counting_outcomes(prepared, stream))
     assert_same_table(requests.hourly_outcomes(prepared), run_sql(odd_data_dir, streams_sql.REQUEST_OUTCOMES_STREAM))
