@@ -59,9 +59,14 @@ def staged(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 
     Each step's shuffle files go when the step has been written, so the disk holds one step's at a time.
     """
+    return staged_together(spark, lambda: [build()])[0]
+
+
+def staged_together(spark: SparkSession, build: Callable[[], Sequence[DataFrame]]) -> list[DataFrame]:
+    """``staged`` for several results that share their intermediate ones."""
     folder = scratch_folder(spark, "rows")
     with scratch_scope(spark), _frugal(spark):
-        return _copy_in(folder, build())
+        return [_copy_in(f"{folder}/{number}", rows) for number, rows in enumerate(build())]
 
 
 def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame], until: Callable[[DataFrame], bool]) -> DataFrame:
