@@ -19,7 +19,7 @@ from doorplate.llm.set_links import confirmed_links, with_shingle_sets
 from doorplate.llm.words import shingle_sets
 from doorplate.operators.components import connected_components
 from doorplate.operators.joins import counted_join
-from doorplate.storage.scratch import materialize, staged
+from doorplate.storage.scratch import materialize, staged, staged_together
 
 
 def near_duplicate_classes(
@@ -37,17 +37,22 @@ def near_duplicate_classes(
     """
     docs = docs.select(F.col("doc_id").cast("bigint"), "text")
 
-    def build() -> DataFrame:
+    def search() -> tuple[DataFrame, DataFrame, DataFrame]:
         fields = f"size bigint, digest binary, {SUMMARY_FIELDS}"
         summaries = materialize(per_text(docs, partial(_summarise, shingle_words, seed), fields))
-        items, copies = _fold_copies(summaries.where("doc_id IS NOT NULL AND size > 0"))
-        links = confirmed_links(
-            candidate_clusters(items.select("item", "tokens", "sketch"), threshold, recall),
-            items.select("item", "size"),
-            lambda seats: with_shingle_sets(seats.join(docs.toDF("item", "text"), "item"), shingle_words),
-            threshold,
-        )
-        components = connected_components(links.unionByName(copies), "item", "other").toDF("doc_id", "lowest")
+        items = materialize(_different_sets(summaries))
+        clusters = candidate_clusters(items.select("item", "tokens", "sketch"), threshold, recall)
+        return summaries.drop("tokens", "sketch"), items.drop("tokens", "sketch"), clusters
+
+    def with_sets(seats: DataFrame) -> DataFrame:
+        return with_shingle_sets(seats.join(docs.toDF("item", "text"), "item"), shingle_words)
+
+    def build() -> DataFrame:
+        # The tokens are freed before any text is shuffled.
+        summaries, items, clusters = staged_together(docs.sparkSession, search)
+        links = confirmed_links(clusters, items.select("item", "size"), with_sets, threshold)
+        edges = links.unionByName(_links_to_copies(summaries, items))
+        components = connected_components(edges, "item", "other").toDF("doc_id", "lowest")
         sizes = summaries.selectExpr("doc_id", "size AS n_shingles")
         named = sizes.where("doc_id IS NOT NULL").join(components, "doc_id", "left")
         return named.unionByName(sizes.where("doc_id IS NULL"), allowMissingColumns=True).selectExpr(
@@ -75,15 +80,16 @@ def _summarise(shingle_words: int, seed: int, texts: pa.Array) -> dict:
     return {"size": sets.lengths, "digest": digests, **summarise(sets, seed)}
 
 
-def _fold_copies(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One item for each different set, named by its lowest document; and the links of the other documents to it."""
-    items = materialize(
-        summaries.groupBy("digest").agg(
-            F.min("doc_id").alias("item"),
-            F.count("*").alias("copies"),
-            *(F.first(name).alias(name) for name in ("size", "tokens", "sketch")),
-        )
+def _different_sets(summaries: DataFrame) -> DataFrame:
+    """One ``item`` for each different set, named by its lowest document, with the number of its ``copies``."""
+    comparable = summaries.where("doc_id IS NOT NULL AND size > 0")
+    return comparable.groupBy("digest").agg(
+        F.min("doc_id").alias("item"),
+        F.count("*").alias("copies"),
+        *(F.first(name).alias(name) for name in ("size", "tokens", "sketch")),
     )
-    repeated = items.where("copies > 1").select("digest", "item", "copies")
-    copies = counted_join(summaries.selectExpr("digest", "doc_id AS other"), repeated, ["digest"], "copies")
-    return items, copies.select("item", "other")
+
+
+def _links_to_copies(summaries: DataFrame, items: DataFrame) -> DataFrame:
+    others = summaries.where("doc_id IS NOT NULL").selectExpr("digest", "doc_id AS other")
+    return counted_join(others, items.where("copies > 1"), ["digest"], "copies").select("item", "other")
