@@ -43,15 +43,20 @@ def with_key_sets(records: DataFrame, blocks: DataFrame, key: str = "id") -> Dat
 
 
 def scored_pairs(
-    messy_blocks: DataFrame, canonical_blocks: DataFrame, model: Model, also_equal: Sequence[str] = ()
+    messy_blocks: DataFrame,
+    canonical_blocks: DataFrame,
+    model: Model,
+    also_equal: Sequence[str] = (),
+    largest_block: int | None = None,
 ) -> DataFrame:
     """Each pair of rows that share a key, once, with its log-odds ``z`` and its ``confidence``.
 
     A pair is kept only under the first rule that admits it, which saves a shuffle to drop repeats. The right
     side's id and profile become canonical_id and canonical; other columns must not occur on both sides.
+    ``largest_block`` is an upper bound on the right side's rows per key, if one is known.
     """
     canonical = canonical_blocks.withColumnsRenamed({"id": "canonical_id", "profile": "canonical"}).drop("rule_no")
-    pairs = pair_join(messy_blocks, canonical, ["block_key", *also_equal])
+    pairs = pair_join(messy_blocks, canonical, ["block_key", *also_equal], largest_block)
     return (
         pairs.where(F.col("rule_no") == model.first_shared_rule("profile", "canonical"))
         .drop("rule_no", "block_key")

@@ -1,8 +1,8 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-If either side is small, Spark broadcasts it and skew does no harm. Otherwise the heavy keys are counted and
-each is cut into tiles that different tasks work on. The result is always that of the plain join. Counting
-reads a side a second time, so pass costly inputs through ``scratch.reuse`` first.
+If a side is small and has few rows per key, Spark broadcasts it and skew does no harm. Otherwise the heavy keys are
+counted and each is cut into tiles that different tasks work on. The result is always that of the plain join.
+Counting reads a side a second time, so pass costly inputs through ``scratch.reuse`` first.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
 from doorplate.session import shuffle_partitions, small_frame
-from doorplate.storage.scratch import is_small, materialize
+from doorplate.storage.scratch import is_small, materialize, source_bytes
 
 ROWS_PER_TILE = 10_000
 PAIRS_PER_TILE = 250_000
@@ -30,7 +30,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     ``how`` is left, inner, left_semi or left_anti.
     """
-    if is_small(rows) or is_small(lookup):
+    if is_small(lookup):
         return rows.join(lookup, list(keys), how)
     sizes = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
     return _tiled_join(rows, lookup, keys, how, sizes)
@@ -44,9 +44,14 @@ def counted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], count:
     return _tiled_join(rows, groups, keys, "inner", sizes)
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join where both sides may have many rows per key."""
-    if is_small(right) or is_small(left):
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], most_right_rows: int | None = None) -> DataFrame:
+    """Inner join where both sides may have many rows per key.
+
+    A few kilobytes of Parquet can hold a key a million times, so the rows of a small side are counted too.
+    ``most_right_rows`` is an upper bound on the rows of ``right`` per key; a low one saves that count.
+    """
+    known_sparse = most_right_rows is not None and most_right_rows <= _tile_side() and is_small(right)
+    if known_sparse or any(_is_small_and_sparse(side, keys) for side in sorted((left, right), key=source_bytes)):
         return left.join(right, list(keys))
     sides = left.select(_key_hash(keys), F.lit(True).alias("is_left")).unionByName(
         right.select(_key_hash(keys), F.lit(False).alias("is_left"))
@@ -55,7 +60,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
         F.expr("greatest(count_if(is_left), 1) AS left_rows"),
         F.expr("greatest(count_if(NOT is_left), 1) AS right_rows"),
     )
-    return _tiled_join(left, right, keys, "inner", sizes)
+    return _tiled_join(left, right, keys, "inner", sizes, multiplies=True)
 
 
 def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
@@ -83,7 +88,19 @@ def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys).alias("_key_hash")
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame) -> DataFrame:
+def _tile_side() -> int:
+    return math.isqrt(PAIRS_PER_TILE)
+
+
+def _is_small_and_sparse(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether ``rows`` can be broadcast, and then give no row more partners than it would have in a tile."""
+    return is_small(rows) and rows.groupBy(_key_hash(keys)).count().where(F.col("count") > _tile_side()).isEmpty()
+
+
+def _tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, sizes: DataFrame, multiplies: bool = False
+) -> DataFrame:
+    """Where the join ``multiplies`` rows, tiles are few bytes but much work, so Spark is kept from merging them."""
     if left.select(*keys).dtypes != right.select(*keys).dtypes:
         raise TypeError(f"join keys {list(keys)} must have the same types on both sides")
     spark = left.sparkSession
@@ -99,6 +116,9 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     tile = ["_left_part", "_right_part"]
     left_tiles = _deal(left, keys, grids, *tile, is_cut=any(count > 1 for _, count, _ in parts))
     right_tiles = _deal(right, keys, grids, *reversed(tile), is_cut=any(count > 1 for _, _, count in parts))
+    if multiplies:
+        tasks = shuffle_partitions(spark)
+        left_tiles, right_tiles = (side.repartition(tasks, *keys, *tile) for side in (left_tiles, right_tiles))
     return left_tiles.join(right_tiles, [*keys, *tile], how).drop(*tile)
 
 

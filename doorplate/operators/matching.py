@@ -96,7 +96,8 @@ class Pairing:
         In a crowded block, rows meet only on their ``near_spellings``, so not every street meets every other.
         """
         if edits is None:
-            return scored_pairs(probes, self.others, self.model, self.also_equal)
+            most_rows = max(self.largest_block, CROWDED_BLOCK)
+            return scored_pairs(probes, self.others, self.model, self.also_equal, most_rows)
         crowded = self._sizes.where(F.col("block_rows") > edits * CROWDED_BLOCK)
         spellings = F.when(F.isnull("block_rows"), F.lit([_ANY_SPELLING]))
         spelling = F.explode(spellings.otherwise(near_spellings("profile.street", edits)))

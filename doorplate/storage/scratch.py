@@ -91,12 +91,12 @@ def reuse(rows: DataFrame) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all tables behind ``rows`` together are within the session's broadcast threshold."""
-    return _source_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return source_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of too few, too small files out to more cores, ahead of costly work per row."""
-    spark, size = rows.sparkSession, _source_bytes(rows)
+    spark, size = rows.sparkSession, source_bytes(rows)
     cores = spark.sparkContext.defaultParallelism
     if size > cores * _size_setting(spark, "spark.sql.files.maxPartitionBytes"):
         return rows
@@ -104,6 +104,13 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and tasks > file_count(rows) else rows
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of the tables behind ``rows`` by the plan's statistics, which are huge where Spark cannot tell."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return sum(int(leaf.stats().sizeInBytes()) for leaf in tables.values())
+
+
 def file_count(rows: DataFrame) -> int:
     """How many files lie behind ``rows``. They are counted in the JVM; no path is fetched."""
     return len(rows._jdf.inputFiles())
@@ -131,10 +138,3 @@ def _frugal(spark: SparkSession) -> Iterator[None]:
 def _size_setting(spark: SparkSession, name: str) -> int:
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** " kmgtp".index(unit or " ")
-
-
-def _source_bytes(rows: DataFrame) -> int:
-    """The size of the tables behind ``rows`` by the plan's statistics, which are huge where Spark cannot tell."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
-    return sum(int(leaf.stats().sizeInBytes()) for leaf in tables.values())

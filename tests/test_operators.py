@@ -19,6 +19,7 @@ from doorplate.operators.sets import union_sizes
 from doorplate.operators.similarity import similar_lines
 from doorplate.operators.tagger import best_paths
 from doorplate.session import small_frame
+from doorplate.storage.scratch import is_small, materialize
 from tests.helpers import assert_same_rows, tuples
 
 
@@ -33,8 +34,8 @@ def unmerged_partitions(configure, as_on_a_cluster):
 
 
 def largest_task_share(rows):
-    sizes = Counter(tuples(rows.select(F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return max(sizes) / sum(sizes)
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
@@ -64,6 +65,25 @@ def test_pair_join_spreads_a_key_that_is_hot_on_either_side(spark, unmerged_part
     assert largest_task_share(joined) < 0.3
 
 
+def test_pair_join_spreads_a_crowded_key_in_tiny_files(spark):
+    left, right = (
+        materialize(spark.range(0, 3000, 1, 1).selectExpr("IF(id < 2900, 0, id) AS key", f"id AS {name}"))
+        for name in "ab"
+    )
+    assert is_small(left) and is_small(right)
+    joined, plain = pair_join(left, right, ["key"]), left.join(right, "key")
+    digest = ["count(*) AS pairs", "bit_xor(xxhash64(key, a, b)) AS digest"]
+    assert tuples(joined.selectExpr(*digest)) == tuples(plain.selectExpr(*digest))
+    assert largest_task_share(joined) < 0.4 < largest_task_share(plain)
+
+
+@pytest.mark.parametrize("most_right_rows", [None, 1])
+def test_pair_join_does_not_shuffle_for_a_small_side_without_crowded_keys(spark, most_right_rows):
+    hot = materialize(spark.range(0, 30_000, 1, 1).selectExpr("0L AS key", "id AS a"))
+    joined = pair_join(hot, materialize(spark.range(5).selectExpr("id AS key", "id AS b")), ["key"], most_right_rows)
+    assert joined.count() == 30_000 and largest_task_share(joined) == 1
+
+
 def test_tiles_follow_the_shape_of_the_block():
     assert tile_grid(10**9, 1, 400) == (400, 1)
     assert tile_grid(1, 10**9, 400) == (1, 400)
