@@ -43,7 +43,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda secret: secret.kind == kind)).cast("bigint").alias(f"n_{kind}")
 
-    return secret_scan.find_secrets(docs, model).select(
+    return secret_scan.find_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *map(count, secret_scan.FORMATS),
         F.sha2(listed(known), 256).alias("base_sha256"),

@@ -98,14 +98,17 @@ def train_randomness_model(samples: DataFrame, max_samples: int = 200_000, smoot
     return RandomnessModel(tuple(one - other for one, other in zip(random, ordinary)))
 
 
-def secret_spans(text: Column, model: RandomnessModel) -> Column:
+def secret_spans(text: Column, model: RandomnessModel, whole_matches: bool = False) -> Column:
     """An array of (kind, start, end) in code points from 0, end exclusive, by start and then in the order of kinds.
 
     Matches of one format do not overlap; those of different formats may. The model adds spans of kind ``random``,
-    except where a format has just covered the token. A null text has none.
+    except where a format has just covered the token. A null text has none. The span of an assignment is its value, or
+    with ``whole_matches`` all from the keyword to the end of the value.
     """
     text = F.coalesce(text.cast("string"), F.lit(""))
-    found = [_located(text, pattern, group, _at_least(length)) for pattern, group, length in FORMATS.values()]
+    found = [
+        _located(text, pattern, group, _at_least(length), whole_matches) for pattern, group, length in FORMATS.values()
+    ]
     found.append(_located(text, f"{_TOKEN_CHARACTER}{{{model.min_length},}}={{0,2}}", 0, model.flags))
     ranked = F.sort_array(F.concat(*(_ranked(spans, rank) for rank, spans in enumerate(found))))
     kinds = F.array(*map(F.lit, [*FORMATS, RANDOM]))
@@ -115,9 +118,9 @@ def secret_spans(text: Column, model: RandomnessModel) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """(doc_id, secrets) for each row, by ``secret_spans``. Ids may be null or repeat."""
-    return docs.select("doc_id", computed_once(secret_spans(F.col("text"), model)).alias("secrets"))
+    return docs.select("doc_id", computed_once(secret_spans(F.col("text"), model, whole_matches)).alias("secrets"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, mask: str = REDACTED) -> DataFrame:
@@ -176,19 +179,24 @@ def _at_least(length: int) -> Callable[[Column], Column]:
     return lambda secret: F.length(secret) >= length
 
 
-def _located(text: Column, pattern: str, group: int, accept: Callable[[Column], Column]) -> Column:
-    """An array of (secret, end) for the accepted matches. Ends add up the lengths of the matches and their gaps."""
+def _located(text: Column, pattern: str, group: int, accept: Callable[[Column], Column], whole: bool = False) -> Column:
+    """An array of (start, end, secret) for the accepted matches. Ends add up the lengths of matches and gaps."""
 
     def locate(secrets: Column) -> Column:
         matches, gaps = F.regexp_extract_all(text, F.lit(pattern), 0), F.split(text, pattern)
         lengths = F.zip_with(matches, gaps, lambda match, gap: F.length(gap) + F.nvl(F.length(match), F.lit(0)))
         ends = F.slice(bound(lengths, _running_sums), 1, F.size(secrets))
-        found = F.zip_with(secrets, ends, lambda secret, end: F.struct(secret.alias("secret"), end.alias("end")))
+        spans = F.zip_with(matches if whole else secrets, ends, _span)
+        found = F.zip_with(spans, secrets, lambda span, secret: span.withField("secret", secret))
         return F.when(F.exists(secrets, accept), F.filter(found, lambda one: accept(one.secret))).otherwise(F.array())
 
     return bound(F.regexp_extract_all(text, F.lit(pattern), group), locate)
 
 
+def _span(covered: Column, end: Column) -> Column:
+    return F.struct((end - F.length(covered)).alias("start"), end.alias("end"))
+
+
 def _running_sums(values: Column) -> Column:
     """Appending to an array copies it, so the sums are taken in blocks; a text may hold a million matches."""
 
@@ -206,10 +214,7 @@ def _running_sums(values: Column) -> Column:
 
 def _ranked(found: Column, rank: int) -> Column:
     return F.transform(
-        found,
-        lambda one: F.struct(
-            (one.end - F.length(one.secret)).alias("start"), F.lit(rank).alias("rank"), one.end.alias("end")
-        ),
+        found, lambda one: F.struct(one.start.alias("start"), F.lit(rank).alias("rank"), one.end.alias("end"))
     )
 
 

@@ -41,7 +41,7 @@ def test_near_duplicates(result_of, data_dir):
 
 def test_secrets(beside_documents):
     for doc, row in beside_documents(queries.secrets):
-        spans = known_spans(doc["text"])
+        spans = known_spans(doc["text"], whole_matches=True)
         assert row["spans"] == ",".join("{kind}:{start}:{end}".format(**span) for span in spans)
         assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
         assert all(row[f"n_{kind}"] == row["spans"].count(kind) for kind in ("assign", "access", "hex"))

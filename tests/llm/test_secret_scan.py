@@ -37,9 +37,9 @@ def jumbled_texts():
     return ["".join(draw.choices(pieces, k=count)) for count in [*range(200), 300_000]]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, pattern, group, length) in enumerate(KINDS)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -53,6 +53,13 @@ def test_known_formats_equal_brute_force(spark, untrained, jumbled_texts):
     assert len(found[-1]["secrets"]) > 1000
 
 
+def test_whole_matches_start_at_the_keyword(spark, untrained, jumbled_texts):
+    texts = [f'😀 Token = "{"0f" * 12}" passwd: short', *jumbled_texts[:-1]]
+    found = [row["secrets"] for row in records(find_secrets(corpus(spark, texts), untrained, whole_matches=True))]
+    assert found[0] == [{"kind": "assign", "start": 2, "end": 35}, {"kind": "hex", "start": 11, "end": 35}]
+    assert found == [known_spans(text, whole_matches=True) for text in texts]
+
+
 def test_redaction_equals_brute_force(spark, untrained, jumbled_texts):
     def masked(text):
         hidden = {at for span in known_spans(text) for at in range(span["start"], span["end"])}
