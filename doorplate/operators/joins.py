@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.quoting import identifier
 from doorplate.session import shuffle_partitions, small_frame
-from doorplate.storage.scratch import is_small, materialize, source_bytes
+from doorplate.storage.scratch import estimated_bytes, is_small, looks_small, materialize, source_bytes
 
 ROWS_PER_TILE = 10_000
 PAIRS_PER_TILE = 250_000
@@ -25,6 +25,19 @@ TILES_PER_PARTITION = 4
 MAX_PUSHED_KEYS = 1_000
 
 
+def guarded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """The plain join, except that a side which only looks small is not broadcast.
+
+    Spark takes a few columns of a wide table for a few megabytes, and would gather millions of rows in one process.
+    """
+    sides = (right, left) if how == "inner" else (right,)
+    if not all(map(is_small, sides)):
+        preferred = min(sides, key=estimated_bytes)
+        if looks_small(preferred) and not is_small(preferred):
+            right = right.hint("merge")
+    return left.join(right, list(keys), how)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has only a few rows per key.
 
@@ -52,7 +65,7 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], most_right
     """
     known_sparse = most_right_rows is not None and most_right_rows <= _tile_side() and is_small(right)
     if known_sparse or any(_is_small_and_sparse(side, keys) for side in sorted((left, right), key=source_bytes)):
-        return left.join(right, list(keys))
+        return guarded_join(left, right, keys)
     sides = left.select(_key_hash(keys), F.lit(True).alias("is_left")).unionByName(
         right.select(_key_hash(keys), F.lit(False).alias("is_left"))
     )
@@ -109,7 +122,7 @@ def _tiled_join(
     )
     heaviest = sizes.where(load > 1).orderBy(load.desc()).take(MAX_HEAVY_KEYS)
     if not heaviest:
-        return left.join(right, list(keys), how)
+        return guarded_join(left, right, keys, how)
     max_tiles = TILES_PER_PARTITION * shuffle_partitions(spark)
     parts = [(key_hash, *tile_grid(left_rows, right_rows, max_tiles)) for key_hash, left_rows, right_rows in heaviest]
     grids = small_frame(spark, parts, "_key_hash bigint, _left_parts int, _right_parts int")
@@ -119,7 +132,7 @@ def _tiled_join(
     if multiplies:
         tasks = shuffle_partitions(spark)
         left_tiles, right_tiles = (side.repartition(tasks, *keys, *tile) for side in (left_tiles, right_tiles))
-    return left_tiles.join(right_tiles, [*keys, *tile], how).drop(*tile)
+    return guarded_join(left_tiles, right_tiles, [*keys, *tile], how).drop(*tile)
 
 
 def _deal(rows: DataFrame, keys: Sequence[str], grids: DataFrame, own: str, other: str, is_cut: bool) -> DataFrame:

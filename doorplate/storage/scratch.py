@@ -94,6 +94,16 @@ def is_small(rows: DataFrame) -> bool:
     return source_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, left to itself, would be willing to broadcast ``rows``."""
+    return estimated_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's guess at the size of ``rows``: that of the compressed files, less for every column left out."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of too few, too small files out to more cores, ahead of costly work per row."""
     spark, size = rows.sparkSession, source_bytes(rows)
