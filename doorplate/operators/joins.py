@@ -23,6 +23,8 @@ PAIRS_PER_TILE = 250_000
 MAX_HEAVY_KEYS = 10_000
 TILES_PER_PARTITION = 4
 MAX_PUSHED_KEYS = 1_000
+# A small file says little about a side whose rows have been repeated for each of their keys.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def guarded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -44,7 +46,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     ``how`` is left, inner, left_semi or left_anti.
     """
     if is_small(lookup):
-        return rows.join(lookup, list(keys), how)
+        return guarded_join(rows, lookup, keys, how)
     sizes = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
     return _tiled_join(rows, lookup, keys, how, sizes)
 
@@ -52,7 +54,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def counted_join(rows: DataFrame, groups: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
     """Inner join of ``rows`` to one row per key, whose column ``count`` already tells how many rows have the key."""
     if is_small(groups):
-        return rows.join(groups, list(keys))
+        return guarded_join(rows, groups, keys)
     sizes = groups.select(_key_hash(keys), F.col(count).alias("left_rows"), F.lit(1).alias("right_rows"))
     return _tiled_join(rows, groups, keys, "inner", sizes)
 
@@ -63,9 +65,12 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], most_right
     A few kilobytes of Parquet can hold a key a million times, so the rows of a small side are counted too.
     ``most_right_rows`` is an upper bound on the rows of ``right`` per key; a low one saves that count.
     """
-    known_sparse = most_right_rows is not None and most_right_rows <= _tile_side() and is_small(right)
-    if known_sparse or any(_is_small_and_sparse(side, keys) for side in sorted((left, right), key=source_bytes)):
+    if most_right_rows is not None and most_right_rows <= _tile_side() and is_small(right):
         return guarded_join(left, right, keys)
+    for side in sorted((left, right), key=source_bytes):
+        if _is_small_and_sparse(side, keys):
+            left, right = (left, F.broadcast(right)) if side is right else (F.broadcast(left), right)
+            return left.join(right, list(keys))
     sides = left.select(_key_hash(keys), F.lit(True).alias("is_left")).unionByName(
         right.select(_key_hash(keys), F.lit(False).alias("is_left"))
     )
@@ -107,7 +112,10 @@ def _tile_side() -> int:
 
 def _is_small_and_sparse(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether ``rows`` can be broadcast, and then give no row more partners than it would have in a tile."""
-    return is_small(rows) and rows.groupBy(_key_hash(keys)).count().where(F.col("count") > _tile_side()).isEmpty()
+    if not is_small(rows):
+        return False
+    total, largest = rows.groupBy(_key_hash(keys)).count().agg(F.sum("count"), F.max("count")).first()
+    return not total or (total <= MAX_BROADCAST_ROWS and largest <= _tile_side())
 
 
 def _tiled_join(
@@ -122,7 +130,7 @@ def _tiled_join(
     )
     heaviest = sizes.where(load > 1).orderBy(load.desc()).take(MAX_HEAVY_KEYS)
     if not heaviest:
-        return guarded_join(left, right, keys, how)
+        return left.join(right.hint("merge"), list(keys), how) if multiplies else guarded_join(left, right, keys, how)
     max_tiles = TILES_PER_PARTITION * shuffle_partitions(spark)
     parts = [(key_hash, *tile_grid(left_rows, right_rows, max_tiles)) for key_hash, left_rows, right_rows in heaviest]
     grids = small_frame(spark, parts, "_key_hash bigint, _left_parts int, _right_parts int")
@@ -132,6 +140,7 @@ def _tiled_join(
     if multiplies:
         tasks = shuffle_partitions(spark)
         left_tiles, right_tiles = (side.repartition(tasks, *keys, *tile) for side in (left_tiles, right_tiles))
+        return left_tiles.join(right_tiles.hint("merge"), [*keys, *tile], how).drop(*tile)
     return guarded_join(left_tiles, right_tiles, [*keys, *tile], how).drop(*tile)
 
 

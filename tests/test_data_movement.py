@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from doorplate.operators.footprints import with_geometry
+from doorplate.operators.joins import lookup_join, pair_join
 from doorplate.operators.spatial import points_in_footprints
 from doorplate.storage.scratch import materialize
 from tests.helpers import tuples
@@ -36,3 +37,17 @@ def test_points_of_a_wide_table_are_not_broadcast_to_footprints(spark, wide_poin
     contained = points_in_footprints(wide_points, with_geometry(spark.range(1).withColumn("rings", F.array(ring))))
     assert "BuildLeft" not in plan_of(contained)
     assert tuples(contained, "point_id", "footprint_id") == [(point, 0) for point in range(1, 3001)]
+
+
+def test_a_lookup_broadcasts_a_wide_table_on_neither_side(spark, wide_points, plan_of):
+    points, wanted = wide_points.select("id", "address_id"), spark.range(4000)
+    for joined in (lookup_join(wanted, points, ["id"]), lookup_join(points, wanted, ["id"], "inner")):
+        assert "Broadcast" not in plan_of(joined)
+        assert tuples(joined) == [(point, str(point)) for point in range(4000)]
+    assert "BuildRight" in plan_of(lookup_join(points, spark.range(5), ["id"], "inner"))
+
+
+def test_a_small_table_repeated_for_many_keys_is_not_broadcast(spark, wide_points, plan_of):
+    spellings = spark.range(300).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS id")
+    pairs = pair_join(spellings, wide_points, ["id"])
+    assert "Broadcast" not in plan_of(pairs) and pairs.count() == 10_000
