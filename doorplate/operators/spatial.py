@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.geometry import BOX, bounding_box, polygon_contains
 from doorplate.functions.values import finite
-from doorplate.operators.joins import lookup_join, pair_join
+from doorplate.operators.joins import guarded_join, lookup_join, pair_join
 from doorplate.operators.sets import union_sizes
 from doorplate.session import concurrently
 from doorplate.storage.scratch import materialize, reuse
@@ -113,7 +113,7 @@ def records_per_footprint(linked: DataFrame, owner: str, gazetteer: DataFrame, f
     by_address = by_owner.groupBy("address_id").agg(*sums(additive[1:]))
     totals = lookup_join(contained, by_address, ["address_id"]).groupBy("outline").agg(*sums(additive))
     owners = union_sizes(contained.drop("point_count"), by_owner.select("address_id", owner).dropna(), "owner_count")
-    per_outline = totals.join(owners, "outline", "left")
+    per_outline = guarded_join(totals, owners, ["outline"], "left")
     rolled_up = lookup_join(outlined.selectExpr("id AS footprint_id", "outline"), per_outline, ["outline"])
     return rolled_up.drop("outline").fillna(0, [*additive, "owner_count"])
 

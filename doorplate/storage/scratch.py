@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from doorplate.storage import filesystem
 
 MIN_BYTES_PER_TASK = 100_000
+# Rows in a hash table take ten or twenty times the bytes that they take in Parquet.
+MAX_SMALL_TABLE_BYTES = 4_000_000
 # In force while a result is ``staged``: shuffle files go with their job, and Python tasks get modest batches.
 FRUGAL_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -90,8 +92,9 @@ def reuse(rows: DataFrame) -> DataFrame:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all tables behind ``rows`` together are within the session's broadcast threshold."""
-    return source_bytes(rows) <= _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    """Whether all tables behind ``rows`` together are within the broadcast threshold, and each is safe to unpack."""
+    sizes, threshold = _table_bytes(rows), _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    return sum(sizes) <= threshold and max(sizes) <= MAX_SMALL_TABLE_BYTES
 
 
 def looks_small(rows: DataFrame) -> bool:
@@ -116,9 +119,7 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of the tables behind ``rows`` by the plan's statistics, which are huge where Spark cannot tell."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
-    return sum(int(leaf.stats().sizeInBytes()) for leaf in tables.values())
+    return sum(_table_bytes(rows))
 
 
 def file_count(rows: DataFrame) -> int:
@@ -126,6 +127,12 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def _table_bytes(rows: DataFrame) -> list[int]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    tables = {leaf.semanticHash(): leaf for leaf in map(leaves.apply, range(leaves.size()))}
+    return [int(leaf.stats().sizeInBytes()) for leaf in tables.values()]
+
+
 def _copy_in(folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.parquet(f"{folder}/rows", partitionBy=list(partition_by) or None)
     copy = rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

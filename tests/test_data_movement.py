@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorplate.operators.footprints import with_geometry
 from doorplate.operators.joins import lookup_join, pair_join
 from doorplate.operators.spatial import points_in_footprints
-from doorplate.storage.scratch import materialize
+from doorplate.storage.scratch import materialize, source_bytes
 from tests.helpers import tuples
 
 
@@ -51,3 +51,10 @@ def test_a_small_table_repeated_for_many_keys_is_not_broadcast(spark, wide_point
     spellings = spark.range(300).selectExpr("explode(sequence(id * 1000, id * 1000 + 999)) AS id")
     pairs = pair_join(spellings, wide_points, ["id"])
     assert "Broadcast" not in plan_of(pairs) and pairs.count() == 10_000
+
+
+def test_a_million_rows_packed_under_the_threshold_are_not_broadcast(spark, plan_of):
+    counts = materialize(spark.range(1_500_000).selectExpr("id", "id % 3 AS record_count"))
+    joined = lookup_join(spark.range(3), counts, ["id"])
+    assert source_bytes(counts) < 10_000_000 and "Broadcast" not in plan_of(joined)
+    assert tuples(joined) == [(0, 0), (1, 1), (2, 2)]
