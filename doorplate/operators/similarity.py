@@ -20,6 +20,7 @@ from doorplate.storage.scratch import materialize, reuse, spread
 TRIGRAMS = 36**3
 # Pairs from a prefix grow with its square, so longer lines meet on single trigrams.
 MAX_SIZE_FOR_PAIR_KEYS = 48
+_COMPARED = ("line", "size", "at_most", "mask")
 
 
 def plain_line(*fields: str) -> Column:
@@ -35,20 +36,24 @@ def similar_lines(messy: DataFrame, canonical: DataFrame, threshold: float = 0.7
         .unionByName(canonical.selectExpr("id AS canonical_id", "line", "false AS is_messy"), allowMissingColumns=True)
         .where("length(line) >= 3")
     )
-    lines = spread(rows.select("is_messy", "line").distinct())
+    lines = spread(reuse(rows.select("is_messy", "line").distinct()))
     keys = _prefix_keys(spread(materialize(_sorted_trigrams(lines))), limit)
     # Of two lines, the one with fewer trigrams must have the key in its tight prefix, so loose keys need not
     # meet each other. These hold the commonest trigrams and would pair every house of a street with every other.
-    left = keys.where("is_messy").selectExpr("key", "tight AS lane", "struct(line, size, at_most) AS a")
+    left = keys.where("is_messy").selectExpr(
+        "key", "explode(IF(tight, array(true, false), array(true))) AS lane", *_COMPARED
+    )
     right = keys.where("NOT is_messy").selectExpr(
-        "key", "explode(IF(tight, array(true, false), array(true))) AS lane", "struct(line, size, at_most) AS b"
+        "key", "tight AS lane", *(f"{name} AS other_{name}" for name in _COMPARED)
     )
-    within_reach = _reaches(limit, "least(a.at_most, b.at_most)", "a.size + b.size")
-    candidates = pair_join(left, right, ["key", "lane"]).where(within_reach)
-    candidates = candidates.selectExpr("a.line", "b.line AS other", "a.size + b.size AS sizes").distinct()
-    shared = F.size(F.array_intersect(_trigrams("line"), _trigrams("other")))
+    # Each bit in which two masks differ stands for at least one trigram that only one of the lines has.
+    most_shared = "least(at_most, other_at_most, (sizes - bit_count(mask ^ other_mask)) DIV 2)"
+    candidates = pair_join(left, right, ["key", "lane"]).withColumn("sizes", F.expr("size + other_size"))
+    candidates = candidates.where(_reaches(limit, most_shared, "sizes"))
+    # Candidates grow faster than the tables, so each is judged in the task that finds it and none is shuffled.
+    shared = F.size(F.array_intersect(_trigrams("line"), _trigrams("other_line")))
     alike = candidates.withColumn("shared", computed_once(shared)).where(_reaches(limit, "shared", "sizes"))
-    alike = reuse(alike.selectExpr("line", "other", "shared / (sizes - shared) AS similarity"))
+    alike = reuse(alike.selectExpr("line", "other_line AS other", "shared / (sizes - shared) AS similarity").distinct())
     with_points = pair_join(rows.where("NOT is_messy").selectExpr("canonical_id", "line AS other"), alike, ["other"])
     pairs = pair_join(rows.where("is_messy").select("messy_id", "line"), reuse(with_points), ["line"])
     return pairs.select("messy_id", "canonical_id", "similarity")
@@ -64,32 +69,29 @@ def _reaches(limit: Fraction, shared: str, sizes: str) -> str:
 
 
 def _sorted_trigrams(lines: DataFrame) -> DataFrame:
-    """Each line with ``grams``: numbers for its trigrams, rarest first."""
-    # The line goes with its first trigram only, or a line of n letters would be shuffled n times over.
-    grams = (
-        lines.select("*", F.unhex(F.sha2("line", 256)).alias("digest"))
-        .select("*", F.posexplode(_trigrams("line")).alias("position", "gram"))
-        .withColumn("line", F.expr("IF(position = 0, line, NULL)"))
-    )
-    rarity = f"count * {TRIGRAMS} + BIGINT(conv(gram, 36, 10)) AS rarity"
+    """Each line with ``grams``, the ranks of its trigrams from the rarest, and a ``mask`` with a bit set for each."""
+    codes = F.transform(_trigrams("line"), lambda gram: F.conv(gram, 36, 10).cast("int"))
     # At most TRIGRAMS rows, whatever the size of the tables.
-    ranked = grams.join(F.broadcast(grams.groupBy("gram").count().selectExpr("gram", rarity)), "gram")
-    per_line = ranked.groupBy("is_messy", "digest")
-    return per_line.agg(F.expr("max(line) AS line"), F.expr("sort_array(collect_list(rarity)) AS grams")).drop("digest")
+    counts = lines.select(F.explode(codes).alias("code")).groupBy("code").count().select("count", "code").collect()
+    ranks = {code: rank for rank, (_, code) in enumerate(sorted(counts))}
+    table = F.split(F.lit(",".join(str(ranks.get(code, 0)) for code in range(TRIGRAMS))), ",").cast("array<int>")
+    ranked = lines.withColumn("grams", computed_once(F.sort_array(F.transform(codes, lambda code: table[code]))))
+    return ranked.withColumn("mask", F.expr("aggregate(grams, 0L, (mask, gram) -> mask | shiftleft(1L, gram % 64))"))
 
 
 def _prefix_keys(sets: DataFrame, limit: Fraction) -> DataFrame:
     """One row per line and ``key``; ``at_most`` bounds the overlap if the key holds the first common trigrams."""
     top, bottom = limit.numerator, limit.denominator
     sized = sets.selectExpr("*", "size(grams) AS size", f"INT(size(grams) * {bottom - top} DIV {bottom}) AS slack")
-    pairs = """flatten(transform(sequence(1, least(slack + 1, size - 1)), j -> transform(sequence(0, j - 1), i ->
-        named_struct('key', xxhash64(grams[i], grams[j]), 'at_most', size - j + 1))))"""
-    singles = "transform(sequence(0, slack), i -> named_struct('key', xxhash64(grams[i]), 'at_most', size - i))"
+    pairs = f"""flatten(transform(sequence(1, least(slack + 1, size - 1)), j -> transform(sequence(0, j - 1), i ->
+        named_struct('key', grams[i] * {TRIGRAMS}L + grams[j], 'at_most', size - j + 1))))"""
+    singles = "transform(sequence(0, slack), i -> named_struct('key', -1L - grams[i], 'at_most', size - i))"
     may_meet_singly = f"size * {top} <= {bottom} OR size * {bottom} > {MAX_SIZE_FOR_PAIR_KEYS * top}"
     keyed = sized.selectExpr(
         "is_messy",
         "line",
         "size",
+        "mask",
         f"""inline(concat(IF(size BETWEEN 2 AND {MAX_SIZE_FOR_PAIR_KEYS}, {pairs}, array()),
                           IF({may_meet_singly}, {singles}, array())))""",
     )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from doorplate.operators.footprints import with_geometry
 from doorplate.operators.joins import lookup_join, pair_join
+from doorplate.operators.similarity import similar_lines
 from doorplate.operators.spatial import points_in_footprints
+from doorplate.session import small_frame
 from doorplate.storage.scratch import materialize, source_bytes
 from tests.helpers import tuples
 
@@ -58,3 +60,14 @@ def test_a_million_rows_packed_under_the_threshold_are_not_broadcast(spark, plan
     joined = lookup_join(spark.range(3), counts, ["id"])
     assert source_bytes(counts) < 10_000_000 and "Broadcast" not in plan_of(joined)
     assert tuples(joined) == [(0, 0), (1, 1), (2, 2)]
+
+
+def test_similar_lines_are_judged_before_any_pair_is_shuffled(spark, plan_of):
+    lines = [f"{number}{street}" for number in range(95, 125) for street in ("nmapletonave", "nmapleave", "elm")]
+    table = small_frame(spark, enumerate(lines), "id bigint, line string")
+    similar = similar_lines(table, table)
+    pair_shuffles = re.findall(r"hashpartitioning\(line, other.*", plan_of(similar))
+    assert pair_shuffles and all("similarity" in shuffle for shuffle in pair_shuffles)
+    sets = list(enumerate({line[at : at + 3] for at in range(len(line) - 2)} for line in lines))
+    pairs = [(one, other, len(a & b) / len(a | b)) for one, a in sets for other, b in sets]
+    assert tuples(similar) == [pair for pair in pairs if pair[2] >= 0.7]
