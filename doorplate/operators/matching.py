@@ -23,7 +23,7 @@ from doorplate.model import Model, Rule
 from doorplate.operators.blocking import blocked_records, scored_pairs, with_block_keys
 from doorplate.operators.joins import lookup_join, narrowed
 from doorplate.operators.keys import top_per_key
-from doorplate.storage.scratch import materialize, reuse
+from doorplate.storage.scratch import is_small, materialize, reuse
 
 # The confidence that a link and a geocoding match must exceed, and how many matches an address gets.
 LINK_THRESHOLD = 0.8
@@ -34,6 +34,8 @@ MATCHES_PER_ADDRESS = 5
 CROWDED_BLOCK = 100
 # The one spelling of all rows in a block that is not crowded. No street contains a space.
 _ANY_SPELLING = " "
+# Bounds the broadcast list of the blocks that offer rows by zip. Blocks that share a bucket cost only a vain look.
+_REACH_BUCKETS = 2**20
 
 
 def reaches(model: Model, profile: str = "profile") -> list[Column]:
@@ -55,6 +57,21 @@ def in_every_reach(profiles: DataFrame, model: Model) -> DataFrame:
     return profiles.withColumn("reach", F.explode(F.array(*reaches(model)))).where("reach IS NOT NULL")
 
 
+def in_useful_reaches(blocks: DataFrame, offered: DataFrame, model: Model, widest: str | None = None) -> DataFrame:
+    """Block rows in their widest reach, and in at least those narrower ones in which rows are ``offered`` to them.
+
+    The widest reach is in the column ``widest``, or else is ''. Most blocks offer nothing by zip.
+    """
+    own = F.col(widest) if widest else F.lit("")
+    probes = in_every_reach(blocks, model).where(F.startswith("reach", own))
+    if len(reaches(model)) == 1 or is_small(blocks):
+        return probes
+    bucket = F.pmod(F.hash("block_key", "reach"), F.lit(_REACH_BUCKETS))
+    in_use = materialize(offered.where("reach != ''").select(bucket.alias("_bucket")).distinct())
+    marked = probes.join(F.broadcast(in_use), bucket == F.col("_bucket"), "left")
+    return marked.where((F.col("reach") == own) | F.isnotnull("_bucket")).drop("_bucket")
+
+
 def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int, within: Sequence[str] = ()) -> DataFrame:
     """The gazetteer's block rows that can be among the best ``count`` for some address, with their ``reach``.
 
@@ -120,12 +137,13 @@ def contenders(
     profiles: DataFrame, shortlisted: DataFrame, model: Model, threshold: float | None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct profile with the shortlisted rows that reach it and score strictly above ``threshold``, if any."""
-    pairing, probes = Pairing(shortlisted, model, ["reach", *within]), _probes(profiles, model, within)
+    pairing, probes = Pairing(shortlisted, model, ["reach", *within]), _probes(profiles, shortlisted, model, within)
     return pairing.pairs(probes, None) if threshold is None else pairing.pairs_above(probes, threshold)
 
 
-def _probes(profiles: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
-    return in_every_reach(with_block_keys(reuse(profiles.select("profile", *within).distinct()), model), model)
+def _probes(profiles: DataFrame, offered: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
+    blocks = with_block_keys(reuse(profiles.select("profile", *within).distinct()), model)
+    return in_useful_reaches(blocks, offered, model)
 
 
 @dataclass(frozen=True)
@@ -158,7 +176,7 @@ class Matcher:
         if self._stored:
             offered = narrowed(offered, "block_key", with_block_keys(profiles.select("profile"), self.model))
             largest_block = self._stored.largest_block
-        pairing, probes = Pairing(offered, self.model, ["reach"], largest_block), _probes(profiles, self.model)
+        pairing, probes = Pairing(offered, self.model, ["reach"], largest_block), _probes(profiles, offered, self.model)
         if self.threshold is None:
             return self._rank_ever_wider(pairing, probes)
         return self._best(pairing.pairs_above(probes, self.threshold))

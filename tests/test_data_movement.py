@@ -5,8 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from doorplate.model import Model
+from doorplate.operators.blocking import block_table
 from doorplate.operators.footprints import with_geometry
 from doorplate.operators.joins import lookup_join, pair_join
+from doorplate.operators.matching import in_useful_reaches, shortlist
 from doorplate.operators.similarity import similar_lines
 from doorplate.operators.spatial import points_in_footprints
 from doorplate.session import small_frame
@@ -71,3 +74,16 @@ def test_similar_lines_are_judged_before_any_pair_is_shuffled(spark, plan_of):
     sets = list(enumerate({line[at : at + 3] for at in range(len(line) - 2)} for line in lines))
     pairs = [(one, other, len(a & b) / len(a | b)) for one, a in sets for other, b in sets]
     assert tuples(similar) == [pair for pair in pairs if pair[2] >= 0.7]
+
+
+@pytest.fixture
+def namesakes(spark):
+    texts = ["1 main 60601", "1 main 60602", "1 main 70001", "2 oak 60601"]
+    return small_frame(spark, enumerate(texts), "id bigint, complete_address string")
+
+
+def test_addresses_search_their_zip_only_where_rows_are_offered_by_zip(namesakes, as_on_a_cluster):
+    model = Model({})
+    blocks = block_table(namesakes, model)
+    probes = in_useful_reaches(blocks, shortlist(blocks, model, 1), model)
+    assert tuples(probes, "id", "reach") == [(0, ""), (1, ""), (1, "60602"), (2, ""), (2, "70001"), (3, "")]
