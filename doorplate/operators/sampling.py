@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.model import Model, Vocabulary
@@ -12,7 +10,7 @@ from doorplate.operators.blocking import with_block_keys
 from doorplate.operators.joins import lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.labels import PAIR
-from doorplate.operators.matching import Pairing, reaches, with_namesakes
+from doorplate.operators.matching import Pairing, in_useful_reaches, reaches, with_namesakes
 from doorplate.operators.ordering import first_rows, number_rows
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse
@@ -88,14 +86,19 @@ def label_queue(
 
     Crowded blocks are searched by near spellings first, and further only if other pairs could still enter the queue.
     """
-    messy = with_block_keys(_leading_texts(records, labels, model, "messy", length), model)
-    canonical = materialize(with_block_keys(_leading_texts(gazetteer, labels, model, "canonical", length), model))
-    pairing = Pairing(canonical, model, ["reach"])
-    # Two texts may meet in several reaches; they count in the narrowest.
-    shared = [F.when(a == b, a) for a, b in zip(reaches(model), reaches(model, "canonical"))]
+    messy_blocks = with_block_keys(reuse(_leading_texts(records, labels, model, "messy", length)), model)
+    point_blocks = with_block_keys(materialize(_leading_texts(gazetteer, labels, model, "canonical", length)), model)
+
+    def offered(blocks: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
+        others = others.withColumnRenamed(f"{other_side}_reach", "reach")
+        return in_useful_reaches(blocks, others, model, f"{side}_reach")
+
+    messy = offered(messy_blocks, "messy", point_blocks, "canonical")
+    pairing = Pairing(offered(point_blocks, "canonical", messy_blocks, "messy"), model, ["reach"])
 
     def queue(edits: int | None) -> DataFrame:
-        pairs = pairing.pairs(messy, edits).where(F.col("reach") == F.coalesce(*reversed(shared)))
+        # Two texts may meet in several reaches; they count in the widest that both are offered to.
+        pairs = pairing.pairs(messy, edits).where("reach IN (messy_reach, canonical_reach)")
         open_pairs = pairs.join(labels.select(*PAIR).distinct(), PAIR, "left_anti").selectExpr(
             *PAIR, "z", "confidence", "messy_rows * canonical_rows AS pair_count"
         )
@@ -110,7 +113,7 @@ def label_queue(
 
 
 def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str, length: int) -> DataFrame:
-    """One side's distinct texts, with their row counts, once for each ``reach`` in which they can enter the queue.
+    """One side's distinct texts, with their row counts and the widest reach in which they can enter the queue.
 
     Texts with one profile score alike. One that ``length`` never labelled texts of its profile precede is beaten by
     that many pairs whatever its partner, so it need not be paired at all. The same holds among namesakes for the
@@ -122,10 +125,14 @@ def _leading_texts(rows: DataFrame, labels: DataFrame, model: Model, side: str,
     )
     texts = seen.groupBy(text).agg(F.expr(f"count_if(NOT labelled) AS {count}"), F.expr("max(labelled) AS labelled"))
     profiled = with_profile(texts.where(F.col(count) > 0), model.vocabulary, text)
-    on_its_own, order = F.when(F.col("labelled"), F.col(text)), [F.desc(count), text]
-    leading, offers = with_namesakes(profiled, model), []
-    for allowance, reach in enumerate(reversed(reaches(model)), start=1):
-        rivals = ["namesakes", on_its_own, "reach"]
-        leading = reuse(top_per_key(leading.withColumn("reach", reach), rivals, order, allowance * length))
-        offers.append(leading.where("reach IS NOT NULL").drop("labelled", "namesakes"))
-    return reduce(DataFrame.unionByName, offers)
+    rivals, order, widest = ["namesakes", "on_its_own"], [F.desc(count), text], f"{side}_reach"
+    narrowest, *wider = reversed(reaches(model))
+    grouped = with_namesakes(profiled, model).withColumn("on_its_own", F.when(F.col("labelled"), F.col(text)))
+    leading = top_per_key(grouped.withColumn(widest, narrowest), [*rivals, widest], order, length)
+    # One shuffle serves all wider reaches. Its groups hold at most ``length`` texts for each five-digit zip.
+    leading = (leading.repartition(*rivals) if wider else leading).withColumn("leads", F.lit(True))
+    for allowance, reach in enumerate(wider, start=2):
+        place = F.row_number().over(Window.partitionBy(*rivals, "leads", reach).orderBy(*order))
+        leading = leading.withColumn("leads", F.col("leads") & (place <= allowance * length))
+        leading = leading.withColumn(widest, F.when(F.col("leads"), reach).otherwise(F.col(widest)))
+    return leading.select(text, count, "profile", widest)

@@ -9,7 +9,8 @@ from doorplate.model import Model
 from doorplate.operators.blocking import block_table
 from doorplate.operators.footprints import with_geometry
 from doorplate.operators.joins import lookup_join, pair_join
-from doorplate.operators.matching import in_useful_reaches, shortlist
+from doorplate.operators.matching import Pairing, in_useful_reaches, shortlist
+from doorplate.operators.sampling import label_queue
 from doorplate.operators.similarity import similar_lines
 from doorplate.operators.spatial import points_in_footprints
 from doorplate.session import small_frame
@@ -87,3 +88,18 @@ def test_addresses_search_their_zip_only_where_rows_are_offered_by_zip(namesakes
     blocks = block_table(namesakes, model)
     probes = in_useful_reaches(blocks, shortlist(blocks, model, 1), model)
     assert tuples(probes, "id", "reach") == [(0, ""), (1, ""), (1, "60602"), (2, ""), (2, "70001"), (3, "")]
+
+
+def test_the_label_queue_offers_uncrowded_texts_once(spark, namesakes, as_on_a_cluster, monkeypatch):
+    offered = []
+
+    def counting(others, *settings):
+        offered.append(others.count())
+        return Pairing(others, *settings)
+
+    monkeypatch.setattr("doorplate.operators.sampling.Pairing", counting)
+    no_labels = small_frame(spark, [], "messy_address string, canonical_address string")
+    queue = label_queue(namesakes, namesakes, no_labels, Model({}))
+    texts = [text for (text,) in tuples(namesakes, "complete_address")]
+    assert tuples(queue, "messy_address", "canonical_address") == [(a, b) for a in texts for b in texts if a[0] == b[0]]
+    assert offered == [len(texts)]
