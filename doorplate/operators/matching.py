@@ -77,15 +77,19 @@ def shortlist(gazetteer_blocks: DataFrame, model: Model, count: int, within: Seq
 
     Rows with one profile always tie, and ties go to the lowest id, so ``count`` per profile are enough. Of
     namesakes only the first are offered to everyone, and the rest to the zips that start with their reach.
-    With ``within``, only rows that are equal in those columns compete.
+    With ``within``, only rows that are equal in those columns compete. A record is ranked once for all its keys,
+    so the block table must hold all keys of the records in it.
     """
-    rivals = ["block_key", *within]
-    leading = with_namesakes(top_per_key(gazetteer_blocks, [*rivals, "profile"], ["id"], count), model)
+    records = blocked_records(gazetteer_blocks, model)
+    leading = with_namesakes(top_per_key(records, [*within, "profile"], ["id"], count), model)
     *wider, narrowest = reaches(model)
     # These windows hold at most ``count`` rows for each five-digit zip.
-    places = (F.row_number().over(Window.partitionBy(*rivals, "namesakes", reach).orderBy("id")) for reach in wider)
+    places = (F.row_number().over(Window.partitionBy(*within, "namesakes", reach).orderBy("id")) for reach in wider)
     offers = (F.when(place <= count, reach) for place, reach in zip(places, wider))
-    return leading.withColumn("reach", F.coalesce(*offers, narrowest)).drop("namesakes")
+    offered = with_block_keys(leading.withColumn("reach", F.coalesce(*offers, narrowest)), model)
+    # A rule that asks for an equal zip gives each namesake a block of its own.
+    by_zip = F.col("rule_no").isin([number for number, rule in enumerate(model.rules) if "zip" in rule.parts])
+    return offered.select(*gazetteer_blocks.columns, F.when(by_zip, "").otherwise(F.col("reach")).alias("reach"))
 
 
 class Pairing:

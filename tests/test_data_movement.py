@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from doorplate.model import Model
+from doorplate.model import Model, Rule
 from doorplate.operators.blocking import block_table
 from doorplate.operators.footprints import with_geometry
 from doorplate.operators.joins import lookup_join, pair_join
@@ -103,3 +103,11 @@ def test_the_label_queue_offers_uncrowded_texts_once(spark, namesakes, as_on_a_c
     texts = [text for (text,) in tuples(namesakes, "complete_address")]
     assert tuples(queue, "messy_address", "canonical_address") == [(a, b) for a in texts for b in texts if a[0] == b[0]]
     assert offered == [len(texts)]
+
+
+def test_the_shortlist_ranks_a_record_once_for_all_its_keys(namesakes, plan_of):
+    model = Model({}, (Rule("a", ("number", "head")), Rule("b", ("number", "zip"))))
+    offered = shortlist(block_table(namesakes, model), model, 1)
+    assert "hashpartitioning(block_key" not in plan_of(offered)
+    assert tuples(offered.where("rule_no = 0"), "id", "reach") == [(0, ""), (1, "60602"), (2, "70001"), (3, "")]
+    assert tuples(offered.where("rule_no = 1"), "id", "reach") == [(0, ""), (1, ""), (2, ""), (3, "")]
