@@ -13,6 +13,7 @@ from doorplate.jobs.tables import GAZETTEER, store_table
 from doorplate.model import Vocabulary
 from doorplate.operators.corners import street_corners
 from doorplate.operators.gazetteer import curate_points, delivery_changes
+from doorplate.operators.joins import guarded_join
 from doorplate.operators.keys import upsert
 from doorplate.session import concurrently
 from doorplate.sources.dbase import typed_records
@@ -62,7 +63,7 @@ def merge_delivery(store: Store, delivery: DataFrame) -> DataFrame:
         previous_load_id=store.properties(GAZETTEER)["load_id"],
         merged_rows=GAZETTEER_CHANGES,
     )
-    return merged.join(changes, "id", "left").withColumns(
+    return guarded_join(merged, changes, ["id"], "left").withColumns(
         {
             "change_kind": F.expr("coalesce(change_kind, 'kept')"),
             "old_address": F.expr("IF(change_kind IS NULL, complete_address, old_address)"),

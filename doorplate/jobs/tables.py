@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from doorplate.model import Model, load_model
 from doorplate.operators.blocking import apply_block_changes, block_changes, block_table
+from doorplate.operators.joins import guarded_join
 from doorplate.operators.keys import require_primary_key
 from doorplate.operators.linking import with_link_columns
 from doorplate.operators.matching import LINK_THRESHOLD, MATCHES_PER_ADDRESS, Matcher, StoredShortlist, shortlist
@@ -123,7 +124,7 @@ def _store_blocks(store: Store, table: str, blocks: DataFrame, model: Model, loa
     stored = store.replace(blocks_name(table), blocks, BLOCKS_LAYOUT, **made_from)
     if table == GAZETTEER:
         points = with_link_columns(store.read(GAZETTEER)).select("id", "address_id")
-        offered = shortlist(stored.join(points, "id"), model, MATCHES_PER_ADDRESS)
+        offered = shortlist(guarded_join(stored, points, ["id"]), model, MATCHES_PER_ADDRESS)
         store.replace(SHORTLIST, offered, BLOCKS_LAYOUT, inspect=_largest_block, **made_from)
     return stored
 

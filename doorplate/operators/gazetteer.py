@@ -11,7 +11,7 @@ from doorplate.functions.projection import STATE_PLANE_SRID, point_to_degrees
 from doorplate.functions.text import compose_address
 from doorplate.functions.values import read_finite
 from doorplate.model import Vocabulary
-from doorplate.operators.joins import lookup_join
+from doorplate.operators.joins import guarded_join, lookup_join
 from doorplate.operators.parsing import with_components
 from doorplate.sources.schemas import POINT_FIELDS
 from doorplate.storage.scratch import reuse
@@ -38,7 +38,7 @@ def delivery_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
     """(id, change_kind, old_address) for each delivered row: 'added', 'changed' or 'same'."""
     watched = f"struct({', '.join(WATCHED_COLUMNS)})"
     before = stored.selectExpr("id", f"{watched} AS old")
-    both = delivery.selectExpr("id", f"{watched} AS new").join(before, "id", "left")
+    both = guarded_join(delivery.selectExpr("id", f"{watched} AS new"), before, ["id"], "left")
     return both.selectExpr(
         "id",
         "CASE WHEN old IS NULL THEN 'added' WHEN old <=> new THEN 'same' ELSE 'changed' END AS change_kind",

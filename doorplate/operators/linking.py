@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from doorplate.model import Model
 from doorplate.operators.blocking import block_table, blocked_records
-from doorplate.operators.joins import lookup_join
+from doorplate.operators.joins import guarded_join, lookup_join
 from doorplate.operators.matching import LINK_THRESHOLD, Matcher
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import reuse
@@ -52,7 +52,7 @@ def link_with(records: DataFrame, matcher: Matcher) -> DataFrame:
 def accepted_matches(records: DataFrame, messy_blocks: DataFrame, matcher: Matcher, key: str) -> DataFrame:
     """The matcher's matches by messy_id for the unlinked records, from their stored block table."""
     waiting = unlinked(records).select(F.col(key).alias("id"))
-    profiled = reuse(blocked_records(messy_blocks, matcher.model).join(waiting, "id", "left_semi"))
+    profiled = reuse(guarded_join(blocked_records(messy_blocks, matcher.model), waiting, ["id"], "left_semi"))
     return matcher.match(profiled).withColumnRenamed("id", "messy_id").drop("profile")
 
 
@@ -61,7 +61,7 @@ def apply_matches(records: DataFrame, best: DataFrame, key: str) -> DataFrame:
     matches = best.select(
         F.col("messy_id").alias(key), F.expr("struct(canonical_id, address_id, confidence) AS _match")
     )
-    matched = take_matches(unlinked(records).join(matches, key, "left")).select(*records.columns, "_match")
+    matched = take_matches(guarded_join(unlinked(records), matches, [key], "left")).select(*records.columns, "_match")
     return matched.unionByName(records.where("address_id IS NOT NULL"), allowMissingColumns=True)
 
 

@@ -33,7 +33,7 @@ class Layout:
 
     ``search_by`` prepares for looking up values of those columns: each gets a Bloom filter, and every file is
     sorted by the first. That takes no shuffle, so a hot value stays spread out. ``order_by`` sorts the whole table,
-    for searching ranges.
+    for searching ranges. Every version of a table is kept, so Parquet is packed with Zstandard by default.
     """
 
     search_by: Sequence[str] = ()
@@ -43,6 +43,8 @@ class Layout:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         options = dict(self.options)
+        if self.format == "parquet":
+            options.setdefault("compression", "zstd")
         if self.search_by:
             rows = rows.sortWithinPartitions(self.search_by[0])
             options["parquet.bloom.filter.adaptive.enabled"] = "true"

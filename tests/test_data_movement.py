@@ -1,13 +1,16 @@
 """What large tables cost in broadcasts, shuffles and files. All addresses and shapes are made up for the tests."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from doorplate.model import Model, Rule
 from doorplate.operators.blocking import block_table
 from doorplate.operators.footprints import with_geometry
+from doorplate.operators.gazetteer import delivery_changes
 from doorplate.operators.joins import lookup_join, pair_join
 from doorplate.operators.matching import Pairing, in_useful_reaches, shortlist
 from doorplate.operators.sampling import label_queue
@@ -111,3 +114,16 @@ def test_the_shortlist_ranks_a_record_once_for_all_its_keys(namesakes, plan_of):
     assert "hashpartitioning(block_key" not in plan_of(offered)
     assert tuples(offered.where("rule_no = 0"), "id", "reach") == [(0, ""), (1, "60602"), (2, "70001"), (3, "")]
     assert tuples(offered.where("rule_no = 1"), "id", "reach") == [(0, ""), (1, ""), (2, ""), (3, "")]
+
+
+def test_stored_tables_are_packed_with_zstandard(store, namesakes):
+    assert tuples(store.replace("points", namesakes.coalesce(1))) == tuples(namesakes)
+    (file,) = Path(store.folders("points")[0]).glob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_delivery_is_compared_without_broadcasting_the_gazetteer(wide_points, plan_of):
+    stored = wide_points.selectExpr("id", "address_id", "'' AS complete_address", "0D AS longitude", "0D AS latitude")
+    changes = delivery_changes(stored, stored.where("id = 7"))
+    assert "Broadcast" not in plan_of(changes)
+    assert tuples(changes) == [(7, "same", "")]
