@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ MAX_PAIR_SHARE = 0.1
 TARGET_RECALL = 0.99
 
 CANDIDATE_RULES = tuple(Rule("+".join(parts), parts) for size in (1, 2) for parts in combinations(sorted(PARTS), size))
+# Rules with one of these parts have nearly as many blocks as there are addresses.
+_FINE_PARTS = ("number", "street")
 
 
 class RuleCost(NamedTuple):
@@ -72,14 +75,13 @@ def measure_rules(
         gazetteer_profiles.selectExpr("profile", "false AS is_messy")
     )
     profiles = sides.groupBy("profile").agg(F.expr("count_if(is_messy) AS m"), F.expr("count_if(NOT is_messy) AS g"))
+    parts = profiles.select("m", "g", *part_columns("profile"))
     # The last key is the same for every row, so its one block gives the sizes of the whole tables.
-    keys = [f"concat({", ' ', ".join(f'STRING({part})' for part in rule.parts)})" for rule in rules] + ["''"]
-    keyed = profiles.select("m", "g", *part_columns("profile")).selectExpr(
-        "m", "g", f"posexplode(array({', '.join(keys)})) AS (rule_no, key)"
-    )
-    blocks = keyed.where("key IS NOT NULL").groupBy("rule_no", "key").agg(
-        F.expr("sum(m) AS m"), F.expr("sum(g) AS g"), F.expr("count_if(m > 0) AS dm"), F.expr("count_if(g > 0) AS dg")
-    )
+    families: dict[str | None, dict[int, str]] = {None: {len(rules): "''"}}
+    for no, rule in enumerate(rules):
+        shared = next((part for part in _FINE_PARTS if part in rule.parts), None)
+        families.setdefault(shared, {})[no] = f"concat({", ' ', ".join(f'STRING({part})' for part in rule.parts)})"
+    blocks = reduce(DataFrame.union, (_block_counts(parts, keys, shared) for shared, keys in families.items()))
     sums = ["sum(CAST(m AS DECIMAL(18)) * g)", "sum(CAST(dm AS DECIMAL(18)) * dg)", "sum(dm + dg)", "max(g)"]
     found = {no: [int(n) for n in rest] for no, *rest in blocks.groupBy("rule_no").agg(*map(F.expr, sums)).collect()}
     all_pairs, _, _, all_points = found.pop(len(rules), (0, 0, 0, 0))
@@ -122,5 +124,19 @@ def without_redundant(rules: Sequence[Rule]) -> tuple[Rule, ...]:
     return tuple(kept)
 
 
+def _block_counts(parts: DataFrame, keys: Mapping[int, str], shared: str | None) -> DataFrame:
+    """Each side's rows (m, g) and distinct profiles (dm, dg) in every block of some rules, given by their ``keys``.
+
+    If the rules have a ``shared`` part, one shuffle of the distinct profiles by it brings all their blocks together.
+    """
+    together = [shared] if shared else []
+    stacked = ", ".join(f"{no}, {key}" for no, key in keys.items())
+    keyed = (parts.repartition(shared) if shared else parts).selectExpr(
+        *together, "m", "g", f"stack({len(keys)}, {stacked}) AS (rule_no, key)"
+    )
+    counts = map(F.expr, ["sum(m) AS m", "sum(g) AS g", "count_if(m > 0) AS dm", "count_if(g > 0) AS dg"])
+    return keyed.where("key IS NOT NULL").groupBy(*together, "rule_no", "key").agg(*counts).drop(*together)
+
+
 def _bits(parts: Iterable[str]) -> int:
     return sum(1 << position for position, part in enumerate(PARTS) if part in parts)

@@ -13,6 +13,8 @@ from doorplate.operators.footprints import with_geometry
 from doorplate.operators.gazetteer import delivery_changes
 from doorplate.operators.joins import lookup_join, pair_join
 from doorplate.operators.matching import Pairing, in_useful_reaches, shortlist
+from doorplate.operators.parsing import with_profile
+from doorplate.operators.rule_learning import RuleCost, measure_rules
 from doorplate.operators.sampling import label_queue
 from doorplate.operators.similarity import similar_lines
 from doorplate.operators.spatial import points_in_footprints
@@ -127,3 +129,13 @@ def test_a_delivery_is_compared_without_broadcasting_the_gazetteer(wide_points,
     changes = delivery_changes(stored, stored.where("id = 7"))
     assert "Broadcast" not in plan_of(changes)
     assert tuples(changes) == [(7, "same", "")]
+
+
+def test_rules_with_a_house_number_are_measured_by_one_shuffle(namesakes, plan_of, monkeypatch):
+    plans, collect = [], type(namesakes).collect
+    monkeypatch.setattr(type(namesakes), "collect", lambda rows: plans.append(plan_of(rows)) or collect(rows))
+    rules = [Rule("a", ("number", "head")), Rule("b", ("number", "zip"))]
+    profiles = with_profile(namesakes, {})
+    costs = measure_rules(profiles, profiles, rules)
+    assert list(costs.values()) == [RuleCost(10, 10 / 16, 10, 8, 3 / 4), RuleCost(4, 4 / 16, 4, 8, 1 / 4)]
+    assert "".join(plans).count("hashpartitioning(number,") == 1
