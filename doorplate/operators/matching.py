@@ -222,5 +222,8 @@ def candidate_counts(profiles: DataFrame, gazetteer_blocks: DataFrame, model: Mo
         return rows.selectExpr("profile", f"stack({len(terms)}, {stacked}) AS (key, sign)").where("key IS NOT NULL")
 
     sizes = keyed(blocked_records(gazetteer_blocks, model)).groupBy("key").count()
+    if not is_small(sizes):
+        # Bare profiles pack so densely that Spark would broadcast a million of them, once for every term.
+        sizes = sizes.hint("merge")
     counted = lookup_join(keyed(reuse(profiles.select("profile").distinct())), sizes, ["key"], "inner")
     return counted.groupBy("profile").agg(F.expr("sum(sign * count) AS candidate_count"))

@@ -14,7 +14,7 @@ from doorplate.model import Model
 from doorplate.operators.blocking import block_table, with_block_keys
 from doorplate.operators.components import connected_components
 from doorplate.operators.gazetteer import points_by
-from doorplate.operators.joins import lookup_join
+from doorplate.operators.joins import guarded_join, lookup_join
 from doorplate.operators.keys import top_per_key
 from doorplate.operators.linking import link, unlinked
 from doorplate.operators.matching import (
@@ -35,11 +35,18 @@ from doorplate.storage.scratch import materialize, reuse
 def top_candidates(
     records: DataFrame, gazetteer: DataFrame, model: Model, key: str, count: int = MATCHES_PER_ADDRESS
 ) -> DataFrame:
-    """The best candidates of each unlinked record, weak ones included, and how many it has in all."""
+    """The best candidates of each unlinked record, weak ones included, and how many it has in all.
+
+    A list shorter than ``count`` holds all candidates of its address, so only those of full lists are counted apart.
+    """
     blocks = reuse(block_table(gazetteer, model, carry=["complete_address"]))
     profiled = reuse(with_profile(unlinked(records), model.vocabulary).select(key, "profile"))
-    ranked = Matcher(blocks, model, count).rank(profiled).join(candidate_counts(profiled, blocks, model), "profile")
-    return lookup_join(profiled, ranked, ["profile"], "inner").select(
+    listed = F.expr("count(*) OVER (PARTITION BY profile)")
+    ranked = Matcher(blocks, model, count).rank(profiled).withColumn("candidate_count", listed)
+    ranked = materialize(ranked.withColumn("is_full", F.col("candidate_count") == count), partition_by=["is_full"])
+    short, full = ranked.where("NOT is_full"), ranked.where("is_full").drop("candidate_count")
+    full = guarded_join(full, candidate_counts(full, blocks, model), ["profile"])
+    return lookup_join(profiled, short.unionByName(full), ["profile"], "inner").select(
         F.col(key).alias("messy_id"),
         "match_rank",
         "canonical_id",
