ambiguous_matches: find the ties before summarising their points

Symptom: ambiguous_matches wrote and read 562 MB of shuffle for 0.04 GB of input.
Evidence: Every group of points went through the pair join with its bounding box, once per reach (153 MB), and 360,803 best groups were then summarised although only 73,827 are part of a tie.
Fix: Ties are found from group sizes alone, with one group for an address that lies in a single zip and one ranking shuffle; ids and positions are joined in afterwards, for the tied groups only.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1174 -> 787 s, shuffle 6.62 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.93 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB; at 6 GB of input CPU 5148 -> 3151 s, shuffle 45.75 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 15.28 -> 8.08 GB, longest task 28 -> 18 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 1053 -> 760 s, shuffle 6.62 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 0.93 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 302 -> 268 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorplate.functions.geometry import BOX
@@ -80,32 +80,71 @@ def ambiguous_matches(records: DataFrame, gazetteer: DataFrame, model: Model, ke
     """Unlinked records whose best accepted confidence is reached by several points, and how these differ.
 
     Points are summarised per *group*: the namesakes within one reach. Of the groups that an address meets, the
-    narrowest holds the best of those namesakes, and all its points tie.
+    narrowest holds the best of those namesakes, and all its points tie. The sizes of the groups are enough to find
+    the ties, so ids and positions are gathered only afterwards, for the groups that take part in one.
     """
     on_map = finite("x_coordinate").isNotNull() & finite("y_coordinate").isNotNull()
     position = [F.when(on_map, F.col(f"{axis}_coordinate")).alias(axis) for axis in "xy"]
     points = reuse(with_profile(gazetteer, model.vocabulary).select("id", "profile", "address_id", *position))
-    members = in_every_reach(with_namesakes(points, model), model).withColumn("group", F.struct("namesakes", "reach"))
-    summary = ["min(id) AS id", "count(*) AS points", *(f"{edge[:3]}({edge[-1]}) AS {edge}" for edge in BOX)]
-    groups = members.groupBy("group", "reach").agg(F.min("profile").alias("profile"), *map(F.expr, summary))
     profiled = reuse(with_profile(unlinked(records), model.vocabulary).select(key, "profile"))
-    accepted = contenders(profiled, with_block_keys(reuse(groups), model), model, LINK_THRESHOLD)
-    narrowest = top_per_key(accepted, ["profile", "group.namesakes"], [F.desc("reach")], 1)
-    place = F.expr("rank() OVER (PARTITION BY profile ORDER BY confidence DESC)")
-    tied = materialize(narrowest.withColumn("place", place).where("place = 1").drop("canonical"))
-    ties = tied.groupBy("profile", "confidence").agg(
-        F.expr("sum(points) AS tied_points"),
-        F.expr("min(canonical_id) AS chosen_id"),
+    tied = _tied_groups(contenders(profiled, _group_blocks(points, model), model, LINK_THRESHOLD), model)
+    members = _members(points, tied, model)
+    summary = ["min(id) AS id", *(f"{edge[:3]}({edge[-1]}) AS {edge}" for edge in BOX)]
+    summarised = lookup_join(tied, members.groupBy("group_no").agg(*map(F.expr, summary)), ["group_no"])
+    ties = summarised.groupBy("tie_no", "profile", "confidence", "tied_points").agg(
+        F.expr("min(id) AS chosen_id"),
         F.expr("hypot(max(max_x) - min(min_x), max(max_y) - min(min_y)) AS spread_feet"),
     )
-    address_ids = members.select("group", "address_id").dropna().distinct()
-    id_counts = union_sizes(tied.select("profile", "group"), address_ids, "address_id_count")
-    ties = ties.where("tied_points > 1").join(id_counts, "profile", "left").fillna(0, ["address_id_count"])
-    return lookup_join(profiled, ties, ["profile"], "inner").select(
+    address_ids = members.select("group_no", "address_id").dropna().distinct()
+    id_counts = union_sizes(tied.select("tie_no", "group_no"), address_ids, "address_id_count")
+    ties = guarded_join(ties, id_counts, ["tie_no"], "left").fillna(0, ["address_id_count"])
+    return lookup_join(profiled, ties.drop("tie_no"), ["profile"], "inner").select(
         key, "confidence", "tied_points", "chosen_id", "address_id_count", "spread_feet"
     )
 
 
+def _group_blocks(points: DataFrame, model: Model) -> DataFrame:
+    """The block table of the groups, with their reach and number of points. Writing it out fixes their ids.
+
+    Namesakes in a single zip are the same group in every reach, so they get only the widest.
+    """
+    profiles = with_namesakes(points.groupBy("profile").count(), model)
+    placed = in_every_reach(profiles.withColumn("zips", F.expr("count(*) OVER (PARTITION BY namesakes)")), model)
+    grouped = placed.where("reach = '' OR zips > 1").groupBy("namesakes", "reach")
+    groups = grouped.agg(F.min("profile").alias("profile"), F.sum("count").alias("points")).drop("namesakes")
+    return materialize(with_block_keys(groups.withColumn("id", F.monotonically_increasing_id()), model))
+
+
+def _tied_groups(accepted: DataFrame, model: Model) -> DataFrame:
+    """Each profile's best groups, if these hold several points in all. Writing them out fixes the profile's tie_no.
+
+    No group scores higher than a narrower one of the same namesakes. So the best confidence can be found first, and
+    that shuffle by profile serves the later steps too.
+    """
+    same_profile = Window.partitionBy("profile")
+    best = accepted.withColumn("place", F.rank().over(same_profile.orderBy(F.desc("confidence")))).where("place = 1")
+    named = with_namesakes(best.withColumnRenamed("profile", "asked").withColumnRenamed("canonical", "profile"), model)
+    narrowest = top_per_key(named.withColumn("profile", F.col("asked")), ["profile", "namesakes"], [F.desc("reach")], 1)
+    tied = narrowest.withColumn("row_no", F.monotonically_increasing_id()).select(
+        "profile",
+        "confidence",
+        "namesakes",
+        "reach",
+        F.col("canonical_id").alias("group_no"),
+        F.min("row_no").over(same_profile).alias("tie_no"),
+        F.sum("points").over(same_profile).alias("tied_points"),
+    )
+    return materialize(tied.where("tied_points > 1"))
+
+
+def _members(points: DataFrame, tied: DataFrame, model: Model) -> DataFrame:
+    """The points of the tied groups, by group_no. The others are dropped before they are repeated for each reach."""
+    group, wanted = ["namesakes", "reach"], tied.select("namesakes").distinct()
+    involved = lookup_join(with_namesakes(points, model), wanted, ["namesakes"], "left_semi")
+    placed = reuse(in_every_reach(involved, model).drop("profile"))
+    return reuse(lookup_join(placed, tied.select(*group, "group_no").distinct(), group, "inner").drop(*group))
+
+
 def audit_links(records: DataFrame, gazetteer: DataFrame, model: Model, key: str) -> DataFrame:
     """Judge the links a table holds by today's gazetteer and model: stale, confirmed, contradicted or unsupported."""
     blocks = reuse(block_table(gazetteer, model, carry=["address_id"]))

@@ -92,3 +92,23 @@ def test_profiles_are_not_broadcast_to_count_their_candidates(spark, messy, conf
 def test_an_empty_side_gives_no_candidates(messy, points):
     assert review.top_candidates(messy.where(F.lit(False)), points, MODEL, "key").isEmpty()
     assert review.top_candidates(messy, points.where(F.lit(False)), MODEL, "key").isEmpty()
+
+
+def test_points_are_summarised_only_where_they_tie(messy, points, arguments_of, as_on_a_cluster):
+    compared, united = arguments_of("contenders"), arguments_of("union_sizes")
+    ties = review.ambiguous_matches(messy, points, MODEL, "key")
+    assert tuples(ties, "key", "tied_points", "chosen_id", "address_id_count", "spread_feet") == [
+        (None, 2, 5, 0, None),
+        (10, 2, 1, 2, 5.0),
+        (12, 3, 1, 2, 10.0),
+        (13, 2, 6, 1, 2.0),
+        (14, 2, 6, 1, 2.0),
+        (14, 2, 6, 1, 2.0),
+    ]
+    assert set(tuples(compared[1].where("reach != ''"), "profile.number", "reach")) == {(1, "60601"), (1, "60602")}
+    assert set(tuples(united[1], "address_id")) == {("a",), ("b",), ("d",)}
+
+
+def test_an_empty_side_gives_no_ties(messy, points):
+    assert review.ambiguous_matches(messy.where(F.lit(False)), points, MODEL, "key").isEmpty()
+    assert review.ambiguous_matches(messy, points.where(F.lit(False)), MODEL, "key").isEmpty()
