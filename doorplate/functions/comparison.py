@@ -23,6 +23,8 @@ PARTS = {
     "type": "{0}.street_type",
     "zip": "{0}.zip",
 }
+# These parts are present exactly if the part that they are cut from is.
+CUT_FROM = {"head": "street", "tail": "street"}
 
 # Classifier inputs over the profiles {0} and {1}. All are symmetric and never null.
 _STANDARD = {

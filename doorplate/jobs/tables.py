@@ -111,10 +111,10 @@ def update_blocks(store: Store, table: str) -> DataFrame:
     blocks = store.read(blocks_name(table))
     records = store.read(table).withColumnRenamed(about["key"], "id").select("id", "complete_address")
     if about.get("previous_load_id") == store.properties(blocks_name(table))["load_id"]:
-        affected = records.join(store.read(about["merged_rows"]), "id", "left_semi")
+        merged = store.read(about["merged_rows"]).select("id")
+        changes = block_changes(blocks, records.join(merged, "id", "left_semi"), model, merged)
     else:
-        affected = records.join(blocks.select("id").distinct(), "id", "full")
-    changes = block_changes(blocks, affected, model)
+        changes = block_changes(blocks, records.join(blocks.select("id").distinct(), "id", "full"), model)
     _store_blocks(store, table, apply_block_changes(blocks, changes), model, about["load_id"])
     return changes
 

@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorplate.functions.comparison import PARTS, ZIP_FEATURES, log_odds, logistic
+from doorplate.functions.comparison import CUT_FROM, PARTS, ZIP_FEATURES, log_odds, logistic
 from doorplate.functions.quoting import text_literal
 from doorplate.session import collect_bounded
 from doorplate.storage.store import Store
@@ -112,6 +112,15 @@ class Model:
         """A digest of the content, so equal models have equal ids."""
         return hashlib.sha256(json.dumps(asdict(self), sort_keys=True).encode()).hexdigest()[:16]
 
+    @property
+    def leading_rules(self) -> list[int]:
+        """Positions of the rules that can give a profile its first key.
+
+        A rule that needs all the parts of an earlier one has a key only where that one has a key too.
+        """
+        needs = [{CUT_FROM.get(part, part) for part in rule.parts} for rule in self.rules]
+        return [at for at, parts in enumerate(needs) if not any(earlier <= parts for earlier in needs[:at])]
+
     def block_keys(self, profile: str) -> Column:
         """An array with one key per rule, null where a part is missing."""
         return F.expr(f"array({', '.join(rule.key_sql(profile) for rule in self.rules)})")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from doorplate.functions.comparison import logistic
 from doorplate.model import Model
-from doorplate.operators.joins import pair_join
+from doorplate.operators.joins import guarded_join, pair_join
 from doorplate.operators.ordering import running_totals
 from doorplate.operators.parsing import with_profile
 from doorplate.storage.scratch import materialize, reuse
@@ -33,7 +33,9 @@ def block_table(records: DataFrame, model: Model, key: str = "id", carry: Sequen
 
 def blocked_records(blocks: DataFrame, model: Model) -> DataFrame:
     """One row per record of a block table, found without a shuffle by keeping only its first key."""
-    return blocks.where(F.col("rule_no") == model.first_shared_rule("profile", "profile")).drop("rule_no", "block_key")
+    # Stored blocks are sorted by key, so this lets the scan skip the pages of the other rules.
+    leading = blocks.where(F.col("rule_no").isin(model.leading_rules))
+    return leading.where(F.col("rule_no") == model.first_shared_rule("profile", "profile")).drop("rule_no", "block_key")
 
 
 def with_key_sets(records: DataFrame, blocks: DataFrame, key: str = "id") -> DataFrame:
@@ -100,13 +102,16 @@ def block_sizes(messy_blocks: DataFrame, gazetteer_blocks: DataFrame) -> DataFra
     return ranked.withColumn("cumulative_share", share).drop("pairs_so_far")
 
 
-def block_changes(old_blocks: DataFrame, changed_records: DataFrame, model: Model) -> DataFrame:
+def block_changes(
+    old_blocks: DataFrame, changed_records: DataFrame, model: Model, changed_ids: DataFrame | None = None
+) -> DataFrame:
     """What a block table needs once some records are added or altered; only those records are parsed.
 
     change_kind is 'insert' or 'delete' for a key that a record gains or loses, and 'update' where it keeps the
-    key but has another profile.
+    key but has another profile. Passing the records' ``changed_ids`` saves reading the records a second time.
     """
-    before = old_blocks.join(changed_records.select("id"), "id", "left_semi")
+    changed_ids = changed_records if changed_ids is None else changed_ids
+    before = guarded_join(old_blocks, changed_ids.select("id"), ["id"], "left_semi")
     both = block_table(changed_records, model).join(
         before.selectExpr("block_key", "id", "profile AS old_profile"), ["block_key", "id"], "full"
     )

@@ -40,14 +40,20 @@ def guarded_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return left.join(right, list(keys), how)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has only a few rows per key.
 
-    ``how`` is left, inner, left_semi or left_anti.
+    ``how`` is left, inner, left_semi or left_anti. ``key_counts`` has the ``count`` of rows per key, if it is known.
     """
     if is_small(lookup):
         return guarded_join(rows, lookup, keys, how)
-    sizes = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
+    if key_counts is None:
+        sizes = rows.groupBy(_key_hash(keys)).agg(F.count("*").alias("left_rows"), F.lit(1).alias("right_rows"))
+    else:
+        heavy = key_counts.where(F.col("count") >= ROWS_PER_TILE)
+        sizes = heavy.select(_key_hash(keys), F.col("count").alias("left_rows"), F.lit(1).alias("right_rows"))
     return _tiled_join(rows, lookup, keys, how, sizes)
 
 

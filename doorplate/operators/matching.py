@@ -141,13 +141,13 @@ def contenders(
     profiles: DataFrame, shortlisted: DataFrame, model: Model, threshold: float | None, within: Sequence[str] = ()
 ) -> DataFrame:
     """Each distinct profile with the shortlisted rows that reach it and score strictly above ``threshold``, if any."""
-    pairing, probes = Pairing(shortlisted, model, ["reach", *within]), _probes(profiles, shortlisted, model, within)
+    distinct = reuse(profiles.select("profile", *within).distinct())
+    pairing, probes = Pairing(shortlisted, model, ["reach", *within]), _probes(distinct, shortlisted, model)
     return pairing.pairs(probes, None) if threshold is None else pairing.pairs_above(probes, threshold)
 
 
-def _probes(profiles: DataFrame, offered: DataFrame, model: Model, within: Sequence[str] = ()) -> DataFrame:
-    blocks = with_block_keys(reuse(profiles.select("profile", *within).distinct()), model)
-    return in_useful_reaches(blocks, offered, model)
+def _probes(distinct: DataFrame, offered: DataFrame, model: Model) -> DataFrame:
+    return in_useful_reaches(with_block_keys(distinct, model), offered, model)
 
 
 @dataclass(frozen=True)
@@ -170,24 +170,27 @@ class Matcher:
         self._stored = gazetteer if isinstance(gazetteer, StoredShortlist) else None
         self._shortlisted = gazetteer.rows if self._stored else materialize(shortlist(gazetteer, model, count))
 
-    def rank(self, profiles: DataFrame) -> DataFrame:
+    def rank(self, profiles: DataFrame, distinct: DataFrame | None = None) -> DataFrame:
         """Per distinct profile its best ``count`` rows strictly above the threshold.
 
         The columns are profile, canonical_id, confidence and match_rank, which goes by falling confidence and
-        then rising id.
+        then rising id. A caller that has the ``distinct`` profiles at hand may pass them too.
         """
+        if distinct is None:
+            distinct = reuse(profiles.select("profile").distinct())
         offered, largest_block = self._shortlisted, None
         if self._stored:
             offered = narrowed(offered, "block_key", with_block_keys(profiles.select("profile"), self.model))
             largest_block = self._stored.largest_block
-        pairing, probes = Pairing(offered, self.model, ["reach"], largest_block), _probes(profiles, offered, self.model)
+        pairing, probes = Pairing(offered, self.model, ["reach"], largest_block), _probes(distinct, offered, self.model)
         if self.threshold is None:
             return self._rank_ever_wider(pairing, probes)
         return self._best(pairing.pairs_above(probes, self.threshold))
 
     def match(self, profiled: DataFrame, how: str = "inner") -> DataFrame:
-        """Join rows that have a profile to their matches."""
-        return lookup_join(profiled, self.rank(profiled), ["profile"], how)
+        """Join rows that have a profile to their matches. One pass finds the distinct profiles and the hot ones."""
+        counts = reuse(profiled.groupBy("profile").count())
+        return lookup_join(profiled, self.rank(profiled, counts.select("profile")), ["profile"], how, counts)
 
     def _best(self, pairs: DataFrame) -> DataFrame:
         scored = pairs.drop("canonical", "z", "reach")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorplate.jobs.gazetteer import GAZETTEER_CHANGES
 from doorplate.jobs.linking import link_stored_table
 from doorplate.jobs.tables import GAZETTEER, blocks_name, update_blocks
 from doorplate.model import load_model
@@ -89,9 +90,11 @@ def relink_after_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     def link_first() -> None:
         link_stored_table(inputs.stock_store(GAZETTEER, FILINGS, columns=ALL_COLUMNS), FILINGS, link_round=1)
 
-    gazetteer = refreshed(inputs, link_first)
+    refreshed(inputs, link_first)
     update_blocks(inputs.store, GAZETTEER)
     gained = link_stored_table(inputs.store, FILINGS, link_round=2).where("link_round = 2")
     columns = ["filing_id", "canonical_id", "address_id", "match_confidence"]
-    changes = gazetteer.selectExpr("id AS canonical_id", "change_kind")
-    return lookup_join(gained.select(*columns), changes, ["canonical_id"]).select(*columns, "change_kind")
+    changes = inputs.store.read(GAZETTEER_CHANGES).selectExpr("id AS canonical_id", "change_kind")
+    return lookup_join(gained.select(*columns), changes, ["canonical_id"]).selectExpr(
+        *columns, "coalesce(change_kind, 'kept') AS change_kind"
+    )
